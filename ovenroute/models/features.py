@@ -1,0 +1,56 @@
+"""Building blocks for the features and the training split of the models."""
+
+from collections.abc import Iterable
+from datetime import date
+
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ovenroute.operators.grouping import summarise
+from ovenroute.sources.scratch import materialize_measuring
+
+# Just enough ridge penalty to fit features that never vary or that repeat each other.
+RIDGE = 1e-3
+
+
+def one_hot(value: str, categories: Iterable[int]) -> list[str]:
+    """One SQL feature for each category, true where ``value`` equals it."""
+    return [f"{value} = {category}" for category in categories]
+
+
+def log_curve(value: str, knots: Iterable[float]) -> list[str]:
+    """SQL features for a curve that is straight between ``knots`` on a logarithmic scale."""
+    return [f"ln(greatest(double({value}) / {knot}, 1))" for knot in knots]
+
+
+def with_features(rows: DataFrame, features: Iterable[str]) -> DataFrame:
+    """Add the vector ``features``, made of SQL expressions that are never null."""
+    values = ", ".join(f"double({feature})" for feature in features)
+    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+
+
+def split_at(
+    rows: DataFrame, time: str, cutoff: date, teaches: str = "true"
+) -> tuple[DataFrame, DataFrame, int]:
+    """The rows to train on, the rows from ``cutoff`` on, and the number of the first.
+
+    Training rows are those before ``cutoff`` for which ``teaches`` holds. All are materialized,
+    since fitting reads them several times.
+    """
+    is_later = f"{time} >= TIMESTAMP_NTZ'{cutoff.isoformat()}'"
+    is_training = f"NOT ({is_later}) AND {teaches}"
+    rows, counted = materialize_measuring(rows, training=f"count_if({is_training})")
+    return rows.where(is_training), rows.where(is_later), counted["training"]
+
+
+def fit_least_squares(examples: DataFrame) -> LinearRegressionModel:
+    """Fit ``label`` to ``features`` by the normal equations, which need no iterations."""
+    return LinearRegression(regParam=RIDGE, solver="normal").fit(examples)
+
+
+def group_effects(residuals: DataFrame, key: str, name: str, prior_weight: float) -> DataFrame:
+    """The mean ``residual`` of each key, pulled toward 0 as if by ``prior_weight`` more rows."""
+    effect = f"sum(residual) / (count(*) + {prior_weight})"
+    return summarise(residuals.where(f"{key} IS NOT NULL"), key, **{name: effect})

@@ -1,0 +1,63 @@
+"""A folder of source tables, each a Parquet file or folder named ``<table>.parquet``."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ovenroute.operators.cleaning import clean_lines, clean_runs
+from ovenroute.sources.schemas import SOURCES, conform
+
+
+@dataclass(frozen=True)
+class Dataset:
+    """The tables of one folder. ``lines`` and ``runs`` are cleaned as they are read."""
+
+    spark: SparkSession
+    folder: str
+
+    def path(self, table: str) -> str:
+        return f"{self.folder}/{table}.parquet"
+
+    def raw(self, table: str) -> DataFrame:
+        """A source table as it is, read lazily with its declared schema."""
+        return self.spark.read.schema(SOURCES[table]).parquet(self.path(table))
+
+    def checked(self, table: str) -> DataFrame:
+        """Like :meth:`raw`, but raises ``SchemaError`` if the files differ from the declaration.
+
+        Jobs that store what they read use this, so that a bad export never replaces a good table.
+        """
+        conform(self.spark.read.parquet(self.path(table)), SOURCES[table], table)
+        return self.raw(table)
+
+    @property
+    def lines(self) -> DataFrame:
+        return clean_lines(self.raw("customer_orders"))
+
+    @property
+    def runs(self) -> DataFrame:
+        return clean_runs(self.raw("runner_orders"))
+
+    @property
+    def ratings(self) -> DataFrame:
+        return self.raw("ratings")
+
+    @property
+    def runners(self) -> DataFrame:
+        return self.raw("runners")
+
+    @property
+    def names(self) -> DataFrame:
+        return self.raw("pizza_names")
+
+    @property
+    def prices(self) -> DataFrame:
+        return self.raw("pizza_prices")
+
+    @property
+    def recipes(self) -> DataFrame:
+        return self.raw("pizza_recipes")
+
+    @property
+    def toppings(self) -> DataFrame:
+        return self.raw("pizza_toppings")
