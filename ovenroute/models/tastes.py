@@ -60,7 +60,10 @@ def segment_customers(
         customers="count(*)",
     )
     if counted["customers"]:
-        kmeans = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=1e-3, seed=seed)
+        # The block solver fails if there are fewer different profiles than segments.
+        kmeans = KMeans(
+            k=segments, predictionCol="segment", solver="row", maxIter=50, tol=1e-3, seed=seed
+        )
         profiles = kmeans.fit(profiles).transform(profiles)
     else:
         profiles = profiles.withColumn("segment", F.lit(0))

@@ -30,13 +30,15 @@ def arrivals(
 
 
 def _open(data: Dataset, namespace: Namespace, table: str, batches: int) -> DataFrame:
-    rows, folder = data.checked(table), data.path(table)
-    if not Files(data.spark, folder).is_folder(folder):
-        piece_rows = math.ceil(rows.count() / (batches * _PIECES_PER_BATCH))
-        pieces = namespace.table(f"arrived_{table}", maxRecordsPerFile=piece_rows)
-        if not pieces.exists:
-            pieces.replace(rows)
-        rows, (folder,) = pieces.read(), pieces.folders
-    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MOST_FILES_PER_BATCH)
-    reader = data.spark.readStream.schema(SOURCES[table])
+    reader, folder = data.spark.readStream.schema(SOURCES[table]), data.path(table)
+    files = len(data.raw(table).inputFiles())
+    if files:
+        rows = data.checked(table)
+        if not Files(data.spark, folder).is_folder(folder):
+            piece_rows = math.ceil(rows.count() / (batches * _PIECES_PER_BATCH))
+            pieces = namespace.table(f"arrived_{table}", maxRecordsPerFile=piece_rows)
+            if not pieces.exists:
+                pieces.replace(rows)
+            files, (folder,) = len(pieces.read().inputFiles()), pieces.folders
+    files_per_batch = min(math.ceil(files / batches) or MOST_FILES_PER_BATCH, MOST_FILES_PER_BATCH)
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -1,0 +1,34 @@
+"""Stopping a job around its commits, as a lost machine would."""
+
+from collections.abc import Callable
+from unittest.mock import patch
+
+from ovenroute.sources.files import Files
+
+_MESSAGE = "stopped on purpose"
+
+
+def finish_despite_stops(job: Callable):
+    """Call ``job`` until it returns, stopping it once just before, and once just after, a commit.
+
+    That happens to the first two commits of every table. Returns the result and the number of stops.
+    """
+    commit = Files.create_text
+    tried = set()
+
+    def unreliable(files: Files, path: str, text: str) -> None:
+        if not path.endswith(("01.json", "02.json")):
+            return commit(files, path, text)
+        if path in tried:
+            commit(files, path, text)
+        tried.add(path)
+        raise RuntimeError(_MESSAGE)
+
+    with patch.object(Files, "create_text", unreliable):
+        for stops in range(100):
+            try:
+                return job(), stops
+            except Exception as error:
+                if _MESSAGE not in str(error):
+                    raise
+    raise AssertionError("the job makes no progress")
