@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenroute.operators.cleaning import clean_lines, clean_runs
+from ovenroute.operators.cleaning import brief_runs, clean_lines, clean_runs
 from ovenroute.sources.schemas import SOURCES, conform
 
 
@@ -38,6 +38,11 @@ class Dataset:
     def runs(self) -> DataFrame:
         return clean_runs(self.raw("runner_orders"))
 
+    @property
+    def brief_runs(self) -> DataFrame:
+        """The runs for analyses that ask whether a run was cancelled, but not why."""
+        return brief_runs(self.raw("runner_orders"))
+
     @property
     def ratings(self) -> DataFrame:
         return self.raw("ratings")

@@ -1,13 +1,30 @@
-"""Small lookup tables and models as constants in a plan."""
+"""Python values as constants in a plan."""
 
 import json
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def constant(value: list, data_type: str) -> Column:
-    """A nested Python list as one literal of ``data_type``.
+def decimal_literal(value: Decimal | int | float) -> str:
+    """SQL for ``value`` as an exact decimal."""
+    return f"({Decimal(str(value)):f}BD)"
+
+
+def double_literal(value: float) -> str:
+    """SQL for a finite ``value`` as a double, to the last bit."""
+    return f"({float(value)!r}D)"
+
+
+def time_literal(value: date | datetime) -> str:
+    """SQL for a wall-clock time, or for the midnight that starts a date."""
+    return f"TIMESTAMP_NTZ'{value.isoformat()}'"
+
+
+def list_constant(value: list, data_type: str) -> Column:
+    """A nested list as one literal of ``data_type``.
 
     ``lit`` makes an expression, and a call into the JVM, for every element. This makes one, which
     Spark folds into a constant.

@@ -5,22 +5,19 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ovenroute.functions.constants import decimal_literal
+
 MONEY = "DECIMAL(18,2)"
 # A rate times a two-place distance needs a third place to stay exact.
 PAY = "DECIMAL(20,3)"
 TOTAL_KM = "DECIMAL(18,2)"
 
 
-def decimal_literal(value: Decimal | int | float) -> str:
-    """``value`` as an exact SQL decimal, for use inside an expression."""
-    return f"{Decimal(str(value)):f}BD"
-
-
 def rounded_ratio(numerator: str, denominator: str, places: int = 2, precision: int = 18) -> Column:
     """The exact quotient rounded to ``places``, halves away from zero; null if dividing by zero.
 
-    Both sides are integers or decimals, and the denominator is not negative. Integer division
-    rounds once, where ``round(a / b)`` would round the quotient first and could then miss a tie.
+    Both sides are integers or decimals, and the denominator is not negative. This uses integer
+    division, since ``/`` keeps only six places of a quotient of sums and can make a false tie.
     """
     top, bottom = f"({numerator})", f"({denominator})"
     half = f"IF({top} < 0, -{bottom}, {bottom})"

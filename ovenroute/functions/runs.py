@@ -9,7 +9,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ovenroute.functions.decimals import PAY, decimal_literal, rounded_ratio
+from ovenroute.functions.constants import decimal_literal
+from ovenroute.functions.decimals import PAY
 
 PICKED_UP = "(pickup_time IS NOT NULL)"
 UNCANCELLED = "(cancellation = '')"
@@ -21,8 +22,12 @@ KM_RATE = Decimal("0.30")
 
 
 def speed_kmh(places: int = 2) -> Column:
-    """A run's speed; null without a distance or with a duration of zero."""
-    return rounded_ratio("distance * 60", "duration", places)
+    """A run's speed, rounded half up; null without a distance or with a duration of zero.
+
+    Spark divides two such narrow decimals to thirteen places, too many to make a false tie.
+    """
+    speed = f"round(try_divide(distance * 60, duration), {places:d})"
+    return F.expr(f"CAST({speed} AS DECIMAL(18,{places:d}))")
 
 
 def courier_pay(kilometres: str, km_rate: Decimal = KM_RATE) -> Column:

@@ -3,68 +3,71 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ovenroute.functions.constants import double_literal
 from ovenroute.functions.runs import UNCANCELLED
-from ovenroute.models.features import RIDGE, log_curve, one_hot, split_at, with_features
+from ovenroute.models.fitting import fit_formula, log_curve, one_hot, split_at
 from ovenroute.operators.grouping import orders_of, summarise
 from ovenroute.operators.joins import join_lookup
-from ovenroute.sources.scratch import materialize
+from ovenroute.sources.scratch import materialize_measuring
 
 # Spans of hours beside the single hours let a quiet hour borrow from its neighbours.
 _FEATURES = [
     *log_curve("line_count", knots=(1, 4)),
-    *one_hot("order_hour", range(24)),
-    *(f"pmod(order_hour - {start}, 24) < 4" for start in range(24)),
+    *one_hot("hour", range(24)),
+    *(f"pmod(hour - {start}, 24) < 4" for start in range(24)),
 ]
-# A customer's own record counts as much as the general rate once this many cancellations are due.
-_PRIOR_CANCELLATIONS = 4
+# A customer's own record counts as much as the typical one once this many cancellations are due.
+_PRIOR_DUE = 4
 
 
 def _with_hour(orders: DataFrame) -> DataFrame:
-    return orders.withColumn("order_hour", F.expr("hour(order_time)"))
+    return orders.withColumn("hour", F.expr("hour(order_time)"))
 
 
 @dataclass(frozen=True)
 class CancellationModel:
     """A logistic model of the order's hour and size, scaled by the customer's own record."""
 
-    regression: GeneralizedLinearRegressionModel
+    general_risk: str
     records: DataFrame
+    typical_factor: float
 
     @classmethod
     def fit(cls, orders: DataFrame) -> "CancellationModel":
-        """Learn from orders with ``customer_id``, ``order_time``, ``line_count``, ``cancelled``."""
-        orders = _with_hour(orders)
-        # Orders of one hour and size look alike, so the iterations run on their counts. The small
-        # constant keeps the fit finite if none of them, or all, were cancelled.
+        """Learn from ``customer_id``, ``order_time``, ``line_count`` and ``cancelled``."""
+        examples = _with_hour(orders)
+        # The small constants keep the fit finite if no order, or every order, was cancelled.
         cells = summarise(
-            orders,
-            "order_hour",
+            examples,
+            "hour",
             "line_count",
-            orders="count(*)",
+            weight="count(*)",
             label="(count_if(cancelled) + 0.001D) / (count(*) + 0.002D)",
         )
-        regression = GeneralizedLinearRegression(
-            family="binomial", weightCol="orders", regParam=RIDGE, tol=1e-3
-        ).fit(with_features(materialize(cells), _FEATURES))
-        customers = orders.where("customer_id IS NOT NULL")
-        prior = _PRIOR_CANCELLATIONS
+        general_risk = f"1 / (1 + exp(-{fit_formula(cells, _FEATURES, 'binomial')}))"
         records = summarise(
-            regression.transform(with_features(customers, _FEATURES)),
+            examples.where("customer_id IS NOT NULL"),
             "customer_id",
-            record=f"(count_if(cancelled) + {prior}) / (sum(prediction) + {prior})",
+            observed="count_if(cancelled)",
+            due=f"sum({general_risk})",
         )
-        return cls(regression, records)
+        # Each customer counts by how credible their record is, and at most once. A plain mean
+        # would let one marketplace account set the rate for everyone without a history.
+        observed, due = (f"sum({name} / (due + {_PRIOR_DUE}))" for name in ("observed", "due"))
+        records, factor = materialize_measuring(
+            records, typical=f"coalesce(try_divide({observed}, {due}), 1)"
+        )
+        return cls(general_risk, records, factor["typical"])
 
     def predict(self, orders: DataFrame) -> DataFrame:
-        """Add ``risk``, a probability. A new or unknown customer gets the general rate."""
-        known = join_lookup(orders, self.records, "customer_id", "left")
-        scored = self.regression.transform(with_features(_with_hour(known), _FEATURES))
-        return scored.selectExpr(
-            *orders.columns, "least(prediction * coalesce(record, 1), 1) AS risk"
+        """Add ``risk``, a probability. A new or unknown customer is taken to be a typical one."""
+        prior_observed = double_literal(_PRIOR_DUE * self.typical_factor)
+        factor = f"(coalesce(observed, 0) + {prior_observed}) / (coalesce(due, 0) + {_PRIOR_DUE})"
+        return _with_hour(join_lookup(orders, self.records, "customer_id", "left")).selectExpr(
+            *orders.columns, f"least(({self.general_risk}) * {factor}, 1) AS risk"
         )
 
 

@@ -2,19 +2,18 @@
 
 from datetime import date
 
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.functions.times import epoch_seconds, from_epoch_seconds
-from ovenroute.models.features import one_hot, with_features
+from ovenroute.models.fitting import fit_formula, one_hot
 from ovenroute.operators.grouping import summarise
 from ovenroute.sources.scratch import materialize_measuring
 
 _RHYTHM = [*one_hot("hour(hour_start)", range(24)), *one_hot("weekday(hour_start)", range(7))]
 # A trend drawn through less than eight weeks would mostly carry noise forward.
 _HOURS_FOR_TREND = 8 * 7 * 24
-# Night hours have a thousandth of the demand, and a larger penalty would lift them.
+# Night hours have next to no demand, and a larger penalty would lift them.
 _RIDGE = 1e-5
 
 
@@ -40,16 +39,13 @@ def forecast_hourly_demand(lines: DataFrame, cutoff: date, days: int = 28) -> Da
         summarise(timed, F.expr("floor(second / 3600) AS hour"), pizzas="count(*)"),
         hours=f"greatest({cutoff_hour} - min(hour), 0)",
     )
-    ahead = _calendar(demand, cutoff_hour, cutoff_hour + 24 * days)
+    forecast = "0D"
     if history["hours"]:
         features = list(_RHYTHM)
         if history["hours"] >= _HOURS_FOR_TREND:
             features.append(f"(hour - {cutoff_hour}) / {history['hours']}")
         past = _calendar(demand, cutoff_hour - history["hours"], cutoff_hour)
-        regression = GeneralizedLinearRegression(
-            family="poisson", labelCol="actual_pizzas", regParam=_RIDGE, tol=1e-3
-        ).fit(with_features(past, features))
-        ahead = regression.transform(with_features(ahead, features))
-    else:
-        ahead = ahead.withColumn("prediction", F.lit(0.0))
-    return ahead.selectExpr("hour_start", "actual_pizzas", "prediction AS forecast_pizzas")
+        cells = past.selectExpr("*", "1 AS weight", "actual_pizzas AS label")
+        forecast = f"exp({fit_formula(cells, features, 'poisson', _RIDGE)})"
+    ahead = _calendar(demand, cutoff_hour, cutoff_hour + 24 * days)
+    return ahead.selectExpr("hour_start", "actual_pizzas", f"{forecast} AS forecast_pizzas")

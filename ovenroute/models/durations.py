@@ -3,57 +3,52 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.functions.runs import PICKED_UP, UNCANCELLED
-from ovenroute.models.features import (
-    fit_least_squares,
-    group_effects,
-    log_curve,
-    one_hot,
-    split_at,
-    with_features,
-)
+from ovenroute.models.fitting import fit_formula, group_effects, log_curve, one_hot, split_at
+from ovenroute.operators.grouping import summarise
 from ovenroute.operators.joins import join_lookup
 
-# A longer distance is a typing error, such as metres for kilometres, and says nothing about the run.
+# A longer distance is a typing error, such as metres for kilometres, and is treated as unknown.
 MAX_PLAUSIBLE_KM = 100
 
-_IMPLAUSIBLE = f"distance > {MAX_PLAUSIBLE_KM}"
-_FEATURES = [
-    _IMPLAUSIBLE,
-    *log_curve(f"IF({_IMPLAUSIBLE}, 0, distance)", knots=(0.5, 2, 5, 12)),
-    *one_hot("hour(pickup_time)", range(24)),
-]
+_FEATURES = ["km = 0", *log_curve("km", knots=(0.5, 2, 5, 12)), *one_hot("hour", range(24))]
 _PRIOR_RUNS = 3
 
 
+def _with_inputs(runs: DataFrame) -> DataFrame:
+    return runs.selectExpr(
+        "*",
+        f"IF(distance > {MAX_PLAUSIBLE_KM}, 0, double(distance)) AS km",
+        "hour(pickup_time) AS hour",
+    )
+
+
 @dataclass(frozen=True)
 class DurationModel:
     """Log duration as a curve in the distance, plus the hour's traffic, plus the courier's pace."""
 
-    regression: LinearRegressionModel
+    log_minutes: str
     paces: DataFrame
 
     @classmethod
     def fit(cls, runs: DataFrame) -> "DurationModel":
         """Learn from runs that have a pickup time, a distance and a duration above 0."""
-        examples = with_features(runs, _FEATURES).withColumn("label", F.expr("ln(duration)"))
-        regression = fit_least_squares(examples)
+        examples = _with_inputs(runs)
+        cells = summarise(examples, "km", "hour", weight="count(*)", label="avg(ln(duration))")
+        log_minutes = fit_formula(cells, _FEATURES)
         # Clipping keeps one mistyped duration from setting a courier's pace.
-        residuals = regression.transform(examples).withColumn(
-            "residual", F.expr("greatest(-1, least(label - prediction, 1))")
+        residuals = examples.withColumn(
+            "residual", F.expr(f"greatest(-1, least(ln(duration) - {log_minutes}, 1))")
         )
-        return cls(regression, group_effects(residuals, "runner_id", "pace", _PRIOR_RUNS))
+        return cls(log_minutes, group_effects(residuals, "runner_id", "pace", _PRIOR_RUNS))
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``. A new or unknown courier is taken to have the usual pace."""
-        paced = join_lookup(runs, self.paces, "runner_id", "left")
-        scored = self.regression.transform(with_features(paced, _FEATURES))
-        return scored.selectExpr(
-            *runs.columns, "exp(prediction + coalesce(pace, 0)) AS predicted_minutes"
+        return _with_inputs(join_lookup(runs, self.paces, "runner_id", "left")).selectExpr(
+            *runs.columns, f"exp({self.log_minutes} + coalesce(pace, 0)) AS predicted_minutes"
         )
 
 

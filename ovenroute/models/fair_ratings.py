@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ovenroute.functions.constants import double_literal
 from ovenroute.functions.runs import UNCANCELLED
 from ovenroute.operators.grouping import orders_of, summarise
 from ovenroute.operators.joins import busy_keys, join_lookup
@@ -38,14 +39,14 @@ def adjusted_runner_ratings(
         rows="count(*)",
         mean="coalesce(sum(mark_total) / sum(marks), 0)",
     )
-    mean, ridge = _double(totals["mean"]), _double(penalty)
+    mean, ridge = double_literal(totals["mean"]), double_literal(penalty)
     busy = {key: busy_keys(links, key, totals["rows"]) for key in ("customer_id", "runner_id")}
 
     def links_with(lookup: DataFrame, key: str) -> DataFrame:
         return join_lookup(links, lookup, key, busy=busy[key])
 
     def multiply(couriers: DataFrame) -> DataFrame:
-        """What a ``trial`` effect for each courier explains, once customers' effects have adapted."""
+        """What the couriers' ``trial`` effects explain once the customers' have adapted."""
         customers = summarise(
             links_with(couriers.select("runner_id", "trial"), "runner_id"),
             "customer_id",
@@ -88,10 +89,6 @@ def _marks_by_pair(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> Dat
     )
 
 
-def _double(value: float) -> str:
-    return f"({float(value)!r}D)"
-
-
 def _solve(
     equations: DataFrame, multiply: Callable[[DataFrame], DataFrame], largest_residual: float
 ) -> DataFrame:
@@ -119,13 +116,13 @@ def _solve(
         step, last_size = size / curvature, size
         state = state.withColumns(
             {
-                "direction": F.expr(f"trial + {_double(carry)} * direction"),
-                "response": F.expr(f"product + {_double(carry)} * response"),
+                "direction": F.expr(f"trial + {double_literal(carry)} * direction"),
+                "response": F.expr(f"product + {double_literal(carry)} * response"),
             }
         ).withColumns(
             {
-                "solution": F.expr(f"solution + {_double(step)} * direction"),
-                "residual": F.expr(f"residual - {_double(step)} * response"),
+                "solution": F.expr(f"solution + {double_literal(step)} * direction"),
+                "residual": F.expr(f"residual - {double_literal(step)} * response"),
             }
         )
     raise RuntimeError(f"the ratings did not settle within {_MOST_STEPS} steps")

@@ -3,67 +3,65 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.functions.runs import TIMED, UNCANCELLED
 from ovenroute.functions.times import seconds_between
-from ovenroute.models.features import (
-    fit_least_squares,
-    group_effects,
-    log_curve,
-    split_at,
-    with_features,
-)
-from ovenroute.operators.grouping import orders_of
+from ovenroute.models.fitting import fit_formula, group_effects, log_curve, split_at
+from ovenroute.operators.grouping import orders_of, summarise
 from ovenroute.operators.joins import busy_keys, join_lookup
 from ovenroute.operators.ratings import HIGHEST_MARK, LOWEST_MARK, marks_per_order
-from ovenroute.sources.scratch import materialize
 
 # Waits of many hours are mostly wrong pickup times, so the curve is flat beyond this.
 _LONGEST_WAIT = 120
-_FEATURES = log_curve(f"least(wait_minutes, {_LONGEST_WAIT})", knots=(5, 20, 35, 60))
+_FEATURES = log_curve("minutes", knots=(5, 20, 35, 60))
 _PRIOR_MARKS = 8
 
 
+def _with_minutes(deliveries: DataFrame) -> DataFrame:
+    return deliveries.withColumn("minutes", F.expr(f"least(rint(wait_minutes), {_LONGEST_WAIT})"))
+
+
 @dataclass(frozen=True)
 class RatingModel:
     """The mark as a curve in the wait, plus the courier's service, plus the customer's leniency."""
 
-    regression: LinearRegressionModel
+    usual_mark: str
     service: DataFrame
     leniency: DataFrame
 
     @classmethod
     def fit(cls, deliveries: DataFrame) -> "RatingModel":
         """Learn from ``runner_id``, ``customer_id``, ``wait_minutes`` and ``actual_rating``."""
-        examples = with_features(deliveries, _FEATURES).withColumnRenamed("actual_rating", "label")
-        regression = fit_least_squares(examples)
-        residuals = regression.transform(examples).selectExpr(
-            "runner_id", "customer_id", "label - prediction AS residual"
+        examples = _with_minutes(deliveries)
+        cells = summarise(examples, "minutes", weight="count(*)", label="avg(actual_rating)")
+        usual_mark = fit_formula(cells, _FEATURES)
+        residuals = examples.selectExpr(
+            "runner_id", "customer_id", f"actual_rating - {usual_mark} AS residual"
         )
-        service = materialize(group_effects(residuals, "runner_id", "service", _PRIOR_MARKS))
+        service = group_effects(residuals, "runner_id", "service", _PRIOR_MARKS)
         unexplained = join_lookup(residuals, service, "runner_id", "left").withColumn(
             "residual", F.expr("residual - coalesce(service, 0)")
         )
-        leniency = materialize(group_effects(unexplained, "customer_id", "leniency", _PRIOR_MARKS))
-        return cls(regression, service, leniency)
+        leniency = group_effects(unexplained, "customer_id", "leniency", _PRIOR_MARKS)
+        return cls(usual_mark, service, leniency)
 
     def predict(self, deliveries: DataFrame) -> DataFrame:
         """Add ``predicted_rating``. New or unknown couriers and customers count as average."""
+        busy_customers = busy_keys(deliveries, "customer_id")
         known = join_lookup(deliveries, self.service, "runner_id", "left")
-        known = join_lookup(
-            known, self.leniency, "customer_id", "left", busy_keys(deliveries, "customer_id")
-        )
-        mark = "prediction + coalesce(service, 0) + coalesce(leniency, 0)"
-        return self.regression.transform(with_features(known, _FEATURES)).selectExpr(
+        known = join_lookup(known, self.leniency, "customer_id", "left", busy_customers)
+        mark = f"{self.usual_mark} + coalesce(service, 0) + coalesce(leniency, 0)"
+        return _with_minutes(known).selectExpr(
             *deliveries.columns,
             f"greatest({LOWEST_MARK}, least({mark}, {HIGHEST_MARK})) AS predicted_rating",
         )
 
 
-def predict_ratings(lines: DataFrame, runs: DataFrame, ratings: DataFrame, cutoff: date) -> DataFrame:
+def predict_ratings(
+    lines: DataFrame, runs: DataFrame, ratings: DataFrame, cutoff: date
+) -> DataFrame:
     """Train on rated deliveries ordered before ``cutoff``; predict each later one, rated or not."""
     deliveries = (
         orders_of(lines)

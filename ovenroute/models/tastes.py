@@ -14,7 +14,7 @@ from pyspark.mllib.util import MLUtils
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.functions.constants import constant
+from ovenroute.functions.constants import list_constant, time_literal
 from ovenroute.operators.grouping import summarise
 from ovenroute.sources.scratch import materialize_measuring
 
@@ -37,7 +37,7 @@ def _with_menu_vector(customers: DataFrame, menu: list[int], value_of_id: str) -
     """Add the vector ``features``, which holds a SQL expression in ``id`` for each menu pizza."""
     values = F.expr(f"transform(menu, id -> double({value_of_id}))")
     return (
-        customers.withColumn("menu", constant(menu, "array<bigint>"))
+        customers.withColumn("menu", list_constant(menu, "array<bigint>"))
         .withColumn("features", array_to_vector(values))
         .drop("menu")
     )
@@ -89,7 +89,7 @@ def recommend_pizzas(
     Of two pizzas with the same score, the one that more customers have tried comes first.
     """
     menu = _menu_ids(names)
-    training = _menu_lines(lines, menu).where(f"order_time < TIMESTAMP_NTZ'{cutoff.isoformat()}'")
+    training = _menu_lines(lines, menu).where(f"order_time < {time_literal(cutoff)}")
     customers, counted = materialize_measuring(
         summarise(training, "customer_id", tried="sort_array(collect_set(pizza_id))"),
         customers="count(*)",
@@ -102,21 +102,19 @@ def recommend_pizzas(
     together = matrix.computeGramianMatrix().toArray()
     weights = _pizza_weights(together, shrinkage * counted["customers"])
 
+    # Scores and reach are negated, so that sorting puts the best first and the lower id before.
+    candidates = [{"reach": -reach, "id": id_} for reach, id_ in zip(np.diag(together), menu)]
     model = {
-        "menu": constant(menu, "array<bigint>"),
-        "reach": constant(np.diag(together).tolist(), "array<double>"),
-        "weights": constant(weights.tolist(), "array<array<double>>"),
+        "menu": list_constant(menu, "array<bigint>"),
+        "candidates": list_constant(candidates, "array<struct<reach: double, id: bigint>>"),
+        "weights": list_constant(weights.tolist(), "array<array<double>>"),
     }
-    scores = f"""aggregate(tried, array_repeat(0D, {len(menu)}), (totals, id) ->
-        zip_with(totals, weights[int(array_position(menu, id)) - 1], (sum, add) -> sum + add))"""
-    candidates = """array_compact(transform(menu, (id, at) ->
-        IF(array_contains(tried, id), NULL, struct(-scores[at], -reach[at], id AS pizza_id))))"""
-    best = f"slice(sort_array({candidates}), 1, {top:d}).pizza_id"
+    scores = f"""aggregate(tried, array_repeat(0D, {len(menu)}), (totals, id) -> zip_with(
+        totals, weights[int(array_position(menu, id)) - 1], (total, weight) -> total - weight))"""
+    ranked = f"sort_array(zip_with({scores}, candidates, (score, pizza) -> struct(score, pizza)))"
+    best = f"slice(array_except({ranked}.pizza.id, tried), 1, {top:d})"
     return (
         customers.withColumns(model)
-        .withColumn("scores", F.expr(scores))
-        .selectExpr("customer_id", f"{best} AS best")
-        .selectExpr("customer_id", "posexplode_outer(best) AS (position, pizza_id)")
-        .where("pizza_id IS NOT NULL")
+        .selectExpr("customer_id", f"posexplode({best}) AS (position, pizza_id)")
         .selectExpr("customer_id", "position + 1 AS place", "pizza_id")
     )

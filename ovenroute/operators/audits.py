@@ -95,15 +95,17 @@ def list_match_audit(lines: DataFrame, toppings: DataFrame) -> DataFrame:
     spelled = toppings.selectExpr("topping_id", "CAST(topping_id AS STRING) AS digits")
     # A bigint is written in at most 20 characters, so there are at most 20 lengths.
     (lengths,) = summarise(spelled, lengths="collect_set(length(digits))").first()
-    stretches = [f"regexp_extract_all(extras, '(?=([-0-9]{{{n}}}))', 1)" for n in lengths]
+    stretches = ", ".join(
+        f"regexp_extract_all(extras, '(?=([-0-9]{{{length}}}))', 1)" for length in lengths or [1]
+    )
     texts = (
         summarise(lines, "extras", line_count="count(*)")
         .withColumns({"ids": id_list("extras"), "number": leading_number("extras")})
         .selectExpr(
             "line_count",
             "CAST(ids AS ARRAY<STRING>) AS ids",
-            "IF(number % 1 <> 0, NULL, string(bigint(coalesce(number, 0)))) AS prefix",
-            f"array_distinct(concat({', '.join(['array(string(NULL))', *stretches])})) AS stretches",
+            "IF(number > floor(number), NULL, string(bigint(coalesce(number, 0)))) AS prefix",
+            f"array_distinct(concat({stretches})) AS stretches",
         )
     )
     matches = texts.withColumn(

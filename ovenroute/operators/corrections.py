@@ -4,9 +4,14 @@ A corrected table keeps, for every order, the change that decided its row, and k
 as marked rows. That is all it takes for batches, arrival order and replays not to matter.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ovenroute.functions.decimals import TOTAL_KM
+from ovenroute.functions.runs import KM_RATE, courier_pay
 from ovenroute.operators.cleaning import type_run_fields
 from ovenroute.operators.grouping import summarise
 from ovenroute.sources.schemas import BIGINT, BOOLEAN, CLEAN_RUNS, TIME, schema_of
@@ -26,28 +31,59 @@ def track(runs: DataFrame) -> DataFrame:
     )
 
 
-def apply_changes(tracked: DataFrame, changes: DataFrame) -> DataFrame:
-    """The tracked runs after raw ``changes``, each of which sets or deletes a whole run.
-
-    An order's latest ``changed_at`` decides, then its highest ``change_id``. An untouched row has
-    nulls there, which sort first, so it gives way to any change.
-    """
-    offered = type_run_fields(changes).selectExpr(
+def _as_tracked(changes: DataFrame) -> DataFrame:
+    return type_run_fields(changes).selectExpr(
         *CLEAN_RUNS.names,
         "changed_at",
         "change_id AS last_change_id",
         "change_type = 'delete' AS deleted",
     )
-    changed_orders = changes.select("order_id").distinct()
-    contested = tracked.join(changed_orders, "order_id", "left_semi").unionByName(offered)
+
+
+def _latest(tracked: DataFrame) -> DataFrame:
+    """Each order's row with the latest ``changed_at``, and then the highest ``last_change_id``.
+
+    An untouched row has nulls there, which sort first, so it gives way to any change.
+    """
     fields = ", ".join(name for name in CLEAN_RUNS.names if name != "order_id")
-    decided = summarise(
-        contested, "order_id", latest=f"max(struct(changed_at, last_change_id, deleted, {fields}))"
-    )
+    latest = f"max(struct(changed_at, last_change_id, deleted, {fields}))"
+    return summarise(tracked, "order_id", latest=latest).select("order_id", "latest.*")
+
+
+def apply_changes(tracked: DataFrame, changes: DataFrame) -> DataFrame:
+    """The tracked runs after raw ``changes``, each of which sets or deletes a whole run."""
+    changed_orders = changes.select("order_id").distinct()
     untouched = tracked.join(changed_orders, "order_id", "left_anti")
-    return untouched.unionByName(decided.select("order_id", "latest.*"))
+    contested = tracked.join(changed_orders, "order_id", "left_semi")
+    return untouched.unionByName(_latest(contested.unionByName(_as_tracked(changes))))
 
 
 def surviving_runs(tracked: DataFrame) -> DataFrame:
     """The runs that are not deleted, with the ``last_change_id`` that decided each."""
     return tracked.where("NOT deleted").drop("changed_at", "deleted")
+
+
+def correction_impact(runs: DataFrame, changes: DataFrame, km_rate: Decimal = KM_RATE) -> DataFrame:
+    """What applying ``changes`` would do: the orders, kilometres and pay for each ``effect``.
+
+    This is for checking a batch of corrections before it reaches the pay. An order counts once,
+    under the first effect that its deciding change has.
+    """
+    effect = """CASE
+        WHEN new.deleted THEN IF(old.order_id IS NULL, 'none', 'deleted')
+        WHEN old.order_id IS NULL THEN 'added'
+        WHEN old.cancellation = '' AND new.cancellation <> '' THEN 'cancelled'
+        WHEN old.cancellation <> '' AND new.cancellation = '' THEN 'reinstated'
+        WHEN old.runner_id IS DISTINCT FROM new.runner_id THEN 'reassigned'
+        WHEN old.pickup_time <=> new.pickup_time AND old.distance <=> new.distance
+             AND old.duration <=> new.duration THEN 'none'
+        ELSE 'remeasured' END"""
+    decided = _latest(_as_tracked(changes)).alias("new")
+    compared = decided.join(runs.alias("old"), F.expr("old.order_id = new.order_id"), "left")
+    km_change = "IF(new.deleted, 0, coalesce(new.distance, 0)) - coalesce(old.distance, 0)"
+    return summarise(
+        compared,
+        F.expr(f"{effect} AS effect"),
+        orders="count(*)",
+        km_change=f"CAST(sum({km_change}) AS {TOTAL_KM})",
+    ).withColumn("pay_change", courier_pay("km_change", km_rate))

@@ -70,30 +70,45 @@ def runner_activation(runners: DataFrame, runs: DataFrame, anchor: date = WEEK_A
     )
 
 
+def runner_speed_trend(runs: DataFrame, max_kmh: int = 120) -> DataFrame:
+    """Whether each courier is getting faster: the mean speed, and its change over 30 days.
+
+    The change is the slope of a least-squares line through the uncancelled runs, null if they are
+    all on one day. Runs above ``max_kmh`` are typing errors, and one would decide the whole line.
+    """
+    speeds = runs.where(f"runner_id IS NOT NULL AND {UNCANCELLED} AND {PICKED_UP}").where(
+        f"distance > 0 AND distance * 60 <= {max_kmh:d} * duration"
+    )
+    return summarise(
+        speeds.withColumn("speed", F.expr("60 * double(distance) / double(duration)")),
+        "runner_id",
+        runs="count(*)",
+        mean_kmh="avg(speed)",
+        kmh_per_30_days="30 * regr_slope(speed, unix_date(date(pickup_time)))",
+    )
+
+
 def runner_overlapping_deliveries(runs: DataFrame) -> DataFrame:
     """For each run, how many other runs of its courier were under way at the same time.
 
     Runs are never paired. Those that overlap a run are the ones that start before it ends, less
-    the ones that have ended when it starts, less itself: two running counts, each read once.
+    the ones that have ended when it starts, less itself. Both are running counts over all starts
+    and ends in order of courier and time, in which the runs of earlier couriers cancel out.
     """
     # Runs start on whole seconds, so rounding an end up changes no comparison with a start.
     spans = (
         runs.where(f"runner_id IS NOT NULL AND {PICKED_UP} AND duration > 0")
         .withColumn("start", epoch_seconds("pickup_time"))
-        .selectExpr("order_id", "runner_id", "start", "start + bigint(ceil(duration * 60)) AS stop")
+        .withColumn("stop", F.expr("start + bigint(ceil(duration * 60))"))
     )
-    seconds = summarise(
-        spans.selectExpr("runner_id", "stack(2, start, true, stop, false) AS (second, starting)"),
-        "runner_id",
-        "second",
-        starts="count_if(starting)",
-        stops="count_if(NOT starting)",
+    events = spans.selectExpr(
+        "order_id", "runner_id", "stack(2, start, 1, 0, stop, 0, 1) AS (second, begun, ended)"
     )
-    counts = running_totals(seconds, ["runner_id"], "second", ["starts", "stops"])
-    ended = counts.selectExpr("runner_id", "second AS start", "stops_so_far AS ended")
-    begun = counts.selectExpr("runner_id", "second AS stop", "starts_so_far - starts AS begun")
-    return (
-        spans.join(ended, ["runner_id", "start"])
-        .join(begun, ["runner_id", "stop"])
-        .selectExpr("order_id", "runner_id", "begun - ended - 1 AS overlapping_runs")
+    # Within a second, ends come first: a run that starts as another ends does not overlap it.
+    in_order = ["runner_id", "second", "begun", "order_id"]
+    return summarise(
+        running_totals(events, in_order, ["begun", "ended"]),
+        "order_id",
+        "runner_id",
+        overlapping_runs="sum(IF(ended = 1, begun_so_far, -ended_so_far)) - 1",
     )

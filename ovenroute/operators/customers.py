@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from ovenroute.functions.runs import DRIVEN
 from ovenroute.functions.times import epoch_seconds, month_start
-from ovenroute.operators.grouping import block_of, orders_of, summarise
+from ovenroute.operators.grouping import orders_of, summarise
 from ovenroute.operators.pricing import total_money, with_prices
 
+_BLOCK_SECONDS = 14 * 24 * 3600
+
 
 def customer_summary(lines: DataFrame, runs: DataFrame, prices: DataFrame) -> DataFrame:
     """Each customer's orders, pizzas, spend, first and last order, longest pause and favourite.
@@ -36,11 +38,11 @@ def _order_histories(orders: DataFrame) -> DataFrame:
         pizzas="sum(line_count)",
         spent=f"sum(menu_value) FILTER (WHERE {DRIVEN})",
     ).withColumn("second", epoch_seconds("order_time"))
-    since_previous_order = "second - lag(second) OVER (PARTITION BY customer_id, block ORDER BY second)"
+    previous_in_block = "lag(second) OVER (PARTITION BY customer_id, block ORDER BY second)"
+    tie = "IF(orders > 1 AND second IS NOT NULL, 0, NULL)"
+    blocked = seconds.withColumn("block", F.expr(f"floor(second / {_BLOCK_SECONDS})"))
     blocks = summarise(
-        seconds.withColumn("block", block_of("second")).withColumn(
-            "pause", F.expr(since_previous_order)
-        ),
+        blocked.withColumn("pause", F.expr(f"coalesce(second - {previous_in_block}, {tie})")),
         "customer_id",
         "block",
         orders="sum(orders)",
@@ -97,7 +99,7 @@ def customer_cohort_retention(lines: DataFrame) -> DataFrame:
     # Everyone in a cohort is active in its first month, so the largest count is its size.
     return cells.selectExpr(
         "cohort_month",
-        "12 * (year(month) - year(cohort_month)) + month(month) - month(cohort_month) AS months_since",
+        "CAST(months_between(month, cohort_month) AS INT) AS months_since",
         "active_customers",
         "max(active_customers) OVER (PARTITION BY cohort_month) AS cohort_size",
     ).withColumn("retention", F.expr("active_customers / cohort_size"))

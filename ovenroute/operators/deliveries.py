@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ovenroute.functions.decimals import decimal_literal, rounded_ratio, with_unit
+from ovenroute.functions.constants import decimal_literal
+from ovenroute.functions.decimals import rounded_ratio, with_unit
 from ovenroute.functions.runs import DRIVEN, PICKED_UP, TIMED, UNCANCELLED, speed_kmh
 from ovenroute.functions.text import ascii_lower
 from ovenroute.functions.times import epoch_seconds
@@ -12,10 +13,10 @@ from ovenroute.operators.joins import join_lookup
 from ovenroute.sources.scratch import materialize_measuring
 
 
-def runner_pickup_time(lines: DataFrame, runs: DataFrame) -> DataFrame:
+def runner_pickup_time(lines: DataFrame, runs: DataFrame, formatted: bool = True) -> DataFrame:
     """Each courier's mean minutes from order to pickup, weighted by pizza and by order.
 
-    The first is text, as in ``14.50 Minutes``. Early pickups count as negative waits.
+    If ``formatted``, the first is text, as in ``14.50 Minutes``. Early pickups count as negative.
     """
     # The waits of n lines add up to n pickup times less the sum of their order times, so the
     # lines can be rolled up before they meet their run.
@@ -34,11 +35,12 @@ def runner_pickup_time(lines: DataFrame, runs: DataFrame) -> DataFrame:
         order_seconds="sum(CAST(picked - placed_first AS DECIMAL(14,0)))",
         order_waits="count(picked - placed_first)",
     )
+    per_line = with_unit("minutes_per_line", "Minutes") if formatted else F.col("minutes_per_line")
     return (
         waits.withColumn("minutes_per_line", rounded_ratio("line_seconds", "60 * line_waits"))
         .select(
             "runner_id",
-            with_unit("minutes_per_line", "Minutes").alias("average_time_to_pickup"),
+            per_line.alias("average_time_to_pickup"),
             rounded_ratio("order_seconds", "60 * order_waits").alias("minutes_per_order"),
         )
         .orderBy("runner_id")
@@ -63,17 +65,19 @@ def customer_avg_distance(lines: DataFrame, runs: DataFrame) -> DataFrame:
     ).orderBy("customer_id")
 
 
-def delivery_time_spread(runs: DataFrame) -> DataFrame:
-    """The longest duration less the shortest, as in ``30 Minutes`` or ``12.5 Minutes``."""
-    spread = summarise(runs, minutes="CAST(max(duration) - min(duration) AS STRING)")
-    shortened = r"regexp_replace(minutes, r'\.00$|0$', '')"
-    return spread.select(with_unit(shortened, "Minutes").alias("delivery_time_difference"))
+def delivery_time_spread(runs: DataFrame, formatted: bool = True) -> DataFrame:
+    """The longest duration less the shortest; if ``formatted``, as in ``12.5 Minutes``."""
+    shortened = r"regexp_replace(CAST(minutes AS STRING), r'\.00$|0$', '')"
+    shown = with_unit(shortened, "Minutes") if formatted else F.col("minutes")
+    spread = summarise(runs, minutes="max(duration) - min(duration)")
+    return spread.select(shown.alias("delivery_time_difference"))
 
 
-def delivery_speed(runs: DataFrame) -> DataFrame:
-    """The speed of every run with a duration, as in ``37.50 km/h``, by courier and order."""
+def delivery_speed(runs: DataFrame, formatted: bool = True) -> DataFrame:
+    """The speed of every run with a duration; if ``formatted``, as in ``37.50 km/h``."""
+    shown = with_unit("speed", "km/h") if formatted else F.col("speed")
     ordered = runs.where(TIMED).orderBy("runner_id", "order_id").withColumn("speed", speed_kmh())
-    return ordered.select("runner_id", "order_id", with_unit("speed", "km/h").alias("average_speed"))
+    return ordered.select("runner_id", "order_id", shown.alias("average_speed"))
 
 
 def speed_outliers(runs: DataFrame, factor: float = 3) -> DataFrame:

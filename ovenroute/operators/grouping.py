@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A block is about a million consecutive positions: twelve days, if they are seconds.
-BLOCK_BITS = 20
+from ovenroute.sources.scratch import materialize
+
 _LONGEST_ARRAY = 4096
 
 
@@ -37,34 +37,25 @@ def orders_of(lines: DataFrame, **more: str) -> DataFrame:
     )
 
 
-def block_of(position: str) -> Column:
-    """The block that holds an integer position."""
-    return F.expr(f"shiftright({position}, {BLOCK_BITS})")
-
+def running_totals(rows: DataFrame, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_so_far``: the sum over all rows up to and including this one in ``order``.
 
-def running_totals(
-    rows: DataFrame, keys: Sequence[str], position: str, columns: Sequence[str]
-) -> DataFrame:
-    """Add ``<column>_so_far``: the sum over the key's rows up to and including this position.
-
-    ``rows`` has at most one row for each key and integer position. A window over the whole key
-    would sort a busy key in one task. Here a window covers one block, and what the earlier blocks
-    add up to is joined in from a table with one row for each block.
+    A single window would sort the whole table in one task. Here it is cut into ranges of about
+    equal size, which are summed side by side and then offset by the totals of the ranges before.
+    ``order`` should be unique, so that a cut can fall anywhere.
     """
-    block_keys = [*keys, "block"]
-    blocked = rows.withColumn("block", block_of(position))
-    earlier = Window.partitionBy(*keys).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summarise(blocked, *block_keys, **{name: f"sum({name})" for name in columns}).select(
-        *block_keys, *(F.sum(name).over(earlier).alias(f"{name}_so_far") for name in columns)
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+    )
+    inside = Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumns({f"{name}_inside": F.sum(name).over(inside) for name in columns})
+    offsets = summarise(ranged, "range", **{name: f"sum({name})" for name in columns}).selectExpr(
+        "range",
+        *(f"sum({name}) OVER (ORDER BY range) - {name} AS {name}_before" for name in columns),
     )
-    inside = (
-        Window.partitionBy(*block_keys).orderBy(position).rowsBetween(Window.unboundedPreceding, 0)
+    return summed.join(offsets.hint("shuffle_hash"), "range").selectExpr(
+        *rows.columns, *(f"{name}_before + {name}_inside AS {name}_so_far" for name in columns)
     )
-    totals = {
-        f"{name}_so_far": F.expr(f"coalesce({name}_so_far, 0)") + F.sum(name).over(inside)
-        for name in columns
-    }
-    return blocked.join(carried, block_keys).withColumns(totals).drop("block")
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:

@@ -25,20 +25,19 @@ def standard_ingredients(recipes: DataFrame, toppings: DataFrame, names: DataFra
 def _topping_frequency(lines: DataFrame, toppings: DataFrame, ids: str) -> DataFrame:
     mentions = lines.selectExpr(f"explode_outer({ids}) AS topping_id")
     counts = summarise(mentions, "topping_id", frequency="count(*)").join(toppings, "topping_id")
-    return counts.selectExpr(
-        "topping_id", "topping_name", "frequency", "frequency = max(frequency) OVER () AS most_common"
-    )
+    most_common = "frequency = max(frequency) OVER () AS most_common"
+    return counts.selectExpr("topping_id", "topping_name", "frequency", most_common)
 
 
 def extra_frequency(lines: DataFrame, toppings: DataFrame) -> DataFrame:
-    """How often each known topping is added, cancelled orders included, marking the most common."""
+    """How often each known topping is added, cancelled or not, marking the most common."""
     return _topping_frequency(lines, toppings, "extra_ids").withColumnsRenamed(
         {"topping_id": "extras", "topping_name": "extratopping"}
     )
 
 
 def exclusion_frequency(lines: DataFrame, toppings: DataFrame) -> DataFrame:
-    """How often each known topping is left off, cancelled orders included, marking the most common."""
+    """How often each known topping is left off, cancelled or not, marking the most common."""
     return _topping_frequency(lines, toppings, "exclusion_ids").withColumnsRenamed(
         {"topping_id": "exclusions", "topping_name": "excludedtopping"}
     )
@@ -66,9 +65,9 @@ def line_ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFr
 
 
 def _describe(rows: DataFrame, ids: str, topping_names: ToppingNames) -> DataFrame:
-    """Add ``ingredients`` and ``portions`` for an array that has one topping id for each portion."""
+    """Add ``ingredients`` and ``portions`` for an array with one topping id for each portion."""
     distinct = rows.withColumn("used_ids", F.array_distinct(ids))
-    entry = f"named_struct('name', name, 'id', id, 'n', size({ids}) - size(array_remove({ids}, id)))"
+    entry = f"struct(name, id, size({ids}) - size(array_remove({ids}, id)) AS n)"
     used = topping_names.attach(distinct, "used_ids", "used_names").withColumn(
         "used", F.expr(f"sort_array(zip_with(used_names, used_ids, (name, id) -> {entry}))")
     )

@@ -50,7 +50,8 @@ def join_lookup(
     busy = busy_keys(rows, key) if busy is None else busy
     if not busy:
         return rows.join(lookup, key, how)
-    is_busy = F.col(key).isNull() | F.col(key).isin([value for value in busy if value is not None])
-    shuffled = rows.where(~is_busy).join(lookup, key, how)
-    in_place = rows.where(is_busy).join(F.broadcast(lookup.where(is_busy)), key, how)
+    is_busy = F.col(key).isin([value for value in busy if value is not None])
+    stays = is_busy | F.col(key).isNull()
+    shuffled = rows.where(~stays).join(lookup, key, how)
+    in_place = rows.where(stays).join(F.broadcast(lookup.where(is_busy)), key, how)
     return shuffled.unionByName(in_place)

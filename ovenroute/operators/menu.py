@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.functions.constants import constant
+from ovenroute.functions.constants import list_constant
 from ovenroute.functions.text import id_list
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import is_small, join_lookup
+from ovenroute.operators.joins import join_lookup
 
 # Spark searches a map from its start, so a join is the better way with more entries than this.
 INLINE_TOPPINGS = 1_000
+INLINE_CHARACTERS = 500_000
 
 
 def recipe_lists(recipes: DataFrame) -> DataFrame:
@@ -27,10 +28,10 @@ class ToppingNames:
     def __init__(self, toppings: DataFrame, inline_up_to: int = INLINE_TOPPINGS):
         self._toppings = toppings.select("topping_id", "topping_name")
         self._map = None
-        if is_small(self._toppings, inline_up_to):
-            entries = [row.asDict() for row in self._toppings.collect()]
+        entries = [row.asDict() for row in self._toppings.take(inline_up_to + 1)]
+        if len(entries) <= inline_up_to and len(repr(entries)) <= INLINE_CHARACTERS:
             entry_type = self._toppings.schema.simpleString()
-            self._map = F.map_from_entries(constant(entries, f"array<{entry_type}>"))
+            self._map = F.map_from_entries(list_constant(entries, f"array<{entry_type}>"))
 
     def attach(self, rows: DataFrame, ids: str, names: str) -> DataFrame:
         """Add the array ``names``, parallel to the array ``ids``, with null for an unknown id."""
@@ -54,7 +55,7 @@ class ToppingNames:
 
 
 def with_known_ids(rows: DataFrame, toppings: DataFrame, ids: str, known: str) -> DataFrame:
-    """Add the array ``known``: the elements of the array ``ids`` that are toppings, named or not."""
+    """Add the array ``known``: the elements of ``ids`` that are toppings, named or not."""
     markers = ToppingNames(toppings.withColumn("topping_name", F.lit("")))
-    kept = F.expr(f"filter({ids}, (id, position) -> markers[position] IS NOT NULL)")
+    kept = F.expr(f"array_compact(zip_with({ids}, markers, (id, found) -> nvl2(found, id, NULL)))")
     return markers.attach(rows, ids, "markers").withColumn(known, kept).drop("markers")

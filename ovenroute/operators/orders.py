@@ -101,9 +101,8 @@ def daily_volume_calendar(lines: DataFrame) -> DataFrame:
         pizzas="count(*)",
         orders="count(DISTINCT order_id)",
     )
-    spans = days.withColumn(
-        "quiet_until", F.expr("coalesce(lead(active_day) OVER (ORDER BY active_day) - 1, active_day)")
-    )
+    next_active_day = "lead(active_day) OVER (ORDER BY active_day)"
+    spans = days.withColumn("quiet_until", F.expr(f"coalesce({next_active_day} - 1, active_day)"))
     calendar = explode_range(spans, "active_day", "quiet_until", "day").selectExpr(
         "date_from_unix_date(day) AS order_date",
         "IF(day = active_day, pizzas, 0) AS pizzas",
@@ -124,7 +123,9 @@ def order_event_log(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
     Delivery is not recorded. It is the pickup plus the duration, for uncancelled runs.
     """
-    placed = orders_of(lines).selectExpr("order_id", "'placed' AS event", "order_time AS event_time")
+    placed = orders_of(lines).selectExpr(
+        "order_id", "'placed' AS event", "order_time AS event_time"
+    )
     arrival = plus_seconds("pickup_time", f"IF({UNCANCELLED}, floor(duration * 60), NULL)")
     dispatched = runs.withColumns(
         {"picked_up": F.expr("pickup_time"), "delivered": arrival}

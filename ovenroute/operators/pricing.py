@@ -10,7 +10,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.functions.decimals import MONEY, PAY, decimal_literal
+from ovenroute.functions.constants import decimal_literal
+from ovenroute.functions.decimals import MONEY, PAY
 from ovenroute.functions.runs import DRIVEN, KM_RATE, PICKED_UP, UNCANCELLED, courier_pay
 from ovenroute.functions.times import month_start
 from ovenroute.operators.grouping import orders_of, summarise
@@ -71,7 +72,7 @@ def net_profit(
     labels: Sequence[str] = LABELS,
     km_rate: Decimal = KM_RATE,
 ) -> DataFrame:
-    """The takings at menu prices, the pay for every run, with or without lines, and what is left."""
+    """The takings at menu prices, the pay for all runs, with lines or not, and what is left."""
     remaining = F.expr(f"CAST(total_earned - total_paid_to_runners AS {PAY})")
     return (
         _takings(with_prices(lines, prices), runs, labels)
@@ -127,6 +128,33 @@ def revenue_rollup(lines: DataFrame, runs: DataFrame, prices: DataFrame) -> Data
     return levels.select("level", "order_month", "label", "pizza_id", "pizzas", "earned")
 
 
+def revenue_reconciliation(lines: DataFrame, runs: DataFrame, prices: DataFrame) -> DataFrame:
+    """Where the menu value of everything ordered went: ``earned``, or the reason why not.
+
+    The ``earned`` row is the total of :func:`revenue`. ``no_distance`` is the one to chase: orders
+    that were not cancelled, and earn nothing only because their distance cannot be read.
+    """
+    orders = summarise(
+        with_prices(lines, prices),
+        "order_id",
+        pizzas="count(*)",
+        unpriced_pizzas="count_if(price IS NULL)",
+        menu_value="sum(price)",
+    )
+    outcome = f"""CASE WHEN order_id IS NULL THEN 'no_order_id'
+                       WHEN cancellation IS NULL THEN 'no_run'
+                       WHEN {DRIVEN} THEN 'earned'
+                       WHEN {UNCANCELLED} THEN 'no_distance'
+                       ELSE 'cancelled' END AS outcome"""
+    return summarise(
+        orders.join(runs, "order_id", "left"),
+        F.expr(outcome),
+        pizzas="sum(pizzas)",
+        unpriced_pizzas="sum(unpriced_pizzas)",
+        menu_value=total_money("menu_value"),
+    )
+
+
 def order_facts(
     lines: DataFrame, runs: DataFrame, prices: DataFrame, km_rate: Decimal = KM_RATE
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ovenroute.functions.decimals import TOTAL_KM
 from ovenroute.functions.runs import PICKED_UP
-from ovenroute.functions.times import epoch_seconds
+from ovenroute.functions.times import epoch_seconds, seconds_between
 from ovenroute.operators.grouping import summarise
 
 BREAK_MINUTES = 120
@@ -45,3 +45,19 @@ def merge_shifts(pieces: DataFrame, break_minutes: int = BREAK_MINUTES) -> DataF
         runs="sum(runs)",
         total_km=f"CAST(coalesce(sum(total_km), 0) AS {TOTAL_KM})",
     ).drop("shift")
+
+
+def runner_shift_summary(runs: DataFrame, break_minutes: int = BREAK_MINUTES) -> DataFrame:
+    """Each courier's number of shifts, runs in a shift, and total and longest time on shift.
+
+    A shift is counted from its first pickup to its last. One of days points to a shared account.
+    """
+    shifts = merge_shifts(shift_pieces(runs, break_minutes), break_minutes)
+    return summarise(
+        shifts.withColumn("seconds", seconds_between("first_pickup", "last_pickup")),
+        "runner_id",
+        shifts="count(*)",
+        runs_per_shift="avg(runs)",
+        shift_hours="sum(seconds) / 3600",
+        longest_shift_hours="max(seconds) / 3600",
+    )

@@ -34,7 +34,9 @@ def approx_distinct_customers(lines: DataFrame, precision_bits: int = 14) -> Dat
             F.expr("hll_sketch_estimate(hll_union_agg(order_sketch)) AS orders"),
         )
     )
-    return periods.selectExpr("level", "coalesce(day, month) AS period_start", "customers", "orders")
+    return periods.selectExpr(
+        "level", "coalesce(day, month) AS period_start", "customers", "orders"
+    )
 
 
 def approx_duration_quantiles(runs: DataFrame, accuracy: int = 5_000) -> DataFrame:

@@ -14,30 +14,44 @@ def _section(title: str, names: str) -> str:
     return f"IF(array_min({names}) IS NULL, '', {listed})"
 
 
+def _with_labels(pizzas: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
+    """The rows whose pizza is on the menu, with its ``pizza_name`` and their ``orderitem``."""
+    topping_names = ToppingNames(toppings)
+    named = pizzas.join(broadcast_if_small(names), "pizza_id")
+    named = topping_names.attach(named, "exclusion_ids", "excluded")
+    named = topping_names.attach(named, "extra_ids", "added")
+    label = f"concat(pizza_name, {_section('Exclude', 'excluded')}, {_section('Extra', 'added')})"
+    return named.withColumn("orderitem", F.expr(label))
+
+
 def order_item_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """Label each line of a menu pizza, as in ``Harbour - Exclude Olive - Extra Basil, Leek``.
 
     Toppings keep the order and the repeats of their list. No line is shuffled.
     """
-    topping_names = ToppingNames(toppings)
-    named = lines.join(broadcast_if_small(names), "pizza_id")
-    named = topping_names.attach(named, "exclusion_ids", "excluded")
-    named = topping_names.attach(named, "extra_ids", "added")
-    label = f"concat(pizza_name, {_section('Exclude', 'excluded')}, {_section('Extra', 'added')})"
-    return named.selectExpr(
-        "order_id", "pizza_id", "pizza_name", "exclusions", "extras", f"{label} AS orderitem"
+    return _with_labels(lines, names, toppings).select(
+        "order_id", "pizza_id", "pizza_name", "exclusions", "extras", "orderitem"
     )
 
 
 def order_tickets(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """One text for each order, as in ``2 x Harbour; 1 x Harbour - Extra Basil``.
 
-    Equal labels are counted first, so what is gathered for an order is its ticket and no more.
+    Equal pizzas are counted first, so what is gathered for an order is its ticket and no more. They
+    are shuffled as ids, and only spelled out once they are together.
     """
-    labels = order_item_labels(
-        lines.where("order_id IS NOT NULL"), names.where("pizza_name IS NOT NULL"), toppings
+    variants = summarise(
+        lines.where("order_id IS NOT NULL"),
+        "order_id",
+        "pizza_id",
+        "exclusion_ids",
+        "extra_ids",
+        pizzas="count(*)",
+    )
+    labelled = _with_labels(
+        variants.repartition("order_id"), names.where("pizza_name IS NOT NULL"), toppings
     )
-    entries = summarise(labels, "order_id", "orderitem", pizzas="count(*)").withColumn(
+    entries = summarise(labelled, "order_id", "orderitem", pizzas="sum(pizzas)").withColumn(
         "entry", F.expr("concat(pizzas, ' x ', orderitem)")
     )
     return summarise(

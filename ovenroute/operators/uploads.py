@@ -23,7 +23,7 @@ _READERS = {
 def _unquoted(field: str) -> str:
     """SQL for the text of a field, which is null if the field is empty and has no quotes."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN startswith({field}, '"') THEN {inner} WHEN {field} <> '' THEN {field} END"""
+    return f"""IF(startswith({field}, '"'), {inner}, IF({field} = '', NULL, {field}))"""
 
 
 def _with_fields(uploads: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Checks of the keys, links and formats that the analyses assume and the source does not enforce."""
+"""Checks of the keys, links and formats that the analyses assume but nothing enforces."""
 
 from functools import reduce
 

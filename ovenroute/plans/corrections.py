@@ -30,7 +30,7 @@ class CorrectedRuns:
             self.table.replace(track(runs))
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply a batch of raw changes in one step, rewriting only the id ranges that it touches."""
+        """Apply a batch of raw changes in one step, rewriting only the id ranges it touches."""
         touched = self.table.partitions_of(changes)
         if touched:
             self.table.replace_partitions(touched, apply_changes(self.table.read(touched), changes))

@@ -6,6 +6,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
+from ovenroute.dataset import Dataset
 from ovenroute.operators import (
     couriers,
     deliveries,
@@ -18,7 +19,6 @@ from ovenroute.operators import (
 )
 from ovenroute.plans.loading import CORE_TABLES, clean_in_place, load_tables
 from ovenroute.plans.parallel import run_together
-from ovenroute.sources.dataset import Dataset
 from ovenroute.sources.namespace import Namespace
 
 LINES = "customer_orders"
@@ -105,5 +105,5 @@ def load_clean_analyse(data: Dataset, output: Namespace) -> DataFrame:
     counts = []
     for stage in (from_tables, from_reports):
         counts += run_together(data.spark, [partial(save, report) for report in stage])
-    summary.replace(reduce(DataFrame.union, counts).repartition(1), **this_run)
+    summary.replace(reduce(DataFrame.union, counts).hint("rebalance"), **this_run)
     return summary.read()

@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ovenroute.dataset import Dataset
 from ovenroute.operators.audits import null_counts, stack_tables
 from ovenroute.operators.cleaning import clean_lines, clean_runs
 from ovenroute.plans.parallel import run_together
-from ovenroute.sources.dataset import Dataset
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import CLEAN_LINES, CLEAN_RUNS, SOURCES, conform
 

@@ -53,8 +53,8 @@ class RunTotals(ABC):
             return
 
         then = runs.table.version(reflected)
-        written, _ = runs.table.read_difference(now, then)
-        replaced, _ = runs.table.read_difference(then, now)
+        written = runs.table.read(version=now.without(then))
+        replaced = runs.table.read(version=then.without(now))
         net = self._add_up(self._signed(written, 1).unionByName(self._signed(replaced, -1)))
         with cached(net.where(" OR ".join(f"{name} <> 0" for name in self.sums))) as changes:
             touched = self.table.partitions_of(changes)
@@ -108,7 +108,9 @@ class SuccessRates(RunTotals):
         self.table = namespace.table("runner_success", schema, namespace.by_id("runner_id"))
 
     def amounts(self, runs: DataFrame) -> DataFrame:
-        return runs.selectExpr("runner_id", "1L AS runs", f"bigint({UNCANCELLED}) AS uncancelled_runs")
+        return runs.selectExpr(
+            "runner_id", "1L AS runs", f"IF({UNCANCELLED}, 1L, 0L) AS uncancelled_runs"
+        )
 
     def finish(self, totals: DataFrame) -> DataFrame:
         rate = percentage("uncancelled_runs", "runs")

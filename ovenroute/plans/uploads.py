@@ -11,7 +11,6 @@ from ovenroute.operators.uploads import parse_uploads
 from ovenroute.plans.parallel import run_together
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import BIGINT, SOURCES, TEXT, schema_of
-from ovenroute.sources.stored import Partitioning
 
 _LINE = SOURCES["customer_orders"]
 _ACCEPTED = StructType([*schema_of(record_id=BIGINT, file_name=TEXT), *_LINE])
@@ -46,8 +45,7 @@ class OrderBook:
     """
 
     def __init__(self, namespace: Namespace):
-        origin = Partitioning("origin", "IF(file_name IS NULL, 'initial', 'upload')")
-        self.table = namespace.table("order_book", _LINE_AND_FILE, origin)
+        self.table = namespace.table("order_book", _LINE_AND_FILE)
 
     def start_from(self, raw_lines: DataFrame) -> None:
         """Store the first lines, unless the table has been started before."""
@@ -55,7 +53,9 @@ class OrderBook:
             self.table.replace(raw_lines.withColumn("file_name", F.expr("string(NULL)")))
 
     def loaded_files(self) -> DataFrame:
-        return self.table.read({"upload"}).select("file_name").distinct()
+        """The names of the files added so far, found without reading the first lines."""
+        added = self.table.read(version=self.table.latest.without(self.table.version(1)))
+        return added.select("file_name").distinct()
 
     def add(self, uploads: DataFrame) -> None:
         """Append, in one step, the accepted records of all the files not loaded before."""

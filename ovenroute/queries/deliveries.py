@@ -2,8 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenroute.operators import couriers, deliveries, kitchen, ratings, sketches, territories
-from ovenroute.sources.dataset import Dataset
+from ovenroute.dataset import Dataset
+from ovenroute.operators import (
+    couriers,
+    deliveries,
+    kitchen,
+    ratings,
+    shifts,
+    sketches,
+    territories,
+)
+from ovenroute.operators.cleaning import clean_runs
 
 
 def order_prep_time(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,24 +68,25 @@ def speed_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancellations_by_party(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cancellations by reason, and say whom each reason names."""
-    return deliveries.cancellations_by_party(Dataset(spark, data_dir).runs)
+    cancelled = Dataset(spark, data_dir).raw("runner_orders").where("cancellation <> ''")
+    return deliveries.cancellations_by_party(clean_runs(cancelled))
 
 
 def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate typical and slow delivery times for each hour of the day."""
-    return sketches.approx_duration_quantiles(Dataset(spark, data_dir).runs)
+    return sketches.approx_duration_quantiles(Dataset(spark, data_dir).brief_runs)
 
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every rated delivery with its customer, courier, times, speed and size."""
     data = Dataset(spark, data_dir)
-    return ratings.delivery_report(data.lines, data.runs, data.ratings)
+    return ratings.delivery_report(data.lines, data.brief_runs, data.ratings)
 
 
 def rating_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average the marks by minutes from order to door."""
     data = Dataset(spark, data_dir)
-    return ratings.rating_by_wait(data.lines, data.runs, data.ratings)
+    return ratings.rating_by_wait(data.lines, data.brief_runs, data.ratings)
 
 
 def weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,13 +102,13 @@ def runner_activation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def runner_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the percentage of each courier's runs that were not cancelled."""
-    return couriers.runner_success_rate(Dataset(spark, data_dir).runs)
+    return couriers.runner_success_rate(Dataset(spark, data_dir).brief_runs)
 
 
 def runner_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum up the work and the marks of every registered courier."""
     data = Dataset(spark, data_dir)
-    return couriers.runner_scorecard(data.runners, data.runs, data.ratings)
+    return couriers.runner_scorecard(data.runners, data.brief_runs, data.ratings)
 
 
 def runner_overlapping_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,3 +120,13 @@ def delivery_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the couriers who are connected through regular customers."""
     data = Dataset(spark, data_dir)
     return territories.delivery_territories(data.lines, data.runs)
+
+
+def runner_speed_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show whether each courier is getting faster or slower."""
+    return couriers.runner_speed_trend(Dataset(spark, data_dir).brief_runs)
+
+
+def runner_shift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up the number and the length of each courier's shifts."""
+    return shifts.runner_shift_summary(Dataset(spark, data_dir).runs)

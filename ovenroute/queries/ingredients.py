@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ovenroute.dataset import Dataset
 from ovenroute.operators import baskets, ingredients, sketches, tickets
-from ovenroute.sources.dataset import Dataset
 
 
 def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:

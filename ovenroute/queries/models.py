@@ -7,27 +7,27 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ovenroute.dataset import Dataset
 from ovenroute.models import cancellations, demand, durations, fair_ratings, marks, tastes
-from ovenroute.sources.dataset import Dataset
 
 CUTOFF = date(2022, 3, 1)
 
 
 def delivery_duration_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Predict the minutes that each delivery will take."""
-    return durations.predict_durations(Dataset(spark, data_dir).runs, cutoff)
+    return durations.predict_durations(Dataset(spark, data_dir).brief_runs, cutoff)
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Predict the chance that each order will be cancelled."""
     data = Dataset(spark, data_dir)
-    return cancellations.predict_cancellations(data.lines, data.runs, cutoff)
+    return cancellations.predict_cancellations(data.lines, data.brief_runs, cutoff)
 
 
 def rating_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
     """Predict the mark of each delivery, rated or not."""
     data = Dataset(spark, data_dir)
-    return marks.predict_ratings(data.lines, data.runs, data.ratings, cutoff)
+    return marks.predict_ratings(data.lines, data.brief_runs, data.ratings, cutoff)
 
 
 def hourly_demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -50,4 +50,4 @@ def customer_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def adjusted_runner_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each courier, allowing for how harshly their customers mark."""
     data = Dataset(spark, data_dir)
-    return fair_ratings.adjusted_runner_ratings(data.lines, data.runs, data.ratings)
+    return fair_ratings.adjusted_runner_ratings(data.lines, data.brief_runs, data.ratings)

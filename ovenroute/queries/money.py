@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ovenroute.dataset import Dataset
 from ovenroute.operators import pricing
-from ovenroute.sources.dataset import Dataset
 
 
 def revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +34,9 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Break the takings down by month, label and pizza, with subtotals."""
     data = Dataset(spark, data_dir)
     return pricing.revenue_rollup(data.lines, data.runs, data.prices)
+
+
+def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account for the gap between the menu value of all orders and the takings."""
+    data = Dataset(spark, data_dir)
+    return pricing.revenue_reconciliation(data.lines, data.brief_runs, data.prices)

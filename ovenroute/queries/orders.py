@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ovenroute.dataset import Dataset
 from ovenroute.operators import baskets, customers, orders, sketches
-from ovenroute.sources.dataset import Dataset
 
 
 def items_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def successful_orders_by_runner(spark: SparkSession, data_dir: str) -> DataFrame
 def delivered_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the uncancelled pizzas of each id."""
     data = Dataset(spark, data_dir)
-    return orders.delivered_by_product(data.lines, data.runs)
+    return orders.delivered_by_product(data.lines, data.brief_runs)
 
 
 def customer_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +80,7 @@ def daily_volume_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """List when each order was placed, picked up and delivered."""
     data = Dataset(spark, data_dir)
-    return orders.order_event_log(data.lines, data.runs)
+    return orders.order_event_log(data.lines, data.brief_runs)
 
 
 def pizza_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenroute.operators import audits, cleaning
-from ovenroute.sources.dataset import Dataset
+from ovenroute.dataset import Dataset
+from ovenroute.operators import audits, cleaning, corrections
 
 
 def normalize_unit_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,4 +31,10 @@ def list_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_test_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where the four tests for a delivered order disagree."""
     data = Dataset(spark, data_dir)
-    return audits.delivered_test_matrix(data.lines, data.runs)
+    return audits.delivered_test_matrix(data.lines, data.brief_runs)
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the late corrections would change, before they are applied."""
+    data = Dataset(spark, data_dir)
+    return corrections.correction_impact(data.brief_runs, data.raw("runner_order_changes"))

@@ -6,7 +6,8 @@ WITH texts AS (
 ),
 matches AS (
     SELECT topping_id, list_contains(extra_ids, topping_id) AS in_list,
-           leading_number = topping_id AS is_prefix, contains(extras, topping_id::VARCHAR) AS in_text
+           leading_number = topping_id AS is_prefix,
+           contains(extras, topping_id::VARCHAR) AS in_text
     FROM pizza_toppings
     LEFT JOIN texts
         ON list_contains(extra_ids, topping_id) OR leading_number = topping_id

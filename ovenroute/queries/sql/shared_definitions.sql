@@ -64,11 +64,26 @@ valid_marks AS (
     FROM ratings JOIN runs USING (order_id)
     WHERE rating BETWEEN 1 AND 5 AND cancellation = ''
 ),
--- DuckDB divides decimals as doubles. A quotient cut to three places rounds as the exact one does.
+-- DuckDB divides decimals as doubles. A quotient cut to three places is enough to round exactly.
 run_speeds AS (
     SELECT *, (distance * 6000000)::HUGEINT // nullif((duration * 100)::HUGEINT, 0) * 0.001 AS speed
     FROM runs
 ),
+worked_shifts AS (
+    SELECT runner_id, min(pickup_time) AS first_pickup, max(pickup_time) AS last_pickup,
+           count(*) AS runs, coalesce(sum(distance), 0)::DECIMAL(18, 2) AS total_km
+    FROM (
+        SELECT *, count(*) FILTER (pickup_time > previous + INTERVAL 120 MINUTE)
+                      OVER (PARTITION BY runner_id ORDER BY pickup_time) AS shift_number
+        FROM (
+            SELECT *,
+                   lag(pickup_time) OVER (PARTITION BY runner_id ORDER BY pickup_time) AS previous
+            FROM runs
+            WHERE runner_id IS NOT NULL AND pickup_time IS NOT NULL
+        )
+    )
+    GROUP BY runner_id, shift_number
+),
 listed_toppings AS (
     SELECT line_number, 'exclusions' AS list_name, unnest(exclusion_ids) AS topping_id,
            generate_subscripts(exclusion_ids, 1) AS place
@@ -103,15 +118,17 @@ line_portions AS (
     WHERE list_name = 'extras'
 ),
 upload_fields AS (
-    SELECT record_id, file_name, coalesce(regexp_matches(record_text, layout), false) AS well_formed,
-           [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"') ELSE nullif(field, '') END
+    SELECT record_id, coalesce(regexp_matches(record_text, layout), false) AS well_formed,
+           [CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')
+                 ELSE nullif(field, '') END
             FOR field IN [
                 regexp_extract(record_text, layout, 1), regexp_extract(record_text, layout, 2),
                 regexp_extract(record_text, layout, 3), regexp_extract(record_text, layout, 4),
                 regexp_extract(record_text, layout, 5), regexp_extract(record_text, layout, 6)
             ]] AS fields
     FROM (
-        SELECT *, '^' || array_to_string(repeat(['("(?:[^"]|"")*"|[^",]*)'], 6), ',') || '$' AS layout
+        SELECT *,
+               '^' || array_to_string(repeat(['("(?:[^"]|"")*"|[^",]*)'], 6), ',') || '$' AS layout
         FROM order_uploads
     )
 ),

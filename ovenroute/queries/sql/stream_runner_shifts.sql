@@ -1,13 +1 @@
-WITH pickups AS (
-    SELECT *, lag(pickup_time) OVER (PARTITION BY runner_id ORDER BY pickup_time) AS previous_time
-    FROM runs
-    WHERE runner_id IS NOT NULL AND pickup_time IS NOT NULL
-)
-SELECT runner_id, min(pickup_time) AS first_pickup, max(pickup_time) AS last_pickup,
-       count(*) AS runs, coalesce(sum(distance), 0)::DECIMAL(18, 2) AS total_km
-FROM (
-    SELECT *, count(*) FILTER (pickup_time > previous_time + INTERVAL 120 MINUTE)
-                  OVER (PARTITION BY runner_id ORDER BY pickup_time) AS shift_number
-    FROM pickups
-)
-GROUP BY runner_id, shift_number
+SELECT * FROM worked_shifts

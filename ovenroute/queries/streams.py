@@ -1,12 +1,12 @@
 """Streaming jobs, run until they have caught up with their sources.
 
-Each keeps its tables and progress in a folder of its own under ``output_dir``. Given the same folder
-again, it resumes and takes only the files that have arrived since.
+Each keeps its tables and progress in a folder of its own under ``output_dir``. Given the same
+folder again, it resumes and takes only the files that have arrived since.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenroute.sources.dataset import Dataset
+from ovenroute.dataset import Dataset
 from ovenroute.sources.namespace import Namespace
 from ovenroute.streaming.arrivals import arrivals
 from ovenroute.streaming.overdue import OverdueOrders

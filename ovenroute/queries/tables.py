@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ovenroute.dataset import Dataset
 from ovenroute.operators import audits, cleaning, pricing, ratings, validation
 from ovenroute.plans import full_run, loading, uploads
 from ovenroute.plans.corrections import CorrectedRuns, in_batches
 from ovenroute.plans.totals import WeeklyPay
-from ovenroute.sources.dataset import Dataset
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import CLEAN_LINES, CLEAN_RUNS, SOURCES
 from ovenroute.sources.stored import by_month
@@ -47,7 +47,7 @@ def clean_runner_orders(
 def clean_tables_in_place(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the raw lines and runs, replace them by clean ones, and count nulls before and after."""
+    """Store the raw lines and runs, replace them by clean ones, and compare their nulls."""
     namespace = Namespace(spark, output_dir)
     loading.load_tables(Dataset(spark, data_dir), namespace, ["customer_orders", "runner_orders"])
     return loading.clean_in_place(namespace)
@@ -79,14 +79,14 @@ def validate_raw_tables(
 def order_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the marks from 1 to 5 that were given to uncancelled orders."""
     data = Dataset(spark, data_dir)
-    valid = ratings.order_ratings(data.checked("ratings"), data.runs)
+    valid = ratings.order_ratings(data.checked("ratings"), data.brief_runs)
     return Namespace(spark, output_dir).save("order_ratings", valid, SOURCES["ratings"])
 
 
 def order_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one reporting row for each order, in a folder for each order month."""
     data = Dataset(spark, data_dir)
-    facts = pricing.order_facts(data.lines, data.runs, data.prices)
+    facts = pricing.order_facts(data.lines, data.brief_runs, data.prices)
     monthly = by_month("order_time", "order_month")
     return Namespace(spark, output_dir).save("order_facts", facts, partitioning=monthly)
 

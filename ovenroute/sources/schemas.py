@@ -63,7 +63,9 @@ SOURCES = {
     "pizza_toppings": schema_of(topping_id=BIGINT, topping_name=TEXT),
 }
 
-CLEAN_LINES = StructType([*SOURCES["customer_orders"], *schema_of(exclusion_ids=IDS, extra_ids=IDS)])
+CLEAN_LINES = StructType(
+    [*SOURCES["customer_orders"], *schema_of(exclusion_ids=IDS, extra_ids=IDS)]
+)
 CLEAN_RUNS = schema_of(
     order_id=BIGINT,
     runner_id=BIGINT,

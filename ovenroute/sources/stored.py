@@ -12,8 +12,8 @@ can never disagree with its data. A table has one writer at a time.
 """
 
 import json
-from collections import deque
-from collections.abc import Collection, Iterable
+from collections import Counter, deque
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -26,6 +26,7 @@ from ovenroute.sources.schemas import conform
 
 # A version stays readable for this many further commits, for readers that are under way.
 KEPT_VERSIONS = 8
+MOST_FOLDERS = 16
 
 _WHOLE_TABLE = ""
 
@@ -62,6 +63,14 @@ class Version:
     partition_of_folder: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
+    def without(self, other: "Version") -> "Version":
+        """Only the folders that ``other`` lacks.
+
+        New without old is what was written in between, and old without new is what that replaced.
+        """
+        own = self.partition_of_folder.items() - other.partition_of_folder.items()
+        return Version(self.number, self.schema, self.partitioned_by, dict(sorted(own)))
+
 
 class StoredTable:
     """A table at ``path``. With a declared ``schema``, every write is checked against it."""
@@ -83,8 +92,7 @@ class StoredTable:
         self._files = Files(spark, path)
         self._written_here: set[str] = set()
         self._retired: deque[set[str]] = deque()
-        stems = [name.removesuffix(".json") for name in self._files.names_in(f"{path}/versions")]
-        self._latest = self.version(max(map(int, filter(str.isdigit, stems)), default=0))
+        self._latest = Version()
 
     def version(self, number: int) -> Version:
         if number == 0:
@@ -93,8 +101,15 @@ class StoredTable:
 
     @property
     def latest(self) -> Version:
-        while self._files.exists(self._version_file(self._latest.number + 1)):
-            self._latest = self.version(self._latest.number + 1)
+        """The newest version. Numbers have no gaps, so it is found without listing them all."""
+        number, stride = self._latest.number, 1
+        while stride:
+            if self._files.exists(self._version_file(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        if number != self._latest.number:
+            self._latest = self.version(number)
         return self._latest
 
     @property
@@ -119,21 +134,15 @@ class StoredTable:
     ) -> DataFrame:
         """The rows of the latest or a given version, from all or only some partitions."""
         version = version or self.latest
-        wanted = (
-            folder
+        schema = self._schema(version)
+        paths = [
+            f"{self.path}/{folder}"
             for folder, partition in version.partition_of_folder.items()
             if partitions is None or partition in partitions
-        )
-        return self._scan(wanted, version)
-
-    def read_difference(self, version: Version, other: Version) -> tuple[DataFrame, set[str]]:
-        """The rows in the folders that ``version`` has and ``other`` lacks, and their partitions.
-
-        New against old gives what was written in between; old against new what it replaced.
-        """
-        folders = version.partition_of_folder.keys() - other.partition_of_folder.keys()
-        partitions = {version.partition_of_folder[folder] for folder in folders}
-        return self._scan(sorted(folders), version), partitions
+        ]
+        if not paths:
+            return self.spark.range(0).drop("id").to(schema).where("false")
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
@@ -162,6 +171,13 @@ class StoredTable:
         }
         self._commit(base, conform(rows, self._schema(base), self.path), kept, base.notes | notes)
 
+    def compact(self, most_folders: int = MOST_FOLDERS) -> None:
+        """Rewrite, as one folder each, the partitions that appends have split into many."""
+        folders = Counter(self.latest.partition_of_folder.values())
+        scattered = {partition for partition, count in folders.items() if count > most_folders}
+        if scattered:
+            self.replace_partitions(scattered, self.read(scattered))
+
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010d}.json"
 
@@ -172,13 +188,6 @@ class StoredTable:
             return self._declared
         raise FileNotFoundError(f"no table has been stored at {self.path}")
 
-    def _scan(self, folders: Iterable[str], version: Version) -> DataFrame:
-        schema = self._schema(version)
-        paths = [f"{self.path}/{folder}" for folder in folders]
-        if paths:
-            return self.spark.read.schema(schema).parquet(*paths)
-        return self.spark.range(0).drop("id").to(schema).where("false")
-
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = f"data/{uuid4().hex}"
         target = f"{self.path}/{folder}"

@@ -5,11 +5,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from ovenroute.dataset import Dataset
 from ovenroute.plans.parallel import run_together
-from ovenroute.sources.dataset import Dataset
 from ovenroute.sources.files import Files
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import SOURCES
+from ovenroute.sources.stored import StoredTable
 
 BACKLOG_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
@@ -30,15 +31,27 @@ def arrivals(
 
 
 def _open(data: Dataset, namespace: Namespace, table: str, batches: int) -> DataFrame:
-    reader, folder = data.spark.readStream.schema(SOURCES[table]), data.path(table)
-    files = len(data.raw(table).inputFiles())
-    if files:
-        rows = data.checked(table)
-        if not Files(data.spark, folder).is_folder(folder):
-            piece_rows = math.ceil(rows.count() / (batches * _PIECES_PER_BATCH))
-            pieces = namespace.table(f"arrived_{table}", maxRecordsPerFile=piece_rows)
-            if not pieces.exists:
-                pieces.replace(rows)
-            files, (folder,) = len(pieces.read().inputFiles()), pieces.folders
-    files_per_batch = min(math.ceil(files / batches) or MOST_FILES_PER_BATCH, MOST_FILES_PER_BATCH)
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    folder = data.path(table)
+    if Files(data.spark, folder).is_folder(folder):
+        backlog = len(data.raw(table).inputFiles())
+        if backlog:
+            data.checked(table)
+    else:
+        pieces = _copy_in_pieces(data, namespace, table, batches * _PIECES_PER_BATCH)
+        (folder,) = pieces.folders
+        backlog = len(pieces.read().inputFiles())
+    files_per_batch = math.ceil(backlog / batches) or MOST_FILES_PER_BATCH
+    return (
+        data.spark.readStream.schema(SOURCES[table])
+        .option("maxFilesPerTrigger", min(files_per_batch, MOST_FILES_PER_BATCH))
+        .parquet(folder)
+    )
+
+
+def _copy_in_pieces(data: Dataset, namespace: Namespace, table: str, pieces: int) -> StoredTable:
+    """The copy is made only once, since a resumed stream knows its files by their paths."""
+    rows = data.checked(table)
+    copy = namespace.table(f"arrived_{table}", maxRecordsPerFile=math.ceil(rows.count() / pieces))
+    if not copy.exists:
+        copy.replace(rows)
+    return copy

@@ -21,8 +21,9 @@ class StreamingJob(ABC):
     def __init__(self, namespace: Namespace):
         self.namespace = namespace
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming DataFrame whose batches go to :meth:`apply`."""
+    def prepare(self, *streams: DataFrame) -> DataFrame:
+        """The one streaming DataFrame whose batches go to :meth:`apply`."""
+        (stream,) = streams
         return stream
 
     @abstractmethod

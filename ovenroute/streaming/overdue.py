@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ovenroute.functions.constants import time_literal
 from ovenroute.functions.runs import PICKED_UP, UNCANCELLED
 from ovenroute.operators.cleaning import type_run_fields
 from ovenroute.operators.grouping import summarise
@@ -59,7 +60,7 @@ class OverdueOrders(StreamingJob):
         listed = self.overdue.read()
         if now is None:
             return listed
-        return listed.where(f"{self._deadline} < TIMESTAMP_NTZ'{now:%Y-%m-%d %H:%M:%S}'")
+        return listed.where(f"{self._deadline} < {time_literal(now)}")
 
     def _with_reasons(self, known: DataFrame) -> DataFrame:
         reason = f"""CASE WHEN order_time IS NULL OR NOT uncancelled THEN NULL

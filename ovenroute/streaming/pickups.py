@@ -5,12 +5,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ovenroute.functions.times import seconds_between
-from ovenroute.operators.joins import busy_keys, join_lookup
+from ovenroute.operators.joins import join_lookup
 from ovenroute.plans.parallel import run_together
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import BIGINT, TIME, schema_of
 from ovenroute.streaming.job import StreamingJob, interleave
-from ovenroute.streaming.runs import CleanRuns
+from ovenroute.streaming.logs import BatchLog, RunLog
 
 _LINES = schema_of(order_id=BIGINT, pizza_id=BIGINT, order_time=TIME)
 _MATCHES = schema_of(
@@ -26,16 +26,15 @@ _MATCHES = schema_of(
 class OrderPickups(StreamingJob):
     """Appends a row for each line that is picked up within ``max_minutes`` of being ordered.
 
-    Takes a stream of order lines and one of dispatch records. Both are stored, and the new matches
-    are those of the new lines with all runs, and of the earlier lines with the new runs.
+    Takes a stream of order lines and one of dispatch records, and stores both. A line and its run
+    are matched in the batch that brings the later of the two, and so exactly once.
     """
 
     def __init__(self, namespace: Namespace, max_minutes: int = 120):
         super().__init__(namespace)
-        by_order = namespace.by_id("order_id")
-        self.runs = CleanRuns(namespace)
-        self.lines = namespace.table("lines", _LINES, by_order)
-        self.matches = namespace.table("order_pickups", _MATCHES)
+        self.lines = BatchLog(namespace, "lines", _LINES)
+        self.runs = RunLog(namespace)
+        self.matches = BatchLog(namespace, "order_pickups", _MATCHES)
         self.max_minutes = max_minutes
 
     def prepare(self, raw_lines: DataFrame, raw_runs: DataFrame) -> DataFrame:
@@ -43,30 +42,20 @@ class OrderPickups(StreamingJob):
         return interleave(usable.select(_LINES.names), raw_runs)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        writes = [partial(self.runs.apply, batch.where("is_run"), batch_id)]
-        # Equal lines are separate pizzas, so only the batch number shows that they are stored.
-        if self.lines.notes.get("batch_id") != batch_id:
-            writes.append(partial(self.lines.append, batch.where("NOT is_run"), batch_id=batch_id))
-        run_together(self.namespace.spark, writes)
-        self._match_what_is_new()
+        touched = self.lines.table.partitions_of(batch)
+        store_lines = partial(self.lines.add, batch.where("NOT is_run"), batch_id)
+        store_runs = partial(self.runs.add_unseen, batch.where("is_run"), batch_id, touched)
+        run_together(self.namespace.spark, [store_lines, store_runs])
+
+        lines = self.lines.table.read(touched).withColumnRenamed("batch_id", "line_batch")
+        runs = self.runs.table.read(touched).withColumnRenamed("batch_id", "run_batch")
+        matches = (
+            join_lookup(lines, runs, "order_id")
+            .where(f"greatest(line_batch, run_batch) = {batch_id:d}")
+            .withColumn("wait_seconds", seconds_between("order_time", "pickup_time"))
+            .where(f"wait_seconds BETWEEN 0 AND {60 * self.max_minutes:d}")
+        )
+        self.matches.add(matches, batch_id)
 
     def read(self) -> DataFrame:
-        return self.matches.read()
-
-    def _match_what_is_new(self) -> None:
-        lines, runs, matched = self.lines, self.runs.table, self.matches.notes
-        lines_now, lines_then = lines.latest, lines.version(matched.get("lines_version", 0))
-        runs_now, runs_then = runs.latest, runs.version(matched.get("runs_version", 0))
-        new_lines, near_new_lines = lines.read_difference(lines_now, lines_then)
-        new_runs, near_new_runs = runs.read_difference(runs_now, runs_then)
-
-        busy = busy_keys(lines.read(near_new_lines | near_new_runs), "order_id")
-        pairs = join_lookup(new_lines, runs.read(near_new_lines), "order_id", busy=busy).union(
-            join_lookup(lines.read(near_new_runs, lines_then), new_runs, "order_id", busy=busy)
-        )
-        waits = pairs.withColumn("wait_seconds", seconds_between("order_time", "pickup_time"))
-        self.matches.append(
-            waits.where(f"wait_seconds BETWEEN 0 AND {60 * self.max_minutes:d}"),
-            lines_version=lines_now.number,
-            runs_version=runs_now.number,
-        )
+        return self.matches.table.read().drop("batch_id")

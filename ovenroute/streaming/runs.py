@@ -1,13 +1,13 @@
 """Dispatch records and their corrections, as they arrive."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-from ovenroute.operators.cleaning import clean_runs
 from ovenroute.plans.corrections import CorrectedRuns
 from ovenroute.plans.totals import SuccessRates
 from ovenroute.sources.namespace import Namespace
-from ovenroute.sources.schemas import CLEAN_RUNS
 from ovenroute.streaming.job import StreamingJob
+from ovenroute.streaming.logs import RunLog
 
 
 class CleanRuns(StreamingJob):
@@ -15,28 +15,28 @@ class CleanRuns(StreamingJob):
 
     def __init__(self, namespace: Namespace):
         super().__init__(namespace)
-        self.table = namespace.table("runs", CLEAN_RUNS, namespace.by_id("order_id"))
+        self.runs = RunLog(namespace)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        runs = clean_runs(batch)
-        if self.table.exists:
-            nearby = self.table.read(self.table.partitions_of(batch))
-            runs = runs.join(nearby, "order_id", "left_anti")
-        self.table.append(runs)
+        self.runs.add_unseen(batch, batch_id, self.runs.table.partitions_of(batch))
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.runs.table.read().drop("batch_id")
 
 
 class RunnerSuccess(StreamingJob):
-    """Keeps each courier's success rate right under a stream of corrections to ``runs``."""
+    """Keeps each courier's success rate right under a stream of corrections to ``first_runs``."""
 
-    def __init__(self, namespace: Namespace, runs: DataFrame):
+    def __init__(self, namespace: Namespace, first_runs: DataFrame):
         super().__init__(namespace)
+        self.first_runs = first_runs
         self.runs = CorrectedRuns(namespace)
         self.rates = SuccessRates(namespace)
-        self.runs.start_from(runs)
+
+    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
+        self.runs.start_from(self.first_runs)
         self.rates.refresh(self.runs)
+        return super().start(*streams, **trigger)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.runs.apply(batch)

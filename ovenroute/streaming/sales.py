@@ -43,9 +43,11 @@ class PeriodCounts(StreamingJob):
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
             touched = self.table.partitions_of(changed)
-            if touched:
-                unchanged = self.table.read(touched).join(changed, self.keys, "left_anti")
-                self.table.replace_partitions(touched, unchanged.unionByName(changed))
+            stored = self.table.read(touched)
+            both = changed.alias("new").join(stored.alias("old"), self.keys, "full")
+            counts = [name for name in batch.columns if name not in self.keys]
+            newest = (f"coalesce(new.{name}, old.{name}) AS {name}" for name in counts)
+            self.table.replace_partitions(touched, both.selectExpr(*self.keys, *newest))
 
     def read(self) -> DataFrame:
         return self.table.read()

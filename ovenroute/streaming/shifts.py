@@ -7,9 +7,11 @@ from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import BIGINT, TIME, TOTAL, schema_of
 from ovenroute.sources.stored import by_month
 from ovenroute.streaming.job import StreamingJob
-from ovenroute.streaming.runs import CleanRuns
+from ovenroute.streaming.logs import RunLog
 
-_SHIFTS = schema_of(runner_id=BIGINT, first_pickup=TIME, last_pickup=TIME, runs=BIGINT, total_km=TOTAL)
+_SHIFTS = schema_of(
+    runner_id=BIGINT, first_pickup=TIME, last_pickup=TIME, runs=BIGINT, total_km=TOTAL
+)
 
 
 class RunnerShifts(StreamingJob):
@@ -21,25 +23,28 @@ class RunnerShifts(StreamingJob):
 
     def __init__(self, namespace: Namespace, break_minutes: int = BREAK_MINUTES):
         super().__init__(namespace)
-        self.runs = CleanRuns(namespace)
+        self.runs = RunLog(namespace)
         self.shifts = namespace.table("runner_shifts", _SHIFTS, by_month("last_pickup"))
         self.break_minutes = break_minutes
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.runs.apply(batch, batch_id)
-        runs = self.runs.table
-        now, then = runs.latest, runs.version(self.shifts.notes.get("runs_version", 0))
-        new_runs, _ = runs.read_difference(now, then)
-
-        # A pickup can only join a shift that ends at most one break before it, or later.
-        reach = new_runs.selectExpr(
+        if self.shifts.notes.get("batch_id") == batch_id:
+            return
+        touched = self.runs.table.partitions_of(batch)
+        self.runs.add_unseen(batch, batch_id, touched)
+        new_runs = self.runs.table.read(touched).where(f"batch_id = {batch_id:d}")
+        months = self._months_in_reach(new_runs)
+        pieces = self.shifts.read(months).unionByName(shift_pieces(new_runs, self.break_minutes))
+        merged = merge_shifts(pieces, self.break_minutes)
+        self.shifts.replace_partitions(months, merged, batch_id=batch_id)
+
+    def _months_in_reach(self, new_runs: DataFrame) -> set[str]:
+        """A pickup can only join a shift that ends at most one break before it, or later."""
+        earliest_end = new_runs.selectExpr(
             f"min(pickup_time) - INTERVAL {self.break_minutes:d} MINUTES AS last_pickup"
         )
-        for first_month in self.shifts.partitions_of(reach.where("last_pickup IS NOT NULL")):
-            months = {month for month in self.shifts.partitions if month >= first_month}
-            pieces = self.shifts.read(months).unionByName(shift_pieces(new_runs, self.break_minutes))
-            merged = merge_shifts(pieces, self.break_minutes)
-            self.shifts.replace_partitions(months, merged, runs_version=now.number)
+        first = self.shifts.partitions_of(earliest_end.dropna())
+        return {month for month in self.shifts.partitions if first and month >= min(first)}
 
     def read(self) -> DataFrame:
         return self.shifts.read()

@@ -52,7 +52,7 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, query: str, data_dir: str) -> list:
-    """Assert that ``result`` has the columns, types and rows of the query's SQL; return its rows."""
+    """Assert that ``result`` has the columns, types and rows of the query's SQL; return them."""
     with connect(data_dir) as connection:
         expected = connection.sql(expected_sql(query))
         types = [str(data_type).lower() for data_type in expected.types]

@@ -3,13 +3,13 @@ from pathlib import Path
 
 import pytest
 
+from ovenroute.dataset import Dataset
 from ovenroute.session import build_session
-from ovenroute.sources.dataset import Dataset
 from ovenroute.sources.namespace import Namespace
 from tests.made_up import awkward_tables, write_tables
 
 # The tests run thousands of tiny jobs, for which a small heap and the quick compiler are fastest.
-_SHORT_JOBS_JVM = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+_JVM_OPTIONS = "-XX:+UseParallelGC -Xmn400m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -18,7 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "3g",
-            "spark.driver.extraJavaOptions": _SHORT_JOBS_JVM,
+            "spark.driver.extraJavaOptions": _JVM_OPTIONS,
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any use of the zone on wall-clock times.

@@ -23,7 +23,9 @@ def line(order_id, customer=1, pizza=1, exclusions=None, extras=None, time=NOON)
     return order_id, customer, pizza, exclusions, extras, time
 
 
-def run(order_id, runner=1, pickup=at(10), distance="5km", duration="20", cancellation=None) -> tuple:
+def run(
+    order_id, runner=1, pickup=at(10), distance="5km", duration="20", cancellation=None
+) -> tuple:
     pickup = str(pickup) if isinstance(pickup, datetime) else pickup
     return order_id, runner, pickup, distance, duration, cancellation
 
@@ -108,7 +110,7 @@ _ODD_TIMES = (
     *("2022-03-01", "2022-3-1 9:00:00", "2022-03-01T09:00:00", "2022-03-01 09:00:00.5"),
     *("2022-03-01 09:00:60", "\t2022-03-01 09:00:00", "2022-03-01 09:00:00\n"),
 )
-_REASONS = (" ", "null", "CUSTOMER left", " customer left ", "Restaurant lost customer", "ÉTÉ", "été")
+_REASONS = (" ", "null", "CUSTOMER left", " customer left ", "Restaurant: customer", "ÉTÉ", "été")
 _ODD_RECORDS = (
     None,
     "",
@@ -168,18 +170,19 @@ class _Maker:
     def run(self, order_id: int, runner: int, time: datetime) -> tuple:
         wait = self.random.choice([-61, 0, 1, 59, 600, 600, 1200, 1800, 1801, 7200, 7201, 40000])
         pickup = time + timedelta(seconds=wait)
+        duration = self.random.choice(["10", "20 mins", "80min", "10.01"])
         return run(
             order_id,
             self.mostly(runner, [None, 1, 404]),
             self.mostly(pickup, [*_ODD_TIMES, f" {pickup} "], 0.2),
             self.mostly(f"{self.random.randrange(1, 90) / 10}km", _ODD_NUMBERS, 0.25),
-            self.mostly(self.random.choice(["10", "20 mins", "80min", "10.01"]), _ODD_NUMBERS, 0.25),
+            self.mostly(duration, _ODD_NUMBERS, 0.25),
             self.mostly(self.random.choice([None, ""]), _REASONS, 0.2),
         )
 
 
 def awkward_tables(seed: int, orders: int = 400) -> dict[str, list[tuple]]:
-    """Tables with every oddity that the sources may have, and some keys with a third of the rows."""
+    """Tables with every oddity that the sources may have, and keys with a third of the rows."""
     make = _Maker(seed)
     draw = make.random
     lines, runs, ratings, changes = [], [], [], []
@@ -190,10 +193,12 @@ def awkward_tables(seed: int, orders: int = 400) -> dict[str, list[tuple]]:
         record = make.run(order_id, 1 + customer // 2 + make.mostly(0, [1], 0.2), time)
         runs += [record] * (orders // 2 if order_id == 8 else make.mostly(1, [0, 2]))
         for _ in range(draw.choice([0, 1, 1, 3])):
-            ratings.append((make.mostly(order_id), make.mostly(draw.randint(1, 5), [None, 0, 6, 33])))
+            rated = make.mostly(order_id)
+            ratings.append((rated, make.mostly(draw.randint(1, 5), [None, 0, 6, 33])))
         for _ in range(orders // 4 if order_id == 9 else draw.choice([0, 0, 0, 1, 2])):
             kind = make.mostly("upsert", ["delete", "delete", "DELETE"], 0.3)
-            changes.append((at(draw.randrange(3)), make.run(order_id, draw.randint(1, 5), time), kind))
+            changed_at = at(draw.randrange(3))
+            changes.append((changed_at, make.run(order_id, draw.randint(1, 5), time), kind))
     lines += lines[:20]
     for table in (lines, runs, changes):
         draw.shuffle(table)

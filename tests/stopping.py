@@ -11,7 +11,7 @@ _MESSAGE = "stopped on purpose"
 def finish_despite_stops(job: Callable):
     """Call ``job`` until it returns, stopping it once just before, and once just after, a commit.
 
-    That happens to the first two commits of every table. Returns the result and the number of stops.
+    That happens to the first two commits of every table. Returns the result and the stops made.
     """
     commit = Files.create_text
     tried = set()

@@ -1,4 +1,4 @@
-"""Every query with an exact result, against its DuckDB statement, on three very different inputs."""
+"""Every query with an exact result, against its DuckDB statement, on three kinds of input."""
 
 from concurrent.futures import ThreadPoolExecutor
 

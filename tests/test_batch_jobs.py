@@ -6,13 +6,13 @@ from pathlib import Path
 
 import pytest
 
+from ovenroute.dataset import Dataset
 from ovenroute.operators.uploads import parse_uploads
 from ovenroute.plans import full_run, loading
 from ovenroute.plans.corrections import CorrectedRuns, in_batches
 from ovenroute.plans.totals import WeeklyPay
 from ovenroute.plans.uploads import OrderBook
 from ovenroute.queries import tables as jobs
-from ovenroute.sources.dataset import Dataset
 from ovenroute.sources.stored import StoredTable
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import MENU, at, change, deletion, line, run
@@ -93,7 +93,8 @@ def test_order_facts_have_a_folder_for_each_month(spark, tables, namespace):
 def test_failing_rows_are_stored_with_their_check(spark, tables, namespace):
     data = tables(customer_orders=[line(1, pizza=404)], ratings=[(1, 9)], **MENU)
     jobs.validate_raw_tables(spark, data.folder, namespace.folder)
-    failures = {row.check_name: json.loads(row.record) for row in namespace.read("failures").collect()}
+    stored = namespace.read("failures").collect()
+    failures = {row.check_name: json.loads(row.record) for row in stored}
     assert failures.keys() == {"line_unknown_pizza", "order_without_run", "rating_invalid"}
     assert failures["line_unknown_pizza"]["pizza_id"] == 404
     assert failures["rating_invalid"] == {"order_id": 1, "rating": 9}
@@ -134,7 +135,7 @@ def test_files_may_be_offered_in_any_grouping_and_again(spark, awkward_dir, name
     assert_matches_sql(book.lines(), "append_order_uploads", awkward_dir)
 
 
-def test_batches_of_changes_may_come_in_reverse_and_totals_may_skip_some(spark, awkward_dir, namespace):
+def test_changes_may_come_in_reverse_and_totals_may_lag_behind(spark, awkward_dir, namespace):
     data, runs, pay = Dataset(spark, awkward_dir), CorrectedRuns(namespace), WeeklyPay(namespace)
     runs.start_from(data.runs)
     pay.refresh(runs)
@@ -167,4 +168,5 @@ def test_a_correction_rewrites_only_the_folders_that_it_touches(tables, namespac
     pay.refresh(runs)
     kept = before & {*runs.table.folders, *pay.table.folders}
     assert {Path(folder).name for folder in kept} == {"order_id_range=0", "month=2021-05"}
-    assert rows_of(pay.read().select("runner_id", "pay")) == [(1, Decimal("1.5")), (2, Decimal("0.3"))]
+    paid = rows_of(pay.read().select("runner_id", "pay"))
+    assert paid == [(1, Decimal("1.5")), (2, Decimal("0.3"))]

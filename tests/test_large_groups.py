@@ -5,11 +5,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from ovenroute.dataset import Dataset
 from ovenroute.operators import joins
-from ovenroute.operators.grouping import BLOCK_BITS, running_totals
+from ovenroute.operators.grouping import running_totals
 from ovenroute.operators.menu import ToppingNames
 from ovenroute.operators.territories import connected_components
-from ovenroute.sources.dataset import Dataset
 from tests.comparing import rows_of
 
 
@@ -29,7 +29,7 @@ def no_automatic_broadcast(spark):
 
 @pytest.fixture
 def skewed(spark):
-    """90,000 rows: a third with key 6, a third with a null key, and a third with keys of their own."""
+    """90,000 rows: a third with key 6, a third with a null key, and a third with unique keys."""
     key = "CASE id % 3 WHEN 0 THEN 6 WHEN 1 THEN id END AS key"
     return spark.range(90_000, numPartitions=8).selectExpr("id", key)
 
@@ -69,11 +69,12 @@ def test_topping_names_are_the_same_inlined_and_joined(spark, awkward_dir):
     assert rows_of(joined) == rows_of(inlined)
 
 
-def test_running_totals_carry_over_from_block_to_block(spark):
-    step = (1 << BLOCK_BITS) // 3
-    rows = spark.range(-10, 10).selectExpr("explode(array(1, 2)) AS key", f"id * {step} AS at", "id")
-    totals = running_totals(rows, ["key"], "at", ["id"]).select("key", "at", "id_so_far")
-    assert [row[2] for row in rows_of(totals)] == 2 * list(accumulate(range(-10, 10)))
+def test_running_totals_are_exact_and_evenly_spread(skewed, no_automatic_broadcast):
+    totals = running_totals(skewed, ["key", "id"], ["id"])
+    rows = rows_of(totals.select("key", "id", "id_so_far"))
+    assert [row[2] for row in rows] == list(accumulate(row[1] for row in rows))
+    tasks_with_the_busy_key = totals.where("key = 6").select(F.spark_partition_id()).distinct()
+    assert tasks_with_the_busy_key.count() > 1
 
 
 def test_components_of_a_long_chain_and_of_a_large_star(spark):

@@ -7,12 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ovenroute.dataset import Dataset
 from ovenroute.models import cancellations, demand, durations, marks, tastes
 from ovenroute.operators.grouping import orders_of
 from ovenroute.operators.ratings import rated_runs
 from ovenroute.queries import models
 from ovenroute.queries.models import CUTOFF
-from ovenroute.sources.dataset import Dataset
 from tests.comparing import assert_same_rows, rows_of
 from tests.made_up import MENU, line, run
 
@@ -87,7 +87,8 @@ def test_later_marks_do_not_affect_the_predictions(awkward):
 
 
 def test_the_forecast_halves_the_error_of_the_mean(sample):
-    hours, actual, forecast = zip(*rows_of(models.hourly_demand_forecast(sample.spark, sample.folder)))
+    result = models.hourly_demand_forecast(sample.spark, sample.folder)
+    hours, actual, forecast = zip(*rows_of(result))
     ordered = Counter(
         row.order_time.replace(minute=0, second=0)
         for row in sample.lines.select("order_time").dropna().collect()
@@ -96,7 +97,8 @@ def test_the_forecast_halves_the_error_of_the_mean(sample):
     assert list(actual) == [ordered[hour] for hour in hours]
     past_hours = (START - min(ordered)) / timedelta(hours=1)
     mean = sum(n for hour, n in ordered.items() if hour < START) / past_hours
-    assert np.abs(np.subtract(actual, forecast)).mean() <= 0.5 * np.abs(np.subtract(actual, mean)).mean()
+    error = np.abs(np.subtract(actual, forecast)).mean()
+    assert error <= 0.5 * np.abs(np.subtract(actual, mean)).mean()
 
 
 def test_later_lines_do_not_affect_the_forecast_or_the_recommendations(awkward):
@@ -129,8 +131,8 @@ def test_segments_are_tight_and_all_used(sample):
 
 def test_recommendations_beat_the_most_popular_pizzas(sample):
     tried, later = defaultdict(set), set()
-    usable = sample.lines.join(sample.names, "pizza_id").dropna(subset=["customer_id", "order_time"])
-    for row in usable.collect():
+    on_menu = sample.lines.join(sample.names, "pizza_id")
+    for row in on_menu.dropna(subset=["customer_id", "order_time"]).collect():
         if row.order_time < START:
             tried[row.customer_id].add(row.pizza_id)
         else:
@@ -140,7 +142,8 @@ def test_recommendations_beat_the_most_popular_pizzas(sample):
     usual = {customer: [p for p in popular if p not in own][:3] for customer, own in tried.items()}
 
     suggested = defaultdict(list)
-    for customer, place, pizza in rows_of(models.pizza_recommendations(sample.spark, sample.folder)):
+    result = models.pizza_recommendations(sample.spark, sample.folder)
+    for customer, place, pizza in rows_of(result):
         assert pizza not in tried[customer] and pizza not in suggested[customer]
         suggested[customer].append(pizza)
         assert place == len(suggested[customer])

@@ -1,6 +1,6 @@
 """The reports on a few rows each, with results worked out by hand, and their parameters."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
@@ -67,9 +67,19 @@ def test_speed_rounds_an_exact_half_up(tables):
     assert rows_of(deliveries.delivery_speed(data.runs)) == [(1, 1, "1.73 km/h"), (1, 2, None)]
 
 
+def test_labelled_figures_are_also_given_as_numbers(tables):
+    data = tables(customer_orders=[line(1)], runner_orders=[run(1), run(2, duration="7.5")])
+    pickup = deliveries.runner_pickup_time(data.lines, data.runs, formatted=False)
+    assert rows_of(pickup) == [(1, 10, 10)]
+    assert rows_of(deliveries.delivery_time_spread(data.runs, formatted=False)) == [(12.5,)]
+    speeds = deliveries.delivery_speed(data.runs, formatted=False)
+    assert rows_of(speeds) == [(1, 1, 15), (1, 2, 40)]
+
+
 def test_outliers_are_measured_against_the_lower_median(tables):
     distances = ["4", "5", "10", "11", "20", "21"]
-    data = tables(runner_orders=[run(n, distance=km, duration="60") for n, km in enumerate(distances)])
+    runs = [run(n, distance=km, duration="60") for n, km in enumerate(distances)]
+    data = tables(runner_orders=runs)
     assert rows_of(deliveries.speed_outliers(data.runs, factor=2)) == [
         (0, 1, 4, 10, "slow"),
         (5, 1, 21, 10, "fast"),
@@ -133,6 +143,13 @@ def test_the_longest_pause_may_span_months(tables):
     assert summary.favourite_pizza_id == 1
 
 
+def test_orders_at_one_instant_have_a_pause_of_zero_and_undated_ones_none(tables):
+    undated = [line(3, customer=2, time=None), line(4, customer=2, time=None)]
+    data = tables(customer_orders=[line(1), line(2), *undated])
+    summary = customers.customer_summary(data.lines, data.runs, data.prices)
+    assert rows_of(summary.select("customer_id", "longest_gap_seconds")) == [(1, 0), (2, None)]
+
+
 def test_tickets_count_equal_labels_and_skip_unknown_toppings(tables):
     changed = line(1, exclusions="2, 99", extras="3,1,1")
     data = tables(customer_orders=[line(1), changed, line(1, extras="5")], **MENU)
@@ -179,7 +196,9 @@ def test_a_run_without_lines_costs_pay_and_earns_nothing(tables):
 def test_extras_on_an_unpriced_pizza_are_free(tables):
     lines = [line(1, extras="1,1,99"), line(1, pizza=5, extras="1")]
     data = tables(customer_orders=lines, runner_orders=[run(1)], **MENU)
-    takings = pricing.revenue_with_extras(data.lines, data.runs, data.prices, extra_fee=Decimal("0.5"))
+    takings = pricing.revenue_with_extras(
+        data.lines, data.runs, data.prices, extra_fee=Decimal("0.5")
+    )
     assert rows_of(takings) == [(Decimal("13.5"), 0, Decimal("13.5"))]
 
 

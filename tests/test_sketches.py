@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from ovenroute.dataset import Dataset
 from ovenroute.operators import sketches
 from ovenroute.operators.cleaning import clean_lines
-from ovenroute.sources.dataset import Dataset
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
@@ -30,7 +30,8 @@ def test_distinct_counts_are_within_five_percent(data):
 
 def test_quantiles_are_durations_of_nearly_the_right_rank(data):
     hours = defaultdict(list)
-    for row in data.runs.where("cancellation = ''").dropna(subset=["pickup_time", "duration"]).collect():
+    uncancelled = data.runs.where("cancellation = ''")
+    for row in uncancelled.dropna(subset=["pickup_time", "duration"]).collect():
         hours[row.pickup_time.hour].append(row.duration)
     estimates = sketches.approx_duration_quantiles(data.runs).collect()
     assert {row.pickup_hour: row.runs for row in estimates} == {h: len(d) for h, d in hours.items()}

@@ -21,7 +21,8 @@ def ids(rows) -> list[int]:
 def test_a_source_with_other_columns_is_refused_with_every_difference(tables):
     data = tables()
     pq.write_table(pa.table({"order_id": ["1"]}), data.path("ratings"))
-    with pytest.raises(SchemaError, match="order_id is string, not bigint; column rating is missing"):
+    differences = "ratings: column order_id is string, not bigint; column rating is missing"
+    with pytest.raises(SchemaError, match=differences):
         data.checked("ratings")
 
 
@@ -60,8 +61,17 @@ def test_only_the_named_partitions_are_replaced(spark, namespace):
     table.replace_partitions({"1", "2"}, spark.range(101, 102))
     assert ids(table.read()) == [0, 50, 101]
     assert ids(table.read({"0"})) == [0, 50]
-    written, partitions = table.read_difference(table.latest, before)
-    assert (ids(written), partitions) == ([101], {"1"})
+    assert ids(table.read(version=table.latest.without(before))) == [101]
+    assert ids(table.read(version=before.without(table.latest))) == [100, 150, 200, 250]
+
+
+def test_compacting_joins_the_folders_of_scattered_partitions_only(spark, namespace):
+    table = namespace.table("numbers", NUMBERS, namespace.by_id("id"))
+    for batch, count in enumerate([101, 101, 1]):
+        table.append(spark.range(0, count, 100), batch=batch)
+    table.compact(most_folders=2)
+    assert sorted(table.latest.partition_of_folder.values()) == ["0", "1", "1"]
+    assert (ids(table.read()), table.notes) == ([0, 0, 0, 100, 100], {"batch": 2})
 
 
 def test_a_table_refuses_rows_placed_by_another_rule(spark, namespace):
@@ -71,7 +81,7 @@ def test_a_table_refuses_rows_placed_by_another_rule(spark, namespace):
         namespace.table("numbers", NUMBERS, namespace.by_id("id")).append(spark.range(3))
 
 
-def test_a_writer_that_was_overtaken_fails_instead_of_undoing_the_other(spark, namespace, monkeypatch):
+def test_an_overtaken_writer_fails_instead_of_undoing_the_other(spark, namespace, monkeypatch):
     slow, fast = namespace.table("numbers", NUMBERS), namespace.table("numbers", NUMBERS)
 
     def write_while_the_other_commits(rows):
@@ -92,6 +102,7 @@ def test_a_writer_frees_only_old_folders_that_it_wrote_itself(spark, namespace):
         table.replace(spark.range(1))
         folders += table.folders
     assert [Path(f).exists() for f in folders] == [True, False] + [True] * (KEPT_VERSIONS + 1)
+    assert namespace.table("numbers").latest.number == KEPT_VERSIONS + 3
 
 
 def test_published_tables_can_be_queried_by_name(spark, namespace):

@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from ovenroute.dataset import Dataset
 from ovenroute.queries import streams
-from ovenroute.sources.dataset import Dataset
 from ovenroute.streaming.arrivals import BACKLOG_BATCHES, arrivals
 from ovenroute.streaming.overdue import OverdueOrders
 from ovenroute.streaming.runs import CleanRuns
@@ -55,7 +55,7 @@ def test_stops_neither_lose_nor_double_rows(spark, awkward_dir, tmp_path, name):
 def test_a_single_file_arrives_in_several_batches(spark, awkward_dir, namespace):
     job = CleanRuns(namespace)
     result = job.catch_up(*arrivals(Dataset(spark, awkward_dir), namespace, "runner_orders"))
-    assert job.table.latest.number == BACKLOG_BATCHES
+    assert job.runs.table.latest.number == BACKLOG_BATCHES
     assert_matches_sql(result, "stream_clean_runs", awkward_dir)
 
 
@@ -83,7 +83,9 @@ def test_a_line_that_is_months_late_still_counts_in_its_hour(landing):
 def test_either_side_of_a_pickup_may_come_first(landing):
     query = streams.stream_order_pickups
     assert landing.after(query, customer_orders=[line(1)], runner_orders=[run(2)]) == []
-    matches = landing.after(query, customer_orders=[line(1), line(2)], runner_orders=[run(1), run(2)])
+    matches = landing.after(
+        query, customer_orders=[line(1), line(2)], runner_orders=[run(1), run(2)]
+    )
     assert [(row[0], row[-1]) for row in matches] == [(1, 600), (1, 600), (2, 600)]
 
 
