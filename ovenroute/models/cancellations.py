@@ -10,7 +10,7 @@ from ovenroute.functions.constants import double_literal
 from ovenroute.functions.runs import UNCANCELLED
 from ovenroute.models.fitting import fit_formula, log_curve, one_hot, split_at
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import join_lookup
+from ovenroute.operators.joins import join_lookup, large
 from ovenroute.sources.scratch import materialize_measuring
 
 # Spans of hours beside the single hours let a quiet hour borrow from its neighbours.
@@ -75,7 +75,7 @@ def predict_cancellations(lines: DataFrame, runs: DataFrame, cutoff: date) -> Da
     """Train on the dispatched orders placed before ``cutoff``, and score each later one."""
     orders = (
         orders_of(lines)
-        .join(runs, "order_id")
+        .join(large(runs), "order_id")
         .selectExpr(
             "order_id", "customer_id", "order_time", "line_count", f"NOT {UNCANCELLED} AS cancelled"
         )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.constants import double_literal
 from ovenroute.functions.runs import UNCANCELLED
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import busy_keys, join_lookup
+from ovenroute.operators.joins import busy_keys, join_lookup, large
 from ovenroute.operators.ratings import marks_per_order
 from ovenroute.sources.scratch import materialize, materialize_measuring
 
@@ -81,8 +81,8 @@ def _marks_by_pair(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> Dat
     """The number and sum of the valid marks that each customer gave each courier."""
     marked = (
         runs.where(f"{UNCANCELLED} AND runner_id IS NOT NULL")
-        .join(marks_per_order(ratings), "order_id")
-        .join(orders_of(lines).where("customer_id IS NOT NULL"), "order_id")
+        .join(large(marks_per_order(ratings)), "order_id")
+        .join(large(orders_of(lines).where("customer_id IS NOT NULL")), "order_id")
     )
     return summarise(
         marked, "customer_id", "runner_id", marks="sum(marks)", mark_total="sum(mark_total)"

@@ -10,7 +10,7 @@ from ovenroute.functions.runs import TIMED, UNCANCELLED
 from ovenroute.functions.times import seconds_between
 from ovenroute.models.fitting import fit_formula, group_effects, log_curve, split_at
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import busy_keys, join_lookup
+from ovenroute.operators.joins import busy_keys, join_lookup, large
 from ovenroute.operators.ratings import HIGHEST_MARK, LOWEST_MARK, marks_per_order
 
 # Waits of many hours are mostly wrong pickup times, so the curve is flat beyond this.
@@ -65,9 +65,9 @@ def predict_ratings(
     """Train on rated deliveries ordered before ``cutoff``; predict each later one, rated or not."""
     deliveries = (
         orders_of(lines)
-        .join(runs.where(f"{UNCANCELLED} AND {TIMED}"), "order_id")
+        .join(large(runs.where(f"{UNCANCELLED} AND {TIMED}")), "order_id")
         .where("pickup_time > order_time")
-        .join(marks_per_order(ratings), "order_id", "left")
+        .join(large(marks_per_order(ratings)), "order_id", "left")
         .withColumn("prep_seconds", seconds_between("order_time", "pickup_time"))
         .selectExpr(
             "order_id",

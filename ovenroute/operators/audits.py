@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.runs import DRIVEN, PICKED_UP, TIMED, UNCANCELLED
 from ovenroute.functions.text import id_list, leading_number
 from ovenroute.operators.grouping import orders_of, summarise
+from ovenroute.operators.joins import large
 
 # The widths, in characters, that the order system declares for its text columns.
 LINE_WIDTHS = {"exclusions": 4, "extras": 4}
@@ -78,7 +79,7 @@ def delivered_test_matrix(lines: DataFrame, runs: DataFrame) -> DataFrame:
     tests = {"picked": PICKED_UP, "uncancelled": UNCANCELLED, "driven": DRIVEN, "timed": TIMED}
     flags = runs.selectExpr("order_id", *(f"{test} AS {name}" for name, test in tests.items()))
     return summarise(
-        flags.join(orders_of(lines), "order_id", "left"),
+        flags.join(large(orders_of(lines)), "order_id", "left"),
         *tests,
         runs="count(*)",
         pizzas="coalesce(sum(line_count), 0)",

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ovenroute.operators.grouping import summarise
 from ovenroute.operators.joins import SMALL_ROWS
-from ovenroute.operators.menu import with_known_ids
+from ovenroute.operators.menu import ToppingMap, known_ids
 from ovenroute.sources.scratch import materialize_measuring
 
 
@@ -86,7 +86,9 @@ def frequent_extra_sets(
     listed = summarise(
         lines, F.expr("sort_array(array_distinct(extra_ids)) AS listed"), weight="count(*)"
     )
-    partial_sets, all_baskets = _start_sets(with_known_ids(listed, toppings, "listed", "remaining"))
+    known = F.expr(f"sort_array({known_ids('listed')})")
+    baskets = ToppingMap(toppings).attach(listed, "listed").withColumn("remaining", known)
+    partial_sets, all_baskets = _start_sets(baskets)
     needed = math.ceil(Fraction(str(min_support)) * all_baskets)
     levels = []
     for size in range(1, max_size + 1):

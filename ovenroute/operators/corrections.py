@@ -14,6 +14,7 @@ from ovenroute.functions.decimals import TOTAL_KM
 from ovenroute.functions.runs import KM_RATE, courier_pay
 from ovenroute.operators.cleaning import type_run_fields
 from ovenroute.operators.grouping import summarise
+from ovenroute.operators.joins import large
 from ovenroute.sources.schemas import BIGINT, BOOLEAN, CLEAN_RUNS, TIME, schema_of
 
 TRACKED_RUNS = StructType(
@@ -78,8 +79,8 @@ def correction_impact(runs: DataFrame, changes: DataFrame, km_rate: Decimal = KM
         WHEN old.pickup_time <=> new.pickup_time AND old.distance <=> new.distance
              AND old.duration <=> new.duration THEN 'none'
         ELSE 'remeasured' END"""
-    decided = _latest(_as_tracked(changes)).alias("new")
-    compared = decided.join(runs.alias("old"), F.expr("old.order_id = new.order_id"), "left")
+    new, old = _latest(_as_tracked(changes)).alias("new"), large(runs).alias("old")
+    compared = new.join(old, F.expr("old.order_id = new.order_id"), "left")
     km_change = "IF(new.deleted, 0, coalesce(new.distance, 0)) - coalesce(old.distance, 0)"
     return summarise(
         compared,

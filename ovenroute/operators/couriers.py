@@ -9,6 +9,7 @@ from ovenroute.functions.decimals import TOTAL_KM, percentage
 from ovenroute.functions.runs import DRIVEN, PICKED_UP, UNCANCELLED
 from ovenroute.functions.times import WEEK_ANCHOR, epoch_seconds, week_start
 from ovenroute.operators.grouping import running_totals, summarise
+from ovenroute.operators.joins import large
 from ovenroute.operators.ratings import marks_per_order
 
 
@@ -28,7 +29,7 @@ def runner_scorecard(runners: DataFrame, runs: DataFrame, ratings: DataFrame) ->
     """Workload, success, distance, speed and rating of every registered courier, idle or not."""
     moving = f"FILTER (WHERE {DRIVEN} AND duration > 0)"
     totals = summarise(
-        runs.join(marks_per_order(ratings), "order_id", "left"),
+        runs.join(large(marks_per_order(ratings)), "order_id", "left"),
         "runner_id",
         all_runs="count(*)",
         uncancelled_runs=f"count_if({UNCANCELLED})",

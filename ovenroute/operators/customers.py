@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from ovenroute.functions.runs import DRIVEN
 from ovenroute.functions.times import epoch_seconds, month_start
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.pricing import total_money, with_prices
+from ovenroute.operators.joins import large
+from ovenroute.operators.pricing import money, with_prices
 
 _BLOCK_SECONDS = 14 * 24 * 3600
 
@@ -17,11 +18,11 @@ def customer_summary(lines: DataFrame, runs: DataFrame, prices: DataFrame) -> Da
     An order belongs, with all its lines, to the smallest customer id on them.
     """
     orders = (
-        orders_of(with_prices(lines, prices), menu_value="sum(price)")
+        orders_of(with_prices(lines, prices), cents="sum(cents)")
         .where("customer_id IS NOT NULL")
-        .join(runs, "order_id", "left")
+        .join(large(runs), "order_id", "left")
     )
-    return _order_histories(orders).join(_favourite_pizzas(lines), "customer_id", "left")
+    return _order_histories(orders).join(large(_favourite_pizzas(lines)), "customer_id", "left")
 
 
 def _order_histories(orders: DataFrame) -> DataFrame:
@@ -36,7 +37,7 @@ def _order_histories(orders: DataFrame) -> DataFrame:
         "order_time",
         orders="count(*)",
         pizzas="sum(line_count)",
-        spent=f"sum(menu_value) FILTER (WHERE {DRIVEN})",
+        cents=f"sum(cents) FILTER (WHERE {DRIVEN})",
     ).withColumn("second", epoch_seconds("order_time"))
     previous_in_block = "lag(second) OVER (PARTITION BY customer_id, block ORDER BY second)"
     tie = "IF(orders > 1 AND second IS NOT NULL, 0, NULL)"
@@ -47,7 +48,7 @@ def _order_histories(orders: DataFrame) -> DataFrame:
         "block",
         orders="sum(orders)",
         pizzas="sum(pizzas)",
-        spent="sum(spent)",
+        cents="sum(cents)",
         first_order="min(order_time)",
         last_order="max(order_time)",
         opens="min(second)",
@@ -60,7 +61,7 @@ def _order_histories(orders: DataFrame) -> DataFrame:
         "customer_id",
         orders="sum(orders)",
         pizzas="sum(pizzas)",
-        spent=total_money("spent"),
+        spent=money("sum(cents)"),
         first_order="min(first_order)",
         last_order="max(last_order)",
         longest_gap_seconds="max(greatest(pause_inside, pause_before))",

@@ -9,7 +9,7 @@ from ovenroute.functions.runs import DRIVEN, PICKED_UP, TIMED, UNCANCELLED, spee
 from ovenroute.functions.text import ascii_lower
 from ovenroute.functions.times import epoch_seconds
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import join_lookup
+from ovenroute.operators.joins import join_lookup, large
 from ovenroute.sources.scratch import materialize_measuring
 
 
@@ -18,21 +18,23 @@ def runner_pickup_time(lines: DataFrame, runs: DataFrame, formatted: bool = True
 
     If ``formatted``, the first is text, as in ``14.50 Minutes``. Early pickups count as negative.
     """
-    # The waits of n lines add up to n pickup times less the sum of their order times, so the
-    # lines can be rolled up before they meet their run.
+    # The waits of n lines add up to n pickup times less the sum of their order times, so lines can
+    # be rolled up before they meet their run. Days and seconds are summed apart to fit a bigint.
     orders = orders_of(
         lines.withColumn("placed", epoch_seconds("order_time")),
-        timed_lines="count(placed)",
-        placed_total="sum(CAST(placed AS DECIMAL(14,0)))",
+        timed="count(placed)",
+        days="sum(placed div 86400)",
+        seconds="sum(mod(placed, 86400))",
         placed_first="min(placed)",
     )
-    joined = orders.join(runs, "order_id").withColumn("picked", epoch_seconds("pickup_time"))
+    joined = orders.join(large(runs), "order_id").withColumn("picked", epoch_seconds("pickup_time"))
+    waited = "86400 * (timed * (picked div 86400) - days) + timed * mod(picked, 86400) - seconds"
     waits = summarise(
         joined,
         "runner_id",
-        line_seconds="sum(CAST(picked AS DECIMAL(14,0)) * timed_lines - placed_total)",
-        line_waits=f"sum(IF({PICKED_UP}, timed_lines, 0))",
-        order_seconds="sum(CAST(picked - placed_first AS DECIMAL(14,0)))",
+        line_seconds=f"CAST(sum({waited}) AS DECIMAL(20,0))",
+        line_waits=f"sum(IF({PICKED_UP}, timed, 0))",
+        order_seconds="CAST(sum(picked - placed_first) AS DECIMAL(20,0))",
         order_waits="count(picked - placed_first)",
     )
     per_line = with_unit("minutes_per_line", "Minutes") if formatted else F.col("minutes_per_line")
@@ -50,7 +52,7 @@ def runner_pickup_time(lines: DataFrame, runs: DataFrame, formatted: bool = True
 def customer_avg_distance(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Each customer's mean kilometres over picked-up orders, weighted by pizza and by order."""
     picked_up = join_lookup(
-        lines.select("order_id", "customer_id"),
+        large(lines.select("order_id", "customer_id")),
         runs.where(PICKED_UP).select("order_id", "distance"),
         "order_id",
     )
@@ -104,7 +106,7 @@ def speed_outliers(runs: DataFrame, factor: float = 3) -> DataFrame:
         f"""CASE WHEN speed > {times} * median_speed THEN 'fast'
                  WHEN {times} * speed < median_speed THEN 'slow' END AS direction""",
     ).where("direction IS NOT NULL")
-    return speeds.join(unusual, ["runner_id", "speed"]).select(
+    return large(speeds).join(unusual, ["runner_id", "speed"]).select(
         "order_id", "runner_id", "speed", "median_speed", "direction"
     )
 

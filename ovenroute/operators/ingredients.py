@@ -11,8 +11,8 @@ from ovenroute.functions.runs import PICKED_UP
 from ovenroute.functions.text import id_list
 from ovenroute.functions.times import week_start
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import broadcast_if_small, join_lookup
-from ovenroute.operators.menu import ToppingNames, recipe_lists
+from ovenroute.operators.joins import broadcast_if_small, join_lookup, large
+from ovenroute.operators.menu import ToppingMap, known_ids, recipe_lists
 
 
 def standard_ingredients(recipes: DataFrame, toppings: DataFrame, names: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def exclusion_frequency(lines: DataFrame, toppings: DataFrame) -> DataFrame:
 
 def line_ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFrame) -> DataFrame:
     """What goes on each ordered pizza, by name, as in ``Basil, 2xOlive``, and its portions."""
-    topping_names = ToppingNames(toppings)
-    standard = _describe(recipe_lists(recipes), "recipe_ids", topping_names).withColumnsRenamed(
+    named = ToppingMap(toppings.where("topping_name IS NOT NULL"))
+    standard = _describe(recipe_lists(recipes), "recipe_ids", named).withColumnsRenamed(
         {"ingredients": "standard_ingredients", "portions": "standard_portions"}
     )
     # Most pizzas are ordered unchanged. They take the text made once for their recipe.
@@ -56,7 +56,7 @@ def line_ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFr
         .join(broadcast_if_small(standard), "pizza_id", "left")
         .withColumn("portion_ids", F.expr(f"IF(changed, {portion_ids}, array())"))
     )
-    return _describe(ordered, "portion_ids", topping_names).selectExpr(
+    return _describe(ordered, "portion_ids", named).selectExpr(
         "order_id",
         "pizza_id",
         "IF(changed, ingredients, coalesce(standard_ingredients, '')) AS ingredients",
@@ -64,18 +64,19 @@ def line_ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFr
     )
 
 
-def _describe(rows: DataFrame, ids: str, topping_names: ToppingNames) -> DataFrame:
+def _describe(rows: DataFrame, ids: str, named: ToppingMap) -> DataFrame:
     """Add ``ingredients`` and ``portions`` for an array with one topping id for each portion."""
-    distinct = rows.withColumn("used_ids", F.array_distinct(ids))
-    entry = f"struct(name, id, size({ids}) - size(array_remove({ids}, id)) AS n)"
-    used = topping_names.attach(distinct, "used_ids", "used_names").withColumn(
-        "used", F.expr(f"sort_array(zip_with(used_names, used_ids, (name, id) -> {entry}))")
+    used = named.attach(rows, ids).withColumn(
+        "used", F.expr(f"IF(size({ids}) = 0, array(), {known_ids(ids)})")
+    )
+    counted = f"transform(used, id -> size({ids}) - size(array_remove({ids}, id)))"
+    helpings = f"IF(size(used) = size({ids}), array_repeat(1, size(used)), {counted})"
+    entry = "concat(IF(n > 1, concat(n, 'x'), ''), topping_map[id])"
+    return used.withColumn("helpings", F.expr(helpings)).selectExpr(
+        *rows.columns,
+        f"array_join(zip_with(used, helpings, (id, n) -> {entry}), ', ') AS ingredients",
+        "aggregate(helpings, 0L, (total, n) -> total + n) AS portions",
     )
-    texts = "transform(used, one -> IF(one.n > 1, concat(one.n, 'x', one.name), one.name))"
-    portions = "aggregate(used, 0L, (total, one) -> IF(one.name IS NULL, total, total + one.n))"
-    return used.withColumns(
-        {"ingredients": F.expr(f"array_join({texts}, ', ')"), "portions": F.expr(portions)}
-    ).drop("used_ids", "used_names", "used")
 
 
 def _count_changes(lines: DataFrame, *keys: str) -> DataFrame:
@@ -107,7 +108,7 @@ def weekly_ingredient_usage(
     Only the changes are counted line by line. Recipes are spelled out once for each week and pizza.
     """
     picked_up = join_lookup(
-        lines.select("order_id", "pizza_id", "exclusion_ids", "extra_ids"),
+        large(lines.select("order_id", "pizza_id", "exclusion_ids", "extra_ids")),
         runs.where(PICKED_UP).select("order_id", week_start("pickup_time").alias("week_start")),
         "order_id",
     )

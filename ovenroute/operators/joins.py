@@ -23,6 +23,15 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if is_small(table) else table
 
 
+def large(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the orders, so that Spark joins it by sorting and merging.
+
+    Spark guesses the size of a few narrow columns from compressed files, often many times too low,
+    and would broadcast millions of rows that are already shuffled to the right place.
+    """
+    return table.hint("merge")
+
+
 def busy_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
     """The values of ``key``, null included, that hold thousands of rows, busiest first.
 

@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from ovenroute.functions.decimals import rounded_ratio
 from ovenroute.functions.times import epoch_seconds, from_epoch_seconds, minutes_between
 from ovenroute.operators.grouping import explode_range, orders_of, summarise
+from ovenroute.operators.joins import large
 
 
 def _prepared_orders(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """Orders picked up after they were placed; any other pickup time is a recording error."""
     return (
         orders_of(lines)
-        .join(runs, "order_id")
+        .join(large(runs), "order_id")
         .where("pickup_time > order_time")
         .withColumnRenamed("pizza_count", "num_pizzas")
         .withColumn("prep_time", minutes_between("order_time", "pickup_time"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.constants import list_constant
 from ovenroute.functions.text import id_list
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import join_lookup
+from ovenroute.operators.joins import join_lookup, large
 
 # Spark searches a map from its start, so a join is the better way with more entries than this.
 INLINE_TOPPINGS = 1_000
@@ -18,44 +18,44 @@ def recipe_lists(recipes: DataFrame) -> DataFrame:
     return recipes.select("pizza_id", F.array_distinct(id_list("toppings")).alias("recipe_ids"))
 
 
-class ToppingNames:
-    """Turns arrays of topping ids into arrays of names, leaving the rows as they are.
+class ToppingMap:
+    """Gives rows a map from topping ids to names, so that their lists need not be taken apart.
 
-    A topping table that proves small becomes a constant map in the plan, and no row is shuffled.
-    A larger one is joined to the different lists that occur, and those are joined back.
+    A topping table that proves small becomes one constant in the plan, and no row is shuffled. A
+    larger one is joined to the different lists that occur, and a map for each is joined back.
     """
 
-    def __init__(self, toppings: DataFrame, inline_up_to: int = INLINE_TOPPINGS):
-        self._toppings = toppings.select("topping_id", "topping_name")
-        self._map = None
-        entries = [row.asDict() for row in self._toppings.take(inline_up_to + 1)]
-        if len(entries) <= inline_up_to and len(repr(entries)) <= INLINE_CHARACTERS:
-            entry_type = self._toppings.schema.simpleString()
-            self._map = F.map_from_entries(list_constant(entries, f"array<{entry_type}>"))
-
-    def attach(self, rows: DataFrame, ids: str, names: str) -> DataFrame:
-        """Add the array ``names``, parallel to the array ``ids``, with null for an unknown id."""
-        if self._map is not None:
-            return rows.withColumn(
-                names, F.transform(ids, lambda one: F.try_element_at(self._map, one))
-            )
+    def __init__(self, toppings: DataFrame):
+        self._toppings = toppings.select("topping_name", "topping_id")
+        self._entries = None
+        entries = [row.asDict() for row in self._toppings.take(INLINE_TOPPINGS + 1)]
+        if len(entries) <= INLINE_TOPPINGS and len(repr(entries)) <= INLINE_CHARACTERS:
+            self._entries = list_constant(entries, f"array<{self._toppings.schema.simpleString()}>")
+
+    def attach(self, rows: DataFrame, ids: str) -> DataFrame:
+        """Add ``topping_map``, sorted by name and then by id.
+
+        It holds at least the known toppings among ``ids``, a SQL expression for an array.
+        """
+        if self._entries is None:
+            rows = self._join_entries(rows, ids)
+        else:
+            rows = rows.withColumn("entries", F.sort_array(self._entries))
+        as_map = F.expr("map_from_arrays(entries.topping_id, entries.topping_name)")
+        return rows.withColumn("topping_map", as_map).drop("entries")
+
+    def _join_entries(self, rows: DataFrame, ids: str) -> DataFrame:
         keyed = rows.withColumn("id_list", F.expr(f"CAST({ids} AS STRING)"))
-        entries = (
-            keyed.select("id_list", ids)
-            .distinct()
-            .selectExpr("id_list", f"posexplode({ids}) AS (position, topping_id)")
-        )
-        named = summarise(
-            join_lookup(entries, self._toppings, "topping_id", "left"),
+        wanted = keyed.selectExpr("id_list", f"explode({ids}) AS topping_id").distinct()
+        found = summarise(
+            join_lookup(wanted, self._toppings, "topping_id"),
             "id_list",
-            **{names: "sort_array(collect_list(struct(position, topping_name))).topping_name"},
+            entries="sort_array(collect_list(struct(topping_name, topping_id)))",
         )
-        joined = join_lookup(keyed, named, "id_list", "left").drop("id_list")
-        return joined.withColumn(names, F.expr(f"coalesce({names}, array())"))
+        joined = join_lookup(large(keyed), found, "id_list", "left").drop("id_list")
+        return joined.withColumn("entries", F.expr("coalesce(entries, array())"))
 
 
-def with_known_ids(rows: DataFrame, toppings: DataFrame, ids: str, known: str) -> DataFrame:
-    """Add the array ``known``: the elements of ``ids`` that are toppings, named or not."""
-    markers = ToppingNames(toppings.withColumn("topping_name", F.lit("")))
-    kept = F.expr(f"array_compact(zip_with({ids}, markers, (id, found) -> nvl2(found, id, NULL)))")
-    return markers.attach(rows, ids, "markers").withColumn(known, kept).drop("markers")
+def known_ids(ids: str) -> str:
+    """SQL for the different ``ids`` that are in the row's ``topping_map``, in the map's order."""
+    return f"array_intersect(map_keys(topping_map), {ids})"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.runs import PICKED_UP, UNCANCELLED
 from ovenroute.functions.times import plus_seconds
 from ovenroute.operators.grouping import explode_range, orders_of, summarise
-from ovenroute.operators.joins import broadcast_if_small, join_lookup
+from ovenroute.operators.joins import broadcast_if_small, join_lookup, large
 
 _WEEKDAYS = "'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'"
 _HAS_EXCLUSION = "size(exclusion_ids) > 0"
@@ -32,7 +32,7 @@ def successful_orders(runs: DataFrame, by_runner: bool = False) -> DataFrame:
 def delivered_by_product(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """The number of pizzas of each id in orders with an uncancelled run."""
     per_order = summarise(lines, "order_id", "pizza_id", pizzas="count(*)")
-    delivered = per_order.join(runs.where(UNCANCELLED), "order_id")
+    delivered = per_order.join(large(runs.where(UNCANCELLED)), "order_id")
     return summarise(delivered, "pizza_id", pizzas_delivered="sum(pizzas)")
 
 
@@ -45,7 +45,7 @@ def customer_product_mix(lines: DataFrame, names: DataFrame) -> DataFrame:
 
 def largest_delivered_order(lines: DataFrame, runs: DataFrame, top: int = 1) -> DataFrame:
     """The ``top`` picked-up orders with the most pizzas; the lower order id wins a tie."""
-    sizes = orders_of(lines).join(runs.where(PICKED_UP), "order_id")
+    sizes = orders_of(lines).join(large(runs.where(PICKED_UP)), "order_id")
     return (
         sizes.selectExpr("order_id", "pizza_count AS pizzas_count")
         .orderBy(F.desc("pizzas_count"), "order_id")
@@ -56,7 +56,7 @@ def largest_delivered_order(lines: DataFrame, runs: DataFrame, top: int = 1) ->
 def _picked_up_lines(lines: DataFrame, runs: DataFrame, changed: str) -> DataFrame:
     """The lines of picked-up orders, narrowed to a customer and a flag before they are shuffled."""
     flagged = lines.selectExpr("order_id", "customer_id", f"{changed} AS changed")
-    return join_lookup(flagged, runs.where(PICKED_UP).select("order_id"), "order_id")
+    return join_lookup(large(flagged), runs.where(PICKED_UP).select("order_id"), "order_id")
 
 
 def customer_change_counts(lines: DataFrame, runs: DataFrame) -> DataFrame:

@@ -10,12 +10,11 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.functions.constants import decimal_literal
 from ovenroute.functions.decimals import MONEY, PAY
 from ovenroute.functions.runs import DRIVEN, KM_RATE, PICKED_UP, UNCANCELLED, courier_pay
 from ovenroute.functions.times import month_start
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import broadcast_if_small
+from ovenroute.operators.joins import broadcast_if_small, large
 
 # The kinds of pizza that get a column of their own, and the charge for one extra topping.
 LABELS = ("meat", "veg")
@@ -23,13 +22,24 @@ EXTRA_FEE = Decimal("1")
 
 
 def with_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """All lines, with their pizza's ``label`` and ``price`` where it has them."""
-    return lines.join(broadcast_if_small(prices), "pizza_id", "left")
+    """All lines, with their pizza's ``label`` and its price in ``cents`` where it has them.
 
+    Whole cents are as exact as decimals, and Spark adds them up several times faster.
+    """
+    in_cents = prices.selectExpr("pizza_id", "label", "bigint(100 * price) AS cents")
+    return lines.join(broadcast_if_small(in_cents), "pizza_id", "left")
+
+
+def money(cents: str) -> str:
+    """SQL for a number of cents as a decimal amount, which is 0 if there are none."""
+    return f"CAST(coalesce({cents}, 0) * 0.01BD AS {MONEY})"
 
-def total_money(amount: str) -> str:
-    """SQL for the sum of an amount, which is 0 rather than null when there is nothing to add."""
-    return f"CAST(coalesce(sum({amount}), 0) AS {MONEY})"
+
+def _whole_cents(amount: Decimal) -> int:
+    cents = 100 * Decimal(str(amount))
+    if cents != int(cents):
+        raise ValueError(f"{amount} is not a whole number of cents")
+    return int(cents)
 
 
 def _takings(priced: DataFrame, runs: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -37,11 +47,11 @@ def _takings(priced: DataFrame, runs: DataFrame, labels: Sequence[str]) -> DataF
     if not all(label.isidentifier() for label in labels):
         raise ValueError(f"labels become column names and must be plain words: {list(labels)}")
     amounts = {
-        f"total_earned_{label}": f"sum(price) FILTER (WHERE label = '{label}')" for label in labels
+        f"total_earned_{label}": f"sum(cents) FILTER (WHERE label = '{label}')" for label in labels
     }
-    amounts["total_earned"] = "sum(price)"
-    driven = runs.where(DRIVEN).join(orders_of(priced, **amounts), "order_id", "left")
-    totals = {name: total_money(name) for name in amounts}
+    amounts["total_earned"] = "sum(cents)"
+    driven = runs.where(DRIVEN).join(large(orders_of(priced, **amounts)), "order_id", "left")
+    totals = {name: money(f"sum({name})") for name in amounts}
     return summarise(driven, **totals, kilometres="sum(distance)")
 
 
@@ -60,8 +70,8 @@ def revenue_with_extras(
     extra_fee: Decimal = EXTRA_FEE,
 ) -> DataFrame:
     """The takings if each id in a priced pizza's extras cost ``extra_fee`` more."""
-    charge = F.expr(f"price + {decimal_literal(extra_fee)} * size(extra_ids)")
-    priced = with_prices(lines, prices).withColumn("price", charge)
+    charge = F.expr(f"cents + {_whole_cents(extra_fee)}L * size(extra_ids)")
+    priced = with_prices(lines, prices).withColumn("cents", charge)
     return _takings(priced, runs, labels).drop("kilometres")
 
 
@@ -94,16 +104,16 @@ def daily_profit(
     Runs without a pickup time come last. The running sum is over one row for each date.
     """
     orders = orders_of(
-        with_prices(lines, prices).where("price IS NOT NULL"),
-        earned="sum(price)",
+        with_prices(lines, prices).where("cents IS NOT NULL"),
+        cents="sum(cents)",
         extra_count="sum(size(extra_ids))",
     )
     days = summarise(
-        runs.where(DRIVEN).join(orders, "order_id", "left"),
+        runs.where(DRIVEN).join(large(orders), "order_id", "left"),
         F.expr("date(pickup_time) AS pickup_date"),
         runs="count(*)",
-        earned=total_money("earned"),
-        extra_fees=f"CAST(coalesce(sum(extra_count), 0) * {decimal_literal(extra_fee)} AS {MONEY})",
+        earned=money("sum(cents)"),
+        extra_fees=money(f"{_whole_cents(extra_fee)} * sum(extra_count)"),
         runner_pay=courier_pay("sum(distance)", km_rate),
     )
     so_far = "sum(profit) OVER (ORDER BY pickup_date NULLS LAST)"
@@ -116,14 +126,13 @@ def revenue_rollup(lines: DataFrame, runs: DataFrame, prices: DataFrame) -> Data
     """Takings by order month, label and pizza, with subtotals; ``level`` tells them apart."""
     month = month_start("order_time").alias("order_month")
     per_order = summarise(lines, "order_id", month, "pizza_id", pizzas="count(*)")
-    driven = per_order.join(runs.where(DRIVEN), "order_id")
-    sold = summarise(driven, "order_month", "pizza_id", sold="sum(pizzas)").join(
-        broadcast_if_small(prices.where("price IS NOT NULL")), "pizza_id"
-    )
-    levels = sold.rollup("order_month", "label", "pizza_id").agg(
+    driven = per_order.join(large(runs.where(DRIVEN)), "order_id")
+    sold = summarise(driven, "order_month", "pizza_id", sold="sum(pizzas)")
+    priced = with_prices(sold, prices).where("cents IS NOT NULL")
+    levels = priced.rollup("order_month", "label", "pizza_id").agg(
         F.expr("array('pizza', 'label', 'month', 'total')[bit_count(grouping_id())] AS level"),
         F.expr("sum(sold) AS pizzas"),
-        F.expr(f"{total_money('sold * price')} AS earned"),
+        F.expr(f"{money('sum(sold * cents)')} AS earned"),
     )
     return levels.select("level", "order_month", "label", "pizza_id", "pizzas", "earned")
 
@@ -138,8 +147,8 @@ def revenue_reconciliation(lines: DataFrame, runs: DataFrame, prices: DataFrame)
         with_prices(lines, prices),
         "order_id",
         pizzas="count(*)",
-        unpriced_pizzas="count_if(price IS NULL)",
-        menu_value="sum(price)",
+        unpriced_pizzas="count_if(cents IS NULL)",
+        cents="sum(cents)",
     )
     outcome = f"""CASE WHEN order_id IS NULL THEN 'no_order_id'
                        WHEN cancellation IS NULL THEN 'no_run'
@@ -147,11 +156,11 @@ def revenue_reconciliation(lines: DataFrame, runs: DataFrame, prices: DataFrame)
                        WHEN {UNCANCELLED} THEN 'no_distance'
                        ELSE 'cancelled' END AS outcome"""
     return summarise(
-        orders.join(runs, "order_id", "left"),
+        orders.join(large(runs), "order_id", "left"),
         F.expr(outcome),
         pizzas="sum(pizzas)",
         unpriced_pizzas="sum(unpriced_pizzas)",
-        menu_value=total_money("menu_value"),
+        menu_value=money("sum(cents)"),
     )
 
 
@@ -159,7 +168,7 @@ def order_facts(
     lines: DataFrame, runs: DataFrame, prices: DataFrame, km_rate: Decimal = KM_RATE
 ) -> DataFrame:
     """One row for each order with lines or a run: its size, status, times and money."""
-    orders = orders_of(with_prices(lines, prices), menu_value="sum(price)")
+    orders = orders_of(with_prices(lines, prices), cents="sum(cents)")
     return (
         orders.join(runs, "order_id", "full")
         .selectExpr(
@@ -176,7 +185,7 @@ def order_facts(
                      WHEN NOT {UNCANCELLED} THEN 'cancelled'
                      WHEN {PICKED_UP} THEN 'picked_up'
                      ELSE 'open' END AS status""",
-            f"CAST(IF({DRIVEN}, coalesce(menu_value, 0), 0) AS {MONEY}) AS earned",
+            money(f"IF({DRIVEN}, cents, 0)") + " AS earned",
         )
         .withColumn("runner_pay", courier_pay("distance", km_rate))
     )

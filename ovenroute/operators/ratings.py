@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.runs import DRIVEN, TIMED, UNCANCELLED, speed_kmh
 from ovenroute.functions.times import minutes_between
 from ovenroute.operators.grouping import orders_of, summarise
+from ovenroute.operators.joins import large
 
 LOWEST_MARK = 1
 HIGHEST_MARK = 5
@@ -30,7 +31,7 @@ def marks_per_order(ratings: DataFrame) -> DataFrame:
 
 def rated_runs(ratings: DataFrame, runs: DataFrame) -> DataFrame:
     """The uncancelled runs, once for each different mark in range, given as ``rating``."""
-    marked = runs.where(UNCANCELLED).join(marks_per_order(ratings), "order_id")
+    marked = runs.where(UNCANCELLED).join(large(marks_per_order(ratings)), "order_id")
     return (
         marked.withColumn("rating", F.expr(f"explode(sequence({LOWEST_MARK}, {HIGHEST_MARK}))"))
         .where("getbit(mark_bits, rating) = 1")
@@ -45,7 +46,7 @@ def order_ratings(ratings: DataFrame, runs: DataFrame) -> DataFrame:
 
 def delivery_report(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Customer, courier, mark, times, speed and size of every rated run with a distance."""
-    deliveries = rated_runs(ratings, runs.where(DRIVEN)).join(orders_of(lines), "order_id")
+    deliveries = rated_runs(ratings, runs.where(DRIVEN)).join(large(orders_of(lines)), "order_id")
     # The order id in the sort key lets the sort split a customer with very many orders.
     return deliveries.orderBy("customer_id", "order_id", "rating").select(
         "customer_id",
@@ -67,7 +68,7 @@ def rating_by_wait(
     """The mean mark, and the share of marks of 1 or 2, by minutes from order to door."""
     waits = (
         rated_runs(ratings, runs.where(TIMED))
-        .join(orders_of(lines), "order_id")
+        .join(large(orders_of(lines)), "order_id")
         .where("pickup_time > order_time")
         .withColumn("prep_time", minutes_between("order_time", "pickup_time"))
     )

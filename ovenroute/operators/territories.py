@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import busy_keys, join_lookup
+from ovenroute.operators.joins import busy_keys, join_lookup, large
 from ovenroute.sources.scratch import materialize, materialize_measuring
 
 
@@ -51,7 +51,7 @@ def _courier_teams(
     """
     if not 0 < min_share <= 1:
         raise ValueError("min_share must be above 0 and at most 1")
-    served = orders_of(lines).join(runs, "order_id")
+    served = orders_of(lines).join(large(runs), "order_id")
     pairs, counted = materialize_measuring(
         summarise(
             served.where("customer_id IS NOT NULL AND runner_id IS NOT NULL"),

@@ -5,23 +5,24 @@ from pyspark.sql import functions as F
 
 from ovenroute.operators.grouping import summarise
 from ovenroute.operators.joins import broadcast_if_small
-from ovenroute.operators.menu import ToppingNames
+from ovenroute.operators.menu import ToppingMap
 
 
-def _section(title: str, names: str) -> str:
+def _section(title: str, ids: str) -> str:
     """SQL for one part of a label, which is empty if none of its toppings has a name."""
-    listed = f"concat(' - {title} ', array_join({names}, ', '))"
-    return f"IF(array_min({names}) IS NULL, '', {listed})"
+    listed = f"array_join(transform({ids}, id -> concat(', ', topping_map[id])), '')"
+    return f"IF(size({ids}) = 0, '', regexp_replace({listed}, '^,', ' - {title}'))"
 
 
 def _with_labels(pizzas: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """The rows whose pizza is on the menu, with its ``pizza_name`` and their ``orderitem``."""
-    topping_names = ToppingNames(toppings)
     named = pizzas.join(broadcast_if_small(names), "pizza_id")
-    named = topping_names.attach(named, "exclusion_ids", "excluded")
-    named = topping_names.attach(named, "extra_ids", "added")
-    label = f"concat(pizza_name, {_section('Exclude', 'excluded')}, {_section('Extra', 'added')})"
-    return named.withColumn("orderitem", F.expr(label))
+    sections = f"{_section('Exclude', 'exclusion_ids')}, {_section('Extra', 'extra_ids')}"
+    return (
+        ToppingMap(toppings)
+        .attach(named, "concat(exclusion_ids, extra_ids)")
+        .withColumn("orderitem", F.expr(f"concat(pizza_name, {sections})"))
+    )
 
 
 def order_item_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:

@@ -8,16 +8,17 @@ from pyspark.sql import functions as F
 from ovenroute.functions.runs import UNCANCELLED
 from ovenroute.operators.cleaning import clean_lines, type_run_fields
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import broadcast_if_small, join_lookup
-from ovenroute.operators.menu import with_known_ids
+from ovenroute.operators.joins import broadcast_if_small, join_lookup, large
+from ovenroute.operators.menu import ToppingMap
 from ovenroute.operators.ratings import HIGHEST_MARK, LOWEST_MARK
 
+_LISTED = "concat(exclusion_ids, extra_ids)"
 _LINE_CHECKS = {
     "line_incomplete": (
         "order_id IS NULL OR customer_id IS NULL OR pizza_id IS NULL OR order_time IS NULL"
     ),
     "line_unknown_pizza": "pizza_id IS NOT NULL AND on_menu IS NULL",
-    "line_unknown_topping": "size(known_ids) < size(listed_ids)",
+    "line_unknown_topping": f"exists({_LISTED}, id -> NOT map_contains_key(topping_map, id))",
 }
 _ORDER_CHECKS = {
     "order_conflict": "conflicting",
@@ -71,12 +72,8 @@ def _report(rows: DataFrame, checks: dict[str, str], record: list[str]) -> DataF
 
 def _line_failures(raw_lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     menu = broadcast_if_small(names.selectExpr("pizza_id", "true AS on_menu"))
-    lines = (
-        clean_lines(raw_lines)
-        .join(menu, "pizza_id", "left")
-        .withColumn("listed_ids", F.expr("concat(exclusion_ids, extra_ids)"))
-    )
-    checked = with_known_ids(lines, toppings, "listed_ids", "known_ids")
+    lines = clean_lines(raw_lines).join(menu, "pizza_id", "left")
+    checked = ToppingMap(toppings).attach(lines, _LISTED)
     return _report(checked, _LINE_CHECKS, raw_lines.columns)
 
 
@@ -106,6 +103,7 @@ def _unknown_runners(raw_runs: DataFrame, runners: DataFrame) -> DataFrame:
 
 def _invalid_ratings(ratings: DataFrame, raw_runs: DataFrame) -> DataFrame:
     ratable = type_run_fields(raw_runs).where(UNCANCELLED).select("order_id").distinct()
-    joined = join_lookup(ratings, ratable.withColumn("ratable", F.lit(True)), "order_id", "left")
+    marked = ratable.withColumn("ratable", F.lit(True))
+    joined = join_lookup(large(ratings), marked, "order_id", "left")
     fails = f"(ratable AND rating BETWEEN {LOWEST_MARK} AND {HIGHEST_MARK}) IS NOT TRUE"
     return _report(joined, {"rating_invalid": fails}, ratings.columns)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ovenroute.operators.cleaning import clean_runs
+from ovenroute.operators.joins import large
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import BIGINT, CLEAN_RUNS, schema_of
 
@@ -34,5 +35,5 @@ class RunLog(BatchLog):
 
     def add_unseen(self, raw_runs: DataFrame, batch_id: int, touched: Collection[str]) -> None:
         """Add the orders that are not stored yet; ``touched`` are the partitions of the batch."""
-        unseen = clean_runs(raw_runs).join(self.table.read(touched), "order_id", "left_anti")
+        unseen = clean_runs(raw_runs).join(large(self.table.read(touched)), "order_id", "left_anti")
         self.add(unseen, batch_id)

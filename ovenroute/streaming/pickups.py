@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ovenroute.functions.times import seconds_between
-from ovenroute.operators.joins import join_lookup
+from ovenroute.operators.joins import join_lookup, large
 from ovenroute.plans.parallel import run_together
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import BIGINT, TIME, schema_of
@@ -50,7 +50,7 @@ class OrderPickups(StreamingJob):
         lines = self.lines.table.read(touched).withColumnRenamed("batch_id", "line_batch")
         runs = self.runs.table.read(touched).withColumnRenamed("batch_id", "run_batch")
         matches = (
-            join_lookup(lines, runs, "order_id")
+            join_lookup(large(lines), runs, "order_id")
             .where(f"greatest(line_batch, run_batch) = {batch_id:d}")
             .withColumn("wait_seconds", seconds_between("order_time", "pickup_time"))
             .where(f"wait_seconds BETWEEN 0 AND {60 * self.max_minutes:d}")

@@ -5,12 +5,11 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from ovenroute.dataset import Dataset
-from ovenroute.operators import joins
+from ovenroute.operators import joins, menu
 from ovenroute.operators.grouping import running_totals
-from ovenroute.operators.menu import ToppingNames
 from ovenroute.operators.territories import connected_components
-from tests.comparing import rows_of
+from ovenroute.queries import all_queries
+from tests.comparing import assert_matches_sql, rows_of
 
 
 @pytest.fixture
@@ -58,15 +57,12 @@ def test_a_table_is_small_only_in_both_rows_and_bytes(spark):
     assert not joins.is_small(spark.range(9).selectExpr("repeat('x', 1048576) AS text"))
 
 
-def test_topping_names_are_the_same_inlined_and_joined(spark, awkward_dir):
-    data = Dataset(spark, awkward_dir)
-    inlined, joined = (
-        ToppingNames(data.toppings, limit)
-        .attach(data.lines, "extra_ids", "names")
-        .selectExpr("order_id", "extras", "to_json(names)")
-        for limit in (1000, 0)
-    )
-    assert rows_of(joined) == rows_of(inlined)
+@pytest.mark.parametrize(
+    "name", ["order_tickets", "line_ingredient_lists", "frequent_extra_sets", "validate_raw_tables"]
+)
+def test_a_topping_table_too_large_to_inline_is_joined(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr(menu, "INLINE_TOPPINGS", 3)
+    assert_matches_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
 
 
 def test_running_totals_are_exact_and_evenly_spread(skewed, no_automatic_broadcast):
