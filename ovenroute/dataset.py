@@ -10,26 +10,29 @@ from ovenroute.sources.schemas import SOURCES, conform
 
 @dataclass(frozen=True)
 class Dataset:
-    """The tables of one folder. ``lines`` and ``runs`` are cleaned as they are read."""
+    """The tables of one folder. ``lines`` and ``runs`` are cleaned as they are read.
+
+    If ``checked``, reading a table first compares its files with the declared schema, and raises
+    ``SchemaError`` on a difference. Jobs that store tables do so, so that a bad export never
+    replaces a good table.
+    """
 
     spark: SparkSession
     folder: str
+    checked: bool = False
 
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
+    def check(self, table: str) -> None:
+        conform(self.spark.read.parquet(self.path(table)), SOURCES[table], table)
+
     def raw(self, table: str) -> DataFrame:
-        """A source table as it is, read lazily with its declared schema."""
+        """A source table as it is, read with its declared schema."""
+        if self.checked:
+            self.check(table)
         return self.spark.read.schema(SOURCES[table]).parquet(self.path(table))
 
-    def checked(self, table: str) -> DataFrame:
-        """Like :meth:`raw`, but raises ``SchemaError`` if the files differ from the declaration.
-
-        Jobs that store what they read use this, so that a bad export never replaces a good table.
-        """
-        conform(self.spark.read.parquet(self.path(table)), SOURCES[table], table)
-        return self.raw(table)
-
     @property
     def lines(self) -> DataFrame:
         return clean_lines(self.raw("customer_orders"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.constants import double_literal
 from ovenroute.functions.runs import UNCANCELLED
 from ovenroute.models.fitting import fit_formula, log_curve, one_hot, split_at
+from ovenroute.models.saving import SavedModel
 from ovenroute.operators.grouping import orders_of, summarise
 from ovenroute.operators.joins import join_lookup, large
 from ovenroute.sources.scratch import materialize_measuring
@@ -28,7 +29,7 @@ def _with_hour(orders: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class CancellationModel:
+class CancellationModel(SavedModel):
     """A logistic model of the order's hour and size, scaled by the customer's own record."""
 
     general_risk: str

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ovenroute.functions.runs import PICKED_UP, UNCANCELLED
 from ovenroute.models.fitting import fit_formula, group_effects, log_curve, one_hot, split_at
+from ovenroute.models.saving import SavedModel
 from ovenroute.operators.grouping import summarise
 from ovenroute.operators.joins import join_lookup
 
@@ -27,7 +28,7 @@ def _with_inputs(runs: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class DurationModel:
+class DurationModel(SavedModel):
     """Log duration as a curve in the distance, plus the hour's traffic, plus the courier's pace."""
 
     log_minutes: str

@@ -26,7 +26,7 @@ def adjusted_runner_ratings(
     runs: DataFrame,
     ratings: DataFrame,
     penalty: float = 5.0,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-9,
 ) -> DataFrame:
     """Each rated courier's number of marks, and the overall mean plus the courier's effect.
 
@@ -69,11 +69,10 @@ def adjusted_runner_ratings(
         "runner_id",
         marks="sum(marks)",
         diagonal=f"{ridge} + sum(marks * (1 - marks / weight))",
+        row_sum=f"{ridge} * (1 + sum(marks / weight))",
         residual=f"sum(mark_total - marks * ({mean} + excess / weight))",
     )
-    # Each equation's diagonal exceeds the rest of its row by at least the penalty, so no effect
-    # is off by more than the largest residual divided by the penalty.
-    solved = _solve(materialize(equations), multiply, tolerance * penalty)
+    solved = _solve(materialize(equations), multiply, tolerance)
     return solved.selectExpr("runner_id", "marks", f"{mean} + solution AS adjusted_rating")
 
 
@@ -90,13 +89,16 @@ def _marks_by_pair(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> Dat
 
 
 def _solve(
-    equations: DataFrame, multiply: Callable[[DataFrame], DataFrame], largest_residual: float
+    equations: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float
 ) -> DataFrame:
     """Add the ``solution`` of a symmetric positive definite system with one row for each unknown.
 
-    ``equations`` has the matrix's ``diagonal``, and the right side as ``residual``. ``multiply``
-    adds the ``product`` of the matrix with the column ``trial``. This is Chronopoulos and Gear's
-    arrangement of conjugate gradients, which gets all the sums of a step from one pass.
+    ``equations`` has the matrix's ``diagonal`` and ``row_sum``, and the right side as ``residual``.
+    ``multiply`` adds the ``product`` of the matrix with the column ``trial``. This is Chronopoulos
+    and Gear's form of conjugate gradients, which gets all the sums of a step from one pass.
+
+    No entry off the diagonal is positive, and every row sum is. No unknown is then off by more than
+    the largest ratio of a residual to its row sum, which tells when to stop.
     """
     state = equations.selectExpr("*", "0D AS solution", "0D AS direction", "0D AS response")
     last_size = step = None
@@ -105,9 +107,9 @@ def _solve(
             multiply(state.withColumn("trial", F.expr("residual / diagonal"))),
             size="sum(residual * trial)",
             curvature="sum(product * trial)",
-            worst="coalesce(max(abs(residual)), 0)",
+            error_bound="coalesce(max(abs(residual) / row_sum), 0)",
         )
-        if sums["worst"] <= largest_residual:
+        if sums["error_bound"] <= tolerance:
             return state
         size, curvature, carry = sums["size"], sums["curvature"], 0.0
         if step:

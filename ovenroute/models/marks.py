@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.runs import TIMED, UNCANCELLED
 from ovenroute.functions.times import seconds_between
 from ovenroute.models.fitting import fit_formula, group_effects, log_curve, split_at
+from ovenroute.models.saving import SavedModel
 from ovenroute.operators.grouping import orders_of, summarise
 from ovenroute.operators.joins import busy_keys, join_lookup, large
 from ovenroute.operators.ratings import HIGHEST_MARK, LOWEST_MARK, marks_per_order
@@ -24,7 +25,7 @@ def _with_minutes(deliveries: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class RatingModel:
+class RatingModel(SavedModel):
     """The mark as a curve in the wait, plus the courier's service, plus the customer's leniency."""
 
     usual_mark: str

@@ -11,7 +11,7 @@ from ovenroute.functions.runs import PICKED_UP
 from ovenroute.functions.text import id_list
 from ovenroute.functions.times import week_start
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import broadcast_if_small, join_lookup, large
+from ovenroute.operators.joins import join_lookup, join_small, large
 from ovenroute.operators.menu import ToppingMap, known_ids, recipe_lists
 
 
@@ -52,8 +52,8 @@ def line_ingredient_lists(lines: DataFrame, recipes: DataFrame, toppings: DataFr
     # Most pizzas are ordered unchanged. They take the text made once for their recipe.
     portion_ids = "concat(array_except(coalesce(recipe_ids, array()), exclusion_ids), extra_ids)"
     ordered = (
-        lines.withColumn("changed", F.expr("size(exclusion_ids) + size(extra_ids) > 0"))
-        .join(broadcast_if_small(standard), "pizza_id", "left")
+        join_small(lines, standard, "pizza_id", "left")
+        .withColumn("changed", F.expr("size(exclusion_ids) + size(extra_ids) > 0"))
         .withColumn("portion_ids", F.expr(f"IF(changed, {portion_ids}, array())"))
     )
     return _describe(ordered, "portion_ids", named).selectExpr(

@@ -12,10 +12,10 @@ _BUSY_FROM_HITS = 50
 _MOST_BUSY_KEYS = 1_000
 
 
-def is_small(table: DataFrame, max_rows: int = SMALL_ROWS) -> bool:
+def is_small(table: DataFrame) -> bool:
     """Whether ``table`` is small enough, in rows and in bytes, to be sent to every executor."""
-    sizes = table.selectExpr("octet_length(CAST(struct(*) AS STRING))").take(max_rows + 1)
-    return len(sizes) <= max_rows and sum(size for (size,) in sizes) <= SMALL_BYTES
+    sizes = table.selectExpr("octet_length(CAST(struct(*) AS STRING))").take(SMALL_ROWS + 1)
+    return len(sizes) <= SMALL_ROWS and sum(size for (size,) in sizes) <= SMALL_BYTES
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -64,3 +64,10 @@ def join_lookup(
     shuffled = rows.where(~stays).join(lookup, key, how)
     in_place = rows.where(stays).join(F.broadcast(lookup.where(is_busy)), key, how)
     return shuffled.unionByName(in_place)
+
+
+def join_small(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like :func:`join_lookup`, but a ``lookup`` that proves small is broadcast as a whole."""
+    if is_small(lookup):
+        return rows.join(F.broadcast(lookup), key, how)
+    return join_lookup(large(rows), lookup, key, how)

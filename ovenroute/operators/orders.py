@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.runs import PICKED_UP, UNCANCELLED
 from ovenroute.functions.times import plus_seconds
 from ovenroute.operators.grouping import explode_range, orders_of, summarise
-from ovenroute.operators.joins import broadcast_if_small, join_lookup, large
+from ovenroute.operators.joins import join_lookup, join_small, large
 
 _WEEKDAYS = "'Monday', 'Tuesday', 'Wednesday', 'Thursday', 'Friday', 'Saturday', 'Sunday'"
 _HAS_EXCLUSION = "size(exclusion_ids) > 0"
@@ -38,7 +38,7 @@ def delivered_by_product(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 def customer_product_mix(lines: DataFrame, names: DataFrame) -> DataFrame:
     """How many pizzas of each menu name every customer ordered, cancelled or not."""
-    named = lines.join(broadcast_if_small(names), "pizza_id")
+    named = join_small(lines, names, "pizza_id")
     mix = summarise(named, "customer_id", "pizza_name", total_pizzas_ordered="count(*)")
     return mix.orderBy("customer_id", "pizza_name")
 

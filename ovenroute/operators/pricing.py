@@ -14,7 +14,7 @@ from ovenroute.functions.decimals import MONEY, PAY
 from ovenroute.functions.runs import DRIVEN, KM_RATE, PICKED_UP, UNCANCELLED, courier_pay
 from ovenroute.functions.times import month_start
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import broadcast_if_small, large
+from ovenroute.operators.joins import join_small, large
 
 # The kinds of pizza that get a column of their own, and the charge for one extra topping.
 LABELS = ("meat", "veg")
@@ -27,7 +27,7 @@ def with_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
     Whole cents are as exact as decimals, and Spark adds them up several times faster.
     """
     in_cents = prices.selectExpr("pizza_id", "label", "bigint(100 * price) AS cents")
-    return lines.join(broadcast_if_small(in_cents), "pizza_id", "left")
+    return join_small(lines, in_cents, "pizza_id", "left")
 
 
 def money(cents: str) -> str:

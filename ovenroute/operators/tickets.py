@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import broadcast_if_small
+from ovenroute.operators.joins import join_small
 from ovenroute.operators.menu import ToppingMap
 
 
@@ -16,7 +16,7 @@ def _section(title: str, ids: str) -> str:
 
 def _with_labels(pizzas: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """The rows whose pizza is on the menu, with its ``pizza_name`` and their ``orderitem``."""
-    named = pizzas.join(broadcast_if_small(names), "pizza_id")
+    named = join_small(pizzas, names, "pizza_id")
     sections = f"{_section('Exclude', 'exclusion_ids')}, {_section('Extra', 'extra_ids')}"
     return (
         ToppingMap(toppings)

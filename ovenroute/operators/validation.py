@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.runs import UNCANCELLED
 from ovenroute.operators.cleaning import clean_lines, type_run_fields
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import broadcast_if_small, join_lookup, large
+from ovenroute.operators.joins import join_lookup, join_small, large
 from ovenroute.operators.menu import ToppingMap
 from ovenroute.operators.ratings import HIGHEST_MARK, LOWEST_MARK
 
@@ -71,8 +71,8 @@ def _report(rows: DataFrame, checks: dict[str, str], record: list[str]) -> DataF
 
 
 def _line_failures(raw_lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    menu = broadcast_if_small(names.selectExpr("pizza_id", "true AS on_menu"))
-    lines = clean_lines(raw_lines).join(menu, "pizza_id", "left")
+    menu = names.selectExpr("pizza_id", "true AS on_menu")
+    lines = join_small(clean_lines(raw_lines), menu, "pizza_id", "left")
     checked = ToppingMap(toppings).attach(lines, _LISTED)
     return _report(checked, _LINE_CHECKS, raw_lines.columns)
 

@@ -1,6 +1,7 @@
 """Loading source tables into a namespace, and cleaning them there."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,7 +36,8 @@ def load_tables(data: Dataset, namespace: Namespace, names: Sequence[str], **not
 
     Every schema is checked before anything is written.
     """
-    sources = run_together(data.spark, [partial(data.checked, name) for name in names])
+    checked = replace(data, checked=True)
+    sources = run_together(data.spark, [partial(checked.raw, name) for name in names])
     writes = [
         partial(namespace.table(name).replace, source, **notes)
         for name, source in zip(names, sources)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ovenroute.operators.joins import broadcast_if_small
+from ovenroute.operators.joins import join_small
 from ovenroute.operators.uploads import parse_uploads
 from ovenroute.plans.parallel import run_together
 from ovenroute.sources.namespace import Namespace
@@ -59,7 +59,7 @@ class OrderBook:
 
     def add(self, uploads: DataFrame) -> None:
         """Append, in one step, the accepted records of all the files not loaded before."""
-        new = uploads.join(broadcast_if_small(self.loaded_files()), "file_name", "left_anti")
+        new = join_small(uploads, self.loaded_files(), "file_name", "left_anti")
         self.table.append(parse_uploads(new).where("accepted"))
 
     def lines(self) -> DataFrame:

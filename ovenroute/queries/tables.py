@@ -32,7 +32,7 @@ def clean_customer_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the order lines with their lists filled in and read."""
-    lines = cleaning.clean_lines(Dataset(spark, data_dir).checked("customer_orders"))
+    lines = cleaning.clean_lines(Dataset(spark, data_dir, checked=True).raw("customer_orders"))
     return Namespace(spark, output_dir).save("clean_lines", lines, CLEAN_LINES)
 
 
@@ -40,7 +40,7 @@ def clean_runner_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store one dispatch record for each order, with its time and numbers typed."""
-    runs = cleaning.clean_runs(Dataset(spark, data_dir).checked("runner_orders"))
+    runs = cleaning.clean_runs(Dataset(spark, data_dir, checked=True).raw("runner_orders"))
     return Namespace(spark, output_dir).save("clean_runs", runs, CLEAN_RUNS)
 
 
@@ -64,10 +64,10 @@ def validate_raw_tables(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the rows that break an assumed key, link or format, and count them for each check."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, checked=True)
     failures = validation.find_failures(
-        data.checked("customer_orders"),
-        data.checked("runner_orders"),
+        data.raw("customer_orders"),
+        data.raw("runner_orders"),
         data.runners,
         data.ratings,
         data.names,
@@ -78,14 +78,14 @@ def validate_raw_tables(
 
 def order_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the marks from 1 to 5 that were given to uncancelled orders."""
-    data = Dataset(spark, data_dir)
-    valid = ratings.order_ratings(data.checked("ratings"), data.brief_runs)
+    data = Dataset(spark, data_dir, checked=True)
+    valid = ratings.order_ratings(data.raw("ratings"), data.brief_runs)
     return Namespace(spark, output_dir).save("order_ratings", valid, SOURCES["ratings"])
 
 
 def order_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store one reporting row for each order, in a folder for each order month."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, checked=True)
     facts = pricing.order_facts(data.lines, data.brief_runs, data.prices)
     monthly = by_month("order_time", "order_month")
     return Namespace(spark, output_dir).save("order_facts", facts, partitioning=monthly)
@@ -95,7 +95,7 @@ def load_order_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store uploaded CSV records as typed lines, and put the broken ones in quarantine."""
-    records = Dataset(spark, data_dir).checked("order_uploads")
+    records = Dataset(spark, data_dir, checked=True).raw("order_uploads")
     return uploads.load_uploads(records, Namespace(spark, output_dir))
 
 
@@ -103,10 +103,10 @@ def append_order_uploads(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Add the lines of every uploaded file not loaded before to the stored order lines."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, checked=True)
     book = uploads.OrderBook(Namespace(spark, output_dir))
-    book.start_from(data.checked("customer_orders"))
-    book.add(data.checked("order_uploads"))
+    book.start_from(data.raw("customer_orders"))
+    book.add(data.raw("order_uploads"))
     return book.lines()
 
 
@@ -114,10 +114,10 @@ def merge_run_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = CHANGE_BATCHES
 ) -> DataFrame:
     """Store the clean runs and apply the late corrections to them, batch by batch."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(spark, data_dir, checked=True)
     runs = CorrectedRuns(Namespace(spark, output_dir))
     runs.start_from(data.runs)
-    for changes in in_batches(data.checked("runner_order_changes"), batches):
+    for changes in in_batches(data.raw("runner_order_changes"), batches):
         runs.apply(changes)
     return runs.read()
 
@@ -126,10 +126,10 @@ def refresh_runner_pay(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store each courier's weekly pay, and update it for the late corrections."""
-    data, namespace = Dataset(spark, data_dir), Namespace(spark, output_dir)
+    data, namespace = Dataset(spark, data_dir, checked=True), Namespace(spark, output_dir)
     runs, pay = CorrectedRuns(namespace), WeeklyPay(namespace)
     runs.start_from(data.runs)
     pay.refresh(runs)
-    runs.apply(data.checked("runner_order_changes"))
+    runs.apply(data.raw("runner_order_changes"))
     pay.refresh(runs)
     return pay.read()

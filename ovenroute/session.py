@@ -2,13 +2,19 @@
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression makes building a plan much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs repeat more small plans than the 100 whose generated code Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
     """Get or create a session. Without ``master``, ``spark-submit`` decides where it runs.
 
-    No result depends on a session setting, so any other session will do as well.
+    The library needs none of these settings, so any other session will do as well.
     """
-    builder = SparkSession.builder.appName("ovenroute").config("spark.ui.enabled", "false")
-    if master:
-        builder = builder.master(master)
-    return builder.config(map=settings or {}).getOrCreate()
+    builder = SparkSession.builder.appName("ovenroute").config(map=_DEFAULTS | (settings or {}))
+    return (builder.master(master) if master else builder).getOrCreate()

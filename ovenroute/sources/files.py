@@ -1,17 +1,31 @@
 """The few file operations that jobs need, on any file system that Spark can write to."""
 
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds ``path``: HDFS, an object store or a mounted disk."""
+    """The Hadoop file system that holds ``path``: HDFS, an object store or a mounted disk.
+
+    It can remove only the folders whose paths it has made up itself.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark.sparkContext._jvm
         self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._mark = uuid4().hex
+        self._numbers = count()
+
+    def new_path(self, parent: str) -> str:
+        """A path under ``parent`` that has never been used, marked as this object's own."""
+        return f"{parent}/{self._mark}-{next(self._numbers)}"
+
+    def is_own(self, path: str) -> bool:
+        """Whether ``path`` is, or lies in, one that came from this object's :meth:`new_path`."""
+        return f"/{self._mark}-" in path
 
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
@@ -43,8 +57,11 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
-    def remove(self, folder: str) -> None:
-        self._system.delete(self._path(folder), True)
-
-    def remove_at_exit(self, folder: str) -> None:
-        self._system.deleteOnExit(self._path(folder))
+    def remove_own(self, folder: str, at_exit: bool = False) -> None:
+        """Remove one of this object's own folders, now or when the application ends."""
+        if not self.is_own(folder):
+            raise PermissionError(f"{folder} was not made by this job")
+        if at_exit:
+            self._system.deleteOnExit(self._path(folder))
+        else:
+            self._system.delete(self._path(folder), True)

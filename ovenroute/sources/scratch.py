@@ -37,11 +37,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint``, but Parquet also tells Spark the true size, where a
     checkpoint keeps an estimate that is multiplied anew by every join of an iteration.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
+    shared = shared_folder(rows.sparkSession)
+    files = Files(rows.sparkSession, shared)
+    folder = files.new_path(shared)
     rows.write.parquet(folder)
-    Files(spark, folder).remove_at_exit(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    files.remove_own(folder, at_exit=True)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def materialize_measuring(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:

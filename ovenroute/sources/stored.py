@@ -15,7 +15,6 @@ import json
 from collections import Counter, deque
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,7 +89,6 @@ class StoredTable:
         self._declared = schema
         self._write_options = write_options
         self._files = Files(spark, path)
-        self._written_here: set[str] = set()
         self._retired: deque[set[str]] = deque()
         self._latest = Version()
 
@@ -189,7 +187,7 @@ class StoredTable:
         raise FileNotFoundError(f"no table has been stored at {self.path}")
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
-        folder = f"data/{uuid4().hex}"
+        folder = self._files.new_path("data")
         target = f"{self.path}/{folder}"
         if not self.partitioning:
             rows.write.options(**self._write_options).parquet(target)
@@ -210,13 +208,11 @@ class StoredTable:
         new = Version(base.number + 1, schema, self._partitioned_by, kept | written, notes)
         self._files.create_text(self._version_file(new.number), json.dumps(asdict(new)))
         self._latest = new
-        self._written_here.update(written)
         self._retire(base.partition_of_folder.keys() - kept.keys())
 
     def _retire(self, replaced: set[str]) -> None:
         """Free the space of long-replaced folders, but only of those that this object wrote."""
-        self._retired.append(replaced & self._written_here)
-        self._written_here -= replaced
+        self._retired.append(set(filter(self._files.is_own, replaced)))
         if len(self._retired) > KEPT_VERSIONS:
             for folder in self._retired.popleft():
-                self._files.remove(f"{self.path}/{folder}")
+                self._files.remove_own(f"{self.path}/{folder}")

@@ -35,7 +35,7 @@ def _open(data: Dataset, namespace: Namespace, table: str, batches: int) -> Data
     if Files(data.spark, folder).is_folder(folder):
         backlog = len(data.raw(table).inputFiles())
         if backlog:
-            data.checked(table)
+            data.check(table)
     else:
         pieces = _copy_in_pieces(data, namespace, table, batches * _PIECES_PER_BATCH)
         (folder,) = pieces.folders
@@ -50,7 +50,8 @@ def _open(data: Dataset, namespace: Namespace, table: str, batches: int) -> Data
 
 def _copy_in_pieces(data: Dataset, namespace: Namespace, table: str, pieces: int) -> StoredTable:
     """The copy is made only once, since a resumed stream knows its files by their paths."""
-    rows = data.checked(table)
+    data.check(table)
+    rows = data.raw(table)
     copy = namespace.table(f"arrived_{table}", maxRecordsPerFile=math.ceil(rows.count() / pieces))
     if not copy.exists:
         copy.replace(rows)

@@ -1,11 +1,10 @@
 """Every query with an exact result, against its DuckDB statement, on three kinds of input."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from ovenroute.queries import all_queries, expected_sql
 from tests.comparing import assert_matches_sql, nulls_first
+from tests.together import start_together
 
 QUERIES = all_queries()
 EXACT = [name for name in QUERIES if expected_sql(name)]
@@ -37,20 +36,12 @@ def check(spark, name: str, data_dir: str) -> None:
 
 
 @pytest.fixture(scope="module")
-def checks(request, spark):
-    """The selected checks, started side by side, since each alone leaves most cores idle."""
+def outcome(request, spark):
     folders = {dataset: request.getfixturevalue(dataset) for dataset in DATASETS}
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["dataset"])
-        for item in request.session.items
-        if item.module is request.module
-    ]
-    with ThreadPoolExecutor(5) as pool:
-        yield {case: pool.submit(check, spark, case[0], folders[case[1]]) for case in selected}
-        pool.shutdown(cancel_futures=True)
+    yield from start_together(request, lambda name, dataset: check(spark, name, folders[dataset]))
 
 
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("dataset", DATASETS)
-def test_query_gives_the_rows_of_its_statement(checks, name, dataset):
-    checks[name, dataset].result()
+def test_query_gives_the_rows_of_its_statement(outcome, name, dataset):
+    outcome(name=name, dataset=dataset)

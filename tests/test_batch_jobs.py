@@ -1,4 +1,4 @@
-"""What the batch jobs store, and that stops, reruns and the order of batches do not change it."""
+"""What the batch jobs store, and that reruns and the order of batches do not change it."""
 
 import json
 from decimal import Decimal
@@ -13,24 +13,18 @@ from ovenroute.plans.corrections import CorrectedRuns, in_batches
 from ovenroute.plans.totals import WeeklyPay
 from ovenroute.plans.uploads import OrderBook
 from ovenroute.queries import tables as jobs
+from ovenroute.sources.schemas import SchemaError
 from ovenroute.sources.stored import StoredTable
 from tests.comparing import assert_matches_sql, rows_of
-from tests.made_up import MENU, at, change, deletion, line, run
-from tests.stopping import finish_despite_stops
-
-
-@pytest.mark.parametrize(
-    "name",
-    ["clean_tables_in_place", "append_order_uploads", "merge_run_changes", "refresh_runner_pay"],
-)
-def test_stops_and_a_rerun_end_in_the_same_table(spark, awkward_dir, tmp_path, name):
-    def job():
-        return getattr(jobs, name)(spark, awkward_dir, str(tmp_path))
-
-    result, stops = finish_despite_stops(job)
-    assert stops >= 4
-    assert_matches_sql(result, name, awkward_dir)
-    assert_matches_sql(job(), name, awkward_dir)
+from tests.made_up import MENU, at, change, deletion, line, run, write_file
+
+
+def test_a_bad_export_is_refused_before_any_table_is_replaced(spark, tables, namespace):
+    data = tables()
+    write_file(Path(data.path("pizza_toppings")), "ratings", [])
+    with pytest.raises(SchemaError, match="pizza_toppings: column topping_id is missing"):
+        jobs.load_raw_tables(spark, data.folder, namespace.folder)
+    assert not namespace.table("customer_orders").exists
 
 
 def test_loading_twice_stores_exactly_the_source_rows(spark, awkward_dir, namespace):

@@ -173,7 +173,23 @@ def test_adjusted_ratings_equal_the_direct_solution(request, dataset):
     exact = rating.mean() + np.linalg.solve(matrix, right_side)[: len(runners)]
 
     result = np.array(rows_of(models.adjusted_runner_ratings(data.spark, data.folder)))
-    np.testing.assert_allclose(result.T, [runners, counts, exact], rtol=0, atol=1e-6)
+    np.testing.assert_allclose(result.T, [runners, counts, exact], rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize(
+    "kind", [durations.DurationModel, cancellations.CancellationModel, marks.RatingModel]
+)
+def test_a_saved_model_predicts_as_before(spark, namespace, kind):
+    examples = spark.range(1, 40).selectExpr(
+        *(f"id % 3 AS {name}" for name in ("runner_id", "customer_id")),
+        *(f"{CUTOFF_TIME} AS {name}" for name in ("order_time", "pickup_time")),
+        *(f"id AS {name}" for name in ("distance", "line_count", "wait_minutes")),
+        *(f"1 + id % 5 AS {name}" for name in ("duration", "actual_rating")),
+        "id % 6 = 0 AS cancelled",
+    )
+    fitted = kind.fit(examples)
+    fitted.save(namespace)
+    assert rows_of(kind.load(namespace).predict(examples)) == rows_of(fitted.predict(examples))
 
 
 SCORING = [models.delivery_duration_model, models.cancellation_risk_model, models.rating_model]

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from ovenroute.sources.files import Files
 from ovenroute.sources.schemas import BIGINT, SchemaError, schema_of
 from ovenroute.sources.scratch import materialize_measuring, shared_folder
 from ovenroute.sources.stored import KEPT_VERSIONS, StoredTable
@@ -23,7 +24,7 @@ def test_a_source_with_other_columns_is_refused_with_every_difference(tables):
     pq.write_table(pa.table({"order_id": ["1"]}), data.path("ratings"))
     differences = "ratings: column order_id is string, not bigint; column rating is missing"
     with pytest.raises(SchemaError, match=differences):
-        data.checked("ratings")
+        data.check("ratings")
 
 
 def test_a_declared_table_is_empty_before_its_first_write(namespace):
@@ -105,6 +106,11 @@ def test_a_writer_frees_only_old_folders_that_it_wrote_itself(spark, namespace):
     assert namespace.table("numbers").latest.number == KEPT_VERSIONS + 3
 
 
+def test_a_folder_from_elsewhere_cannot_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        Files(spark, str(tmp_path)).remove_own(str(tmp_path))
+
+
 def test_published_tables_can_be_queried_by_name(spark, namespace):
     namespace.save("numbers", spark.range(3))
     namespace.save("nothing", spark.range(0), partitioning=namespace.by_id("id"))

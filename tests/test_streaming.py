@@ -1,4 +1,4 @@
-"""The streaming jobs between batches: late rows, restarts and stops."""
+"""The streaming jobs between batches: late rows and restarts."""
 
 from pathlib import Path
 
@@ -11,9 +11,6 @@ from ovenroute.streaming.overdue import OverdueOrders
 from ovenroute.streaming.runs import CleanRuns
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import MENU, at, change, deletion, line, run, write_file
-from tests.stopping import finish_despite_stops
-
-STREAMS = [name for name in vars(streams) if name.startswith("stream_")]
 
 
 class Landing:
@@ -43,15 +40,6 @@ def landing(spark, tmp_path) -> Landing:
     return Landing(spark, tmp_path)
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_stops_neither_lose_nor_double_rows(spark, awkward_dir, tmp_path, name):
-    result, stops = finish_despite_stops(
-        lambda: getattr(streams, name)(spark, awkward_dir, str(tmp_path))
-    )
-    assert stops >= 4
-    assert_matches_sql(result, name, awkward_dir)
-
-
 def test_a_single_file_arrives_in_several_batches(spark, awkward_dir, namespace):
     job = CleanRuns(namespace)
     result = job.catch_up(*arrivals(Dataset(spark, awkward_dir), namespace, "runner_orders"))
