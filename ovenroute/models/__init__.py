@@ -1,5 +1,5 @@
 """Models learned from the orders.
 
-What is common to the whole business is fitted with MLlib. What belongs to one courier or customer
-grows with the data, so it is kept in tables and joined, never held in a coefficient vector.
+What is common to the whole business takes a few dozen coefficients. What belongs to one courier or
+customer grows with the data, so it is kept in tables and joined, never held in a vector.
 """

@@ -1,4 +1,8 @@
-"""Forecasting how many pizzas will be ordered in each hour, for staffing."""
+"""Forecasting how many pizzas will be ordered in each hour, for staffing.
+
+Demand is modelled as a usual rate for the hour of the week, times a straight line of growth. Both
+are fitted in closed form, since an iterative Poisson fit diverges on a large burst of orders.
+"""
 
 from datetime import date
 
@@ -6,46 +10,75 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.functions.times import epoch_seconds, from_epoch_seconds
-from ovenroute.models.fitting import fit_formula, one_hot
 from ovenroute.operators.grouping import summarise
 from ovenroute.sources.scratch import materialize_measuring
 
-_RHYTHM = [*one_hot("hour(hour_start)", range(24)), *one_hot("weekday(hour_start)", range(7))]
 # A trend drawn through less than eight weeks would mostly carry noise forward.
 _HOURS_FOR_TREND = 8 * 7 * 24
-# Night hours have next to no demand, and a larger penalty would lift them.
-_RIDGE = 1e-5
-
-
-def _calendar(demand: DataFrame, first_hour: int, end_hour: int) -> DataFrame:
-    """Every hour of a range with its ``actual_pizzas``, 0 where nothing was ordered."""
-    hours = demand.sparkSession.range(first_hour, end_hour).toDF("hour")
-    return hours.join(demand, "hour", "left").select(
-        "hour",
-        from_epoch_seconds("hour * 3600").alias("hour_start"),
-        F.expr("coalesce(pizzas, 0) AS actual_pizzas"),
-    )
+_HOUR_OF_WEEK = ["hour_of_day", "day_of_week"]
 
 
 def forecast_hourly_demand(lines: DataFrame, cutoff: date, days: int = 28) -> DataFrame:
     """Actual and forecast pizzas for each hour of the ``days`` from ``cutoff`` on.
 
-    The forecast is a Poisson regression on the hours before ``cutoff``, empty ones included: a
-    factor for the hour of the day, times one for the weekday, times steady growth.
+    The model learns from every hour between the first order and ``cutoff``, empty ones included.
     """
     cutoff_hour = (cutoff - date(1970, 1, 1)).days * 24
     timed = lines.where("order_time IS NOT NULL").withColumn("second", epoch_seconds("order_time"))
     demand, history = materialize_measuring(
-        summarise(timed, F.expr("floor(second / 3600) AS hour"), pizzas="count(*)"),
-        hours=f"greatest({cutoff_hour} - min(hour), 0)",
+        summarise(timed, F.expr(f"floor(second / 3600) - {cutoff_hour} AS t"), pizzas="count(*)"),
+        hours="greatest(-min(t), 0)",
+    )
+
+    def calendar(first: int, end: int) -> DataFrame:
+        """Every hour ``t`` of a range, counted from the cutoff, with its pizzas."""
+        hours = demand.sparkSession.range(first, end).toDF("t").join(demand, "t", "left").fillna(0)
+        dated = hours.withColumn("hour_start", from_epoch_seconds(f"(t + {cutoff_hour}) * 3600"))
+        return dated.selectExpr(
+            "*", "hour(hour_start) AS hour_of_day", "weekday(hour_start) AS day_of_week"
+        )
+
+    ahead = calendar(0, 24 * days)
+    model = _fit(calendar(-history["hours"], 0), ahead)
+    growth = "coalesce(slope * (t - middle), 0)" if history["hours"] >= _HOURS_FOR_TREND else "0"
+    return ahead.join(model, _HOUR_OF_WEEK).selectExpr(
+        "hour_start",
+        "pizzas AS actual_pizzas",
+        f"greatest(rate * (level + {growth}), 0) AS forecast_pizzas",
+    )
+
+
+def _fit(past: DataFrame, ahead: DataFrame) -> DataFrame:
+    """One row for each hour of the week, with its ``rate`` and the line that all rates follow.
+
+    A rate is a factor for the time of day times one for the weekday, which is far less noisy than
+    168 separate means. The line has a ``level`` at the ``middle`` of the history, and a ``slope``.
+    """
+    # The hours ahead bring no values; they only add the cells that a short history has not seen.
+    cells = summarise(
+        past.unionByName(ahead.select(_HOUR_OF_WEEK), allowMissingColumns=True),
+        *_HOUR_OF_WEEK,
+        hours="count(t)",
+        pizzas="sum(pizzas)",
+        t="sum(double(t))",
+        t_squared="sum(double(t) * t)",
+        t_pizzas="sum(double(t) * pizzas)",
     )
-    forecast = "0D"
-    if history["hours"]:
-        features = list(_RHYTHM)
-        if history["hours"] >= _HOURS_FOR_TREND:
-            features.append(f"(hour - {cutoff_hour}) / {history['hours']}")
-        past = _calendar(demand, cutoff_hour - history["hours"], cutoff_hour)
-        cells = past.selectExpr("*", "1 AS weight", "actual_pizzas AS label")
-        forecast = f"exp({fit_formula(cells, features, 'poisson', _RIDGE)})"
-    ahead = _calendar(demand, cutoff_hour, cutoff_hour + 24 * days)
-    return ahead.selectExpr("hour_start", "actual_pizzas", f"{forecast} AS forecast_pizzas")
+    per_hour = f"coalesce({_ratio('pizzas', 'hours', 'hour_of_day')}, {_ratio('pizzas', 'hours')})"
+    weekday_factor = f"coalesce({_ratio('pizzas', 'per_hour * hours', 'day_of_week')}, 1)"
+    rated = cells.withColumn("per_hour", F.expr(per_hour)).withColumn(
+        "rate", F.expr(f"per_hour * {weekday_factor}")
+    )
+    centred = rated.selectExpr(
+        "*",
+        f"{_ratio('pizzas', 'rate * hours')} AS level",
+        f"{_ratio('rate * t', 'rate * hours')} AS middle",
+    )
+    slope = _ratio("t_pizzas - middle * pizzas", "rate * (t_squared - middle * t)")
+    return centred.selectExpr(*_HOUR_OF_WEEK, "rate", "level", "middle", f"{slope} AS slope")
+
+
+def _ratio(top: str, bottom: str, within: str | None = None) -> str:
+    """SQL for the ratio of two sums over all cells, or over those that share a column's value."""
+    window = f"OVER (PARTITION BY {within})" if within else "OVER ()"
+    return f"try_divide(sum({top}) {window}, sum({bottom}) {window})"

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.functions.runs import PICKED_UP, UNCANCELLED
-from ovenroute.models.fitting import fit_formula, group_effects, log_curve, one_hot, split_at
+from ovenroute.models.fitting import (
+    clipped,
+    fit_formula,
+    group_effects,
+    log_curve,
+    one_hot,
+    split_at,
+)
 from ovenroute.models.saving import SavedModel
 from ovenroute.operators.grouping import summarise
 from ovenroute.operators.joins import join_lookup
@@ -17,6 +24,8 @@ MAX_PLAUSIBLE_KM = 100
 
 _FEATURES = ["km = 0", *log_curve("km", knots=(0.5, 2, 5, 12)), *one_hot("hour", range(24))]
 _PRIOR_RUNS = 3
+# A curve fitted to a handful of runs can give anything away from them.
+_CREDIBLE_MINUTES = (1, 24 * 60)
 
 
 def _with_inputs(runs: DataFrame) -> DataFrame:
@@ -42,14 +51,15 @@ class DurationModel(SavedModel):
         log_minutes = fit_formula(cells, _FEATURES)
         # Clipping keeps one mistyped duration from setting a courier's pace.
         residuals = examples.withColumn(
-            "residual", F.expr(f"greatest(-1, least(ln(duration) - {log_minutes}, 1))")
+            "residual", F.expr(clipped(f"ln(duration) - {log_minutes}", -1, 1))
         )
         return cls(log_minutes, group_effects(residuals, "runner_id", "pace", _PRIOR_RUNS))
 
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``. A new or unknown courier is taken to have the usual pace."""
+        minutes = f"exp({self.log_minutes} + coalesce(pace, 0))"
         return _with_inputs(join_lookup(runs, self.paces, "runner_id", "left")).selectExpr(
-            *runs.columns, f"exp({self.log_minutes} + coalesce(pace, 0)) AS predicted_minutes"
+            *runs.columns, f"{clipped(minutes, *_CREDIBLE_MINUTES)} AS predicted_minutes"
         )
 
 

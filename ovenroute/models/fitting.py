@@ -23,6 +23,11 @@ def log_curve(value: str, knots: Iterable[float]) -> list[str]:
     return [f"ln(greatest(double({value}) / {knot}, 1))" for knot in knots]
 
 
+def clipped(value: str, lowest: float, highest: float) -> str:
+    """SQL for ``value``, moved into a range if it lies outside."""
+    return f"greatest({double_literal(lowest)}, least({value}, {double_literal(highest)}))"
+
+
 def split_at(
     rows: DataFrame, time: str, cutoff: date, teaches: str = "true"
 ) -> tuple[DataFrame, DataFrame, int]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ovenroute.functions.runs import TIMED, UNCANCELLED
 from ovenroute.functions.times import seconds_between
-from ovenroute.models.fitting import fit_formula, group_effects, log_curve, split_at
+from ovenroute.models.fitting import clipped, fit_formula, group_effects, log_curve, split_at
 from ovenroute.models.saving import SavedModel
 from ovenroute.operators.grouping import orders_of, summarise
 from ovenroute.operators.joins import busy_keys, join_lookup, large
@@ -56,7 +56,7 @@ class RatingModel(SavedModel):
         mark = f"{self.usual_mark} + coalesce(service, 0) + coalesce(leniency, 0)"
         return _with_minutes(known).selectExpr(
             *deliveries.columns,
-            f"greatest({LOWEST_MARK}, least({mark}, {HIGHEST_MARK})) AS predicted_rating",
+            f"{clipped(mark, LOWEST_MARK, HIGHEST_MARK)} AS predicted_rating",
         )
 
 

@@ -77,15 +77,21 @@ def runner_speed_trend(runs: DataFrame, max_kmh: int = 120) -> DataFrame:
     The change is the slope of a least-squares line through the uncancelled runs, null if they are
     all on one day. Runs above ``max_kmh`` are typing errors, and one would decide the whole line.
     """
-    speeds = runs.where(f"runner_id IS NOT NULL AND {UNCANCELLED} AND {PICKED_UP}").where(
-        f"distance > 0 AND distance * 60 <= {max_kmh:d} * duration"
+    speeds = (
+        runs.where(f"runner_id IS NOT NULL AND {UNCANCELLED} AND {PICKED_UP}")
+        .where(f"distance > 0 AND distance * 60 <= {max_kmh:d} * duration")
+        .selectExpr(
+            "runner_id",
+            "unix_date(date(pickup_time)) AS day",
+            "60 * double(distance) / double(duration) AS speed",
+        )
     )
     return summarise(
-        speeds.withColumn("speed", F.expr("60 * double(distance) / double(duration)")),
+        speeds,
         "runner_id",
         runs="count(*)",
         mean_kmh="avg(speed)",
-        kmh_per_30_days="30 * regr_slope(speed, unix_date(date(pickup_time)))",
+        kmh_per_30_days="IF(min(day) < max(day), 30 * regr_slope(speed, day), NULL)",
     )
 
 

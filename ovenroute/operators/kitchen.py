@@ -37,14 +37,15 @@ def prep_time_by_size(lines: DataFrame, runs: DataFrame) -> DataFrame:
 
 def prep_time_regression(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """The least-squares line from order size to preparation time, and their correlation."""
-    # Unlike corr, this form is null rather than an error when one side never varies.
-    spreads = "stddev_pop(prep_time) * stddev_pop(num_pizzas)"
+    # Whether a side varies is asked of its values, since its variance may be just rounding noise.
+    sizes_vary, times_vary = (f"min({name}) < max({name})" for name in ("num_pizzas", "prep_time"))
+    pearson = "covar_pop(prep_time, num_pizzas) / (stddev_pop(prep_time) * stddev_pop(num_pizzas))"
     return summarise(
         _prepared_orders(lines, runs),
         orders="count(*)",
-        base_minutes="regr_intercept(prep_time, num_pizzas)",
-        minutes_per_pizza="regr_slope(prep_time, num_pizzas)",
-        correlation=f"try_divide(covar_pop(prep_time, num_pizzas), {spreads})",
+        base_minutes=f"IF({sizes_vary}, regr_intercept(prep_time, num_pizzas), NULL)",
+        minutes_per_pizza=f"IF({sizes_vary}, regr_slope(prep_time, num_pizzas), NULL)",
+        correlation=f"IF({sizes_vary} AND {times_vary}, {pearson}, NULL)",
     )
 
 

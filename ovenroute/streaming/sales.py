@@ -44,7 +44,7 @@ class PeriodCounts(StreamingJob):
         with cached(batch) as changed:
             touched = self.table.partitions_of(changed)
             stored = self.table.read(touched)
-            both = changed.alias("new").join(stored.alias("old"), self.keys, "full")
+            both = stored.alias("old").join(changed.alias("new"), self.keys, "full")
             counts = [name for name in batch.columns if name not in self.keys]
             newest = (f"coalesce(new.{name}, old.{name}) AS {name}" for name in counts)
             self.table.replace_partitions(touched, both.selectExpr(*self.keys, *newest))

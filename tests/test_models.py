@@ -101,6 +101,21 @@ def test_the_forecast_halves_the_error_of_the_mean(sample):
     assert error <= 0.5 * np.abs(np.subtract(actual, mean)).mean()
 
 
+def test_the_forecast_continues_steady_growth_at_the_right_hours(tables):
+    days = [START - timedelta(days=back) + timedelta(hours=19) for back in range(1, 141)]
+    lines = [line(1, time=day) for day in days for _ in range(300 - (START - day).days)]
+    result = rows_of(demand.forecast_hourly_demand(tables(customer_orders=lines).lines, CUTOFF))
+    for hour, _, forecast in result:
+        expected = 301 + (hour - START).days if hour.hour == 19 else 0
+        assert forecast == pytest.approx(expected, rel=0.02)
+
+
+def test_a_burst_just_before_the_cutoff_leaves_the_forecast_finite(tables):
+    lines = [line(1)] + [line(2, time=START - timedelta(minutes=30))] * 100_000
+    forecast = demand.forecast_hourly_demand(tables(customer_orders=lines).lines, CUTOFF)
+    assert all(0 <= row.forecast_pizzas <= 100_000 for row in forecast.collect())
+
+
 def test_later_lines_do_not_affect_the_forecast_or_the_recommendations(awkward):
     earlier = awkward.lines.where(f"order_time < {CUTOFF_TIME}")
     for model in (
