@@ -11,7 +11,7 @@ from ovenroute.functions.runs import UNCANCELLED
 from ovenroute.models.fitting import fit_formula, log_curve, one_hot, split_at
 from ovenroute.models.saving import SavedModel
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import join_lookup, large
+from ovenroute.operators.joins import join_small, large
 from ovenroute.sources.scratch import materialize_measuring
 
 # Spans of hours beside the single hours let a quiet hour borrow from its neighbours.
@@ -67,7 +67,7 @@ class CancellationModel(SavedModel):
         """Add ``risk``, a probability. A new or unknown customer is taken to be a typical one."""
         prior_observed = double_literal(_PRIOR_DUE * self.typical_factor)
         factor = f"(coalesce(observed, 0) + {prior_observed}) / (coalesce(due, 0) + {_PRIOR_DUE})"
-        return _with_hour(join_lookup(orders, self.records, "customer_id", "left")).selectExpr(
+        return _with_hour(join_small(orders, self.records, "customer_id", "left")).selectExpr(
             *orders.columns, f"least(({self.general_risk}) * {factor}, 1) AS risk"
         )
 

@@ -17,7 +17,7 @@ from ovenroute.models.fitting import (
 )
 from ovenroute.models.saving import SavedModel
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import join_lookup
+from ovenroute.operators.joins import join_small
 
 # A longer distance is a typing error, such as metres for kilometres, and is treated as unknown.
 MAX_PLAUSIBLE_KM = 100
@@ -58,7 +58,7 @@ class DurationModel(SavedModel):
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_minutes``. A new or unknown courier is taken to have the usual pace."""
         minutes = f"exp({self.log_minutes} + coalesce(pace, 0))"
-        return _with_inputs(join_lookup(runs, self.paces, "runner_id", "left")).selectExpr(
+        return _with_inputs(join_small(runs, self.paces, "runner_id", "left")).selectExpr(
             *runs.columns, f"{clipped(minutes, *_CREDIBLE_MINUTES)} AS predicted_minutes"
         )
 

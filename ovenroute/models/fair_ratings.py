@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from ovenroute.functions.constants import double_literal
 from ovenroute.functions.runs import UNCANCELLED
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import busy_keys, join_lookup, large
+from ovenroute.operators.joins import SMALL_ROWS, busy_keys, join_lookup, large, with_group_totals
 from ovenroute.operators.ratings import marks_per_order
-from ovenroute.sources.scratch import materialize, materialize_measuring
+from ovenroute.sources.scratch import materialize_measuring
 
 _MOST_STEPS = 1_000
 
@@ -40,39 +40,44 @@ def adjusted_runner_ratings(
         mean="coalesce(sum(mark_total) / sum(marks), 0)",
     )
     mean, ridge = double_literal(totals["mean"]), double_literal(penalty)
-    busy = {key: busy_keys(links, key, totals["rows"]) for key in ("customer_id", "runner_id")}
+    busy_customers = busy_keys(links, "customer_id", totals["rows"])
 
-    def links_with(lookup: DataFrame, key: str) -> DataFrame:
-        return join_lookup(links, lookup, key, busy=busy[key])
+    def with_customer_mean(rows: DataFrame, amount: str) -> DataFrame:
+        """Add the customer's ``weight`` and ``effect``: their shrunken mean of an amount."""
+        sums = with_group_totals(
+            rows, "customer_id", busy_customers, given="sum(marks)", amount=f"sum({amount})"
+        )
+        return sums.selectExpr("*", f"given + {ridge} AS weight", "amount / weight AS effect")
+
+    equations, counted = materialize_measuring(
+        summarise(
+            with_customer_mean(links, f"mark_total - marks * {mean}"),
+            "runner_id",
+            marks="sum(marks)",
+            diagonal=f"{ridge} + sum(marks * (1 - marks / weight))",
+            row_sum=f"{ridge} * (1 + sum(marks / weight))",
+            residual=f"sum(mark_total - marks * ({mean} + effect))",
+        ),
+        couriers="count(*)",
+    )
+    few_couriers = counted["couriers"] <= SMALL_ROWS
+    busy_couriers = [] if few_couriers else busy_keys(links, "runner_id")
 
     def multiply(couriers: DataFrame) -> DataFrame:
         """What the couriers' ``trial`` effects explain once the customers' have adapted."""
-        customers = summarise(
-            links_with(couriers.select("runner_id", "trial"), "runner_id"),
-            "customer_id",
-            shift=f"sum(marks * trial) / (sum(marks) + {ridge})",
-        )
+        trial = couriers.select("runner_id", "trial")
+        if few_couriers:
+            tried = links.join(F.broadcast(trial), "runner_id")
+        else:
+            tried = join_lookup(links, trial, "runner_id", busy=busy_couriers)
         absorbed = summarise(
-            links_with(customers, "customer_id"), "runner_id", absorbed="sum(marks * shift)"
+            with_customer_mean(tried, "marks * trial"), "runner_id", absorbed="sum(marks * effect)"
         )
         product = F.expr(f"(marks + {ridge}) * trial - absorbed")
-        return couriers.join(absorbed, "runner_id").withColumn("product", product).drop("absorbed")
+        joined = couriers.join(large(absorbed), "runner_id")
+        return joined.withColumn("product", product).drop("absorbed")
 
-    customers = summarise(
-        links,
-        "customer_id",
-        weight=f"sum(marks) + {ridge}",
-        excess=f"sum(mark_total) - {mean} * sum(marks)",
-    )
-    equations = summarise(
-        links_with(customers, "customer_id"),
-        "runner_id",
-        marks="sum(marks)",
-        diagonal=f"{ridge} + sum(marks * (1 - marks / weight))",
-        row_sum=f"{ridge} * (1 + sum(marks / weight))",
-        residual=f"sum(mark_total - marks * ({mean} + excess / weight))",
-    )
-    solved = _solve(materialize(equations), multiply, tolerance)
+    solved = _solve(equations, multiply, tolerance)
     return solved.selectExpr("runner_id", "marks", f"{mean} + solution AS adjusted_rating")
 
 

@@ -11,7 +11,7 @@ from ovenroute.functions.times import seconds_between
 from ovenroute.models.fitting import clipped, fit_formula, group_effects, log_curve, split_at
 from ovenroute.models.saving import SavedModel
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import busy_keys, join_lookup, large
+from ovenroute.operators.joins import join_small, large
 from ovenroute.operators.ratings import HIGHEST_MARK, LOWEST_MARK, marks_per_order
 
 # Waits of many hours are mostly wrong pickup times, so the curve is flat beyond this.
@@ -42,7 +42,7 @@ class RatingModel(SavedModel):
             "runner_id", "customer_id", f"actual_rating - {usual_mark} AS residual"
         )
         service = group_effects(residuals, "runner_id", "service", _PRIOR_MARKS)
-        unexplained = join_lookup(residuals, service, "runner_id", "left").withColumn(
+        unexplained = join_small(residuals, service, "runner_id", "left").withColumn(
             "residual", F.expr("residual - coalesce(service, 0)")
         )
         leniency = group_effects(unexplained, "customer_id", "leniency", _PRIOR_MARKS)
@@ -50,9 +50,8 @@ class RatingModel(SavedModel):
 
     def predict(self, deliveries: DataFrame) -> DataFrame:
         """Add ``predicted_rating``. New or unknown couriers and customers count as average."""
-        busy_customers = busy_keys(deliveries, "customer_id")
-        known = join_lookup(deliveries, self.service, "runner_id", "left")
-        known = join_lookup(known, self.leniency, "customer_id", "left", busy_customers)
+        known = join_small(deliveries, self.service, "runner_id", "left")
+        known = join_small(known, self.leniency, "customer_id", "left")
         mark = f"{self.usual_mark} + coalesce(service, 0) + coalesce(leniency, 0)"
         return _with_minutes(known).selectExpr(
             *deliveries.columns,

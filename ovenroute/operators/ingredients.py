@@ -11,7 +11,7 @@ from ovenroute.functions.runs import PICKED_UP
 from ovenroute.functions.text import id_list
 from ovenroute.functions.times import week_start
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import join_lookup, join_small, large
+from ovenroute.operators.joins import join_lookup, join_small
 from ovenroute.operators.menu import ToppingMap, known_ids, recipe_lists
 
 
@@ -108,7 +108,7 @@ def weekly_ingredient_usage(
     Only the changes are counted line by line. Recipes are spelled out once for each week and pizza.
     """
     picked_up = join_lookup(
-        large(lines.select("order_id", "pizza_id", "exclusion_ids", "extra_ids")),
+        lines.select("order_id", "pizza_id", "exclusion_ids", "extra_ids"),
         runs.where(PICKED_UP).select("order_id", week_start("pickup_time").alias("week_start")),
         "order_id",
     )

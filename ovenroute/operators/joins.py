@@ -1,8 +1,10 @@
 """Joins that stay even when one key holds a large share of the rows."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ovenroute.operators.grouping import summarise
+
 SMALL_ROWS = 50_000
 SMALL_BYTES = 8 << 20
 
@@ -35,9 +37,9 @@ def large(table: DataFrame) -> DataFrame:
 def busy_keys(rows: DataFrame, key: str, row_count: int | None = None) -> list:
     """The values of ``key``, null included, that hold thousands of rows, busiest first.
 
-    This reads one column and is an estimate. It only chooses a route in :func:`join_lookup`,
-    whose result is the same for any choice. A ``row_count`` that is known to be small saves the
-    look, since no key of such a table can overload a task.
+    This reads one column and is an estimate. It only chooses the route that a key's rows take,
+    and no result depends on it. A ``row_count`` that is known to be small saves the look, since no
+    key of such a table can overload a task.
     """
     if row_count is not None and row_count <= SMALL_ROWS:
         return []
@@ -53,21 +55,43 @@ def join_lookup(
 
     This is for rows that cannot be aggregated by the key first. The rows of busy keys are not
     shuffled at all: their lookup rows, one for each such key, are broadcast to them. All other
-    rows take the ordinary join. Pass ``busy`` where :func:`busy_keys` is known or cheaper to get
+    rows are joined by shuffle. Pass ``busy`` where :func:`busy_keys` is known or cheaper to get
     from another table. ``how`` is an inner or any left join.
     """
     busy = busy_keys(rows, key) if busy is None else busy
     if not busy:
-        return rows.join(lookup, key, how)
-    is_busy = F.col(key).isin([value for value in busy if value is not None])
-    stays = is_busy | F.col(key).isNull()
-    shuffled = rows.where(~stays).join(lookup, key, how)
-    in_place = rows.where(stays).join(F.broadcast(lookup.where(is_busy)), key, how)
-    return shuffled.unionByName(in_place)
+        return rows.join(large(lookup), key, how)
+    stays, others = _split(rows, key, busy)
+    in_place = stays.join(F.broadcast(lookup.where(_is_among(key, busy))), key, how)
+    return others.join(large(lookup), key, how).unionByName(in_place)
 
 
 def join_small(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Like :func:`join_lookup`, but a ``lookup`` that proves small is broadcast as a whole."""
     if is_small(lookup):
         return rows.join(F.broadcast(lookup), key, how)
-    return join_lookup(large(rows), lookup, key, how)
+    return join_lookup(rows, lookup, key, how)
+
+
+def with_group_totals(rows: DataFrame, key: str, busy: list, **aggregates: str) -> DataFrame:
+    """Add SQL aggregates over all the rows that share a row's ``key``, which is never null.
+
+    Ordinary keys take a window, and so one shuffle. A window would gather a busy key in one task,
+    so the ``busy`` keys are aggregated, and their one row each is broadcast back.
+    """
+    windows = {name: F.expr(f"{sql} OVER (PARTITION BY {key})") for name, sql in aggregates.items()}
+    if not busy:
+        return rows.withColumns(windows)
+    stays, others = _split(rows, key, busy)
+    in_place = stays.join(F.broadcast(summarise(stays, key, **aggregates)), key)
+    return others.withColumns(windows).unionByName(in_place)
+
+
+def _is_among(key: str, values: list) -> Column:
+    return F.col(key).isin([value for value in values if value is not None])
+
+
+def _split(rows: DataFrame, key: str, busy: list) -> tuple[DataFrame, DataFrame]:
+    """The rows with a busy or null key, and all the others."""
+    stays = _is_among(key, busy) | F.col(key).isNull()
+    return rows.where(stays), rows.where(~stays)

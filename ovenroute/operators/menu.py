@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.constants import list_constant
 from ovenroute.functions.text import id_list
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import join_lookup, large
+from ovenroute.operators.joins import join_lookup
 
 # Spark searches a map from its start, so a join is the better way with more entries than this.
 INLINE_TOPPINGS = 1_000
@@ -52,7 +52,7 @@ class ToppingMap:
             "id_list",
             entries="sort_array(collect_list(struct(topping_name, topping_id)))",
         )
-        joined = join_lookup(large(keyed), found, "id_list", "left").drop("id_list")
+        joined = join_lookup(keyed, found, "id_list", "left").drop("id_list")
         return joined.withColumn("entries", F.expr("coalesce(entries, array())"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import busy_keys, join_lookup, large
+from ovenroute.operators.joins import busy_keys, join_lookup, large, with_group_totals
 from ovenroute.sources.scratch import materialize, materialize_measuring
 
 
@@ -29,17 +29,14 @@ def delivery_territories(
         .withColumn("component", F.expr("coalesce(component, runner_id)")),
         rows="count(*)",
     )
-    territories = summarise(
+    return with_group_totals(
         couriers,
         "component",
+        busy_keys(couriers, "component", counted["rows"]),
         territory_id="min(runner_id)",
         couriers="count(*)",
         customers="sum(regulars)",
-    )
-    large = busy_keys(couriers, "component", counted["rows"])
-    return join_lookup(couriers, territories, "component", busy=large).select(
-        "runner_id", "territory_id", "couriers", "customers"
-    )
+    ).select("runner_id", "territory_id", "couriers", "customers")
 
 
 def _courier_teams(
@@ -59,13 +56,13 @@ def _courier_teams(
             "runner_id",
             shared_runs="count(*)",
         ),
-        repeated=f"count_if(shared_runs >= {min_runs:d})",
+        rows="count(*)",
     )
-    totals = summarise(pairs, "customer_id", all_runs="sum(shared_runs)")
-    repeated = pairs.where(f"shared_runs >= {min_runs:d}")
-    busy = busy_keys(repeated, "customer_id", counted["repeated"])
-    links = join_lookup(repeated, totals, "customer_id", busy=busy).where(
-        f"shared_runs * {min_share.denominator} >= all_runs * {min_share.numerator}"
+    busy = busy_keys(pairs, "customer_id", counted["rows"])
+    links = (
+        with_group_totals(pairs, "customer_id", busy, all_runs="sum(shared_runs)")
+        .where(f"shared_runs >= {min_runs:d}")
+        .where(f"shared_runs * {min_share.denominator} >= all_runs * {min_share.numerator}")
     )
     customers = summarise(links, "customer_id", team="sort_array(collect_list(runner_id))")
     return summarise(customers, "team", customers="count(*)")
@@ -78,25 +75,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     2020): in each step every node merges into the neighbour, or itself, with the lowest hash. The
     graph shrinks by a constant share each time, so even a long chain takes logarithmic steps.
     """
-    edges = edges.toDF("node", "neighbour")
+    edges = edges.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
     steps = []
     while True:
-        both_ways = edges.where("node <> neighbour").selectExpr(
-            "stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"
-        )
-        edges, counted = materialize_measuring(both_ways.distinct(), rows="count(*)")
+        links = edges.where("node <> neighbour").distinct()
+        edges, counted = materialize_measuring(links, rows="count(*)")
         if not counted["rows"]:
             break
-        candidates = edges.selectExpr("node", "explode(array(node, neighbour)) AS candidate")
-        leaders = summarise(
-            candidates, "node", leader=f"min_by(candidate, xxhash64({len(steps)}, candidate))"
+        ends = (
+            f"struct(xxhash64({len(steps)}, {end}) AS hash, {end} AS id)" for end in edges.columns
         )
+        ranked = edges.withColumn("lower_end", F.expr(f"least({', '.join(ends)})"))
         hubs = busy_keys(edges, "node", counted["rows"])
-        steps.append((leaders, hubs))
-        edges = edges.where("node < neighbour")
-        for _ in range(2):
-            moved = join_lookup(edges, leaders, "node", busy=hubs)
-            edges = moved.selectExpr("neighbour AS node", "leader AS neighbour")
+        steps.append((summarise(ranked, "node", leader="min(lower_end).id"), hubs))
+        merged = with_group_totals(ranked, "node", hubs, near="min(lower_end)")
+        merged = with_group_totals(merged, "neighbour", hubs, far="min(lower_end)")
+        edges = merged.selectExpr("near.id AS node", "far.id AS neighbour")
 
     components = edges.selectExpr("node", "node AS component").where("false")
     for leaders, hubs in reversed(steps):

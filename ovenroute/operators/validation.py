@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.runs import UNCANCELLED
 from ovenroute.operators.cleaning import clean_lines, type_run_fields
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import join_lookup, join_small, large
+from ovenroute.operators.joins import join_lookup, join_small
 from ovenroute.operators.menu import ToppingMap
 from ovenroute.operators.ratings import HIGHEST_MARK, LOWEST_MARK
 
@@ -104,6 +104,6 @@ def _unknown_runners(raw_runs: DataFrame, runners: DataFrame) -> DataFrame:
 def _invalid_ratings(ratings: DataFrame, raw_runs: DataFrame) -> DataFrame:
     ratable = type_run_fields(raw_runs).where(UNCANCELLED).select("order_id").distinct()
     marked = ratable.withColumn("ratable", F.lit(True))
-    joined = join_lookup(large(ratings), marked, "order_id", "left")
+    joined = join_lookup(ratings, marked, "order_id", "left")
     fails = f"(ratable AND rating BETWEEN {LOWEST_MARK} AND {HIGHEST_MARK}) IS NOT TRUE"
     return _report(joined, {"rating_invalid": fails}, ratings.columns)

@@ -51,6 +51,19 @@ def test_join_lookup_gives_no_task_a_whole_busy_key(spark, skewed, no_automatic_
     assert max(row["count"] for row in per_task.collect()) < 10_000
 
 
+def test_group_totals_are_the_same_for_busy_and_ordinary_keys(skewed):
+    keyed = skewed.where("key IS NOT NULL")
+    split, windowed = (
+        joins.with_group_totals(keyed, "key", busy, total="sum(id)") for busy in ([6], [])
+    )
+    assert rows_of(split) == rows_of(windowed)
+
+
+def test_a_lookup_that_is_not_small_is_still_joined(spark, skewed):
+    lookup = spark.range(2 * joins.SMALL_ROWS).toDF("key")
+    assert joins.join_small(skewed, lookup, "key").count() == 60_000
+
+
 def test_a_table_is_small_only_in_both_rows_and_bytes(spark):
     assert joins.is_small(spark.range(100))
     assert not joins.is_small(spark.range(joins.SMALL_ROWS + 1))

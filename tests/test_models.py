@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ovenroute.dataset import Dataset
-from ovenroute.models import cancellations, demand, durations, marks, tastes
+from ovenroute.models import cancellations, demand, durations, fair_ratings, marks, tastes
 from ovenroute.operators.grouping import orders_of
 from ovenroute.operators.ratings import rated_runs
 from ovenroute.queries import models
@@ -191,6 +191,13 @@ def test_adjusted_ratings_equal_the_direct_solution(request, dataset):
     np.testing.assert_allclose(result.T, [runners, counts, exact], rtol=0, atol=1e-9)
 
 
+def test_adjusted_ratings_are_the_same_on_the_routes_for_large_data(awkward, monkeypatch):
+    usual = rows_of(models.adjusted_runner_ratings(awkward.spark, awkward.folder))
+    monkeypatch.setattr(fair_ratings, "SMALL_ROWS", 0)
+    monkeypatch.setattr(fair_ratings, "busy_keys", lambda *arguments: [1])
+    assert_same_rows(rows_of(models.adjusted_runner_ratings(awkward.spark, awkward.folder)), usual)
+
+
 @pytest.mark.parametrize(
     "kind", [durations.DurationModel, cancellations.CancellationModel, marks.RatingModel]
 )
