@@ -11,7 +11,7 @@ from ovenroute.session import build_session
 # The optional parameters that queries have: how each is read, and what it means.
 _OPTIONS = {
     "output_dir": (str, "folder for the job's tables; give it again to resume or update them"),
-    "catalog_namespace": (str, "catalog namespace in which SQL users find the tables"),
+    "catalog_namespace": (str, "also publish the tables to SQL users under this name"),
     "batches": (int, "number of steps in which the corrections are applied"),
     "cutoff": (date.fromisoformat, "first day, as yyyy-MM-dd, that the model does not learn from"),
 }

@@ -11,7 +11,7 @@ from ovenroute.sources.scratch import materialize, materialize_measuring
 
 
 def delivery_territories(
-    lines: DataFrame, runs: DataFrame, min_runs: int = 2, min_share: Fraction = Fraction(1, 5)
+    lines: DataFrame, runs: DataFrame, min_runs: int = 2, min_share: float = 0.2
 ) -> DataFrame:
     """Group couriers who are connected, however indirectly, through regular customers.
 
@@ -19,7 +19,7 @@ def delivery_territories(
     of all the customer's runs. Each courier with a regular gets a row with the territory, named
     after its lowest courier id, and the number of couriers and customers in it.
     """
-    teams = materialize(_courier_teams(lines, runs, min_runs, min_share))
+    teams = materialize(_courier_teams(lines, runs, min_runs, Fraction(str(min_share))))
     # A team is held together by linking each courier to its first, who also counts its customers.
     members = teams.selectExpr("team[0] AS first_id", "explode(team) AS runner_id", "customers")
     components = connected_components(members.select("first_id", "runner_id"))

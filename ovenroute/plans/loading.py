@@ -34,7 +34,7 @@ _CLEANED_COLUMNS = {
 def load_tables(data: Dataset, namespace: Namespace, names: Sequence[str], **notes) -> None:
     """Store the named source tables unchanged, each in place of any earlier load.
 
-    Every schema is checked before anything is written.
+    Every schema is checked before anything is written. The namespace is created if it is missing.
     """
     checked = replace(data, checked=True)
     sources = run_together(data.spark, [partial(checked.raw, name) for name in names])

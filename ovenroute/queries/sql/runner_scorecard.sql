@@ -1,5 +1,5 @@
 SELECT runner_id, count(order_id) AS runs,
-       100 * avg((cancellation = '')::INTEGER) AS success_percentage,
+       100 * count(*) FILTER (cancellation = '') / nullif(count(order_id), 0) AS success_percentage,
        coalesce(sum(distance), 0)::DECIMAL(18, 2) AS total_km,
        60 * sum(distance) FILTER (duration > 0)
           / sum(duration) FILTER (duration > 0 AND distance IS NOT NULL) AS speed_kmh,

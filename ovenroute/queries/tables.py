@@ -18,12 +18,13 @@ def load_raw_tables(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    catalog_namespace: str = "ovenroute_raw",
+    catalog_namespace: str | None = None,
 ) -> DataFrame:
-    """Store the order system's six tables unchanged, offer them to SQL, and profile each column."""
+    """Store the order system's six tables unchanged in a namespace, and profile each column."""
     namespace = Namespace(spark, output_dir)
     loading.load_tables(Dataset(spark, data_dir), namespace, loading.CORE_TABLES)
-    namespace.publish(catalog_namespace, loading.CORE_TABLES)
+    if catalog_namespace:
+        namespace.publish(catalog_namespace, loading.CORE_TABLES)
     profiles = {name: audits.column_profile(namespace.read(name)) for name in loading.CORE_TABLES}
     return audits.stack_tables(profiles)
 

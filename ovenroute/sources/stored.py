@@ -25,7 +25,6 @@ from ovenroute.sources.schemas import conform
 
 # A version stays readable for this many further commits, for readers that are under way.
 KEPT_VERSIONS = 8
-MOST_FOLDERS = 16
 
 _WHOLE_TABLE = ""
 
@@ -169,7 +168,7 @@ class StoredTable:
         }
         self._commit(base, conform(rows, self._schema(base), self.path), kept, base.notes | notes)
 
-    def compact(self, most_folders: int = MOST_FOLDERS) -> None:
+    def compact(self, most_folders: int) -> None:
         """Rewrite, as one folder each, the partitions that appends have split into many."""
         folders = Counter(self.latest.partition_of_folder.values())
         scattered = {partition for partition, count in folders.items() if count > most_folders}

@@ -24,7 +24,8 @@ def arrivals(
     """Source tables as streams, with what they hold now spread over about ``batches`` batches.
 
     A table that is a folder is read where it is, and files added later follow. Spark cannot read a
-    single file in parts, so such a table is first copied, in pieces, into the job's ``namespace``.
+    single file in parts, so such a table is copied, in pieces, into the job's ``namespace``. That
+    happens on the first run only, and later changes to the file are not seen.
     """
     opening = [partial(_open, data, namespace, table, batches) for table in tables]
     return run_together(data.spark, opening)
@@ -49,7 +50,7 @@ def _open(data: Dataset, namespace: Namespace, table: str, batches: int) -> Data
 
 
 def _copy_in_pieces(data: Dataset, namespace: Namespace, table: str, pieces: int) -> StoredTable:
-    """The copy is made only once, since a resumed stream knows its files by their paths."""
+    """An earlier copy is kept, since a resumed stream knows its files by their paths."""
     data.check(table)
     rows = data.raw(table)
     copy = namespace.table(f"arrived_{table}", maxRecordsPerFile=math.ceil(rows.count() / pieces))

@@ -11,6 +11,9 @@ from ovenroute.operators.joins import large
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import BIGINT, CLEAN_RUNS, schema_of
 
+# Each batch adds a folder to the ranges it touches. Beyond this many, they are joined into one.
+MOST_FOLDERS = 16
+
 
 class BatchLog:
     """Rows about orders, stored by range of order id, each with the ``batch_id`` that added it."""
@@ -24,7 +27,7 @@ class BatchLog:
         if self.table.notes.get("batch_id") != batch_id:
             stamped = rows.withColumn("batch_id", F.expr(f"{batch_id:d}L"))
             self.table.append(stamped, batch_id=batch_id)
-        self.table.compact()
+        self.table.compact(MOST_FOLDERS)
 
 
 class RunLog(BatchLog):

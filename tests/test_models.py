@@ -11,6 +11,7 @@ from ovenroute.dataset import Dataset
 from ovenroute.models import cancellations, demand, durations, fair_ratings, marks, tastes
 from ovenroute.operators.grouping import orders_of
 from ovenroute.operators.ratings import rated_runs
+from ovenroute.plans.parallel import run_together
 from ovenroute.queries import models
 from ovenroute.queries.models import CUTOFF
 from tests.comparing import assert_same_rows, rows_of
@@ -34,6 +35,11 @@ def columns(result, *names: str) -> np.ndarray:
     return np.array(result.select(*names).collect(), dtype=float).T
 
 
+def rows_of_each(spark, query, inputs) -> list[list[tuple]]:
+    """The sorted rows of ``query`` for each input, worked out side by side."""
+    return run_together(spark, [lambda one=one: rows_of(query(one)) for one in inputs])
+
+
 def test_durations_are_predicted_far_better_than_by_the_median(sample):
     predictions = models.delivery_duration_model(sample.spark, sample.folder)
     actual, predicted = columns(predictions, "duration", "predicted_minutes")
@@ -45,9 +51,10 @@ def test_durations_are_predicted_far_better_than_by_the_median(sample):
 
 def test_later_durations_do_not_affect_the_predictions(awkward):
     altered = F.expr(f"IF(pickup_time >= {CUTOFF_TIME}, duration * 2, duration)")
-    one, other = (
-        rows_of(durations.predict_durations(runs, CUTOFF).drop("duration"))
-        for runs in (awkward.runs, awkward.runs.withColumn("duration", altered))
+    one, other = rows_of_each(
+        awkward.spark,
+        lambda runs: durations.predict_durations(runs, CUTOFF).drop("duration"),
+        [awkward.runs, awkward.runs.withColumn("duration", altered)],
     )
     assert one and all(0 < minutes < np.inf for _, minutes in one)
     assert_same_rows(one, other)
@@ -122,7 +129,7 @@ def test_later_lines_do_not_affect_the_forecast_or_the_recommendations(awkward):
         lambda lines: demand.forecast_hourly_demand(lines, CUTOFF).drop("actual_pizzas"),
         lambda lines: tastes.recommend_pizzas(lines, awkward.names, CUTOFF),
     ):
-        assert_same_rows(rows_of(model(awkward.lines)), rows_of(model(earlier)))
+        assert_same_rows(*rows_of_each(awkward.spark, model, [awkward.lines, earlier]))
 
 
 def test_segments_are_tight_and_all_used(sample):
@@ -223,8 +230,8 @@ def test_without_history_nothing_is_predicted(spark, tables):
         customer_orders=[line(1, time=START)], runner_orders=[run(1, pickup=later)], **MENU
     )
     learned = [models.pizza_recommendations, models.customer_taste_segments]
-    for model in [*SCORING, *learned, models.adjusted_runner_ratings]:
-        assert model(spark, data.folder).collect() == []
+    queries = [*SCORING, *learned, models.adjusted_runner_ratings]
+    assert not any(rows_of_each(spark, lambda model: model(spark, data.folder), queries))
     forecast = rows_of(models.hourly_demand_forecast(spark, data.folder))
     assert [row[1:] for row in forecast] == [(1, 0.0)] + [(0, 0.0)] * 671
 
@@ -236,6 +243,7 @@ def test_a_single_example_is_enough_for_finite_predictions(spark, tables):
         ratings=[(1, 5)],
         **MENU,
     )
-    for model in [*SCORING, models.hourly_demand_forecast, models.customer_taste_segments]:
-        predictions = [row[-1] for row in model(spark, data.folder).collect()]
+    queries = [*SCORING, models.hourly_demand_forecast, models.customer_taste_segments]
+    for rows in rows_of_each(spark, lambda model: model(spark, data.folder), queries):
+        predictions = [row[-1] for row in rows]
         assert predictions and np.isfinite(predictions).all() and min(predictions) >= 0

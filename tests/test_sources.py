@@ -1,6 +1,7 @@
 """Declared schemas, stored tables and the shared working folder."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -123,3 +124,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     rows, measured = materialize_measuring(spark.range(4), total="sum(id)")
     assert measured == {"total": 6}
     assert all(shared_folder(spark).removeprefix("file:") in file for file in rows.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock()
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="set spark.checkpoint.dir"):
+        shared_folder(cluster)

@@ -6,6 +6,7 @@ import pytest
 
 from ovenroute.dataset import Dataset
 from ovenroute.queries import streams
+from ovenroute.streaming import logs
 from ovenroute.streaming.arrivals import BACKLOG_BATCHES, arrivals
 from ovenroute.streaming.overdue import OverdueOrders
 from ovenroute.streaming.runs import CleanRuns
@@ -47,6 +48,12 @@ def test_a_single_file_arrives_in_several_batches(spark, awkward_dir, namespace)
     assert_matches_sql(result, "stream_clean_runs", awkward_dir)
 
 
+def test_matches_are_not_repeated_when_the_logs_are_compacted(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(logs, "MOST_FOLDERS", 1)
+    result = streams.stream_order_pickups(spark, awkward_dir)
+    assert_matches_sql(result, "stream_order_pickups", awkward_dir)
+
+
 def test_a_running_job_takes_new_files_and_skips_late_copies(landing, namespace):
     job = CleanRuns(namespace)
     query = job.start(*arrivals(landing.data, namespace, "runner_orders"))
