@@ -18,7 +18,7 @@ from ovenroute.sources.scratch import materialize_measuring
 _FEATURES = [
     *log_curve("line_count", knots=(1, 4)),
     *one_hot("hour", range(24)),
-    *(f"pmod(hour - {start}, 24) < 4" for start in range(24)),
+    *(f"pmod(hour - {start}, 24) < 4" for start in range(0, 24, 2)),
 ]
 # A customer's own record counts as much as the typical one once this many cancellations are due.
 _PRIOR_DUE = 4

@@ -20,19 +20,19 @@ _READERS = {
 }
 
 
-def _unquoted(field: str) -> str:
-    """SQL for the text of a field, which is null if the field is empty and has no quotes."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""IF(startswith({field}, '"'), {inner}, IF({field} = '', NULL, {field}))"""
-
-
 def _with_fields(uploads: DataFrame) -> DataFrame:
-    """Add ``fields``: the record's fields, quotes and all, or null if its quoting is broken."""
+    """Add ``fields``: the texts of the record's fields, or null if its quoting is broken.
+
+    An empty field is null, unless it is in quotes.
+    """
     closed = "concat(record_text, ',')"
     well_formed = rf"{closed} RLIKE r'^(?:(?:{_FIELD}),)*+\z'"
-    fields = f"IF({well_formed}, regexp_extract_all({closed}, r'({_FIELD}),', 1), NULL)"
+    inner = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+    text = f"""CASE WHEN startswith(field, '"') THEN {inner} WHEN field <> '' THEN field END"""
+    fields = f"transform(regexp_extract_all({closed}, r'({_FIELD}),', 1), field -> {text})"
     # As a plain column, the split would be copied into a later filter once for every use.
-    return uploads.withColumn("fields", F.expr(f"explode(array({fields}))"))
+    only_once = f"explode(array(IF({well_formed}, {fields}, NULL)))"
+    return uploads.withColumn("fields", F.expr(only_once))
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
@@ -41,8 +41,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     A rejected record has nulls in all six. Nothing is trimmed, and no record affects another.
     """
     texts = _with_fields(uploads).selectExpr(
-        "*",
-        *(f"{_unquoted(f'get(fields, {i})')} AS {name}_text" for i, name in enumerate(_LINE.names)),
+        "*", *(f"get(fields, {place}) AS {name}_text" for place, name in enumerate(_LINE.names))
     )
     reasons = [
         "WHEN coalesce(record_text, '') = '' THEN 'the record is empty'",
