@@ -31,25 +31,52 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/ovenroute-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a new folder, which is removed when the application ends.
+class Workspace:
+    """Intermediate tables in the shared folder, removed at the end of the ``with`` block.
 
-    This cuts the lineage like ``checkpoint``, but Parquet also tells Spark the true size, where a
-    checkpoint keeps an estimate that is multiplied anew by every join of an iteration.
+    Storing cuts the lineage like ``checkpoint``, but Parquet also tells Spark the true size, where
+    a checkpoint keeps an estimate that is multiplied anew by every join of an iteration.
     """
-    shared = shared_folder(rows.sparkSession)
-    files = Files(rows.sparkSession, shared)
-    folder = files.new_path(shared)
-    rows.write.parquet(folder)
-    files.remove_own(folder, at_exit=True)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, spark: SparkSession):
+        self._shared = shared_folder(spark)
+        self._files = Files(spark, self._shared)
+        self._folders: list[str] = []
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into a new folder, which at the latest goes with the application."""
+        folder = self._files.new_path(self._shared)
+        self._folders.append(folder)
+        rows.write.parquet(folder)
+        self._files.remove_own(folder, at_exit=True)
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def store_measuring(self, rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
+        """Store ``rows``, and get SQL aggregates over them out of the same pass."""
+        observation = Observation()
+        measures = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
+        return self.store(rows.observe(observation, *measures)), observation.get
+
+    def release(self, keep_latest: int = 0) -> None:
+        """Remove the tables stored so far, except for the latest few."""
+        while len(self._folders) > keep_latest:
+            self._files.remove_own(self._folders.pop(0))
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` in the shared folder until the application ends."""
+    return Workspace(rows.sparkSession).store(rows)
 
 
 def materialize_measuring(rows: DataFrame, /, **aggregates: str) -> tuple[DataFrame, dict]:
     """Materialize ``rows``, and get SQL aggregates over them out of the same pass."""
-    observation = Observation()
-    measures = [F.expr(f"{sql} AS {name}") for name, sql in aggregates.items()]
-    return materialize(rows.observe(observation, *measures)), observation.get
+    return Workspace(rows.sparkSession).store_measuring(rows, **aggregates)
 
 
 @contextmanager
