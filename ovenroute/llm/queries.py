@@ -7,7 +7,7 @@ outputs, such as token ids, are reported by their checksums.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenroute.llm import mixing, packing, quality, token_files
+from ovenroute.llm import jaccard, lines, mixing, packing, quality, token_files
 from ovenroute.llm.tokenizing import Vocabulary
 from ovenroute.sources.scratch import scratch_folder
 
@@ -55,3 +55,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(read_table(spark, data_dir), SOURCE_WEIGHTS).select(
         "doc_id", "size", "source_size", "target", "taken", "copies", "source"
     )
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite every document without the lines that repeat an earlier one, exactly or nearly."""
+    return lines.dedup_lines(read_table(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose sets of four-word shingles are at least 85% alike."""
+    return jaccard.jaccard_groups(read_table(spark, data_dir), words=4, threshold=0.85)

@@ -6,7 +6,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from ovenroute.llm.ragged import GOLDEN, from_binary, offsets_of, ranges, scramble, sums_of
+from ovenroute.llm.ragged import (
+    GOLDEN,
+    from_binary,
+    offsets_of,
+    ranges,
+    scramble,
+    sums_of,
+    to_binary,
+)
 
 # Tables that say of each byte whether it belongs to a word.
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
