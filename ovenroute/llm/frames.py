@@ -1,5 +1,6 @@
 """DataFrame steps that several corpus operators share."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,3 +62,9 @@ def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
         whole="max_by(whole, struct(content, CAST(whole AS STRING)))",
     )
     return marked.where("rows IS NULL").select("whole.*").union(chosen.select("whole.*"))
+
+
+def bounded_sample(rows: DataFrame, row_count: int, size: int, lot: str) -> pa.Table:
+    """At most ``size`` of the ``row_count`` rows, chosen by a hash of the SQL values ``lot``."""
+    draw = F.expr(f"shiftrightunsigned(xxhash64({lot}), 11) / {1 << 53}")
+    return rows.where(draw < 2 * size / max(row_count, 1)).orderBy(draw).limit(size).toArrow()

@@ -1,0 +1,146 @@
+"""The closed vocabulary of the toxicity models: the expressions whose use differs by class.
+
+An expression is a word, or a stem that stands for all the words that begin with it. Everything else
+is one "other" word, whose spelling is as likely in either class and so cancels out.
+"""
+
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ovenroute.llm.ragged import GOLDEN, find_in, offsets_of, scramble
+from ovenroute.llm.tasks import map_batches
+from ovenroute.llm.words import ALPHANUMERIC, Words, hash_ranges
+from ovenroute.operators.grouping import summarise
+from ovenroute.sources.scratch import Workspace
+
+_STEM_BYTES = (4, 5, 6, 7, 8)
+_HISTORY_WORDS = 128
+
+# An expression needs this likelihood-ratio statistic, and this ratio of rates between the classes.
+_LEAST_EVIDENCE = 18
+_LEAST_RATIO = 5
+
+# What may precede a word, besides one of the frequent words.
+_OTHER, _START, _EXPRESSION = range(3)
+
+
+@dataclass(frozen=True)
+class Lexicon:
+    """The ascending hashes of the ``expressions``, and of the ``frequent`` words."""
+
+    expressions: np.ndarray
+    frequent: np.ndarray
+
+    @classmethod
+    def learn(cls, work: Workspace, examples: DataFrame, size: int) -> "Lexicon":
+        """Count all words and stems in rows of ``text`` and ``toxic``, and pick up to ``size``.
+
+        Uses are counted by their different neighbours, through a 64-bit linear-counting sketch, so
+        that the words of a much-copied document do not pass for toxic ones.
+        """
+        uses = map_batches(
+            examples,
+            _count_uses,
+            "key BIGINT, n0 BIGINT, n1 BIGINT, seen0 BIGINT, seen1 BIGINT, whole BOOLEAN",
+        )
+        varied = {
+            f"n{label}": f"least(sum(n{label}), -64 * ln(1 - bit_count(bit_or(seen{label})) / 64))"
+            for label in (0, 1)
+        }
+        counts, total = work.store_measuring(
+            summarise(uses, "key", "whole", **varied),
+            ordinary="coalesce(sum(IF(whole, n0, 0)), 0) + 1",
+            toxic="coalesce(sum(IF(whole, n1, 0)), 0) + 1",
+        )
+        share = total["toxic"] / (total["toxic"] + total["ordinary"])
+        evidence = F.expr(
+            f"2 * (coalesce(n1 * ln(n1 / (n0 + n1) / {share}D), 0)"
+            f" + coalesce(n0 * ln(n0 / (n0 + n1) / {1 - share}D), 0))"
+        )
+        telling = counts.where(evidence >= _LEAST_EVIDENCE).where(
+            F.col("n1") / share >= _LEAST_RATIO * F.col("n0") / (1 - share)
+        )
+        return cls(
+            _top_keys(telling, evidence, size),
+            _top_keys(counts.where("whole"), F.expr("n0 + n1"), _HISTORY_WORDS),
+        )
+
+    @property
+    def shape(self) -> tuple[int, int]:
+        """The numbers of histories and of predicted words."""
+        return len(self.frequent) + 3, len(self.expressions) + 1
+
+    def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each word with its history, as a place in a table of ``shape``, and the words in each
+        text. A word is read as the longest expression that it begins with."""
+        spelled = _Spellings(texts)
+        tokens = np.zeros(len(spelled.hashes), np.int64)
+        for words, keys in spelled.expressions():
+            found = find_in(self.expressions, keys)
+            tokens[words[found >= 0]] = found[found >= 0] + 1
+        frequent = find_in(self.frequent, spelled.hashes)
+        as_history = np.where(frequent >= 0, frequent + 3, np.where(tokens, _EXPRESSION, _OTHER))
+        histories = np.roll(as_history[spelled.uses], 1)
+        histories[spelled.text_starts] = _START
+        return histories * self.shape[1] + tokens[spelled.uses], spelled.words.counts
+
+
+class _Spellings:
+    """The different words of some texts, so that each is looked into only once."""
+
+    def __init__(self, texts: pa.Array):
+        self.words = Words.of(pc.utf8_lower(texts), ALPHANUMERIC)
+        self.hashes, self.uses = _different(self.words.hashes())
+
+    @cached_property
+    def text_starts(self) -> np.ndarray:
+        return offsets_of(self.words.counts)[:-1][self.words.counts > 0]
+
+    def expressions(self):
+        """From short stems to whole words: the different words that have one, and its hash."""
+        example = np.empty(len(self.hashes), np.int64)
+        example[self.uses] = np.arange(len(self.uses))
+        starts, ends = self.words.starts[example], self.words.ends[example]
+        for length in _STEM_BYTES:
+            long = np.flatnonzero(ends - starts >= length)
+            yield long, ~hash_ranges(self.words.data, starts[long], starts[long] + length)
+        yield np.arange(len(self.hashes)), self.hashes
+
+
+def _different(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    coded = pa.array(hashes).dictionary_encode()
+    return coded.dictionary.to_numpy(), coded.indices.to_numpy()
+
+
+def _count_uses(batch: pa.RecordBatch) -> dict:
+    spelled = _Spellings(batch["text"])
+    hashes = spelled.hashes[spelled.uses]
+    before, after = np.roll(hashes, 1), np.roll(hashes, -1)
+    before[spelled.text_starts] = after[spelled.text_starts - 1] = 0
+    neighbours = np.uint64(1) << scramble(before * GOLDEN + after) % np.uint64(64)
+    toxic = np.repeat(batch["toxic"].to_numpy(), spelled.words.counts)
+
+    words, keys = map(np.concatenate, zip(*spelled.expressions()))
+    keys, rows = _different(keys)
+    columns = {"key": keys.view(np.int64), "whole": np.zeros(len(keys), bool)}
+    columns["whole"][rows[len(rows) - len(spelled.hashes) :]] = True
+    for label in (0, 1):
+        uses = spelled.uses[toxic == label]
+        by_word, by_key = np.zeros(len(spelled.hashes), np.uint64), np.zeros(len(keys), np.uint64)
+        np.bitwise_or.at(by_word, uses, neighbours[toxic == label])
+        np.bitwise_or.at(by_key, rows, by_word[words])
+        counts = np.bincount(uses, minlength=len(spelled.hashes))[words]
+        columns[f"n{label}"] = np.bincount(rows, counts, len(keys)).astype(np.int64)
+        columns[f"seen{label}"] = by_key.view(np.int64)
+    return columns
+
+
+def _top_keys(counts: DataFrame, measure: Column, size: int) -> np.ndarray:
+    top = counts.orderBy(measure.desc(), "key").limit(size).select("key").toArrow()
+    return np.sort(top["key"].to_numpy().view(np.uint64))

@@ -16,12 +16,10 @@ from ovenroute.llm.ragged import from_binary, owners_of, ranges, runs_of, scramb
 from ovenroute.llm.shared_keys import shared_keys
 from ovenroute.llm.simhash import MAX_WEIGHT, simhashes
 from ovenroute.llm.tasks import map_batches
-from ovenroute.llm.words import ALPHANUMERIC, Words, digests
+from ovenroute.llm.words import ALPHANUMERIC, Words, digests, plain_words
 from ovenroute.operators.grouping import summarise
 from ovenroute.sources.scratch import Workspace, materialize
 
-_OTHERS_TO_SPACES = bytes(byte if ALPHANUMERIC[byte] else 0x20 for byte in range(256))
-
 _REWRITTEN_SQL = let(
     r"""named_struct(
         'text', array_join(transform(staying, place -> lines[place]), '\n'),
@@ -66,7 +64,7 @@ def without_repeated_lines(
 
 def line_form(line: str) -> str:
     """What is compared of a line that is already in lower case."""
-    return b" ".join(line.encode().translate(_OTHERS_TO_SPACES).split()).decode()
+    return b" ".join(plain_words(line.encode())).decode()
 
 
 def fingerprint_lines(blocks: int, batch: pa.RecordBatch) -> dict:

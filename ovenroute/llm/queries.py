@@ -4,11 +4,23 @@
 outputs, such as token ids, are reported by their checksums.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ovenroute.llm import jaccard, lines, mixing, packing, quality, token_files
+from ovenroute.llm import (
+    embeddings,
+    jaccard,
+    licenses,
+    lines,
+    mixing,
+    packing,
+    pii,
+    pii_patterns,
+    quality,
+    token_files,
+)
 from ovenroute.llm.tokenizing import Vocabulary
+from ovenroute.llm.toxicity import ToxicityModel
 from ovenroute.sources.scratch import scratch_folder
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -65,3 +77,52 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose sets of four-word shingles are at least 85% alike."""
     return jaccard.jaccard_groups(read_table(spark, data_dir), words=4, threshold=0.85)
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the embeddings whose cosine is at least 0.95, and keep the first of each group."""
+    return embeddings.dedup_embeddings(read_table(spark, data_dir, "embeddings"), threshold=0.95)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the spans of personal data in every document, and count those found by their form."""
+    documents = read_table(spark, data_dir)
+    found = pii.find_personal_data(documents, pii.train_tagger(documents))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(written, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in pii_patterns.KINDS),
+        F.sha2(listed(of_kinds(*pii_patterns.KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, with the labels of a quarter of them held out."""
+    documents = read_table(spark, data_dir)
+    held_out = F.expr("coalesce(crc32(CAST(doc_id AS STRING)) % 4 = 2, false)")
+    model = ToxicityModel.fit(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), "score", F.expr("int(score >= 0.3D) AS predicted")
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the licences that every document mentions, and how sure the surest mention is."""
+    return licenses.scan_licenses(read_table(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "CAST(size(phrases) AS BIGINT) AS n_base",
+        "array_min(phrases.start) AS first_word",
+        "array_max(phrases.start) AS last_word",
+        "array_join(sort_array(array_distinct(phrases.label)), ',') AS base_labels",
+        "array_join(sort_array(array_union(phrases.label, detections.label)), ',') AS labels",
+        "greatest(array_max(detections.confidence), IF(size(phrases) > 0, 0.25D, 0)) AS score",
+    )

@@ -20,6 +20,7 @@ from ovenroute.llm.ragged import (
 NON_SPACE = bytes(not bytes([byte]).isspace() for byte in range(256))
 ALPHANUMERIC = bytes(bytes([byte]).isalnum() or byte > 127 for byte in range(256))
 
+_MARKS_TO_SPACES = bytes(byte if ALPHANUMERIC[byte] else 0x20 for byte in range(256))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -52,6 +53,11 @@ class Words:
         return hash_ranges(self.data, self.starts, self.ends)
 
 
+def plain_words(text: bytes) -> list[bytes]:
+    """The ``ALPHANUMERIC`` words of one text."""
+    return text.translate(_MARKS_TO_SPACES).split()
+
+
 def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes in each range, read eight at a time."""
     eights = np.ndarray(len(data) + 1, "<u8", data + bytes(8), strides=(1,))
