@@ -41,9 +41,9 @@ def connected_components(
     )
     smaller, size = work.store_measuring(between.distinct(), links="count(*)")
     leaders = connected_components(work, smaller, size["links"], links_per_task)
-    nodes = attach(
-        work, led.where("leader = home_leader"), leaders.toDF("leader", "top"), "leader", "left"
-    ).selectExpr("id", "coalesce(top, leader) AS top")
+    homes = led.selectExpr("id", "home_leader AS leader").distinct()
+    topped = attach(work, homes, leaders.toDF("leader", "top"), "leader", "left")
+    nodes = work.store(topped.selectExpr("id", "coalesce(top, leader) AS top"))
     smallest = summarise(nodes, "top", component="min(id)")
     return attach(work, nodes, smallest, "top").select("id", "component")
 
