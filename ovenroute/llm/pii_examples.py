@@ -31,7 +31,7 @@ IBAN: {id}|account number: {id}|Ausweisnummer {id}|numéro de passeport {id}|DNI
 _MENTIONS = "{}|{} said so.|{} agreed|with {}|and {},|by {}.|{}'s|avec {}|mit {}|con {}|, {}"
 _LOOK_ALIKES = """
 in {proper}|the {proper} {proper}|{proper}|{proper} {proper}|from {proper} to {proper}|at {proper}.
-{proper} said so.|with {proper}|{proper} agreed|by {proper}.|under the {proper} {proper} License,
+{proper} {proper} {proper} {proper}|St {proper}|{proper}, {proper}|under the {proper} {proper} License,
 version {number}.{number}|page {number}|{number} {proper}|{proper} {number}|{number}|{digits}
 order {digits}|{digits} {digits}|commit {code}|sha256: {code}|{code}|width={number}|id={code}
 {number}-{number}-{number}|{number}.{number}.{number}.{number}|+{number} ({number}) {digits}
@@ -61,7 +61,9 @@ def annotated_examples(passages: Sequence[str], count: int, seed: int = 0) -> li
 def _example(random: Random, passage: str) -> Example:
     pieces = [[(word, None)] for word in passage.split(" ")]
     sentences = [[(_fill(random, _pick(random, _LOOK_ALIKES)), None)] for _ in range(4)]
-    sentences += sentences[:1] * random.randrange(3)
+    # A thing is mentioned in the same words as people are, so that those words prove nothing.
+    thing = _invent(random, "proper")
+    sentences += [[(_pick(random, _MENTIONS).format(thing), None)] for _ in range(3)]
     for _ in range(2):
         before, kind, after = re.split("[{}]", _pick(random, _CUED))
         value = _invent(random, kind)

@@ -152,7 +152,7 @@ def _fit_gate(text: WordFeatures, vocabulary: np.ndarray, is_entity: np.ndarray)
     odds = _odds(fit(taught), features)
     taught |= odds > _IN_FIELD
     _, tied = _skip_ties(text, np.where(is_entity, odds, -np.inf))
-    taught[tied[is_entity[tied]]] = False
+    taught[tied[is_entity[tied] & (odds[tied] < _TELLING)]] = False
     return fit(taught)
 
 

@@ -60,7 +60,7 @@ class WordFeatures:
 
     @staticmethod
     def feature_count(vocabulary: np.ndarray) -> int:
-        return _PAIR_FEATURES * _PAIRS + len(_NEIGHBOURS) * (len(vocabulary) + 1)
+        return _PAIR_FEATURES * _PAIRS + 2 * len(_NEIGHBOURS) * (len(vocabulary) + 1)
 
     def features(self, vocabulary: np.ndarray) -> np.ndarray:
         """The numbers of each word's features: a row for each template, a column for each word."""
@@ -76,9 +76,11 @@ class WordFeatures:
             (before, self._shifted(before, -1)),
         )
         rows = [n * _PAIRS + 64 * one + other for n, (one, other) in enumerate(pairs)]
+        # A neighbour says one thing about a word that could name something, another about the rest.
+        could_name = shapes & (_CAPITALISED | _DIGIT) > 0
         for n, step in enumerate(_NEIGHBOURS):
-            first = _PAIR_FEATURES * _PAIRS + n * (len(vocabulary) + 1)
-            rows.append(first + self._shifted(known, step))
+            first = _PAIR_FEATURES * _PAIRS + 2 * n * (len(vocabulary) + 1)
+            rows.append(first + 2 * self._shifted(known, step) + could_name)
         return np.stack(rows)
 
     def mentions(self) -> tuple[np.ndarray, np.ndarray]:
