@@ -126,3 +126,17 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_join(sort_array(array_union(phrases.label, detections.label)), ',') AS labels",
         "greatest(array_max(detections.confidence), IF(size(phrases) > 0, 0.25D, 0)) AS score",
     )
+
+
+QUERIES = (
+    quality_verdicts,
+    deduplicated_lines,
+    similar_documents,
+    duplicate_embeddings,
+    personal_data,
+    toxicity_scores,
+    license_findings,
+    source_mix,
+    packed_sequences,
+    token_stream,
+)
