@@ -2,6 +2,7 @@
 
 Demand is modelled as a usual rate for the hour of the week, times a straight line of growth. Both
 are fitted in closed form, since an iterative Poisson fit diverges on a large burst of orders.
+Recent hours weigh most, so the empty years after a line with a mistyped date count for little.
 """
 
 from datetime import date
@@ -13,8 +14,10 @@ from ovenroute.functions.times import epoch_seconds, from_epoch_seconds
 from ovenroute.operators.grouping import summarise
 from ovenroute.sources.scratch import materialize_measuring
 
-# A trend drawn through less than eight weeks would mostly carry noise forward.
-_HOURS_FOR_TREND = 8 * 7 * 24
+_HALF_LIFE_HOURS = 4 * 7 * 24
+# A trend drawn through a short history would mostly carry noise forward. It is halved when the
+# history's hours have this standard deviation, and soon counts in full beyond that.
+_TREND_SPREAD_HOURS = 7 * 24
 _HOUR_OF_WEEK = ["hour_of_day", "day_of_week"]
 
 
@@ -40,11 +43,10 @@ def forecast_hourly_demand(lines: DataFrame, cutoff: date, days: int = 28) -> Da
 
     ahead = calendar(0, 24 * days)
     model = _fit(calendar(-history["hours"], 0), ahead)
-    growth = "coalesce(slope * (t - middle), 0)" if history["hours"] >= _HOURS_FOR_TREND else "0"
     return ahead.join(model, _HOUR_OF_WEEK).selectExpr(
         "hour_start",
         "pizzas AS actual_pizzas",
-        f"greatest(rate * (level + {growth}), 0) AS forecast_pizzas",
+        "greatest(rate * (level + coalesce(slope * (t - middle), 0)), 0) AS forecast_pizzas",
     )
 
 
@@ -55,14 +57,15 @@ def _fit(past: DataFrame, ahead: DataFrame) -> DataFrame:
     168 separate means. The line has a ``level`` at the ``middle`` of the history, and a ``slope``.
     """
     # The hours ahead bring no values; they only add the cells that a short history has not seen.
+    weighted = past.withColumn("weight", F.expr(f"pow(2, t / {_HALF_LIFE_HOURS})"))
     cells = summarise(
-        past.unionByName(ahead.select(_HOUR_OF_WEEK), allowMissingColumns=True),
+        weighted.unionByName(ahead.select(_HOUR_OF_WEEK), allowMissingColumns=True),
         *_HOUR_OF_WEEK,
-        hours="count(t)",
-        pizzas="sum(pizzas)",
-        t="sum(double(t))",
-        t_squared="sum(double(t) * t)",
-        t_pizzas="sum(double(t) * pizzas)",
+        hours="sum(weight)",
+        pizzas="sum(weight * pizzas)",
+        t="sum(weight * t)",
+        t_squared="sum(weight * t * t)",
+        t_pizzas="sum(weight * t * pizzas)",
     )
     per_hour = f"coalesce({_ratio('pizzas', 'hours', 'hour_of_day')}, {_ratio('pizzas', 'hours')})"
     weekday_factor = f"coalesce({_ratio('pizzas', 'per_hour * hours', 'day_of_week')}, 1)"
@@ -74,7 +77,9 @@ def _fit(past: DataFrame, ahead: DataFrame) -> DataFrame:
         f"{_ratio('pizzas', 'rate * hours')} AS level",
         f"{_ratio('rate * t', 'rate * hours')} AS middle",
     )
-    slope = _ratio("t_pizzas - middle * pizzas", "rate * (t_squared - middle * t)")
+    spread = "rate * (t_squared - middle * t)"
+    evidence = f"pow({_ratio(spread, 'rate * hours')} / {_TREND_SPREAD_HOURS**2}, 2)"
+    slope = f"{_ratio('t_pizzas - middle * pizzas', spread)} * (1 - 1 / (1 + {evidence}))"
     return centred.selectExpr(*_HOUR_OF_WEEK, "rate", "level", "middle", f"{slope} AS slope")
 
 

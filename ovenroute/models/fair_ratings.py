@@ -16,7 +16,7 @@ from ovenroute.functions.runs import UNCANCELLED
 from ovenroute.operators.grouping import orders_of, summarise
 from ovenroute.operators.joins import SMALL_ROWS, busy_keys, join_lookup, large, with_group_totals
 from ovenroute.operators.ratings import marks_per_order
-from ovenroute.sources.scratch import materialize_measuring
+from ovenroute.sources.scratch import Workspace, materialize_measuring
 
 _MOST_STEPS = 1_000
 
@@ -107,13 +107,15 @@ def _solve(
     """
     state = equations.selectExpr("*", "0D AS solution", "0D AS direction", "0D AS response")
     last_size = step = None
+    steps = Workspace(equations.sparkSession)
     for _ in range(_MOST_STEPS):
-        state, sums = materialize_measuring(
+        state, sums = steps.store_measuring(
             multiply(state.withColumn("trial", F.expr("residual / diagonal"))),
             size="sum(residual * trial)",
             curvature="sum(product * trial)",
             error_bound="coalesce(max(abs(residual) / row_sum), 0)",
         )
+        steps.release(keep_latest=1)
         if sums["error_bound"] <= tolerance:
             return state
         size, curvature, carry = sums["size"], sums["curvature"], 0.0

@@ -1,120 +1,108 @@
 """Customers' tastes: segments of similar customers, and pizzas that they may like to try.
 
-Both models describe a customer by a vector with one place for each pizza on the menu, so their size
-depends on the menu alone, and the customers stay distributed.
+A customer is described by the pizzas that they have ordered and by no others, so the menu may have
+any size, and the customers stay distributed.
 """
 
 from datetime import date
 
-import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.functions.constants import list_constant, time_literal
+from ovenroute.functions.constants import time_literal
+from ovenroute.operators.baskets import count_pairs
 from ovenroute.operators.grouping import summarise
-from ovenroute.sources.scratch import materialize_measuring
+from ovenroute.operators.joins import join_small
+from ovenroute.sources.schemas import BIGINT, schema_of
+from ovenroute.sources.scratch import materialize, materialize_measuring
 
-# The recommender has a weight for every two pizzas: 32 MB for a menu of this size.
-LARGEST_MENU = 2_000
-
-
-def _menu_ids(names: DataFrame) -> list[int]:
-    ids = sorted(row.pizza_id for row in names.select("pizza_id").take(LARGEST_MENU + 1))
-    if len(ids) > LARGEST_MENU:
-        raise ValueError(f"the taste models are made for a menu of up to {LARGEST_MENU} pizzas")
-    return ids
-
-
-def _menu_lines(lines: DataFrame, menu: list[int]) -> DataFrame:
-    return lines.where("customer_id IS NOT NULL").where(F.col("pizza_id").isin(menu))
-
-
-def _with_menu_vector(customers: DataFrame, menu: list[int], value_of_id: str) -> DataFrame:
-    """Add the vector ``features``, which holds a SQL expression in ``id`` for each menu pizza."""
-    values = F.expr(f"transform(menu, id -> double({value_of_id}))")
-    return (
-        customers.withColumn("menu", list_constant(menu, "array<bigint>"))
-        .withColumn("features", array_to_vector(values))
-        .drop("menu")
-    )
+# What a pizza says about another is halved when this many customers have tried it.
+_PRIOR_CUSTOMERS = 20
 
 
 def segment_customers(
     lines: DataFrame, names: DataFrame, segments: int = 5, min_pizzas: int = 5, seed: int = 0
 ) -> DataFrame:
     """Cluster customers with at least ``min_pizzas`` by the share of each pizza, with k-means."""
-    menu = _menu_ids(names)
-    counts = summarise(_menu_lines(lines, menu), "customer_id", "pizza_id", ordered="count(*)")
+    menu = names.selectExpr("pizza_id", "row_number() OVER (ORDER BY pizza_id) - 1 AS place")
+    placed = join_small(lines.where("customer_id IS NOT NULL"), menu, "pizza_id")
     customers = summarise(
-        counts,
+        summarise(placed, "customer_id", "place", ordered="count(*)"),
         "customer_id",
         pizzas="sum(ordered)",
-        mix="map_from_entries(collect_list(struct(pizza_id, ordered)))",
+        mix="sort_array(collect_list(struct(place, ordered)))",
     ).where(f"pizzas >= {min_pizzas:d}")
-    profiles, counted = materialize_measuring(
-        _with_menu_vector(customers, menu, "coalesce(mix[id], 0) / pizzas").drop("mix"),
-        customers="count(*)",
+    # SQL has no function for a sparse vector, but this is the form in which Parquet holds one.
+    sparse = f"""named_struct('type', 0Y, 'size', {names.count()}, 'indices', mix.place,
+                              'values', transform(mix.ordered, n -> n / pizzas)) AS features"""
+    stored, counted = materialize_measuring(
+        customers.selectExpr("customer_id", "pizzas", sparse), customers="count(*)"
     )
-    if counted["customers"]:
-        # The block solver fails if there are fewer different profiles than segments.
-        kmeans = KMeans(
-            k=segments, predictionCol="segment", solver="row", maxIter=50, tol=1e-3, seed=seed
-        )
-        profiles = kmeans.fit(profiles).transform(profiles)
-    else:
-        profiles = profiles.withColumn("segment", F.lit(0))
-    return profiles.select("customer_id", "pizzas", "segment")
-
-
-def _pizza_weights(together: np.ndarray, penalty: float) -> np.ndarray:
-    """How much having tried one pizza (row) speaks for another (column).
-
-    This is the ridge regression of each pizza on all the others, in the closed form of Steck,
-    "Embarrassingly Shallow Autoencoders for Sparse Data", 2019.
-    """
-    inverse = np.linalg.inv(together + penalty * np.eye(len(together)))
-    return np.eye(len(together)) - inverse / np.diag(inverse)
+    if not counted["customers"]:
+        return stored.selectExpr("customer_id", "pizzas", "0 AS segment")
+    layout = schema_of(customer_id=BIGINT, pizzas=BIGINT, features=VectorUDT())
+    profiles = lines.sparkSession.read.schema(layout).parquet(*sorted(stored.inputFiles()))
+    # The block solver fails if there are fewer different profiles than segments.
+    kmeans = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=50, tol=1e-3, seed=seed)
+    return kmeans.fit(profiles).transform(profiles).select("customer_id", "pizzas", "segment")
 
 
 def recommend_pizzas(
-    lines: DataFrame, names: DataFrame, cutoff: date, top: int = 3, shrinkage: float = 0.2
+    lines: DataFrame, names: DataFrame, cutoff: date, top: int = 3, neighbours: int = 50
 ) -> DataFrame:
     """The ``top`` untried pizzas for each customer, learned from all orders before ``cutoff``.
 
-    A pizza counts once for a customer, so a marketplace account weighs as much as anyone else.
-    Of two pizzas with the same score, the one that more customers have tried comes first.
+    A pizza's score is the share of all customers who have tried it, plus the pull of each pizza
+    that this customer has tried. A pizza counts once for a customer, so a marketplace account
+    weighs as much as anyone else. Customers who have tried the same pizzas are scored once.
     """
-    menu = _menu_ids(names)
-    training = _menu_lines(lines, menu).where(f"order_time < {time_literal(cutoff)}")
+    known = lines.where(f"customer_id IS NOT NULL AND order_time < {time_literal(cutoff)}")
+    training = join_small(known, names.select("pizza_id"), "pizza_id")
+    tried = summarise(training, "customer_id", ids="sort_array(collect_set(pizza_id))")
     customers, counted = materialize_measuring(
-        summarise(training, "customer_id", tried="sort_array(collect_set(pizza_id))"),
-        customers="count(*)",
+        tried.withColumn("basket", F.expr("md5(CAST(ids AS STRING))")), all="greatest(count(*), 1)"
+    )
+    baskets = materialize(summarise(customers, "basket", "ids", weight="count(*)"))
+    members = baskets.selectExpr("basket", "weight", "explode(ids) AS pizza_id")
+    reach = summarise(members, "pizza_id", reach="sum(weight)")
+    menu = materialize(
+        names.join(reach, "pizza_id", "left").selectExpr(
+            *("pizza_id", "reach", f"coalesce(reach, 0) / {counted['all']} AS share"),
+            "row_number() OVER (ORDER BY reach DESC, pizza_id) AS rank",
+        )
     )
-    if not counted["customers"]:
-        return customers.selectExpr("customer_id", "1 AS place", "bigint(NULL) AS pizza_id")
-
-    vectors = _with_menu_vector(customers, menu, "array_contains(tried, id)").select("features")
-    matrix = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(menu))
-    together = matrix.computeGramianMatrix().toArray()
-    weights = _pizza_weights(together, shrinkage * counted["customers"])
 
-    # Scores and reach are negated, so that sorting puts the best first and the lower id before.
-    candidates = [{"reach": -reach, "id": id_} for reach, id_ in zip(np.diag(together), menu)]
-    model = {
-        "menu": list_constant(menu, "array<bigint>"),
-        "candidates": list_constant(candidates, "array<struct<reach: double, id: bigint>>"),
-        "weights": list_constant(weights.tolist(), "array<array<double>>"),
-    }
-    scores = f"""aggregate(tried, array_repeat(0D, {len(menu)}), (totals, id) -> zip_with(
-        totals, weights[int(array_position(menu, id)) - 1], (total, weight) -> total - weight))"""
-    ranked = f"sort_array(zip_with({scores}, candidates, (score, pizza) -> struct(score, pizza)))"
-    best = f"slice(array_except({ranked}.pizza.id, tried), 1, {top:d})"
-    return (
-        customers.withColumns(model)
-        .selectExpr("customer_id", f"posexplode({best}) AS (position, pizza_id)")
-        .selectExpr("customer_id", "position + 1 AS place", "pizza_id")
+    pulls = materialize(_strongest_pulls(baskets, menu, neighbours))
+    pulled = join_small(members, pulls, "pizza_id").selectExpr("basket", "inline(pulls)")
+    # However many of the most popular pizzas a customer has tried, this leaves enough others.
+    popular = baskets.selectExpr("basket", f"explode(sequence(1, size(ids) + {top:d}))", "0L")
+    ruled_out = join_small(members, menu, "pizza_id").selectExpr("basket", "rank", "bigint(NULL)")
+    candidates = summarise(
+        pulled.union(popular).union(ruled_out),
+        *("basket", "rank"),
+        pull="sum(pull)",
+        is_new="count(pull) = count(*)",
+    )
+    place = "row_number() OVER (PARTITION BY basket ORDER BY share + pull / 1e6 DESC, rank) AS place"
+    best = join_small(candidates.where("is_new"), menu, "rank").selectExpr("basket", "pizza_id", place)
+    lists = summarise(
+        best.where(f"place <= {top:d}"), "basket", best="collect_list(struct(place, pizza_id))"
+    )
+    return join_small(customers, materialize(lists), "basket").selectExpr("customer_id", "inline(best)")
+
+
+def _strongest_pulls(baskets: DataFrame, menu: DataFrame, neighbours: int) -> DataFrame:
+    """For each ``pizza_id``, the others that its customers are most unusually likely, or unlikely,
+    to have tried: their ``rank`` on the menu, and that difference in millionths as the ``pull``."""
+    pairs = count_pairs(baskets).selectExpr("weight", "stack(2, a, b, b, a) AS (pizza_id, other)")
+    others = menu.selectExpr("pizza_id AS other", "share", "rank")
+    pull = f"bigint(1e6 * (weight - reach * share) / (reach + {_PRIOR_CUSTOMERS})) AS pull"
+    ranked = (
+        join_small(join_small(pairs, others, "other"), menu.select("pizza_id", "reach"), "pizza_id")
+        .selectExpr("pizza_id", "rank", pull)
+        .selectExpr("*", "row_number() OVER (PARTITION BY pizza_id ORDER BY -abs(pull), rank) AS n")
     )
+    strongest = ranked.where(f"n <= {neighbours:d}")
+    return summarise(strongest, "pizza_id", pulls="collect_list(struct(rank, pull))")

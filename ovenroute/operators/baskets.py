@@ -16,6 +16,8 @@ from ovenroute.operators.joins import SMALL_ROWS
 from ovenroute.operators.menu import ToppingMap, known_ids
 from ovenroute.sources.scratch import materialize_measuring
 
+_BLOCK_IDS = 256
+
 
 def _extend(partial_sets: DataFrame) -> DataFrame:
     """Grow each set of ``chosen`` ids by one of the ``remaining`` ids of its basket, in every way.
@@ -39,25 +41,46 @@ def _start_sets(baskets: DataFrame) -> tuple[DataFrame, int]:
     return baskets.withColumn("chosen", F.expr("CAST(array() AS ARRAY<BIGINT>)")), total["weight"]
 
 
-def pizza_pair_affinity(lines: DataFrame) -> DataFrame:
-    """For every two pizzas that share an order: how many orders, and the lift over chance.
+def count_pairs(baskets: DataFrame) -> DataFrame:
+    """For every two ids ``a`` < ``b`` that share a basket, the ``weight`` of those baskets.
 
-    A basket holds each pizza id once, so an order of any size is no larger than the menu.
+    A basket is an array of different ``ids`` in rising order. It is cut into blocks, and the pairs
+    of blocks are dealt out to all tasks before their ids are paired, so it may have any size.
     """
+    last_block = f"(size(ids) - 1) div {_BLOCK_IDS}"
+    tiles = (
+        baskets.where("size(ids) > 1")
+        .selectExpr("*", f"explode(sequence(0, {last_block})) AS low")
+        .selectExpr("*", f"explode(sequence(low, {last_block})) AS high")
+        .selectExpr(
+            "weight",
+            *(f"slice(ids, {x} * {_BLOCK_IDS} + 1, {_BLOCK_IDS}) AS {x}" for x in ("low", "high")),
+        )
+    )
+    # With a stated number Spark does not merge the partitions for being small in bytes.
+    tasks = int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (
+        tiles.repartition(tasks, "low", "high")
+        .selectExpr("weight", "high", "explode(low) AS a")
+        .selectExpr("weight", "a", "explode(high) AS b")
+    )
+    return summarise(pairs.where("a < b"), "a", "b", weight="sum(weight)")
+
+
+def pizza_pair_affinity(lines: DataFrame) -> DataFrame:
+    """For every two pizzas that share an order: how many orders, and the lift over chance."""
     orders = summarise(
         lines.where("order_id IS NOT NULL AND pizza_id IS NOT NULL"),
         "order_id",
-        remaining="sort_array(collect_set(pizza_id))",
+        ids="sort_array(collect_set(pizza_id))",
     )
-    baskets, all_orders = _start_sets(summarise(orders, "remaining", weight="count(*)"))
-    firsts = _extend(baskets)
-    singles = summarise(firsts, F.expr("chosen[0] AS pizza_id"), orders="sum(weight)")
-    pairs = summarise(
-        _extend(firsts),
-        F.expr("chosen[0] AS pizza_a"),
-        F.expr("chosen[1] AS pizza_b"),
-        orders_both="sum(weight)",
+    baskets, counted = materialize_measuring(
+        summarise(orders, "ids", weight="count(*)"), orders="coalesce(sum(weight), 0)"
     )
+    all_orders = counted["orders"]
+    members = baskets.selectExpr("explode(ids) AS pizza_id", "weight")
+    singles = summarise(members, "pizza_id", orders="sum(weight)")
+    pairs = count_pairs(baskets).toDF("pizza_a", "pizza_b", "orders_both")
     return (
         pairs.join(singles.toDF("pizza_a", "orders_a"), "pizza_a")
         .join(singles.toDF("pizza_b", "orders_b"), "pizza_b")

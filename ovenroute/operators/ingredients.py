@@ -4,12 +4,14 @@ A pizza gets one portion of each topping of its recipe that is not excluded, and
 time that a topping is listed as an extra.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.functions.runs import PICKED_UP
 from ovenroute.functions.text import id_list
-from ovenroute.functions.times import week_start
+from ovenroute.functions.times import WEEK_ANCHOR, week_start
 from ovenroute.operators.grouping import summarise
 from ovenroute.operators.joins import join_lookup, join_small
 from ovenroute.operators.menu import ToppingMap, known_ids, recipe_lists
@@ -101,15 +103,20 @@ def _count_changes(lines: DataFrame, *keys: str) -> DataFrame:
 
 
 def weekly_ingredient_usage(
-    lines: DataFrame, runs: DataFrame, recipes: DataFrame, toppings: DataFrame
+    lines: DataFrame,
+    runs: DataFrame,
+    recipes: DataFrame,
+    toppings: DataFrame,
+    anchor: date = WEEK_ANCHOR,
 ) -> DataFrame:
     """The portions of each topping on the pizzas picked up in each week, for purchasing.
 
     Only the changes are counted line by line. Recipes are spelled out once for each week and pizza.
     """
+    week = week_start("pickup_time", anchor).alias("week_start")
     picked_up = join_lookup(
         lines.select("order_id", "pizza_id", "exclusion_ids", "extra_ids"),
-        runs.where(PICKED_UP).select("order_id", week_start("pickup_time").alias("week_start")),
+        runs.where(PICKED_UP).select("order_id", week),
         "order_id",
     )
     counts = _count_changes(picked_up, "week_start", "pizza_id")

@@ -8,9 +8,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenroute.dataset import Dataset
-from ovenroute.models import cancellations, demand, durations, fair_ratings, marks, tastes
+from ovenroute.models import (
+    cancellations,
+    churn,
+    demand,
+    durations,
+    fair_ratings,
+    marks,
+    purchasing,
+    tastes,
+)
+from ovenroute.operators.ingredients import weekly_ingredient_usage
 
 CUTOFF = date(2022, 3, 1)
+NEXT_WEEK = date(2022, 4, 1)
 
 
 def delivery_duration_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -41,6 +52,20 @@ def pizza_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUT
     return tastes.recommend_pizzas(data.lines, data.names, cutoff)
 
 
+def customer_churn_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+    """Predict the chance that each customer will order nothing for four weeks."""
+    return churn.predict_churn(Dataset(spark, data_dir).lines, cutoff)
+
+
+def topping_demand_forecast(
+    spark: SparkSession, data_dir: str, next_week: date = NEXT_WEEK
+) -> DataFrame:
+    """Forecast next week's portions of each topping, with a backtest of the four weeks before."""
+    data = Dataset(spark, data_dir)
+    usage = weekly_ingredient_usage(data.lines, data.runs, data.recipes, data.toppings, next_week)
+    return purchasing.forecast_portions(usage, data.toppings, next_week)
+
+
 def customer_taste_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the customers into five segments by the pizzas that they order."""
     data = Dataset(spark, data_dir)

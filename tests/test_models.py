@@ -8,13 +8,22 @@ import pytest
 from pyspark.sql import functions as F
 
 from ovenroute.dataset import Dataset
-from ovenroute.models import cancellations, demand, durations, fair_ratings, marks, tastes
+from ovenroute.models import (
+    cancellations,
+    churn,
+    demand,
+    durations,
+    fair_ratings,
+    marks,
+    purchasing,
+    tastes,
+)
 from ovenroute.operators.grouping import orders_of
 from ovenroute.operators.ratings import rated_runs
 from ovenroute.plans.parallel import run_together
-from ovenroute.queries import models
-from ovenroute.queries.models import CUTOFF
-from tests.comparing import assert_same_rows, rows_of
+from ovenroute.queries import expected_sql, models
+from ovenroute.queries.models import CUTOFF, NEXT_WEEK
+from tests.comparing import assert_same_rows, connect, rows_of
 from tests.made_up import MENU, line, run
 
 START = datetime(CUTOFF.year, CUTOFF.month, CUTOFF.day)
@@ -108,6 +117,15 @@ def test_the_forecast_halves_the_error_of_the_mean(sample):
     assert error <= 0.5 * np.abs(np.subtract(actual, mean)).mean()
 
 
+def test_a_line_with_a_mistyped_year_hardly_moves_the_forecast(sample, tables):
+    stray = tables(customer_orders=[line(1, time=datetime(1970, 6, 1))]).lines
+    usual, disturbed = (
+        columns(demand.forecast_hourly_demand(lines, CUTOFF), "actual_pizzas", "forecast_pizzas")
+        for lines in (sample.lines, sample.lines.union(stray))
+    )
+    assert np.abs(np.subtract(*disturbed)).mean() <= 1.1 * np.abs(np.subtract(*usual)).mean()
+
+
 def test_the_forecast_continues_steady_growth_at_the_right_hours(tables):
     days = [START - timedelta(days=back) + timedelta(hours=19) for back in range(1, 141)]
     lines = [line(1, time=day) for day in days for _ in range(300 - (START - day).days)]
@@ -247,3 +265,70 @@ def test_a_single_example_is_enough_for_finite_predictions(spark, tables):
     for rows in rows_of_each(spark, lambda model: model(spark, data.folder), queries):
         predictions = [row[-1] for row in rows]
         assert predictions and np.isfinite(predictions).all() and min(predictions) >= 0
+
+
+def test_both_taste_models_take_a_menu_of_thousands(tables):
+    names = [(pizza, f"Pizza {pizza}") for pizza in range(5000)]
+    # Customer n has tried five of the six pizzas of a family, each of which 30 customers like.
+    lines = [line(n, n, n % 10 * 500 + (n // 10 + k) % 6) for n in range(300) for k in range(5)]
+    data = tables(customer_orders=lines, pizza_names=names)
+    segments = rows_of(tastes.segment_customers(data.lines, data.names))
+    assert [(customer, pizzas) for customer, pizzas, _ in segments] == [(n, 5) for n in range(300)]
+    assert all(segments[n][2] == segments[n + 60][2] for n in range(240))
+    best = tastes.recommend_pizzas(data.lines, data.names, CUTOFF).where("place = 1")
+    assert rows_of(best) == [(n, 1, n % 10 * 500 + (n // 10 + 5) % 6) for n in range(300)]
+
+
+def test_churn_risk_ranks_customers_and_is_calibrated(sample):
+    scored = models.customer_churn_model(sample.spark, sample.folder)
+    churned, risk = columns(scored, "churned", "risk")
+    assert (np.sign(risk[churned == 1, None] - risk[churned == 0]).mean() + 1) / 2 >= 0.8
+    assert risk.mean() == pytest.approx(churned.mean(), abs=0.07)
+    expected = f"""
+        SELECT customer_id, max(order_time) FILTER (order_time < '{CUTOFF}') AS last_order,
+               NOT bool_or(order_time >= '{CUTOFF}' AND order_time < DATE '{CUTOFF}' + 28)
+        FROM customer_orders WHERE customer_id IS NOT NULL
+        GROUP BY customer_id HAVING last_order IS NOT NULL"""
+    assert_same_rows(rows_of(scored.drop("risk")), connect(sample.folder).execute(expected).fetchall())
+
+
+def test_later_lines_do_not_affect_the_churn_risk(sample):
+    whole, cut = rows_of_each(
+        sample.spark,
+        lambda lines: churn.predict_churn(lines, CUTOFF).select("customer_id", F.round("risk", 6)),
+        [sample.lines, sample.lines.where(f"order_time < {CUTOFF_TIME}")],
+    )
+    assert whole == cut
+
+
+def test_a_short_history_still_gives_every_customer_a_risk(tables):
+    for days in (1, 100):
+        data = tables(customer_orders=[line(1, time=START - timedelta(days=days))])
+        ((_, _, churned, risk),) = rows_of(churn.predict_churn(data.lines, CUTOFF))
+        assert churned and 0 <= risk <= 1
+
+
+def test_the_topping_forecast_is_near_the_usage_and_beats_the_mean(sample):
+    usage = connect(sample.folder).execute(expected_sql("weekly_ingredient_usage")).fetchall()
+    portions = {(week, topping): count for week, topping, _, count, _ in usage}
+    rows = rows_of(models.topping_demand_forecast(sample.spark, sample.folder))
+    assert len(rows) == 5 * sample.toppings.count()
+    total = error = error_of_mean = 0
+    for week, topping, _, actual, forecast in rows:
+        assert actual == (portions.get((week, topping), 0) if week < NEXT_WEEK else None)
+        if actual is not None:
+            earlier = {used for used, _ in portions if used < week}
+            mean = sum(portions.get((used, topping), 0) for used in earlier) / len(earlier)
+            total, error = total + actual, error + abs(actual - forecast)
+            error_of_mean += abs(actual - mean)
+    assert error <= min(0.13 * total, error_of_mean)
+
+
+def test_a_topping_is_forecast_only_from_earlier_weeks(spark, tables):
+    used = [(NEXT_WEEK - timedelta(weeks=2), 1, 10), (NEXT_WEEK, 1, 999), (NEXT_WEEK, 2, 999)]
+    usage = spark.createDataFrame(used, "week_start DATE, topping_id BIGINT, portions BIGINT")
+    result = purchasing.forecast_portions(usage, tables(**MENU).toppings, NEXT_WEEK)
+    assert rows_of(result.where("forecast_portions > 0")) == [
+        (NEXT_WEEK - timedelta(weeks=1), 1, "Olive", 0, pytest.approx(10)),
+        (NEXT_WEEK, 1, "Olive", None, pytest.approx(10)),
+    ]
