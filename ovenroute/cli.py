@@ -2,27 +2,57 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from decimal import Decimal
 
+from ovenroute.operators.scenarios import Scenario
 from ovenroute.queries import all_queries
 from ovenroute.session import build_session
 
+
+def amount(text: str) -> Decimal:
+    if not re.fullmatch(r"[0-9]+(\.[0-9]+)?", text):
+        raise ValueError(text)
+    return Decimal(text)
+
+
+def scenario_list(text: str) -> list[Scenario]:
+    return [
+        Scenario(name, amount(km_rate), amount(extra_fee), date.fromisoformat(anchor), int(top))
+        for name, km_rate, extra_fee, anchor, top in (one.split(",") for one in text.split(";"))
+    ]
+
+
+def name_list(text: str) -> dict[int, str]:
+    return {int(pizza): name for pizza, name in (one.split("=", 1) for one in text.split(";"))}
+
+
 # The optional parameters that queries have: how each is read, and what it means.
 _OPTIONS = {
     "output_dir": (str, "folder for the job's tables; give it again to resume or update them"),
     "catalog_namespace": (str, "also publish the tables to SQL users under this name"),
-    "batches": (int, "number of steps in which the corrections are applied"),
+    "batches": (int, "number of steps in which the new rows are taken in"),
+    "id_range_width": (int, "order ids in a stored folder: about the new orders of one batch"),
+    "state_partitions": (int, "partitions of the stream's state; fixed by its first run"),
+    "km_rate": (amount, "a courier's pay for a kilometre"),
+    "extra_fee": (amount, "the charge for one extra topping"),
+    "anchor": (date.fromisoformat, "any day, as yyyy-MM-dd, on which a week starts"),
+    "top": (int, "number of orders to list"),
+    "scenarios": (scenario_list, "name,km rate,extra fee,anchor,top; several with ; between"),
+    "display_names": (name_list, "pizza id=name; several with ; between"),
+    "next_week": (date.fromisoformat, "first day, as yyyy-MM-dd, of the week to forecast"),
     "cutoff": (date.fromisoformat, "first day, as yyyy-MM-dd, that the model does not learn from"),
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(queries: Mapping[str, Callable]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("ovenroute", description="Order and delivery analytics.")
     commands = parser.add_subparsers(dest="query", required=True, metavar="query")
-    for name, query in all_queries().items():
+    for name, query in queries.items():
         summary = inspect.getdoc(query)
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name, help=summary.replace("%", "%%"), description=summary)
         command.add_argument("data_dir", help="folder with the source tables as <table>.parquet")
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
             read, meaning = _OPTIONS[parameter.name]
@@ -34,10 +64,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    given = build_parser().parse_args(arguments)
+def main(
+    arguments: Sequence[str] | None = None, queries: Mapping[str, Callable] | None = None
+) -> None:
+    queries = queries or all_queries()
+    given = build_parser(queries).parse_args(arguments)
     options = {name: value for name, value in vars(given).items() if name in _OPTIONS}
-    result = all_queries()[given.query](build_session(), given.data_dir, **options)
+    result = queries[given.query](build_session(), given.data_dir, **options)
     if given.save:
         result.write.format(given.format).option("header", True).save(given.save)
     else:

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenroute.operators.cleaning import brief_runs, clean_lines, clean_runs
+from ovenroute.operators.cleaning import brief_runs, clean_lines, clean_runs, type_run_fields
 from ovenroute.sources.schemas import SOURCES, conform
 
 
@@ -27,6 +27,14 @@ class Dataset:
     def check(self, table: str) -> None:
         conform(self.spark.read.parquet(self.path(table)), SOURCES[table], table)
 
+    def fingerprint(self, *tables: str) -> str:
+        """A text that changes when a file of these tables does. No file is opened for it."""
+        files = self.spark.read.load(
+            [self.path(table) for table in tables], "binaryFile", recursiveFileLookup=True
+        )
+        listing = "concat_ws(':', count(*), bit_xor(xxhash64(path, length, modificationTime)))"
+        return files.selectExpr(listing).first()[0]
+
     def raw(self, table: str) -> DataFrame:
         """A source table as it is, read with its declared schema."""
         if self.checked:
@@ -41,6 +49,11 @@ class Dataset:
     def runs(self) -> DataFrame:
         return clean_runs(self.raw("runner_orders"))
 
+    @property
+    def run_records(self) -> DataFrame:
+        """The typed runs with their copies, for analyses that a copy cannot change."""
+        return type_run_fields(self.raw("runner_orders"))
+
     @property
     def brief_runs(self) -> DataFrame:
         """The runs for analyses that ask whether a run was cancelled, but not why."""

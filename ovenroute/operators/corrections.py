@@ -14,13 +14,18 @@ from ovenroute.functions.decimals import TOTAL_KM
 from ovenroute.functions.runs import KM_RATE, courier_pay
 from ovenroute.operators.cleaning import type_run_fields
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import large
+from ovenroute.operators.joins import busy_keys, large
 from ovenroute.sources.schemas import BIGINT, BOOLEAN, CLEAN_RUNS, TIME, schema_of
+from ovenroute.sources.scratch import materialize
 
 TRACKED_RUNS = StructType(
     [*CLEAN_RUNS, *schema_of(changed_at=TIME, last_change_id=BIGINT, deleted=BOOLEAN)]
 )
 
+# Of an order's rows, that with the latest time and then the highest id decides. An untouched row
+# has nulls there, which sort first, so it gives way to any change.
+_LATEST = f"max(struct(changed_at, last_change_id, deleted, {', '.join(CLEAN_RUNS.names[1:])}))"
+
 
 def track(runs: DataFrame) -> DataFrame:
     """Clean runs as tracked runs that no change has touched yet."""
@@ -32,7 +37,8 @@ def track(runs: DataFrame) -> DataFrame:
     )
 
 
-def _as_tracked(changes: DataFrame) -> DataFrame:
+def track_changes(changes: DataFrame) -> DataFrame:
+    """Raw changes as tracked runs, each of which sets or deletes a whole run."""
     return type_run_fields(changes).selectExpr(
         *CLEAN_RUNS.names,
         "changed_at",
@@ -42,21 +48,27 @@ def _as_tracked(changes: DataFrame) -> DataFrame:
 
 
 def _latest(tracked: DataFrame) -> DataFrame:
-    """Each order's row with the latest ``changed_at``, and then the highest ``last_change_id``.
+    return summarise(tracked, "order_id", latest=_LATEST).select("order_id", "latest.*")
 
-    An untouched row has nulls there, which sort first, so it gives way to any change.
-    """
-    fields = ", ".join(name for name in CLEAN_RUNS.names if name != "order_id")
-    latest = f"max(struct(changed_at, last_change_id, deleted, {fields}))"
-    return summarise(tracked, "order_id", latest=latest).select("order_id", "latest.*")
 
+def replacements(stored: DataFrame, offered: DataFrame) -> DataFrame:
+    """What must be added to ``stored`` tracked runs to take in the ``offered`` ones.
 
-def apply_changes(tracked: DataFrame, changes: DataFrame) -> DataFrame:
-    """The tracked runs after raw ``changes``, each of which sets or deletes a whole run."""
-    changed_orders = changes.select("order_id").distinct()
-    untouched = tracked.join(changed_orders, "order_id", "left_anti")
-    contested = tracked.join(changed_orders, "order_id", "left_semi")
-    return untouched.unionByName(_latest(contested.unionByName(_as_tracked(changes))))
+    A row that outranks the stored one, or has none, comes with ``weight`` 1, and the row that it
+    replaces with -1. Replays and outdated changes give nothing.
+    """
+    contested = stored.join(offered, "order_id", "left_semi").select(TRACKED_RUNS.names)
+    both = contested.withColumn("is_new", F.lit(False)).unionByName(
+        offered.withColumn("is_new", F.lit(True))
+    )
+    decided = summarise(
+        both,
+        "order_id",
+        old=f"{_LATEST} FILTER (WHERE NOT is_new)",
+        new=f"{_LATEST} FILTER (WHERE is_new)",
+    ).where("old IS NULL OR new.changed_at IS NOT NULL AND new > old")
+    signed = decided.selectExpr("order_id", "stack(2, new, 1L, old, -1L) AS (run, weight)")
+    return signed.where("run IS NOT NULL").select("order_id", "run.*", "weight")
 
 
 def surviving_runs(tracked: DataFrame) -> DataFrame:
@@ -79,7 +91,7 @@ def correction_impact(runs: DataFrame, changes: DataFrame, km_rate: Decimal = KM
         WHEN old.pickup_time <=> new.pickup_time AND old.distance <=> new.distance
              AND old.duration <=> new.duration THEN 'none'
         ELSE 'remeasured' END"""
-    new, old = _latest(_as_tracked(changes)).alias("new"), large(runs).alias("old")
+    new, old = _latest(track_changes(changes)).alias("new"), large(runs).alias("old")
     compared = new.join(old, F.expr("old.order_id = new.order_id"), "left")
     km_change = "IF(new.deleted, 0, coalesce(new.distance, 0)) - coalesce(old.distance, 0)"
     return summarise(
@@ -88,3 +100,40 @@ def correction_impact(runs: DataFrame, changes: DataFrame, km_rate: Decimal = KM
         orders="count(*)",
         km_change=f"CAST(sum({km_change}) AS {TOTAL_KM})",
     ).withColumn("pay_change", courier_pay("km_change", km_rate))
+
+
+def number_versions(tracked: DataFrame) -> DataFrame:
+    """Every tracked row of an order as a numbered ``version``, valid until the next one."""
+    busy = busy_keys(tracked, "order_id")
+    is_busy = F.col("order_id").isin(busy)
+    in_turn = "OVER (PARTITION BY order_id ORDER BY changed_at, last_change_id)"
+    numbered = tracked.where(~is_busy).selectExpr(
+        "*", f"row_number() {in_turn} AS version", f"lead(changed_at) {in_turn} AS valid_to"
+    )
+    if busy:
+        numbered = numbered.union(_number_in_ranges(tracked.where(is_busy)))
+    return numbered.selectExpr(
+        *("order_id", "version", "last_change_id AS change_id"),
+        *("changed_at AS valid_from", "valid_to", "deleted"),
+        *(f"IF(deleted, NULL, {name}) AS {name}" for name in CLEAN_RUNS.names[1:]),
+    )
+
+
+def _number_in_ranges(tracked: DataFrame) -> DataFrame:
+    """For orders with too many versions for a task: number even ranges, then chain those."""
+    ranged = materialize(
+        tracked.repartitionByRange("order_id", "changed_at", "last_change_id").withColumn(
+            "range", F.spark_partition_id()
+        )
+    )
+    across = "OVER (PARTITION BY order_id ORDER BY range)"
+    ranges = summarise(ranged, "order_id", "range", rows="count(*)", opens="min(changed_at)")
+    chained = ranges.selectExpr(
+        "order_id", "range", f"sum(rows) {across} - rows AS before", f"lead(opens) {across} AS next"
+    )
+    within = "OVER (PARTITION BY order_id, range ORDER BY changed_at, last_change_id)"
+    return ranged.join(chained, ["order_id", "range"]).selectExpr(
+        *tracked.columns,
+        f"int(before + row_number() {within}) AS version",
+        f"coalesce(lead(changed_at) {within}, next) AS valid_to",
+    )

@@ -15,30 +15,48 @@ _BLOCK_SECONDS = 14 * 24 * 3600
 def customer_summary(lines: DataFrame, runs: DataFrame, prices: DataFrame) -> DataFrame:
     """Each customer's orders, pizzas, spend, first and last order, longest pause and favourite.
 
-    An order belongs, with all its lines, to the smallest customer id on them.
+    An order belongs, with all its lines, to the smallest customer id on them. The lines are read
+    once, and give two kinds of rows that then share their shuffles: one for each order, and one for
+    each of its different pizzas.
     """
-    orders = (
-        orders_of(with_prices(lines, prices), cents="sum(cents)")
-        .where("customer_id IS NOT NULL")
-        .join(large(runs), "order_id", "left")
+    kinds = summarise(
+        lines.where("order_id IS NOT NULL"),
+        "order_id",
+        "pizza_id",
+        lines="count(*)",
+        customer_id="min(customer_id)",
+        order_time="min(order_time)",
+    )
+    in_order = "OVER (PARTITION BY order_id)"
+    joined = with_prices(kinds, prices).join(large(runs), "order_id", "left")
+    known = joined.selectExpr(
+        "pizza_id",
+        "lines",
+        f"pizza_id <=> min(pizza_id) {in_order} AS is_first",
+        f"min(customer_id) {in_order} AS customer_id",
+        f"min(order_time) {in_order} AS time",
+        f"sum(lines) {in_order} AS size",
+        f"sum(IF({DRIVEN}, lines * cents, 0)) {in_order} AS value",
     )
-    return _order_histories(orders).join(large(_favourite_pizzas(lines)), "customer_id", "left")
+    both = known.where("customer_id IS NOT NULL").selectExpr(
+        "customer_id",
+        """stack(2, is_first, NULL, time, 1, size, value, pizza_id IS NOT NULL, pizza_id, NULL, 0,
+                 lines, 0L) AS (counts, pizza_id, order_time, orders, pizzas, cents)""",
+    )
+    return _histories(both.where("counts"))
 
 
-def _order_histories(orders: DataFrame) -> DataFrame:
+def _histories(rows: DataFrame) -> DataFrame:
     """Totals and the longest pause, narrowing from seconds to blocks of time to the customer.
 
     A marketplace account has too many orders to sort in one task. The pauses inside a block need
     only that block's seconds, and those between blocks only each block's first and last second.
+    The favourite is the pizza on most lines; the lowest id wins a tie.
     """
-    seconds = summarise(
-        orders,
-        "customer_id",
-        "order_time",
-        orders="count(*)",
-        pizzas="sum(line_count)",
-        cents=f"sum(cents) FILTER (WHERE {DRIVEN})",
-    ).withColumn("second", epoch_seconds("order_time"))
+    sums = {name: f"sum({name})" for name in ("orders", "pizzas", "cents")}
+    seconds = summarise(rows, "customer_id", "pizza_id", "order_time", **sums).withColumn(
+        "second", epoch_seconds("order_time")
+    )
     previous_in_block = "lag(second) OVER (PARTITION BY customer_id, block ORDER BY second)"
     tie = "IF(orders > 1 AND second IS NOT NULL, 0, NULL)"
     blocked = seconds.withColumn("block", F.expr(f"floor(second / {_BLOCK_SECONDS})"))
@@ -46,9 +64,8 @@ def _order_histories(orders: DataFrame) -> DataFrame:
         blocked.withColumn("pause", F.expr(f"coalesce(second - {previous_in_block}, {tie})")),
         "customer_id",
         "block",
-        orders="sum(orders)",
-        pizzas="sum(pizzas)",
-        cents="sum(cents)",
+        "pizza_id",
+        **sums,
         first_order="min(order_time)",
         last_order="max(order_time)",
         opens="min(second)",
@@ -60,31 +77,12 @@ def _order_histories(orders: DataFrame) -> DataFrame:
         blocks.withColumn("pause_before", F.expr(since_previous_block)),
         "customer_id",
         orders="sum(orders)",
-        pizzas="sum(pizzas)",
+        pizzas="sum(pizzas) FILTER (WHERE pizza_id IS NULL)",
         spent=money("sum(cents)"),
         first_order="min(first_order)",
         last_order="max(last_order)",
         longest_gap_seconds="max(greatest(pause_inside, pause_before))",
-    )
-
-
-def _favourite_pizzas(lines: DataFrame) -> DataFrame:
-    """The pizza on most of each customer's lines; the lowest id wins a tie."""
-    per_order = summarise(
-        lines.where("order_id IS NOT NULL"),
-        "order_id",
-        "pizza_id",
-        pizzas="count(*)",
-        customer_id="min(customer_id)",
-    ).withColumn("customer_id", F.expr("min(customer_id) OVER (PARTITION BY order_id)"))
-    per_customer = summarise(
-        per_order.where("customer_id IS NOT NULL AND pizza_id IS NOT NULL"),
-        "customer_id",
-        "pizza_id",
-        pizzas="sum(pizzas)",
-    )
-    return summarise(
-        per_customer, "customer_id", favourite_pizza_id="min(struct(-pizzas, pizza_id)).pizza_id"
+        favourite_pizza_id="min(IF(pizza_id IS NULL, NULL, struct(-pizzas, pizza_id))).pizza_id",
     )
 
 

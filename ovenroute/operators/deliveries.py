@@ -9,7 +9,7 @@ from ovenroute.functions.runs import DRIVEN, PICKED_UP, TIMED, UNCANCELLED, spee
 from ovenroute.functions.text import ascii_lower
 from ovenroute.functions.times import epoch_seconds
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import join_lookup, large
+from ovenroute.operators.joins import SMALL_ROWS, join_lookup, large
 from ovenroute.sources.scratch import materialize_measuring
 
 
@@ -87,7 +87,7 @@ def speed_outliers(runs: DataFrame, factor: float = 3) -> DataFrame:
 
     They usually have a mistyped distance or duration. The median is exact, the lower middle of
     an even number. It comes from a count of runs for each two-place speed, so a fleet account is
-    a few thousand rows to the window, and its runs are spread by speed when they are joined back.
+    a few thousand rows to the window, and no run is shuffled if the unusual speeds prove few.
     """
     speeds = runs.where(f"runner_id IS NOT NULL AND {DRIVEN} AND duration > 0").select(
         "order_id", "runner_id", speed_kmh().alias("speed")
@@ -106,7 +106,9 @@ def speed_outliers(runs: DataFrame, factor: float = 3) -> DataFrame:
         f"""CASE WHEN speed > {times} * median_speed THEN 'fast'
                  WHEN {times} * speed < median_speed THEN 'slow' END AS direction""",
     ).where("direction IS NOT NULL")
-    return large(speeds).join(unusual, ["runner_id", "speed"]).select(
+    unusual, counted = materialize_measuring(unusual, rows="count(*)")
+    unusual = F.broadcast(unusual) if counted["rows"] <= SMALL_ROWS else large(unusual)
+    return speeds.join(unusual, ["runner_id", "speed"]).select(
         "order_id", "runner_id", "speed", "median_speed", "direction"
     )
 

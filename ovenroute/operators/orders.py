@@ -31,9 +31,8 @@ def successful_orders(runs: DataFrame, by_runner: bool = False) -> DataFrame:
 
 def delivered_by_product(lines: DataFrame, runs: DataFrame) -> DataFrame:
     """The number of pizzas of each id in orders with an uncancelled run."""
-    per_order = summarise(lines, "order_id", "pizza_id", pizzas="count(*)")
-    delivered = per_order.join(large(runs.where(UNCANCELLED)), "order_id")
-    return summarise(delivered, "pizza_id", pizzas_delivered="sum(pizzas)")
+    delivered = join_lookup(lines, runs.where(UNCANCELLED), "order_id")
+    return summarise(delivered, "pizza_id", pizzas_delivered="count(*)")
 
 
 def customer_product_mix(lines: DataFrame, names: DataFrame) -> DataFrame:

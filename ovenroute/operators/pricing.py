@@ -14,7 +14,7 @@ from ovenroute.functions.decimals import MONEY, PAY
 from ovenroute.functions.runs import DRIVEN, KM_RATE, PICKED_UP, UNCANCELLED, courier_pay
 from ovenroute.functions.times import month_start
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import join_small, large
+from ovenroute.operators.joins import join_lookup, join_small, large
 
 # The kinds of pizza that get a column of their own, and the charge for one extra topping.
 LABELS = ("meat", "veg")
@@ -30,12 +30,18 @@ def with_prices(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return join_small(lines, in_cents, "pizza_id", "left")
 
 
+def with_charges(lines: DataFrame, prices: DataFrame, extra_fee: Decimal) -> DataFrame:
+    """Like :func:`with_prices`, with ``extra_fee`` added for each id in a priced pizza's extras."""
+    charge = F.expr(f"cents + {whole_cents(extra_fee)}L * size(extra_ids)")
+    return with_prices(lines, prices).withColumn("cents", charge)
+
+
 def money(cents: str) -> str:
     """SQL for a number of cents as a decimal amount, which is 0 if there are none."""
     return f"CAST(coalesce({cents}, 0) * 0.01BD AS {MONEY})"
 
 
-def _whole_cents(amount: Decimal) -> int:
+def whole_cents(amount: Decimal) -> int:
     cents = 100 * Decimal(str(amount))
     if cents != int(cents):
         raise ValueError(f"{amount} is not a whole number of cents")
@@ -70,9 +76,7 @@ def revenue_with_extras(
     extra_fee: Decimal = EXTRA_FEE,
 ) -> DataFrame:
     """The takings if each id in a priced pizza's extras cost ``extra_fee`` more."""
-    charge = F.expr(f"cents + {_whole_cents(extra_fee)}L * size(extra_ids)")
-    priced = with_prices(lines, prices).withColumn("cents", charge)
-    return _takings(priced, runs, labels).drop("kilometres")
+    return _takings(with_charges(lines, prices, extra_fee), runs, labels).drop("kilometres")
 
 
 def net_profit(
@@ -113,7 +117,7 @@ def daily_profit(
         F.expr("date(pickup_time) AS pickup_date"),
         runs="count(*)",
         earned=money("sum(cents)"),
-        extra_fees=money(f"{_whole_cents(extra_fee)} * sum(extra_count)"),
+        extra_fees=money(f"{whole_cents(extra_fee)} * sum(extra_count)"),
         runner_pay=courier_pay("sum(distance)", km_rate),
     )
     so_far = "sum(profit) OVER (ORDER BY pickup_date NULLS LAST)"
@@ -125,9 +129,8 @@ def daily_profit(
 def revenue_rollup(lines: DataFrame, runs: DataFrame, prices: DataFrame) -> DataFrame:
     """Takings by order month, label and pizza, with subtotals; ``level`` tells them apart."""
     month = month_start("order_time").alias("order_month")
-    per_order = summarise(lines, "order_id", month, "pizza_id", pizzas="count(*)")
-    driven = per_order.join(large(runs.where(DRIVEN)), "order_id")
-    sold = summarise(driven, "order_month", "pizza_id", sold="sum(pizzas)")
+    driven = join_lookup(lines.select("order_id", month, "pizza_id"), runs.where(DRIVEN), "order_id")
+    sold = summarise(driven, "order_month", "pizza_id", sold="count(*)")
     priced = with_prices(sold, prices).where("cents IS NOT NULL")
     levels = priced.rollup("order_month", "label", "pizza_id").agg(
         F.expr("array('pizza', 'label', 'month', 'total')[bit_count(grouping_id())] AS level"),
@@ -168,7 +171,16 @@ def order_facts(
     lines: DataFrame, runs: DataFrame, prices: DataFrame, km_rate: Decimal = KM_RATE
 ) -> DataFrame:
     """One row for each order with lines or a run: its size, status, times and money."""
-    orders = orders_of(with_prices(lines, prices), cents="sum(cents)")
+    return facts_of_orders(priced_orders(lines, prices), runs, km_rate)
+
+
+def priced_orders(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """The lines rolled up to orders, with their menu value in ``cents``."""
+    return orders_of(with_prices(lines, prices), cents="sum(cents)")
+
+
+def facts_of_orders(orders: DataFrame, runs: DataFrame, km_rate: Decimal = KM_RATE) -> DataFrame:
+    """:func:`order_facts` from :func:`priced_orders`."""
     return (
         orders.join(runs, "order_id", "full")
         .selectExpr(

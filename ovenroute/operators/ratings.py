@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.runs import DRIVEN, TIMED, UNCANCELLED, speed_kmh
 from ovenroute.functions.times import minutes_between
 from ovenroute.operators.grouping import orders_of, summarise
-from ovenroute.operators.joins import large
+from ovenroute.operators.joins import join_lookup, large
 
 LOWEST_MARK = 1
 HIGHEST_MARK = 5
@@ -44,6 +44,18 @@ def order_ratings(ratings: DataFrame, runs: DataFrame) -> DataFrame:
     return rated_runs(ratings, runs).select("order_id", "rating")
 
 
+def judge_marks(ratings: DataFrame, runs: DataFrame) -> DataFrame:
+    """Each different mark with its ``outcome``: ``stored`` if it is valid, or else why it is not."""
+    outcome = f"""CASE WHEN order_id IS NULL OR rating IS NULL THEN 'incomplete'
+                       WHEN rating NOT BETWEEN {LOWEST_MARK} AND {HIGHEST_MARK} THEN 'out_of_range'
+                       WHEN ratable IS NULL THEN 'no_run'
+                       WHEN ratable THEN 'stored'
+                       ELSE 'cancelled' END AS outcome"""
+    statuses = runs.selectExpr("order_id", f"{UNCANCELLED} AS ratable")
+    joined = join_lookup(ratings, statuses, "order_id", "left")
+    return joined.selectExpr("order_id", "rating", outcome).distinct()
+
+
 def delivery_report(lines: DataFrame, runs: DataFrame, ratings: DataFrame) -> DataFrame:
     """Customer, courier, mark, times, speed and size of every rated run with a distance."""
     deliveries = rated_runs(ratings, runs.where(DRIVEN)).join(large(orders_of(lines)), "order_id")

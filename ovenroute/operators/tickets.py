@@ -1,11 +1,20 @@
-"""Orders written out in words for the kitchen."""
+"""Orders written out in words, for the kitchen and for the customer."""
+
+from collections.abc import Mapping
+from decimal import Decimal
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ovenroute.functions.runs import DRIVEN
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import join_small
+from ovenroute.operators.joins import busy_keys, join_lookup, join_small, with_group_totals
 from ovenroute.operators.menu import ToppingMap
+from ovenroute.operators.pricing import EXTRA_FEE, money, with_charges
+
+# What receipts call a pizza, by its id, where that is not its name on the menu.
+DISPLAY_NAMES = MappingProxyType({1: "Meat Lovers", 2: "Veg Lovers"})
 
 
 def _section(title: str, ids: str) -> str:
@@ -14,27 +23,72 @@ def _section(title: str, ids: str) -> str:
     return f"IF(size({ids}) = 0, '', regexp_replace({listed}, '^,', ' - {title}'))"
 
 
-def _with_labels(pizzas: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
-    """The rows whose pizza is on the menu, with its ``pizza_name`` and their ``orderitem``."""
-    named = join_small(pizzas, names, "pizza_id")
-    sections = f"{_section('Exclude', 'exclusion_ids')}, {_section('Extra', 'extra_ids')}"
+def _with_labels(
+    pizzas: DataFrame,
+    names: DataFrame,
+    toppings: DataFrame,
+    display_names: Mapping[int, str] | None = None,
+    how: str = "inner",
+) -> DataFrame:
+    """Join the rows to the menu's ``pizza_name``, and add their ``orderitem``."""
+    title = F.col("pizza_name")
+    if display_names:
+        shown = F.map_from_arrays(F.lit(list(display_names)), F.lit(list(display_names.values())))
+        title = F.coalesce(F.try_element_at(shown.cast("map<bigint, string>"), "pizza_id"), title)
+    sections = F.expr(_section("Exclude", "exclusion_ids")), F.expr(_section("Extra", "extra_ids"))
     return (
         ToppingMap(toppings)
-        .attach(named, "concat(exclusion_ids, extra_ids)")
-        .withColumn("orderitem", F.expr(f"concat(pizza_name, {sections})"))
+        .attach(join_small(pizzas, names, "pizza_id", how), "concat(exclusion_ids, extra_ids)")
+        .withColumn("orderitem", F.concat(title, *sections))
     )
 
 
-def order_item_labels(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
+def order_item_labels(
+    lines: DataFrame,
+    names: DataFrame,
+    toppings: DataFrame,
+    display_names: Mapping[int, str] | None = None,
+) -> DataFrame:
     """Label each line of a menu pizza, as in ``Harbour - Exclude Olive - Extra Basil, Leek``.
 
-    Toppings keep the order and the repeats of their list. No line is shuffled.
+    A label starts with the pizza's display name if it has one. Toppings keep the order and the
+    repeats of their list. No line is shuffled.
     """
-    return _with_labels(lines, names, toppings).select(
+    return _with_labels(lines, names, toppings, display_names).select(
         "order_id", "pizza_id", "pizza_name", "exclusions", "extras", "orderitem"
     )
 
 
+def order_receipts(
+    lines: DataFrame,
+    runs: DataFrame,
+    names: DataFrame,
+    toppings: DataFrame,
+    prices: DataFrame,
+    display_names: Mapping[int, str] = DISPLAY_NAMES,
+    extra_fee: Decimal = EXTRA_FEE,
+) -> DataFrame:
+    """For each order whose run has a distance: a row for each differently labelled pizza, with
+    its quantity, its ``amount`` including extras, and the ``order_total``.
+
+    Pizzas that are off the menu are listed too. The lines of ordinary orders are shuffled once.
+    """
+    busy = [order for order in busy_keys(lines, "order_id") if order is not None]
+    charged = join_lookup(
+        lines.select("order_id", "pizza_id", "exclusion_ids", "extra_ids"),
+        runs.where(DRIVEN).select("order_id"),
+        "order_id",
+        busy=busy,
+    )
+    priced = with_charges(charged, prices, extra_fee)
+    keys = ("order_id", "pizza_id", "pizza_name", "orderitem")
+    labelled = _with_labels(priced, names, toppings, display_names, "left")
+    entries = summarise(labelled, *keys, pizzas="count(*)", cents="sum(cents)")
+    return with_group_totals(entries, "order_id", busy, total="sum(cents)").selectExpr(
+        *keys, "pizzas", f"{money('cents')} AS amount", f"{money('total')} AS order_total"
+    )
+
+
 def order_tickets(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
     """One text for each order, as in ``2 x Harbour; 1 x Harbour - Extra Basil``.
 

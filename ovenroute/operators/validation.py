@@ -11,6 +11,7 @@ from ovenroute.operators.grouping import orders_of, summarise
 from ovenroute.operators.joins import join_lookup, join_small
 from ovenroute.operators.menu import ToppingMap
 from ovenroute.operators.ratings import HIGHEST_MARK, LOWEST_MARK
+from ovenroute.sources.scratch import materialize
 
 _LISTED = "concat(exclusion_ids, extra_ids)"
 _LINE_CHECKS = {
@@ -45,11 +46,12 @@ def find_failures(
 
     ``record`` is the failing line or rating as JSON, or what is known of the failing order.
     """
+    runs = materialize(_runs_with_flaws(raw_runs))
     parts = [
         _line_failures(raw_lines, names, toppings),
-        _order_failures(raw_lines, raw_runs),
-        _unknown_runners(raw_runs, runners),
-        _invalid_ratings(ratings, raw_runs),
+        _order_failures(raw_lines, runs),
+        _unknown_runners(runs, runners),
+        _invalid_ratings(ratings, runs),
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -77,33 +79,37 @@ def _line_failures(raw_lines: DataFrame, names: DataFrame, toppings: DataFrame)
     return _report(checked, _LINE_CHECKS, raw_lines.columns)
 
 
-def _order_failures(raw_lines: DataFrame, raw_runs: DataFrame) -> DataFrame:
-    orders = orders_of(
-        raw_lines,
-        conflicting="min(customer_id) < max(customer_id) OR min(order_time) < max(order_time)",
-    )
+def _runs_with_flaws(raw_runs: DataFrame) -> DataFrame:
+    """All that the checks need of each order's dispatch records, from one pass over them."""
     filled = {f"has_{name}": F.expr(f"{name} <> ''") for name in _TYPED_FIELDS}
     lost = " OR ".join(f"has_{name} AND {name} IS NULL" for name in _TYPED_FIELDS)
-    runs = summarise(
+    return summarise(
         type_run_fields(raw_runs.withColumns(filled)),
         "order_id",
+        runner_id="min(runner_id)",
         copies="count(*)",
         unreadable=f"bool_or({lost})",
         pickup_time="min(pickup_time)",
+        ratable=f"bool_or({UNCANCELLED})",
+    )
+
+
+def _order_failures(raw_lines: DataFrame, runs: DataFrame) -> DataFrame:
+    orders = orders_of(
+        raw_lines,
+        conflicting="min(customer_id) < max(customer_id) OR min(order_time) < max(order_time)",
     )
     record = ["order_id", "line_count", "order_time", "copies", "pickup_time"]
     return _report(orders.join(runs, "order_id", "full"), _ORDER_CHECKS, record)
 
 
-def _unknown_runners(raw_runs: DataFrame, runners: DataFrame) -> DataFrame:
+def _unknown_runners(runs: DataFrame, runners: DataFrame) -> DataFrame:
     record = ["order_id", "runner_id"]
-    unknown = join_lookup(raw_runs.select(record), runners, "runner_id", "left_anti")
-    return _report(unknown.distinct(), {"run_unknown_runner": "true"}, record)
+    unknown = join_small(runs.select(record), runners.select("runner_id"), "runner_id", "left_anti")
+    return _report(unknown, {"run_unknown_runner": "true"}, record)
 
 
-def _invalid_ratings(ratings: DataFrame, raw_runs: DataFrame) -> DataFrame:
-    ratable = type_run_fields(raw_runs).where(UNCANCELLED).select("order_id").distinct()
-    marked = ratable.withColumn("ratable", F.lit(True))
-    joined = join_lookup(ratings, marked, "order_id", "left")
+def _invalid_ratings(ratings: DataFrame, runs: DataFrame) -> DataFrame:
+    joined = join_lookup(ratings, runs.select("order_id", "ratable"), "order_id", "left")
     fails = f"(ratable AND rating BETWEEN {LOWEST_MARK} AND {HIGHEST_MARK}) IS NOT TRUE"
     return _report(joined, {"rating_invalid": fails}, ratings.columns)

@@ -1,39 +1,110 @@
-"""A stored dispatch table that takes late corrections."""
+"""Stored dispatch tables that take late corrections."""
 
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ovenroute.operators.corrections import TRACKED_RUNS, apply_changes, surviving_runs, track
+from ovenroute.operators.corrections import (
+    TRACKED_RUNS,
+    number_versions,
+    replacements,
+    surviving_runs,
+    track,
+    track_changes,
+)
+from ovenroute.operators.joins import broadcast_if_small, large
 from ovenroute.sources.namespace import Namespace
+from ovenroute.sources.schemas import BIGINT, schema_of
+from ovenroute.sources.stored import StoredTable
 
+# Each batch adds a folder to the ranges it touches. Beyond this many, they are joined into one.
+MOST_FOLDERS = 16
 
-def in_batches(changes: DataFrame, batches: int) -> Iterator[DataFrame]:
-    """All the changes, cut into consecutive ranges of ``change_id``: the order of receipt."""
-    first, last = changes.selectExpr("min(change_id)", "max(change_id)").first()
-    if first is None:
-        return
+_WEIGHTED_RUNS = StructType([*TRACKED_RUNS, *schema_of(weight=BIGINT)])
+
+
+def in_batches(rows: DataFrame, batches: int, key: str = "change_id") -> Iterator[DataFrame]:
+    """All the rows, cut into consecutive ranges of an id. Those without one come first."""
+    first, last = rows.selectExpr(f"coalesce(min({key}), 0)", f"coalesce(max({key}), 0)").first()
     width = (last - first) // batches + 1
     for start in range(first, last + 1, width):
-        yield changes.where(f"change_id BETWEEN {start} AND {min(start + width - 1, last)}")
+        within = f"{key} BETWEEN {start} AND {min(start + width - 1, last)}"
+        yield rows.where(f"{within} OR {key} IS NULL" if start == first else within)
+
+
+def append_unseen(table: StoredTable, rows: DataFrame, key: list[str], **notes) -> None:
+    """Append the rows whose ``key`` is new to ``table``, opening only the partitions they go to."""
+    stored = large(table.read(table.partitions_of(rows))).select(key).alias("stored")
+    is_same = F.expr(" AND ".join(f"offered.{name} <=> stored.{name}" for name in key))
+    offered = rows.dropDuplicates(key).alias("offered")
+    table.append(offered.join(stored, is_same, "left_anti"), **notes)
+    table.compact(MOST_FOLDERS)
 
 
 class CorrectedRuns:
-    """The clean runs with corrections applied, stored in ranges of order ids."""
+    """The clean runs with corrections applied, stored in ranges of order ids.
+
+    A batch rewrites nothing. It appends each run that it sets with ``weight`` 1, and the run which
+    that replaces with -1. The two cancel on reading, and for good when a range is compacted.
+    """
 
     def __init__(self, namespace: Namespace):
-        self.table = namespace.table("corrected_runs", TRACKED_RUNS, namespace.by_id("order_id"))
+        self.table = namespace.table("corrected_runs", _WEIGHTED_RUNS, namespace.by_id("order_id"))
 
-    def start_from(self, runs: DataFrame) -> None:
-        """Store the uncorrected runs, unless the table has been started before."""
+    def start_from(self, runs: DataFrame, source: str | None = None) -> None:
+        """Store the uncorrected runs of all orders that the table has not heard of.
+
+        ``source`` is a fingerprint of the runs; if it is the last one given, they are not read.
+        """
         if not self.table.exists:
-            self.table.replace(track(runs))
+            self.table.replace(track(runs).withColumn("weight", F.expr("1L")), source=source)
+        elif source is None or source != self.table.notes.get("source"):
+            self._offer(track(runs), source=source)
 
     def apply(self, changes: DataFrame) -> None:
-        """Apply a batch of raw changes in one step, rewriting only the id ranges it touches."""
-        touched = self.table.partitions_of(changes)
-        if touched:
-            self.table.replace_partitions(touched, apply_changes(self.table.read(touched), changes))
+        """Apply a batch of raw changes in one step."""
+        self._offer(track_changes(changes))
+
+    def read(self, partitions: set[str] | None = None) -> DataFrame:
+        return surviving_runs(self._standing(partitions).drop("weight"))
+
+    def _offer(self, tracked: DataFrame, **notes) -> None:
+        stored = self.table.read(self.table.partitions_of(tracked))
+        self.table.append(replacements(stored, tracked), **notes)
+        if scattered := self.table.scattered(MOST_FOLDERS):
+            self.table.replace_partitions(scattered, self._standing(scattered))
+
+    def _standing(self, partitions: set[str] | None) -> DataFrame:
+        rows = self.table.read(partitions)
+        replaced = rows.where("weight < 0").selectExpr("order_id AS id", "last_change_id AS change")
+        is_replaced = F.expr("order_id = id AND last_change_id <=> change")
+        return rows.where("weight > 0").join(broadcast_if_small(replaced), is_replaced, "left_anti")
+
+
+class RunHistory:
+    """Every version that each dispatch record has had.
+
+    Versions are only ever appended. Their numbers and the ends of their validity follow from their
+    order on reading, so a late change takes its place without a rewrite of the later ones.
+    """
+
+    _KEY = ["order_id", "last_change_id"]
+
+    def __init__(self, namespace: Namespace):
+        self.table = namespace.table("run_versions", TRACKED_RUNS, namespace.by_id("order_id"))
+
+    def start_from(self, runs: DataFrame, source: str | None = None) -> None:
+        """Store the first versions, unless ``source``, their fingerprint, is the last one given."""
+        if not self.table.exists:
+            self.table.replace(track(runs), source=source)
+        elif source is None or source != self.table.notes.get("source"):
+            append_unseen(self.table, track(runs), self._KEY, source=source)
+
+    def add(self, changes: DataFrame) -> None:
+        """Add, in one step, those of the raw changes that are not stored yet."""
+        append_unseen(self.table, track_changes(changes), self._KEY)
 
     def read(self) -> DataFrame:
-        return surviving_runs(self.table.read())
+        return number_versions(self.table.read())

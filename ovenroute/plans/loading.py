@@ -5,13 +5,16 @@ from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ovenroute.dataset import Dataset
+from ovenroute.functions.constants import list_constant
 from ovenroute.operators.audits import null_counts, stack_tables
 from ovenroute.operators.cleaning import clean_lines, clean_runs
 from ovenroute.plans.parallel import run_together
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import CLEAN_LINES, CLEAN_RUNS, SOURCES, conform
+from ovenroute.sources.stored import StoredTable
 
 # The tables of the order system itself; ratings and prices are kept elsewhere.
 CORE_TABLES = (
@@ -45,22 +48,62 @@ def load_tables(data: Dataset, namespace: Namespace, names: Sequence[str], **not
     run_together(data.spark, writes)
 
 
-def clean_in_place(namespace: Namespace) -> DataFrame:
+def load_and_clean(data: Dataset, namespace: Namespace) -> DataFrame:
+    """Store the order lines and dispatch records as working tables, and clean them in place.
+
+    The sources may be raw or clean already. One that has not changed since it was stored is not
+    loaded again, and readers of a clean table never see it turn raw.
+    """
+    sources = {name: _raw_or_clean(data, name) for name in _CLEANERS}
+
+    def load(name: str) -> None:
+        table, fingerprint = namespace.table(name), data.fingerprint(name)
+        if table.notes.get("source") == fingerprint:
+            return
+        if table.exists and _is_clean(table.read(), name):
+            _store_clean(table, name, sources[name], source=fingerprint)
+        else:
+            table.replace(sources[name], source=fingerprint)
+
+    run_together(data.spark, [partial(load, name) for name in _CLEANERS])
+    return clean_in_place(namespace, as_loaded=True)
+
+
+def clean_in_place(namespace: Namespace, as_loaded: bool = False) -> DataFrame:
     """Replace the stored order lines and dispatch records by their clean forms.
 
     A table's columns show whether it is clean already, and then it is left alone. Returns the rows
-    and nulls of each cleaned column, as the table was found and as it is now.
+    and nulls of each cleaned column, before and now. "Before" is as the table was found, or with
+    ``as_loaded`` as it was before any run cleaned it.
     """
-    jobs = [partial(_clean_table, namespace, name) for name in _CLEANERS]
+    jobs = [partial(_clean_table, namespace.table(name), name, as_loaded) for name in _CLEANERS]
     return stack_tables(dict(zip(_CLEANERS, run_together(namespace.spark, jobs))))
 
 
-def _clean_table(namespace: Namespace, name: str) -> DataFrame:
-    table = namespace.table(name)
-    found = table.read()
-    if found.schema != _CLEAN_SCHEMAS[name]:
-        table.replace(_CLEANERS[name](conform(found, SOURCES[name], name)), **table.notes)
-    columns = _CLEANED_COLUMNS[name]
-    before = null_counts(found, columns).toDF("column_name", "rows_before", "nulls_before")
+def _is_clean(rows: DataFrame, name: str) -> bool:
+    declared = {(field.name, field.dataType.simpleString()) for field in _CLEAN_SCHEMAS[name]}
+    return declared <= set(rows.dtypes)
+
+
+def _raw_or_clean(data: Dataset, name: str) -> DataFrame:
+    rows = data.spark.read.parquet(data.path(name))
+    return conform(rows, _CLEAN_SCHEMAS[name] if _is_clean(rows, name) else SOURCES[name], name)
+
+
+def _store_clean(table: StoredTable, name: str, rows: DataFrame, **notes) -> None:
+    """The counts before cleaning are committed with the clean rows, since those replace the raw."""
+    counts = [row.asDict() for row in null_counts(rows, _CLEANED_COLUMNS[name]).collect()]
+    clean = rows if _is_clean(rows, name) else _CLEANERS[name](conform(rows, SOURCES[name], name))
+    table.replace(clean, **notes, counts_as_loaded=counts)
+
+
+def _clean_table(table: StoredTable, name: str, as_loaded: bool) -> DataFrame:
+    found, columns = table.read(), _CLEANED_COLUMNS[name]
+    if not _is_clean(found, name):
+        _store_clean(table, name, found, **table.notes)
+    before = null_counts(found, columns)
+    if as_loaded and "counts_as_loaded" in table.notes:
+        noted = list_constant(table.notes["counts_as_loaded"], f"array<{before.schema.simpleString()}>")
+        before = table.spark.range(1).select(F.inline(noted))
     after = null_counts(table.read(), columns).toDF("column_name", "rows_after", "nulls_after")
-    return before.join(after, "column_name")
+    return before.toDF("column_name", "rows_before", "nulls_before").join(after, "column_name")

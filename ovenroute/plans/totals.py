@@ -1,6 +1,7 @@
 """Stored totals over the runs, kept up to date as corrections are applied."""
 
 from abc import ABC, abstractmethod
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.types import DecimalType
 
 from ovenroute.functions.decimals import TOTAL_KM, percentage
 from ovenroute.functions.runs import DRIVEN, KM_RATE, UNCANCELLED, courier_pay
-from ovenroute.functions.times import week_start
+from ovenroute.functions.times import WEEK_ANCHOR, week_start
 from ovenroute.operators.corrections import surviving_runs
 from ovenroute.operators.grouping import summarise
 from ovenroute.plans.corrections import CorrectedRuns
@@ -24,15 +25,17 @@ class RunTotals(ABC):
 
     The table notes which version of the runs it reflects. A refresh adds the runs written since
     and takes away those that they replaced, so repeating it, or missing one, counts nothing twice.
+    The table is built anew if its business figures, the ``terms``, are not those of the last time.
     """
 
     keys: tuple[str, ...]
     sums: tuple[str, ...]
+    terms: str = ""
     table: StoredTable
 
     @abstractmethod
     def amounts(self, runs: DataFrame) -> DataFrame:
-        """The keys of each run that counts, and what it adds to each sum."""
+        """The keys and the ``weight`` of each run that counts, and what it adds to each sum."""
 
     @abstractmethod
     def finish(self, totals: DataFrame) -> DataFrame:
@@ -44,12 +47,13 @@ class RunTotals(ABC):
     def refresh(self, runs: CorrectedRuns) -> None:
         """Bring the totals up to date, rewriting only partitions in which a group has changed."""
         now = runs.table.latest
-        reflected = self.table.notes.get("runs_version")
+        before, notes = self.table.notes, dict(runs_version=now.number, terms=self.terms)
+        reflected = before.get("runs_version") if before.get("terms") == self.terms else None
         if reflected == now.number:
             return
         if reflected is None or now.number - reflected > KEPT_VERSIONS:
             everything = self._add_up(self._signed(runs.table.read(version=now), 1))
-            self.table.replace(self.finish(everything), runs_version=now.number)
+            self.table.replace(self.finish(everything), **notes)
             return
 
         then = runs.table.version(reflected)
@@ -60,11 +64,12 @@ class RunTotals(ABC):
             touched = self.table.partitions_of(changes)
             stored = self.table.read(touched).select(*self.keys, *self.sums)
             updated = self._add_up(stored.unionByName(changes)).where("runs > 0")
-            self.table.replace_partitions(touched, self.finish(updated), runs_version=now.number)
+            self.table.replace_partitions(touched, self.finish(updated), **notes)
 
     def _signed(self, tracked: DataFrame, sign: int) -> DataFrame:
         amounts = self.amounts(surviving_runs(tracked))
-        return amounts.selectExpr(*self.keys, *(f"{sign} * {name} AS {name}" for name in self.sums))
+        signed = (f"{sign} * weight * {name} AS {name}" for name in self.sums)
+        return amounts.selectExpr(*self.keys, *signed)
 
     def _add_up(self, amounts: DataFrame) -> DataFrame:
         return summarise(amounts, *self.keys, **{name: f"sum({name})" for name in self.sums})
@@ -76,16 +81,17 @@ class WeeklyPay(RunTotals):
     keys = ("runner_id", "week_start")
     sums = ("runs", "total_km")
 
-    def __init__(self, namespace: Namespace, km_rate: Decimal = KM_RATE):
+    def __init__(self, namespace: Namespace, km_rate: Decimal = KM_RATE, anchor: date = WEEK_ANCHOR):
         schema = schema_of(
             runner_id=BIGINT, week_start=DATE, runs=BIGINT, total_km=TOTAL, pay=DecimalType(20, 3)
         )
         self.table = namespace.table("runner_pay", schema, by_month("week_start"))
-        self.km_rate = km_rate
+        self.km_rate, self.anchor = km_rate, anchor
+        self.terms = f"{km_rate} for a km, weeks from {anchor}"
 
     def amounts(self, runs: DataFrame) -> DataFrame:
-        weekly = runs.where(DRIVEN).withColumn("week_start", week_start("pickup_time"))
-        return weekly.selectExpr(*self.keys, "1L AS runs", "distance AS total_km")
+        weekly = runs.where(DRIVEN).withColumn("week_start", week_start("pickup_time", self.anchor))
+        return weekly.selectExpr(*self.keys, "weight", "1L AS runs", "distance AS total_km")
 
     def finish(self, totals: DataFrame) -> DataFrame:
         typed = totals.withColumn("total_km", F.expr(f"CAST(total_km AS {TOTAL_KM})"))
@@ -109,7 +115,7 @@ class SuccessRates(RunTotals):
 
     def amounts(self, runs: DataFrame) -> DataFrame:
         return runs.selectExpr(
-            "runner_id", "1L AS runs", f"IF({UNCANCELLED}, 1L, 0L) AS uncancelled_runs"
+            "runner_id", "weight", "1L AS runs", f"IF({UNCANCELLED}, 1L, 0L) AS uncancelled_runs"
         )
 
     def finish(self, totals: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         for topic in TOPICS
         for name, function in vars(topic).items()
         if inspect.isfunction(function) and function.__module__ == topic.__name__
+        if not name.startswith("_")
     }
 
 

@@ -1,8 +1,11 @@
 """Reports on the kitchen, the deliveries and the couriers."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenroute.dataset import Dataset
+from ovenroute.functions.times import WEEK_ANCHOR
 from ovenroute.operators import (
     couriers,
     deliveries,
@@ -53,7 +56,7 @@ def customer_avg_distance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_time_spread(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure the gap between the longest and the shortest delivery."""
-    return deliveries.delivery_time_spread(Dataset(spark, data_dir).runs)
+    return deliveries.delivery_time_spread(Dataset(spark, data_dir).run_records)
 
 
 def delivery_speed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,15 +92,15 @@ def rating_by_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.rating_by_wait(data.lines, data.brief_runs, data.ratings)
 
 
-def weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_signups(spark: SparkSession, data_dir: str, anchor: date = WEEK_ANCHOR) -> DataFrame:
     """Count the couriers who registered in each week."""
-    return couriers.weekly_signups(Dataset(spark, data_dir).runners)
+    return couriers.weekly_signups(Dataset(spark, data_dir).runners, anchor)
 
 
-def runner_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+def runner_activation(spark: SparkSession, data_dir: str, anchor: date = WEEK_ANCHOR) -> DataFrame:
     """Show how many of each week's new couriers started to drive, and how soon."""
     data = Dataset(spark, data_dir)
-    return couriers.runner_activation(data.runners, data.runs)
+    return couriers.runner_activation(data.runners, data.run_records, anchor)
 
 
 def runner_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:

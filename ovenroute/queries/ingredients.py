@@ -1,9 +1,15 @@
 """Reports on toppings, and the texts that the kitchen works from."""
 
+from collections.abc import Mapping
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenroute.dataset import Dataset
+from ovenroute.functions.times import WEEK_ANCHOR
 from ovenroute.operators import baskets, ingredients, sketches, tickets
+from ovenroute.operators.pricing import EXTRA_FEE
 
 
 def standard_ingredients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,10 +36,14 @@ def line_ingredient_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.line_ingredient_lists(data.lines, data.recipes, data.toppings)
 
 
-def weekly_ingredient_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def weekly_ingredient_usage(
+    spark: SparkSession, data_dir: str, anchor: date = WEEK_ANCHOR
+) -> DataFrame:
     """Add up the portions of each topping that left the kitchen in each week."""
     data = Dataset(spark, data_dir)
-    return ingredients.weekly_ingredient_usage(data.lines, data.runs, data.recipes, data.toppings)
+    return ingredients.weekly_ingredient_usage(
+        data.lines, data.runs, data.recipes, data.toppings, anchor
+    )
 
 
 def top_changes_per_pizza(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,10 +52,12 @@ def top_changes_per_pizza(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingredients.top_changes_per_pizza(data.lines, data.recipes, data.toppings)
 
 
-def order_item_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_item_labels(
+    spark: SparkSession, data_dir: str, display_names: Mapping[int, str] | None = None
+) -> DataFrame:
     """Label each ordered pizza with its name and its changes."""
     data = Dataset(spark, data_dir)
-    return tickets.order_item_labels(data.lines, data.names, data.toppings)
+    return tickets.order_item_labels(data.lines, data.names, data.toppings, display_names)
 
 
 def order_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +66,19 @@ def order_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     return tickets.order_tickets(data.lines, data.names, data.toppings)
 
 
+def order_receipts(
+    spark: SparkSession,
+    data_dir: str,
+    display_names: Mapping[int, str] = tickets.DISPLAY_NAMES,
+    extra_fee: Decimal = EXTRA_FEE,
+) -> DataFrame:
+    """Itemise each charged order: its pizzas by display name, quantities, amounts and total."""
+    data = Dataset(spark, data_dir)
+    return tickets.order_receipts(
+        data.lines, data.runs, data.names, data.toppings, data.prices, display_names, extra_fee
+    )
+
+
 def frequent_extra_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find extras that are often added together, which could be sold as a bundle."""
     data = Dataset(spark, data_dir)

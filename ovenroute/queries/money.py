@@ -1,9 +1,15 @@
 """Reports on takings and profit."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenroute.dataset import Dataset
+from ovenroute.functions.runs import KM_RATE
 from ovenroute.operators import pricing
+from ovenroute.operators import scenarios as what_if
+from ovenroute.operators.pricing import EXTRA_FEE
 
 
 def revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,22 +18,26 @@ def revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.revenue(data.lines, data.runs, data.prices)
 
 
-def revenue_with_extras(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add up the takings with a fee of 1 for each extra."""
+def revenue_with_extras(
+    spark: SparkSession, data_dir: str, extra_fee: Decimal = EXTRA_FEE
+) -> DataFrame:
+    """Add up the takings with a fee for each extra."""
     data = Dataset(spark, data_dir)
-    return pricing.revenue_with_extras(data.lines, data.runs, data.prices)
+    return pricing.revenue_with_extras(data.lines, data.runs, data.prices, extra_fee=extra_fee)
 
 
-def net_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def net_profit(spark: SparkSession, data_dir: str, km_rate: Decimal = KM_RATE) -> DataFrame:
     """Set the takings against the couriers' pay."""
     data = Dataset(spark, data_dir)
-    return pricing.net_profit(data.lines, data.runs, data.prices)
+    return pricing.net_profit(data.lines, data.runs, data.prices, km_rate=km_rate)
 
 
-def daily_profit(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_profit(
+    spark: SparkSession, data_dir: str, extra_fee: Decimal = EXTRA_FEE, km_rate: Decimal = KM_RATE
+) -> DataFrame:
     """Give each pickup day's takings, fees, pay and profit, and the profit so far."""
     data = Dataset(spark, data_dir)
-    return pricing.daily_profit(data.lines, data.runs, data.prices)
+    return pricing.daily_profit(data.lines, data.runs, data.prices, extra_fee, km_rate)
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,3 +50,11 @@ def revenue_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for the gap between the menu value of all orders and the takings."""
     data = Dataset(spark, data_dir)
     return pricing.revenue_reconciliation(data.lines, data.brief_runs, data.prices)
+
+
+def weekly_scenario_report(
+    spark: SparkSession, data_dir: str, scenarios: Sequence[what_if.Scenario] = what_if.SCENARIOS
+) -> DataFrame:
+    """Compare weekly profit, loss-making runs and largest orders under other business figures."""
+    data = Dataset(spark, data_dir)
+    return what_if.weekly_scenario_report(data.lines, data.runs, data.prices, scenarios)

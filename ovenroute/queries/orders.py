@@ -38,10 +38,10 @@ def customer_product_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.customer_product_mix(data.lines, data.names)
 
 
-def largest_delivered_order(spark: SparkSession, data_dir: str) -> DataFrame:
+def largest_delivered_order(spark: SparkSession, data_dir: str, top: int = 1) -> DataFrame:
     """Find the biggest order that was picked up."""
     data = Dataset(spark, data_dir)
-    return orders.largest_delivered_order(data.lines, data.runs)
+    return orders.largest_delivered_order(data.lines, data.runs, top)
 
 
 def customer_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:

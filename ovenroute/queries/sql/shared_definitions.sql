@@ -91,20 +91,21 @@ listed_toppings AS (
     UNION ALL
     SELECT line_number, 'extras', unnest(extra_ids), generate_subscripts(extra_ids, 1) FROM lines
 ),
+named_changes AS (
+    SELECT line_number,
+           string_agg(topping_name, ', ' ORDER BY place) FILTER (list_name = 'exclusions')
+               AS left_off,
+           string_agg(topping_name, ', ' ORDER BY place) FILTER (list_name = 'extras') AS put_on
+    FROM listed_toppings JOIN pizza_toppings USING (topping_id)
+    GROUP BY line_number
+),
 labelled_lines AS (
     SELECT order_id, pizza_id, pizza_name, exclusions, extras,
            pizza_name || coalesce(' - Exclude ' || left_off, '')
                       || coalesce(' - Extra ' || put_on, '') AS orderitem
     FROM lines
     JOIN pizza_names USING (pizza_id)
-    LEFT JOIN (
-        SELECT line_number,
-               string_agg(topping_name, ', ' ORDER BY place) FILTER (list_name = 'exclusions')
-                   AS left_off,
-               string_agg(topping_name, ', ' ORDER BY place) FILTER (list_name = 'extras') AS put_on
-        FROM listed_toppings JOIN pizza_toppings USING (topping_id)
-        GROUP BY line_number
-    ) USING (line_number)
+    LEFT JOIN named_changes USING (line_number)
 ),
 line_portions AS (
     SELECT line_number, topping_id, topping_name, false AS is_extra

@@ -4,76 +4,126 @@ Each keeps its tables and progress in a folder of its own under ``output_dir``.
 folder again, it resumes and takes only the files that have arrived since.
 """
 
+from datetime import date
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenroute.dataset import Dataset
-from ovenroute.sources.namespace import Namespace
+from ovenroute.functions.runs import KM_RATE
+from ovenroute.functions.times import WEEK_ANCHOR
+from ovenroute.plans.corrections import CorrectedRuns
+from ovenroute.plans.totals import RunTotals, SuccessRates, WeeklyPay
+from ovenroute.session import with_partitions
+from ovenroute.sources.namespace import ID_RANGE_WIDTH, Namespace
 from ovenroute.streaming.arrivals import arrivals
 from ovenroute.streaming.overdue import OverdueOrders
 from ovenroute.streaming.pickups import OrderPickups
-from ovenroute.streaming.runs import CleanRuns, RunnerSuccess
-from ovenroute.streaming.sales import ExtraTrends, HourlySales
+from ovenroute.streaming.runs import CleanRuns, CorrectedTotals
+from ovenroute.streaming.sales import STATE_PARTITIONS, ExtraTrends, HourlySales
 from ovenroute.streaming.shifts import RunnerShifts
 
 
 def stream_clean_runs(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    id_range_width: int = ID_RANGE_WIDTH,
 ) -> DataFrame:
     """Clean arriving dispatch records, and store each order once."""
     data = Dataset(spark, data_dir)
-    home = Namespace(spark, output_dir).child("stream_clean_runs")
+    home = Namespace(spark, output_dir, id_range_width).child("stream_clean_runs")
     return CleanRuns(home).catch_up(*arrivals(data, home, "runner_orders"))
 
 
 def stream_hourly_sales(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep the number and menu value of the pizzas ordered in each clock hour."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(with_partitions(spark, state_partitions), data_dir)
     home = Namespace(spark, output_dir).child("stream_hourly_sales")
     return HourlySales(home, data.prices).catch_up(*arrivals(data, home, "customer_orders"))
 
 
 def stream_extra_trends(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> DataFrame:
     """Keep each topping's additions and exclusions over a week that slides by the day."""
-    data = Dataset(spark, data_dir)
+    data = Dataset(with_partitions(spark, state_partitions), data_dir)
     home = Namespace(spark, output_dir).child("stream_extra_trends")
     return ExtraTrends(home, data.toppings).catch_up(*arrivals(data, home, "customer_orders"))
 
 
 def stream_order_pickups(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    id_range_width: int = ID_RANGE_WIDTH,
 ) -> DataFrame:
     """Pair each arriving order line with a pickup in the two hours after it."""
     data = Dataset(spark, data_dir)
-    home = Namespace(spark, output_dir).child("stream_order_pickups")
+    home = Namespace(spark, output_dir, id_range_width).child("stream_order_pickups")
     return OrderPickups(home).catch_up(*arrivals(data, home, "customer_orders", "runner_orders"))
 
 
 def stream_overdue_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    id_range_width: int = ID_RANGE_WIDTH,
 ) -> DataFrame:
     """Keep the list of uncancelled orders without a pickup in their first half hour."""
     data = Dataset(spark, data_dir)
-    home = Namespace(spark, output_dir).child("stream_overdue_orders")
+    home = Namespace(spark, output_dir, id_range_width).child("stream_overdue_orders")
     return OverdueOrders(home).catch_up(*arrivals(data, home, "customer_orders", "runner_orders"))
 
 
 def stream_runner_shifts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    id_range_width: int = ID_RANGE_WIDTH,
 ) -> DataFrame:
     """Keep each courier's shifts: pickups with no break of over two hours between them."""
     data = Dataset(spark, data_dir)
-    home = Namespace(spark, output_dir).child("stream_runner_shifts")
+    home = Namespace(spark, output_dir, id_range_width).child("stream_runner_shifts")
     return RunnerShifts(home).catch_up(*arrivals(data, home, "runner_orders"))
 
 
 def stream_runner_success(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    id_range_width: int = ID_RANGE_WIDTH,
 ) -> DataFrame:
     """Keep each courier's success rate while corrections cancel, move and delete runs."""
     data = Dataset(spark, data_dir)
-    home = Namespace(spark, output_dir).child("stream_runner_success")
-    return RunnerSuccess(home, data.runs).catch_up(*arrivals(data, home, "runner_order_changes"))
+    home = Namespace(spark, output_dir, id_range_width).child("stream_runner_success")
+    return _correct(data, home, SuccessRates(home))
+
+
+def stream_runner_pay(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    id_range_width: int = ID_RANGE_WIDTH,
+    km_rate: Decimal = KM_RATE,
+    anchor: date = WEEK_ANCHOR,
+) -> DataFrame:
+    """Keep each courier's weekly pay while corrections add, remeasure, move and delete runs."""
+    data = Dataset(spark, data_dir)
+    home = Namespace(spark, output_dir, id_range_width).child("stream_runner_pay")
+    return _correct(data, home, WeeklyPay(home, km_rate, anchor))
+
+
+def _correct(data: Dataset, home: Namespace, totals: RunTotals) -> DataFrame:
+    runs = CorrectedRuns(home)
+    runs.start_from(data.runs, data.fingerprint("runner_orders"))
+    job = CorrectedTotals(home, runs, totals)
+    return job.catch_up(*arrivals(data, home, "runner_order_changes"))

@@ -1,17 +1,27 @@
 """Batch jobs that store tables under ``output_dir``, and return what they read back."""
 
+from datetime import date
+from decimal import Decimal
+from functools import partial
+from itertools import zip_longest
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ovenroute.dataset import Dataset
+from ovenroute.functions.runs import KM_RATE
+from ovenroute.functions.times import WEEK_ANCHOR
 from ovenroute.operators import audits, cleaning, pricing, ratings, validation
 from ovenroute.plans import full_run, loading, uploads
-from ovenroute.plans.corrections import CorrectedRuns, in_batches
+from ovenroute.plans.corrections import CorrectedRuns, RunHistory, in_batches
+from ovenroute.plans.facts import OrderFacts
+from ovenroute.plans.parallel import run_together
+from ovenroute.plans.ratings import RatingBook
 from ovenroute.plans.totals import WeeklyPay
-from ovenroute.sources.namespace import Namespace
+from ovenroute.sources.namespace import ID_RANGE_WIDTH, Namespace
 from ovenroute.sources.schemas import CLEAN_LINES, CLEAN_RUNS, SOURCES
 from ovenroute.sources.stored import by_month
 
-CHANGE_BATCHES = 2
+BATCHES = 2
 
 
 def load_raw_tables(
@@ -49,9 +59,7 @@ def clean_tables_in_place(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Store the raw lines and runs, replace them by clean ones, and compare their nulls."""
-    namespace = Namespace(spark, output_dir)
-    loading.load_tables(Dataset(spark, data_dir), namespace, ["customer_orders", "runner_orders"])
-    return loading.clean_in_place(namespace)
+    return loading.load_and_clean(Dataset(spark, data_dir), Namespace(spark, output_dir))
 
 
 def load_clean_analyse(
@@ -84,10 +92,12 @@ def order_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return Namespace(spark, output_dir).save("order_ratings", valid, SOURCES["ratings"])
 
 
-def order_facts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def order_facts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, km_rate: Decimal = KM_RATE
+) -> DataFrame:
     """Store one reporting row for each order, in a folder for each order month."""
     data = Dataset(spark, data_dir, checked=True)
-    facts = pricing.order_facts(data.lines, data.brief_runs, data.prices)
+    facts = pricing.order_facts(data.lines, data.brief_runs, data.prices, km_rate)
     monthly = by_month("order_time", "order_month")
     return Namespace(spark, output_dir).save("order_facts", facts, partitioning=monthly)
 
@@ -112,25 +122,91 @@ def append_order_uploads(
 
 
 def merge_run_changes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = CHANGE_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    id_range_width: int = ID_RANGE_WIDTH,
 ) -> DataFrame:
     """Store the clean runs and apply the late corrections to them, batch by batch."""
     data = Dataset(spark, data_dir, checked=True)
-    runs = CorrectedRuns(Namespace(spark, output_dir))
-    runs.start_from(data.runs)
+    runs = CorrectedRuns(Namespace(spark, output_dir, id_range_width))
+    runs.start_from(data.runs, data.fingerprint("runner_orders"))
     for changes in in_batches(data.raw("runner_order_changes"), batches):
         runs.apply(changes)
     return runs.read()
 
 
 def refresh_runner_pay(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    id_range_width: int = ID_RANGE_WIDTH,
+    km_rate: Decimal = KM_RATE,
+    anchor: date = WEEK_ANCHOR,
 ) -> DataFrame:
-    """Store each courier's weekly pay, and update it for the late corrections."""
-    data, namespace = Dataset(spark, data_dir, checked=True), Namespace(spark, output_dir)
-    runs, pay = CorrectedRuns(namespace), WeeklyPay(namespace)
-    runs.start_from(data.runs)
+    """Store each courier's weekly pay, and update it for new runs and late corrections."""
+    data = Dataset(spark, data_dir, checked=True)
+    namespace = Namespace(spark, output_dir, id_range_width)
+    runs, pay = CorrectedRuns(namespace), WeeklyPay(namespace, km_rate, anchor)
+    runs.start_from(data.runs, data.fingerprint("runner_orders"))
     pay.refresh(runs)
     runs.apply(data.raw("runner_order_changes"))
     pay.refresh(runs)
     return pay.read()
+
+
+def refresh_order_facts(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    id_range_width: int = ID_RANGE_WIDTH,
+    km_rate: Decimal = KM_RATE,
+) -> DataFrame:
+    """Store one reporting row for each order, and update it for uploads and late corrections."""
+    data = Dataset(spark, data_dir, checked=True)
+    facts = OrderFacts(Namespace(spark, output_dir, id_range_width), data.prices, km_rate)
+    facts.start_from(data.lines, data.fingerprint("customer_orders", "pizza_prices"))
+    facts.runs.start_from(data.runs, data.fingerprint("runner_orders"))
+    facts.refresh()
+    records = in_batches(data.raw("order_uploads"), batches, "record_id")
+    changes = in_batches(data.raw("runner_order_changes"), batches)
+    for steps in zip_longest(
+        (partial(facts.add_uploads, batch) for batch in records),
+        (partial(facts.runs.apply, batch) for batch in changes),
+    ):
+        run_together(spark, filter(None, steps))
+        facts.refresh()
+    return facts.read()
+
+
+def run_version_history(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    id_range_width: int = ID_RANGE_WIDTH,
+) -> DataFrame:
+    """Store every version of each dispatch record, with the time during which it was valid."""
+    data = Dataset(spark, data_dir, checked=True)
+    history = RunHistory(Namespace(spark, output_dir, id_range_width))
+    history.start_from(data.runs, data.fingerprint("runner_orders"))
+    for changes in in_batches(data.raw("runner_order_changes"), batches):
+        history.add(changes)
+    return history.read()
+
+
+def append_order_ratings(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batches: int = BATCHES,
+    id_range_width: int = ID_RANGE_WIDTH,
+) -> DataFrame:
+    """Add the new valid marks to the stored ratings, and set the invalid ones aside."""
+    data = Dataset(spark, data_dir, checked=True)
+    book, runs = RatingBook(Namespace(spark, output_dir, id_range_width)), data.brief_runs
+    for marks in in_batches(data.ratings, batches, "order_id"):
+        book.add(marks, runs)
+    return book.outcomes()

@@ -18,3 +18,13 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     """
     builder = SparkSession.builder.appName("ovenroute").config(map=_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def with_partitions(spark: SparkSession, shuffle_partitions: int) -> SparkSession:
+    """A session with the settings of ``spark`` but its own number of shuffle partitions."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", shuffle_partitions)
+    return session

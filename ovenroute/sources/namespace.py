@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from ovenroute.sources.scratch import scratch_folder
 from ovenroute.sources.stored import Partitioning, StoredTable, by_id_range
 
-ID_RANGE_WIDTH = 1 << 16
+ID_RANGE_WIDTH = 1 << 20
 
 
 class Namespace:

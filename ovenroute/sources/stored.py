@@ -31,24 +31,37 @@ _WHOLE_TABLE = ""
 
 @dataclass(frozen=True)
 class Partitioning:
-    """How rows are put into folders: a SQL expression that is never null, and its name."""
+    """How rows are put into folders: a SQL expression that is never null, and its name.
+
+    Each folder may be divided again by an ``inner`` rule.
+    """
 
     name: str
     expression: str
+    inner: "Partitioning | None" = None
 
+    @property
+    def levels(self) -> dict[str, str]:
+        return {self.name: self.expression} | (self.inner.levels if self.inner else {})
 
-def by_month(column: str, name: str = "month") -> Partitioning:
+    @property
+    def key(self) -> str:
+        """SQL for the name of a row's partition."""
+        return f"concat({self.expression}, '/', {self.inner.key})" if self.inner else self.expression
+
+
+def by_month(column: str, name: str = "month", inner: Partitioning | None = None) -> Partitioning:
     """One folder for each ``yyyy-MM`` of a date or time column, and one called ``undated``."""
-    return Partitioning(name, f"coalesce(left(CAST(date({column}) AS STRING), 7), 'undated')")
+    return Partitioning(name, f"coalesce(left(CAST(date({column}) AS STRING), 7), 'undated')", inner)
 
 
-def by_id_range(column: str, width: int, folders: int = 4096) -> Partitioning:
-    """Ranges of ``width`` consecutive ids, dealt out over at most ``folders`` folders.
+def by_id_range(column: str, width: int) -> Partitioning:
+    """One folder for each range of ``width`` consecutive ids.
 
     Ids are handed out in rising order, so the rows of one batch fall into few ranges, where a hash
-    would scatter them over the whole table.
+    would scatter them over the whole table. Old and new orders never share a folder.
     """
-    return Partitioning(f"{column}_range", f"pmod(coalesce({column}, 0) div {width}, {folders})")
+    return Partitioning(f"{column}_range", f"coalesce({column}, 0) div {width:d}")
 
 
 @dataclass(frozen=True)
@@ -84,7 +97,7 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.partitioning = partitioning
-        self._partitioned_by = partitioning.expression if partitioning else None
+        self._partitioned_by = partitioning.key if partitioning else None
         self._declared = schema
         self._write_options = write_options
         self._files = Files(spark, path)
@@ -126,6 +139,16 @@ class StoredTable:
         """The Parquet folders that make up the table now, for readers other than this library."""
         return [f"{self.path}/{folder}" for folder in self.latest.partition_of_folder]
 
+    def expired_folders(self) -> list[str]:
+        """The folders that only long-replaced versions list, which are safe to delete.
+
+        A job frees only what it wrote in the same run, so deleting these is left to the operator.
+        """
+        oldest_kept = max(self.latest.number - KEPT_VERSIONS, 0)
+        listed = {f for number in range(oldest_kept) for f in self.version(number).partition_of_folder}
+        expired = sorted(listed - self.version(oldest_kept).partition_of_folder.keys())
+        return list(filter(self._files.exists, (f"{self.path}/{folder}" for folder in expired)))
+
     def read(
         self, partitions: Collection[str] | None = None, version: Version | None = None
     ) -> DataFrame:
@@ -143,7 +166,7 @@ class StoredTable:
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions that ``rows`` belong in."""
-        values = rows.selectExpr(self.partitioning.expression).distinct()
+        values = rows.selectExpr(self.partitioning.key).distinct()
         return {str(row[0]) for row in values.collect()}
 
     def replace(self, rows: DataFrame, **notes) -> None:
@@ -168,11 +191,14 @@ class StoredTable:
         }
         self._commit(base, conform(rows, self._schema(base), self.path), kept, base.notes | notes)
 
-    def compact(self, most_folders: int) -> None:
-        """Rewrite, as one folder each, the partitions that appends have split into many."""
+    def scattered(self, most_folders: int) -> set[str]:
+        """The partitions that appends have split into more than ``most_folders``."""
         folders = Counter(self.latest.partition_of_folder.values())
-        scattered = {partition for partition, count in folders.items() if count > most_folders}
-        if scattered:
+        return {partition for partition, count in folders.items() if count > most_folders}
+
+    def compact(self, most_folders: int) -> None:
+        """Rewrite the scattered partitions as one folder each."""
+        if scattered := self.scattered(most_folders):
             self.replace_partitions(scattered, self.read(scattered))
 
     def _version_file(self, number: int) -> str:
@@ -192,17 +218,25 @@ class StoredTable:
             rows.write.options(**self._write_options).parquet(target)
             return {folder: _WHOLE_TABLE}
         # Rebalancing gives a small partition one file, and a large one as many tasks as it needs.
-        name = self.partitioning.name
-        placed = rows.withColumn(name, F.expr(self.partitioning.expression)).hint("rebalance", name)
-        placed.write.options(**self._write_options).partitionBy(name).parquet(target)
-        return {
-            f"{folder}/{entry}": entry.removeprefix(f"{name}=")
-            for entry in self._files.names_in(target)
-            if entry.startswith(f"{name}=")
-        }
+        levels = {name: F.expr(sql) for name, sql in self.partitioning.levels.items()}
+        placed = rows.withColumns(levels).hint("rebalance", *levels)
+        placed.write.options(**self._write_options).partitionBy(*levels).parquet(target)
+        found = {folder: ()}
+        for name in levels:
+            found = {
+                f"{parent}/{entry}": (*values, entry.removeprefix(f"{name}="))
+                for parent, values in found.items()
+                for entry in self._files.names_in(f"{self.path}/{parent}")
+                if entry.startswith(f"{name}=")
+            }
+        if not found:
+            self._files.remove_own(target)
+        return {path: "/".join(values) for path, values in found.items()}
 
     def _commit(self, base: Version, rows: DataFrame, kept: dict[str, str], notes: dict) -> None:
         written = self._write(rows)
+        if base.number and not written and (kept, notes) == (base.partition_of_folder, base.notes):
+            return
         schema = rows.schema.toNullable().jsonValue()
         new = Version(base.number + 1, schema, self._partitioned_by, kept | written, notes)
         self._files.create_text(self._version_file(new.number), json.dumps(asdict(new)))

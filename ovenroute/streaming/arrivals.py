@@ -24,8 +24,9 @@ def arrivals(
     """Source tables as streams, with what they hold now spread over about ``batches`` batches.
 
     A table that is a folder is read where it is, and files added later follow. Spark cannot read a
-    single file in parts, so such a table is copied, in pieces, into the job's ``namespace``. That
-    happens on the first run only, and later changes to the file are not seen.
+    single file in parts, so such a table is copied, in pieces, into the job's ``namespace``. Rows
+    that the file has gained by a later run follow too. If it has lost or changed any, which a stream
+    cannot take back, ``ValueError`` is raised.
     """
     opening = [partial(_open, data, namespace, table, batches) for table in tables]
     return run_together(data.spark, opening)
@@ -39,7 +40,8 @@ def _open(data: Dataset, namespace: Namespace, table: str, batches: int) -> Data
             data.check(table)
     else:
         pieces = _copy_in_pieces(data, namespace, table, batches * _PIECES_PER_BATCH)
-        (folder,) = pieces.folders
+        names = ",".join(path.rpartition("/")[2] for path in pieces.folders)
+        folder = f"{pieces.path}/data/{{{names}}}"
         backlog = len(pieces.read().inputFiles())
     files_per_batch = math.ceil(backlog / batches) or MOST_FILES_PER_BATCH
     return (
@@ -51,9 +53,15 @@ def _open(data: Dataset, namespace: Namespace, table: str, batches: int) -> Data
 
 def _copy_in_pieces(data: Dataset, namespace: Namespace, table: str, pieces: int) -> StoredTable:
     """An earlier copy is kept, since a resumed stream knows its files by their paths."""
+    name, source = f"arrived_{table}", data.fingerprint(table)
+    if namespace.table(name).notes.get("source") == source:
+        return namespace.table(name)
     data.check(table)
     rows = data.raw(table)
-    copy = namespace.table(f"arrived_{table}", maxRecordsPerFile=math.ceil(rows.count() / pieces))
-    if not copy.exists:
-        copy.replace(rows)
+    copy = namespace.table(name, SOURCES[table], maxRecordsPerFile=math.ceil(rows.count() / pieces))
+    if copy.exists:
+        if not copy.read().exceptAll(rows).isEmpty():
+            raise ValueError(f"{data.path(table)} has lost streamed rows; use a new output folder")
+        rows = rows.exceptAll(copy.read())
+    copy.append(rows, source=source)
     return copy

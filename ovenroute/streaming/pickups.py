@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from ovenroute.functions.times import seconds_between
-from ovenroute.operators.joins import join_lookup
+from ovenroute.operators.joins import busy_keys, join_lookup
 from ovenroute.plans.parallel import run_together
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import BIGINT, TIME, schema_of
@@ -46,16 +46,25 @@ class OrderPickups(StreamingJob):
         store_lines = partial(self.lines.add, batch.where("NOT is_run"), batch_id)
         store_runs = partial(self.runs.add_unseen, batch.where("is_run"), batch_id, touched)
         run_together(self.namespace.spark, [store_lines, store_runs])
+        self.matches.add(self.new_matches(touched, batch_id), batch_id)
 
-        lines = self.lines.table.read(touched).withColumnRenamed("batch_id", "line_batch")
-        runs = self.runs.table.read(touched).withColumnRenamed("batch_id", "run_batch")
-        matches = (
-            join_lookup(lines, runs, "order_id")
-            .where(f"greatest(line_batch, run_batch) = {batch_id:d}")
+    def new_matches(self, partitions: set[str], batch_id: int) -> DataFrame:
+        """A batch's lines with all stored runs, and earlier lines with the batch's runs."""
+        lines, runs = self.lines.table.read(partitions), self.runs.table.read(partitions)
+        is_new, is_earlier = f"batch_id = {batch_id:d}", f"batch_id < {batch_id:d}"
+        busy = busy_keys(lines, "order_id")
+        of_new_lines, of_new_runs = (
+            join_lookup(some_lines.drop("batch_id"), some_runs.drop("batch_id"), "order_id", busy=busy)
+            for some_lines, some_runs in [
+                (lines.where(is_new), runs),
+                (lines.where(is_earlier), runs.where(is_new)),
+            ]
+        )
+        return (
+            of_new_lines.union(of_new_runs)
             .withColumn("wait_seconds", seconds_between("order_time", "pickup_time"))
             .where(f"wait_seconds BETWEEN 0 AND {60 * self.max_minutes:d}")
         )
-        self.matches.add(matches, batch_id)
 
     def read(self) -> DataFrame:
         return self.matches.table.read().drop("batch_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from ovenroute.plans.corrections import CorrectedRuns
-from ovenroute.plans.totals import SuccessRates
+from ovenroute.plans.totals import RunTotals
 from ovenroute.sources.namespace import Namespace
 from ovenroute.streaming.job import StreamingJob
 from ovenroute.streaming.logs import RunLog
@@ -24,23 +24,20 @@ class CleanRuns(StreamingJob):
         return self.runs.table.read().drop("batch_id")
 
 
-class RunnerSuccess(StreamingJob):
-    """Keeps each courier's success rate right under a stream of corrections to ``first_runs``."""
+class CorrectedTotals(StreamingJob):
+    """Keeps ``totals`` over the corrected ``runs`` right under a stream of further corrections."""
 
-    def __init__(self, namespace: Namespace, first_runs: DataFrame):
+    def __init__(self, namespace: Namespace, runs: CorrectedRuns, totals: RunTotals):
         super().__init__(namespace)
-        self.first_runs = first_runs
-        self.runs = CorrectedRuns(namespace)
-        self.rates = SuccessRates(namespace)
+        self.runs, self.totals = runs, totals
 
     def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        self.runs.start_from(self.first_runs)
-        self.rates.refresh(self.runs)
+        self.totals.refresh(self.runs)
         return super().start(*streams, **trigger)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.runs.apply(batch)
-        self.rates.refresh(self.runs)
+        self.totals.refresh(self.runs)
 
     def read(self) -> DataFrame:
-        return self.rates.read()
+        return self.totals.read()

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from ovenroute.functions.decimals import MONEY
 from ovenroute.functions.times import hour_start
@@ -15,31 +14,22 @@ from ovenroute.sources.scratch import cached
 from ovenroute.sources.stored import StoredTable, by_month
 from ovenroute.streaming.job import StreamingJob
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# The state has a row for each period and menu item, whatever the number of orders. Every partition
+# of it writes a file in every batch, so it should have far fewer than a large join.
+STATE_PARTITIONS = 8
 
 
 class PeriodCounts(StreamingJob):
     """A streaming aggregation whose changed rows replace their stored ones after each batch.
 
-    The rows carry whole counts, not increments, so storing a batch twice does no harm.
+    The rows carry whole counts, not increments, so storing a batch twice does no harm. The state
+    gets the shuffle partitions of the stream's session; see ``session.with_partitions``.
     """
 
     output_mode = "update"
-    # The state has a row for each period and menu item, whatever the number of orders. Every
-    # partition of it writes a file in every batch, so it should have far fewer than a large join.
-    state_partitions = 8
     keys: list[str]
     table: StoredTable
 
-    def start(self, *streams: DataFrame, **trigger) -> StreamingQuery:
-        settings = streams[0].sparkSession.conf
-        usual = settings.get(_SHUFFLE_PARTITIONS)
-        settings.set(_SHUFFLE_PARTITIONS, self.state_partitions)
-        try:
-            return super().start(*streams, **trigger)
-        finally:
-            settings.set(_SHUFFLE_PARTITIONS, usual)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
             touched = self.table.partitions_of(changed)

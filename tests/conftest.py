@@ -34,6 +34,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """About 20,000 orders: enough for the models to be judged on held-out data."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", 4)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -1,8 +1,12 @@
 """Every query with an exact result, against its DuckDB statement, on three kinds of input."""
 
+from unittest.mock import patch
+
 import pytest
 
 from ovenroute.queries import all_queries, expected_sql
+from ovenroute.sources.scratch import Workspace
+from ovenroute.sources.stored import StoredTable
 from tests.comparing import assert_matches_sql, nulls_first
 from tests.together import start_together
 
@@ -26,10 +30,24 @@ SORTED_BY = {
 UNWANTED_IN_PLANS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InPandas")
 
 
+def check_plan(rows) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not [step for step in UNWANTED_IN_PLANS if step in plan]
+
+
+def checking_plan(write):
+    """A job's result is only read back, so the plans that matter are those that it writes."""
+
+    def checked(self, rows):
+        check_plan(rows)
+        return write(self, rows)
+
+    return checked
+
+
 def check(spark, name: str, data_dir: str) -> None:
     result = QUERIES[name](spark, data_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNWANTED_IN_PLANS if step in plan]
+    check_plan(result)
     rows = assert_matches_sql(result, name, data_dir)
     keys = [nulls_first(row[column] for column in SORTED_BY.get(name, [])) for row in rows]
     assert keys == sorted(keys)
@@ -38,7 +56,13 @@ def check(spark, name: str, data_dir: str) -> None:
 @pytest.fixture(scope="module")
 def outcome(request, spark):
     folders = {dataset: request.getfixturevalue(dataset) for dataset in DATASETS}
-    yield from start_together(request, lambda name, dataset: check(spark, name, folders[dataset]))
+    with (
+        patch.object(StoredTable, "_write", checking_plan(StoredTable._write)),
+        patch.object(Workspace, "store", checking_plan(Workspace.store)),
+    ):
+        yield from start_together(
+            request, lambda name, dataset: check(spark, name, folders[dataset])
+        )
 
 
 @pytest.mark.parametrize("name", EXACT)

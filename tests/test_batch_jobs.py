@@ -161,6 +161,7 @@ def test_a_correction_rewrites_only_the_folders_that_it_touches(tables, namespac
     runs.apply(data.raw("runner_order_changes"))
     pay.refresh(runs)
     kept = before & {*runs.table.folders, *pay.table.folders}
-    assert {Path(folder).name for folder in kept} == {"order_id_range=0", "month=2021-05"}
+    assert {Path(folder).name for folder in before - kept} == {"month=2021-09"}
+    assert runs.table.read(version=runs.table.latest.without(runs.table.version(1))).count() == 2
     paid = rows_of(pay.read().select("runner_id", "pay"))
     assert paid == [(1, Decimal("1.5")), (2, Decimal("0.3"))]

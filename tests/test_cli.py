@@ -1,5 +1,8 @@
 """The command line."""
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from ovenroute.cli import main
@@ -25,3 +28,30 @@ def test_a_job_stores_its_table_and_saves_its_result(spark, tables, namespace, t
     options = ["--output-dir", namespace.folder, "--save", saved, "--format", "json"]
     main(["order_ratings", data.folder, *options])
     assert rows_of(namespace.read("order_ratings")) == rows_of(spark.read.json(saved)) == [(1, 4)]
+
+
+@pytest.mark.parametrize(
+    "command, column, expected",
+    [
+        ("net_profit --km-rate 2", "total_paid_to_runners", [20]),
+        ("revenue_with_extras --extra-fee 0.25", "total_earned", [Decimal("20.5")]),
+        ("largest_delivered_order --top 2", "order_id", [1, 2]),
+        ("weekly_signups --anchor 2021-01-04", "week_start", [date(2021, 5, 31)]),
+        ("order_receipts --display-names 1=Big;9=None", "orderitem", ["Big", "Big"]),
+        ("order_item_labels --display-names 1=Big", "pizza_name", ["Plain", "Plain"]),
+        ("order_item_labels --display-names 1=Big", "orderitem", ["Big", "Big"]),
+        ("weekly_scenario_report --scenarios a,3,2.5,2021-01-01,2", "loss_runs", [1]),
+        ("refresh_runner_pay --id-range-width 2 --km-rate 1", "pay", [10]),
+    ],
+)
+def test_business_figures_can_be_set(spark, tables, tmp_path, command, column, expected):
+    data = tables(
+        customer_orders=[line(1, extras="1, 2"), line(2)],
+        runner_orders=[run(1), run(2)],
+        runners=[(1, date(2021, 6, 2))],
+        pizza_names=[(1, "Plain")],
+        pizza_prices=[(1, "veg", Decimal(10))],
+    )
+    main([*command.split(), data.folder, "--save", str(tmp_path / "saved")])
+    saved = spark.read.parquet(str(tmp_path / "saved"))
+    assert [value for (value,) in rows_of(saved.select(column))] == expected

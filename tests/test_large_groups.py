@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from ovenroute.operators import joins, menu
+from ovenroute.operators import baskets, corrections, joins, menu, tickets
 from ovenroute.operators.grouping import running_totals
 from ovenroute.operators.territories import connected_components
 from ovenroute.queries import all_queries
@@ -92,3 +92,21 @@ def test_components_of_a_long_chain_and_of_a_large_star(spark):
     components = connected_components(chain.union(star))
     spans = components.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
     assert rows_of(spans.drop("component")) == [(0, 500, 501), (1000, 31_000, 30_001)]
+
+
+def test_the_pairs_of_one_huge_order_are_made_by_several_tasks(spark):
+    basket = spark.range(1).selectExpr("sequence(1L, 3000L) AS ids", "1L AS weight")
+    pairs = baskets.count_pairs(basket)
+    assert pairs.count() == 3000 * 2999 // 2
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    before_spreading, _, _ = plan.partition("REPARTITION_BY_NUM")
+    assert before_spreading.count("Generate explode") == 2 < plan.count("Generate explode")
+
+
+def test_versions_and_receipts_of_busy_orders_are_the_same(spark, awkward_dir, monkeypatch):
+    def some_keys(rows, key):
+        return [row[key] for row in rows.groupBy(key).count().orderBy(F.desc("count")).take(5)]
+
+    for module, name in ((corrections, "run_version_history"), (tickets, "order_receipts")):
+        monkeypatch.setattr(module, "busy_keys", some_keys)
+        assert_matches_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
