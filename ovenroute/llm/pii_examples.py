@@ -67,6 +67,9 @@ def _example(random: Random, passage: str) -> Example:
     for _ in range(2):
         before, kind, after = re.split("[{}]", _pick(random, _CUED))
         value = _invent(random, kind)
+        # A long mix of capitals and digits gives itself away, whereas a plain hash is harmless.
+        if kind == "secret" and len(value) >= 16 and value != value.lower():
+            before, after = random.choice([(before, after), ("", "")])
         sentences.append([(before, None), (value, kind), (after, None)])
         for _ in range(random.randrange(3) if kind in ("name", "secret") else 0):
             before, after = _pick(random, _MENTIONS).split("{}")
@@ -104,7 +107,9 @@ def _invent(random: Random, kind: str) -> str:
             return letters(string.digits, 1, 4)
         case "digits":
             return letters(string.digits, 6, 19)
-        case "code" | "secret":
+        case "code":
+            return letters("0123456789abcdef", 7, 40)
+        case "secret":
             alphabet = random.choice(["abcdef", string.ascii_letters, string.ascii_uppercase])
             return letters(alphabet + string.digits * 2, 8, 40)
         case "name":

@@ -10,7 +10,7 @@ _LOWER, _UPPER, _DIGIT, _CAPITALISED = 1, 2, 4, 8
 _LINE_FEED = 1
 _MARKS = {b"\n": _LINE_FEED, b".!?": 2, b":=": 4, b",;": 8, b"-_/'\"": 16, b" \t\r": 0}
 _OTHER_MARK = 32
-_LENGTH_CLASS = np.array([0, 0, 0, 1, 1, 2, 2, 2, 3], np.uint8) << 4
+_LENGTH_CLASS = np.digitize(range(17), [3, 7, 16]).astype(np.uint8) << 4
 # Shapes and gaps both have six bits.
 _PAIRS = 64 * 64
 
