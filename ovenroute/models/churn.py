@@ -70,7 +70,8 @@ def _standing(day: int, horizon_days: int) -> str:
         "span": f"max(day) {before} - min(day) {before} + 1",
     }
     rounded = [
-        f"IF({sql} = 0, 0, exp(round(4 * ln({sql})) / 4)) AS {name}" for name, sql in figures.items()
+        f"IF({sql} = 0, 0, exp(round(4 * ln({sql})) / 4)) AS {name}"
+        for name, sql in figures.items()
     ]
     churned = f"count_if(day BETWEEN {day} AND {day + horizon_days - 1}) = 0 AS churned"
     return f"struct({', '.join(rounded)}, {churned})"

@@ -45,7 +45,9 @@ def segment_customers(
     layout = schema_of(customer_id=BIGINT, pizzas=BIGINT, features=VectorUDT())
     profiles = lines.sparkSession.read.schema(layout).parquet(*sorted(stored.inputFiles()))
     # The block solver fails if there are fewer different profiles than segments.
-    kmeans = KMeans(k=segments, predictionCol="segment", solver="row", maxIter=50, tol=1e-3, seed=seed)
+    kmeans = KMeans(
+        k=segments, predictionCol="segment", solver="row", maxIter=50, tol=1e-3, seed=seed
+    )
     return kmeans.fit(profiles).transform(profiles).select("customer_id", "pizzas", "segment")
 
 
@@ -85,12 +87,11 @@ def recommend_pizzas(
         pull="sum(pull)",
         is_new="count(pull) = count(*)",
     )
-    place = "row_number() OVER (PARTITION BY basket ORDER BY share + pull / 1e6 DESC, rank) AS place"
-    best = join_small(candidates.where("is_new"), menu, "rank").selectExpr("basket", "pizza_id", place)
-    lists = summarise(
-        best.where(f"place <= {top:d}"), "basket", best="collect_list(struct(place, pizza_id))"
-    )
-    return join_small(customers, materialize(lists), "basket").selectExpr("customer_id", "inline(best)")
+    place = F.expr("row_number() OVER (PARTITION BY basket ORDER BY share + pull / 1e6 DESC, rank)")
+    best = join_small(candidates.where("is_new"), menu, "rank").withColumn("place", place)
+    listed = "collect_list(struct(place, pizza_id))"
+    lists = materialize(summarise(best.where(f"place <= {top:d}"), "basket", best=listed))
+    return join_small(customers, lists, "basket").selectExpr("customer_id", "inline(best)")
 
 
 def _strongest_pulls(baskets: DataFrame, menu: DataFrame, neighbours: int) -> DataFrame:

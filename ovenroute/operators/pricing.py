@@ -129,8 +129,8 @@ def daily_profit(
 def revenue_rollup(lines: DataFrame, runs: DataFrame, prices: DataFrame) -> DataFrame:
     """Takings by order month, label and pizza, with subtotals; ``level`` tells them apart."""
     month = month_start("order_time").alias("order_month")
-    driven = join_lookup(lines.select("order_id", month, "pizza_id"), runs.where(DRIVEN), "order_id")
-    sold = summarise(driven, "order_month", "pizza_id", sold="count(*)")
+    driven = join_lookup(lines, runs.where(DRIVEN), "order_id")
+    sold = summarise(driven, month, "pizza_id", sold="count(*)")
     priced = with_prices(sold, prices).where("cents IS NOT NULL")
     levels = priced.rollup("order_month", "label", "pizza_id").agg(
         F.expr("array('pizza', 'label', 'month', 'total')[bit_count(grouping_id())] AS level"),

@@ -45,7 +45,7 @@ def order_ratings(ratings: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def judge_marks(ratings: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each different mark with its ``outcome``: ``stored`` if it is valid, or else why it is not."""
+    """Each different mark with its ``outcome``: ``stored`` if it is valid, or else why not."""
     outcome = f"""CASE WHEN order_id IS NULL OR rating IS NULL THEN 'incomplete'
                        WHEN rating NOT BETWEEN {LOWEST_MARK} AND {HIGHEST_MARK} THEN 'out_of_range'
                        WHEN ratable IS NULL THEN 'no_run'

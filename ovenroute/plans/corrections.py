@@ -17,10 +17,7 @@ from ovenroute.operators.corrections import (
 from ovenroute.operators.joins import broadcast_if_small, large
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import BIGINT, schema_of
-from ovenroute.sources.stored import StoredTable
-
-# Each batch adds a folder to the ranges it touches. Beyond this many, they are joined into one.
-MOST_FOLDERS = 16
+from ovenroute.sources.stored import MOST_FOLDERS, StoredTable
 
 _WEIGHTED_RUNS = StructType([*TRACKED_RUNS, *schema_of(weight=BIGINT)])
 

@@ -103,7 +103,7 @@ def _clean_table(table: StoredTable, name: str, as_loaded: bool) -> DataFrame:
         _store_clean(table, name, found, **table.notes)
     before = null_counts(found, columns)
     if as_loaded and "counts_as_loaded" in table.notes:
-        noted = list_constant(table.notes["counts_as_loaded"], f"array<{before.schema.simpleString()}>")
-        before = table.spark.range(1).select(F.inline(noted))
+        noted, layout = table.notes["counts_as_loaded"], f"array<{before.schema.simpleString()}>"
+        before = table.spark.range(1).select(F.inline(list_constant(noted, layout)))
     after = null_counts(table.read(), columns).toDF("column_name", "rows_after", "nulls_after")
     return before.toDF("column_name", "rows_before", "nulls_before").join(after, "column_name")

@@ -22,8 +22,9 @@ class RatingBook:
     """The valid marks, each once, and apart from them the invalid ones with their ``outcome``."""
 
     def __init__(self, namespace: Namespace):
-        self.valid = namespace.table("ratings", _MARK, namespace.by_id("order_id"))
-        self.set_aside = namespace.table("set_aside_ratings", _SET_ASIDE, namespace.by_id("order_id"))
+        by_order = namespace.by_id("order_id")
+        self.valid = namespace.table("ratings", _MARK, by_order)
+        self.set_aside = namespace.table("set_aside_ratings", _SET_ASIDE, by_order)
 
     def add(self, ratings: DataFrame, runs: DataFrame) -> None:
         """Append the marks of a batch that are new. Earlier ones are never rewritten."""

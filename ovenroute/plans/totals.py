@@ -81,7 +81,9 @@ class WeeklyPay(RunTotals):
     keys = ("runner_id", "week_start")
     sums = ("runs", "total_km")
 
-    def __init__(self, namespace: Namespace, km_rate: Decimal = KM_RATE, anchor: date = WEEK_ANCHOR):
+    def __init__(
+        self, namespace: Namespace, km_rate: Decimal = KM_RATE, anchor: date = WEEK_ANCHOR
+    ):
         schema = schema_of(
             runner_id=BIGINT, week_start=DATE, runs=BIGINT, total_km=TOTAL, pay=DecimalType(20, 3)
         )

@@ -50,7 +50,7 @@ class Workspace:
         self.release()
 
     def store(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once into a new folder, which at the latest goes with the application."""
+        """Compute ``rows`` once into a new folder, which never outlives the application."""
         folder = self._files.new_path(self._shared)
         self._folders.append(folder)
         rows.write.parquet(folder)

@@ -25,6 +25,8 @@ from ovenroute.sources.schemas import conform
 
 # A version stays readable for this many further commits, for readers that are under way.
 KEPT_VERSIONS = 8
+# Each batch adds a folder to the partitions it touches. Beyond this many, jobs join them into one.
+MOST_FOLDERS = 16
 
 _WHOLE_TABLE = ""
 
@@ -47,12 +49,15 @@ class Partitioning:
     @property
     def key(self) -> str:
         """SQL for the name of a row's partition."""
-        return f"concat({self.expression}, '/', {self.inner.key})" if self.inner else self.expression
+        if not self.inner:
+            return self.expression
+        return f"concat({self.expression}, '/', {self.inner.key})"
 
 
 def by_month(column: str, name: str = "month", inner: Partitioning | None = None) -> Partitioning:
     """One folder for each ``yyyy-MM`` of a date or time column, and one called ``undated``."""
-    return Partitioning(name, f"coalesce(left(CAST(date({column}) AS STRING), 7), 'undated')", inner)
+    month = f"coalesce(left(CAST(date({column}) AS STRING), 7), 'undated')"
+    return Partitioning(name, month, inner)
 
 
 def by_id_range(column: str, width: int) -> Partitioning:
@@ -145,7 +150,7 @@ class StoredTable:
         A job frees only what it wrote in the same run, so deleting these is left to the operator.
         """
         oldest_kept = max(self.latest.number - KEPT_VERSIONS, 0)
-        listed = {f for number in range(oldest_kept) for f in self.version(number).partition_of_folder}
+        listed = set().union(*(self.version(n).partition_of_folder for n in range(oldest_kept)))
         expired = sorted(listed - self.version(oldest_kept).partition_of_folder.keys())
         return list(filter(self._files.exists, (f"{self.path}/{folder}" for folder in expired)))
 

@@ -25,8 +25,8 @@ def arrivals(
 
     A table that is a folder is read where it is, and files added later follow. Spark cannot read a
     single file in parts, so such a table is copied, in pieces, into the job's ``namespace``. Rows
-    that the file has gained by a later run follow too. If it has lost or changed any, which a stream
-    cannot take back, ``ValueError`` is raised.
+    that the file has gained by a later run follow too. If it has lost or changed any, which a
+    stream cannot take back, ``ValueError`` is raised.
     """
     opening = [partial(_open, data, namespace, table, batches) for table in tables]
     return run_together(data.spark, opening)

@@ -10,9 +10,7 @@ from ovenroute.operators.cleaning import clean_runs
 from ovenroute.operators.joins import large
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import BIGINT, CLEAN_RUNS, schema_of
-
-# Each batch adds a folder to the ranges it touches. Beyond this many, they are joined into one.
-MOST_FOLDERS = 16
+from ovenroute.sources.stored import MOST_FOLDERS
 
 
 class BatchLog:

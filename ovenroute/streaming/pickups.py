@@ -52,16 +52,11 @@ class OrderPickups(StreamingJob):
         """A batch's lines with all stored runs, and earlier lines with the batch's runs."""
         lines, runs = self.lines.table.read(partitions), self.runs.table.read(partitions)
         is_new, is_earlier = f"batch_id = {batch_id:d}", f"batch_id < {batch_id:d}"
-        busy = busy_keys(lines, "order_id")
-        of_new_lines, of_new_runs = (
-            join_lookup(some_lines.drop("batch_id"), some_runs.drop("batch_id"), "order_id", busy=busy)
-            for some_lines, some_runs in [
-                (lines.where(is_new), runs),
-                (lines.where(is_earlier), runs.where(is_new)),
-            ]
-        )
+        join = partial(join_lookup, key="order_id", busy=busy_keys(lines, "order_id"))
         return (
-            of_new_lines.union(of_new_runs)
+            join(lines.where(is_new), runs)
+            .union(join(lines.where(is_earlier), runs.where(is_new)))
+            .drop("batch_id")
             .withColumn("wait_seconds", seconds_between("order_time", "pickup_time"))
             .where(f"wait_seconds BETWEEN 0 AND {60 * self.max_minutes:d}")
         )

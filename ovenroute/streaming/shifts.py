@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from ovenroute.functions.runs import PICKED_UP
+from ovenroute.functions.times import month_start
+from ovenroute.operators.grouping import summarise
 from ovenroute.operators.shifts import BREAK_MINUTES, merge_shifts, shift_pieces
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import BIGINT, TIME, TOTAL, schema_of
@@ -39,12 +42,26 @@ class RunnerShifts(StreamingJob):
         self.shifts.replace_partitions(months, merged, batch_id=batch_id)
 
     def _months_in_reach(self, new_runs: DataFrame) -> set[str]:
-        """A pickup can only join a shift that ends at most one break before it, or later."""
-        earliest_end = new_runs.selectExpr(
-            f"min(pickup_time) - INTERVAL {self.break_minutes:d} MINUTES AS last_pickup"
+        """The months with a shift that lies within one break of some month's new pickups.
+
+        A shift is stored by its end and may be months long, so later months are searched for such
+        shifts, through the files' statistics, but are not rewritten if they have none.
+        """
+        pause = f"INTERVAL {self.break_minutes:d} MINUTES"
+        spans = summarise(
+            new_runs.where(PICKED_UP),
+            month_start("pickup_time"),
+            opens=f"string(min(pickup_time) - {pause})",
+            closes=f"string(max(pickup_time) + {pause})",
+        ).collect()
+        later = {m for m in self.shifts.partitions if any(m >= span.opens[:7] for span in spans)}
+        if not later:
+            return later
+        in_reach = " OR ".join(
+            f"last_pickup >= TIMESTAMP_NTZ'{opens}' AND first_pickup <= TIMESTAMP_NTZ'{closes}'"
+            for _, opens, closes in spans
         )
-        first = self.shifts.partitions_of(earliest_end.dropna())
-        return {month for month in self.shifts.partitions if first and month >= min(first)}
+        return self.shifts.partitions_of(self.shifts.read(later).where(in_reach))
 
     def read(self) -> DataFrame:
         return self.shifts.read()

@@ -289,7 +289,8 @@ def test_churn_risk_ranks_customers_and_is_calibrated(sample):
                NOT bool_or(order_time >= '{CUTOFF}' AND order_time < DATE '{CUTOFF}' + 28)
         FROM customer_orders WHERE customer_id IS NOT NULL
         GROUP BY customer_id HAVING last_order IS NOT NULL"""
-    assert_same_rows(rows_of(scored.drop("risk")), connect(sample.folder).execute(expected).fetchall())
+    with connect(sample.folder) as connection:
+        assert_same_rows(rows_of(scored.drop("risk")), connection.sql(expected).fetchall())
 
 
 def test_later_lines_do_not_affect_the_churn_risk(sample):

@@ -92,7 +92,7 @@ def test_another_rate_rebuilds_the_pay(spark, tables, namespace):
         assert rows_of(paid.select("pay")) == [(5 * rate,)]
 
 
-def test_compaction_drops_replaced_runs_and_leaves_the_pay(spark, awkward_dir, namespace, monkeypatch):
+def test_compaction_drops_only_the_replaced_runs(spark, awkward_dir, namespace, monkeypatch):
     monkeypatch.setattr(corrections, "MOST_FOLDERS", 1)
     pay = jobs.refresh_runner_pay(spark, awkward_dir, namespace.folder)
     assert_matches_sql(pay, "refresh_runner_pay", awkward_dir)

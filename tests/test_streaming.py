@@ -6,9 +6,11 @@ import pytest
 
 from ovenroute.dataset import Dataset
 from ovenroute.queries import streams
+from ovenroute.sources.namespace import Namespace
 from ovenroute.streaming import logs
 from ovenroute.streaming.arrivals import BACKLOG_BATCHES, arrivals
 from ovenroute.streaming.overdue import OverdueOrders
+from ovenroute.streaming.pickups import OrderPickups
 from ovenroute.streaming.runs import CleanRuns
 from tests.comparing import assert_matches_sql, rows_of
 from tests.made_up import MENU, at, change, deletion, line, run, write_file
@@ -84,6 +86,14 @@ def test_either_side_of_a_pickup_may_come_first(landing):
     assert [(row[0], row[-1]) for row in matches] == [(1, 600), (1, 600), (2, 600)]
 
 
+def test_pickups_are_joined_with_the_batch_filter_at_the_scans(spark, landing):
+    landing.after(streams.stream_order_pickups, customer_orders=[line(1)], runner_orders=[run(1)])
+    job = OrderPickups(Namespace(spark, f"{landing.output}/stream_order_pickups"))
+    plan = job.new_matches({"0"}, 7)._jdf.queryExecution()
+    shown = spark._jvm.PythonSQLUtils.explainString(plan, "formatted")
+    assert (shown.count("EqualTo(batch_id,7)"), shown.count("LessThan(batch_id,7)")) == (2, 1)
+
+
 def test_later_rows_clear_an_overdue_order_and_can_bring_it_back(landing):
     def reasons(**rows) -> list[str]:
         return [row[-1] for row in landing.after(streams.stream_overdue_orders, **rows)]

@@ -35,8 +35,9 @@ def test_correction_impact(tables):
 
 
 def test_revenue_reconciliation(tables):
+    lines = [line(1), line(1, pizza=99), line(2, pizza=3), line(3), line(4), line(None)]
     data = tables(
-        customer_orders=[line(1), line(1, pizza=99), line(2, pizza=3), line(3), line(4), line(None)],
+        customer_orders=lines,
         runner_orders=[run(1), run(2, distance="?"), run(3, distance=None, cancellation="no")],
         pizza_prices=PRICES,
     )
@@ -64,8 +65,9 @@ def test_runner_shift_summary(tables):
 
 
 def test_order_receipts(tables):
+    lines = [line(1, extras="7, 8")] * 2 + [line(1, pizza=3), line(1, pizza=99), line(2)]
     data = tables(
-        customer_orders=[line(1, extras="7, 8")] * 2 + [line(1, pizza=3), line(1, pizza=99), line(2)],
+        customer_orders=lines,
         runner_orders=[run(1), run(2, distance=None)],
         pizza_names=[(1, "Harbour"), (3, "Meadow")],
         pizza_toppings=[(7, "Leek")],
