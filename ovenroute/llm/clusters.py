@@ -25,7 +25,9 @@ class Clustering:
     threshold: float
 
     @classmethod
-    def fit(cls, sample: np.ndarray, cells: int, threshold: float, core_share: float) -> "Clustering":
+    def fit(
+        cls, sample: np.ndarray, cells: int, threshold: float, core_share: float
+    ) -> "Clustering":
         """Fit about ``cells`` cells, and a core for each group with ``core_share`` of the sample.
 
         A group of near copies counts as one point, or many centroids would fall inside it.

@@ -63,9 +63,9 @@ def dedup_embeddings(
     and the ``audited_recall`` of the index. No link is below the threshold. If the recall cannot be
     reached, ``RuntimeError`` is raised.
 
-    Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing, nor
-    do vectors of different lengths. Equal vectors always link. Rows without an id are left out, and
-    rows that share one count once, with the greatest of their vectors. No rows give no rows.
+    Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
+    nor do vectors of different lengths. Equal vectors always link. Rows without an id are left out,
+    and rows that share one count once, with the greatest of their vectors. No rows give no rows.
     """
     given = embeddings.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "embedding")
     rows = one_per_id(given, "vec_id", "embedding").withColumn("digest", F.expr(_DIGEST_SQL))
@@ -94,7 +94,7 @@ def _verdicts(work: Workspace, rows: DataFrame, judged: DataFrame, recall: float
     groups = judged.selectExpr(
         "digest", "n_links + copies - 1 AS n_links", "coalesce(component, id) AS component"
     )
-    return attach(work, rows.drop("embedding"), groups.where("n_links > 0"), "digest", "left").select(
+    return attach(work, rows, groups.where("n_links > 0"), "digest", "left").select(
         "vec_id",
         F.expr("coalesce(n_links, 0) AS n_links"),
         F.expr("coalesce(component, vec_id) AS component_id"),
@@ -124,12 +124,14 @@ def _linked_points(
         "id BIGINT, edges ARRAY<BIGINT>",
     )
     graph = summarise(edges, "id", edges="array_distinct(flatten(collect_list(edges)))")
+    partners = "outer_shards + IF(shard < outer_shards, core_shards, 0)"
     tiles = members.join(graph, "id").selectExpr(
-        *("cell", *placed.columns, "edges", "shard"),
-        "explode(sequence(0, outer_shards - 1 + IF(shard < outer_shards, core_shards, 0))) AS other",
+        "cell", *placed.columns, "edges", "shard", f"explode(sequence(0, {partners} - 1)) AS other"
     )
     found = map_groups(
-        tiles.selectExpr("*", "least(shard, other) AS asking", "greatest(shard, other) AS searched"),
+        tiles.withColumns(
+            {"asking": F.least("shard", "other"), "searched": F.greatest("shard", "other")}
+        ),
         ["cell", "asking", "searched"],
         partial(_search_tile, threshold, settings.graph.beam),
         "id BIGINT, n_links BIGINT, leader BIGINT",
@@ -137,7 +139,8 @@ def _linked_points(
     if len(clustering.cores):
         found = found.union(_core_links(work, placed))
     found, size = work.store_measuring(found, rows="count(*)")
-    components = connected_components(work, found.selectExpr("id AS a", "leader AS b"), size["rows"])
+    links = found.selectExpr("id AS a", "leader AS b")
+    components = connected_components(work, links, size["rows"])
     return summarise(found, "id", n_links="sum(n_links)").join(components, "id")
 
 
@@ -185,7 +188,8 @@ def _core_links(work: Workspace, placed: DataFrame) -> DataFrame:
 
 def _audit(judged: DataFrame, count: int, threshold: float, sample_size: int) -> float:
     """The share of a sample's true links that were found: in all, or on average if that is less."""
-    probes = bounded_sample(judged.select("id", "embedding", "n_links"), count, sample_size, "1, id")
+    # The lot differs from that of the clusters' sample.
+    probes = bounded_sample(judged.drop("digest"), count, sample_size, "1, id")
     counted = map_partitions(
         judged.select("id", "copies", "embedding"),
         partial(_count_true_links, probes, threshold),
@@ -257,7 +261,8 @@ def _search_tile(threshold: float, beam: int, tile: pa.Table) -> dict:
 def _candidates(tile: pa.Table, vectors: np.ndarray, least_cosine: float, beam: int):
     """The pairs of the tile's rows, each once, that the searches find within range."""
     shards = tile["shard"].to_numpy()
-    asking, searched = (np.flatnonzero(shards == tile[x][0].as_py()) for x in ("asking", "searched"))
+    asking = np.flatnonzero(shards == tile["asking"][0].as_py())
+    searched = np.flatnonzero(shards == tile["searched"][0].as_py())
     if not len(searched):
         return searched, searched
     points, graph = vectors[searched], _united_graph(tile.select(["id", "edges"]).take(searched))

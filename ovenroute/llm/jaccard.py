@@ -100,11 +100,8 @@ def _groups(texts: DataFrame, words: int, threshold: float, block_bytes: int) ->
         postings = _prefixes(shared, sets.where("id = original"), least)
         groups = similar_groups(work, postings, sets_of, partial(_join_tile, least), block_bytes)
         grouped = attach(work, sets, groups.toDF("original", "component"), "original", "left")
-        return materialize(
-            grouped.selectExpr(
-                "id AS doc_id", "size AS n_shingles", "coalesce(component, original) AS component_id"
-            )
-        )
+        result = grouped.selectExpr("id", "size", "coalesce(component, original)")
+        return materialize(result.toDF("doc_id", "n_shingles", "component_id"))
 
 
 def _prefixes(shared: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:

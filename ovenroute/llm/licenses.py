@@ -70,8 +70,8 @@ def scan_licenses(documents: DataFrame, rules: Sequence[Rule] | None = None) ->
 
     Words are runs of ASCII letters and digits and of all other characters beyond ASCII, with A to Z
     lower-cased. Places count words from 0, and an ``end`` is exclusive. One pass finds the keywords
-    in a whole text, and only their rules are run. A detection gives way to any that overlaps it with
-    a higher priority, or contains it with the same; of equals, the earlier rule wins.
+    in a whole text, and only their rules are run. A detection gives way to any that overlaps it
+    with a higher priority, or contains it with the same; of equals, the earlier rule wins.
 
     A null or empty text has no words. Rows that are repeated or have no id are scanned like others.
     """

@@ -18,7 +18,8 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 # Sorts sources by code point with null last, and gives null a key that joins.
 _SOURCE_KEY = "coalesce(concat('0', source), '1')"
-_ROW_WORDS = 20
+# The room that a row takes, in words of usual length.
+_BULK = "coalesce(octet_length(text), 0) div 6 + 20"
 
 
 def plan_mix(
@@ -90,6 +91,7 @@ def _sized(documents: DataFrame, seed: int, *carried: str) -> DataFrame:
         *carried,
         f"{_SOURCE_KEY} AS source_key",
         f"CAST(size({WORDS_SQL}) AS BIGINT) AS size",
+        f"{_BULK} AS bulk",
         f"xxhash64({seed:d}, doc_id, text) AS lot",
     )
 
@@ -113,7 +115,7 @@ def _draw(
 ) -> DataFrame:
     """Add each row's ``copies``, and the figures of its source."""
     with Workspace(sized.sparkSession) as work:
-        strata = f"ceil(sum(size + {_ROW_WORDS}) / {stratum_words:d})"
+        strata = f"ceil(sum(bulk) / {stratum_words:d})"
         sources = work.store(summarise(sized, "source_key", source_size="sum(size)", strata=strata))
         targets = fill_targets(work.store(_weighted(sources, weights)), max_epochs, budget)
         rows = attach(Workspace(sized.sparkSession), sized, targets, "source_key")

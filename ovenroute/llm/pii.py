@@ -34,11 +34,11 @@ def train_tagger(
 def find_personal_data(documents: DataFrame, tagger: SkipChainTagger) -> DataFrame:
     """For each row: ``doc_id`` and the ``spans`` of personal data in its whole text.
 
-    A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. They are in order of
-    kind (email, ip, card, phone, then the tagger's), then of start. All spans found by their form
-    stay, and the tagger adds those that overlap none of them. There is no shuffle.
+    A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points. They are in order
+    of kind (email, ip, card, phone, then the tagger's), then of start. All spans found by their
+    form stay, and the tagger adds those that overlap none of them. There is no shuffle.
 
-    A null or empty text has no spans. Rows that are repeated or have no id are searched like others.
+    A null or empty text has no spans. Rows that are repeated or have no id are searched too.
     """
     return map_batches(ids_and_texts(documents), partial(find_in_batch, tagger), _SCHEMA)
 

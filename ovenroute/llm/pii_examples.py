@@ -1,7 +1,7 @@
 """Annotated examples for the entity tagger, for corpora that have no annotations of their own.
 
-Sentences with invented names, addresses, secrets and id numbers are set into passages of the corpus,
-along with look-alikes that are not personal. All such values are drawn at random.
+Sentences with invented names, addresses, secrets and id numbers are set into passages of the
+corpus, along with look-alikes that are not personal. All such values are drawn at random.
 """
 
 import re
@@ -31,7 +31,8 @@ IBAN: {id}|account number: {id}|Ausweisnummer {id}|numéro de passeport {id}|DNI
 _MENTIONS = "{}|{} said so.|{} agreed|with {}|and {},|by {}.|{}'s|avec {}|mit {}|con {}|, {}"
 _LOOK_ALIKES = """
 in {proper}|the {proper} {proper}|{proper}|{proper} {proper}|from {proper} to {proper}|at {proper}.
-{proper} {proper} {proper} {proper}|St {proper}|{proper}, {proper}|under the {proper} {proper} License,
+{proper} {proper} {proper} {proper}|St {proper}|{proper}, {proper}
+under the {proper} {proper} License,
 version {number}.{number}|page {number}|{number} {proper}|{proper} {number}|{number}|{digits}
 order {digits}|{digits} {digits}|commit {code}|sha256: {code}|{code}|width={number}|id={code}
 {number}-{number}-{number}|{number}.{number}.{number}.{number}|+{number} ({number}) {digits}

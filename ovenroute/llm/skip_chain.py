@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from ovenroute.llm.pii_examples import Example
-from ovenroute.llm.ragged import find_in, runs_of, sums_of
+from ovenroute.llm.ragged import runs_of, sums_of
 from ovenroute.llm.word_features import WordFeatures
 
 # Log-odds at the gate: of a word with unseen features, from which a word is in the field, and from
@@ -177,7 +177,8 @@ def _descend(gradients: Callable, parameters: list[np.ndarray]) -> list[np.ndarr
     """AdaGrad with momentum, and a Gaussian prior on all parameters."""
     squares, speeds = ([np.zeros_like(values) for values in parameters] for _ in range(2))
     for _ in range(_TRAINING_STEPS):
-        for values, slope, square, speed in zip(parameters, gradients(*parameters), squares, speeds):
+        slopes = gradients(*parameters)
+        for values, slope, square, speed in zip(parameters, slopes, squares, speeds):
             slope = slope + _PENALTY * values
             square += slope**2
             speed[:] = 0.85 * speed + slope / np.sqrt(square + 1)

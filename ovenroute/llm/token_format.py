@@ -35,8 +35,9 @@ class TokenFileWriter:
         self._counts.append(counts)
         self.n_tokens += len(ids)
         pending = np.concatenate([self._pending, ids])
-        whole_blocks, self._pending = np.split(pending, [len(pending) // BLOCK_VALUES * BLOCK_VALUES])
-        self._write_blocks(whole_blocks)
+        in_whole_blocks = len(pending) // BLOCK_VALUES * BLOCK_VALUES
+        self._write_blocks(pending[:in_whole_blocks])
+        self._pending = pending[in_whole_blocks:]
 
     def finish(self) -> None:
         self._write_blocks(self._pending)
@@ -45,7 +46,8 @@ class TokenFileWriter:
         has_id = doc_ids.is_valid().to_numpy(zero_copy_only=False)
         steps = np.diff(doc_ids.fill_null(0).to_numpy(), prepend=0)
         documents, _ = simple8b.encode(np.concatenate([*self._counts, has_id, steps]))
-        for section in (offsets, documents, np.array([len(offsets) - 1, len(documents), _SIGNATURE])):
+        trailer = np.array([len(offsets) - 1, len(documents), _SIGNATURE])
+        for section in (offsets, documents, trailer):
             self._write(section)
 
     def _write_blocks(self, ids: np.ndarray) -> None:

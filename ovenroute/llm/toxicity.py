@@ -19,7 +19,7 @@ _DISCOUNT = 0.75
 # Added to a text's length, so that one word cannot give a tiny text an extreme margin.
 _PRIOR_WORDS = 50
 _MARGIN_STEP = 0.002
-_SLOPE_PENALTY = 1e-4
+_RIDGE = 1e-4
 
 
 @dataclass(frozen=True)
@@ -33,7 +33,9 @@ class ToxicityModel:
     intercept: float = 0.0
 
     @classmethod
-    def fit(cls, documents: DataFrame, labels: DataFrame, expressions: int = 8192) -> "ToxicityModel":
+    def fit(
+        cls, documents: DataFrame, labels: DataFrame, expressions: int = 8192
+    ) -> "ToxicityModel":
         """Learn from the whole texts of all documents that ``labels`` gives a ``toxic`` of 0 or 1.
 
         The models know at most ``expressions`` words and stems. Null labels and ids teach nothing,
@@ -114,13 +116,13 @@ def _calibrate(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) ->
 
     def loss(curve: np.ndarray) -> float:
         odds = inputs @ curve
-        return weights @ (np.logaddexp(0, odds) - targets * odds) + _SLOPE_PENALTY * curve @ curve / 2
+        return weights @ (np.logaddexp(0, odds) - targets * odds) + _RIDGE * curve @ curve / 2
 
     curve = np.zeros(2)
     for _ in range(50):
         chances = np.exp(-np.logaddexp(0, -inputs @ curve))
-        gradient = inputs.T @ (weights * (chances - targets)) + _SLOPE_PENALTY * curve
-        bend = (inputs.T * (weights * chances * (1 - chances))) @ inputs + _SLOPE_PENALTY * np.eye(2)
+        gradient = inputs.T @ (weights * (chances - targets)) + _RIDGE * curve
+        bend = (inputs.T * (weights * chances * (1 - chances))) @ inputs + _RIDGE * np.eye(2)
         step = np.linalg.solve(bend, gradient)
         curve = min((curve - step / 4**damping for damping in range(6)), key=loss)
     return float(curve[0]), float(curve[1])

@@ -88,7 +88,8 @@ class WordFeatures:
         starts, ends = self._words.starts, self._words.ends
         words = np.flatnonzero((self._shapes & (_CAPITALISED | _DIGIT) > 0) & (ends - starts > 2))
         starts, ends = starts[words], ends[words]
-        ends = np.where(self._shapes[words] & _DIGIT, ends, np.minimum(ends, starts + _LIKENESS_BYTES))
+        stem_ends = np.minimum(ends, starts + _LIKENESS_BYTES)
+        ends = np.where(self._shapes[words] & _DIGIT, ends, stem_ends)
         return words, hash_ranges(self._lowered, starts, ends) + scramble(self._owners[words])
 
     def words_within(self, number: int, text: str, start: int, end: int) -> slice:

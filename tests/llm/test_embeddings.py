@@ -23,7 +23,8 @@ def crowded_vectors() -> np.ndarray:
     partners = loners[:150] + 0.3 * random.normal(size=(150, 32))
     loose = loners[200] + 0.22 * random.normal(size=(80, 32))
     tight = loners[201] + 0.11 * random.normal(size=(400, 32))
-    together = np.concatenate([loners, partners, loose, tight, tight[:9], loners[-9:], 2 * loners[:3]])
+    copies = tight[:9], loners[-9:], 2 * loners[:3]
+    together = np.concatenate([loners, partners, loose, tight, *copies])
     return random.permutation(together).astype(np.float32)
 
 
@@ -77,7 +78,8 @@ def test_a_search_from_the_medoid_finds_near_copies_without_meeting_most_nodes()
     points = unit(random.normal(size=(1500, 16))).astype(np.float32)
     graph = vamana.build_graph(points, vamana.GraphSettings())
     queries = unit(points[:100] + 0.05 * random.normal(size=(100, 16))).astype(np.float32)
-    met = vamana.greedy_search(points, graph, queries, np.full((100, 1), vamana.medoid_of(points)), 12)
+    starts = np.full((100, 1), vamana.medoid_of(points))
+    met = vamana.greedy_search(points, graph, queries, starts, beam=12)
     assert np.mean(met.argmax(axis=1) == np.arange(100)) >= 0.95
     assert np.mean(met > -2) < 0.4
 

@@ -76,8 +76,8 @@ def test_message_passing_is_exact_on_a_tree():
     field = Field(np.arange(4), np.arange(4)[None], np.ones(4, bool), left, right, ties)
     exact = np.zeros((4, 3))
     for labels in map(np.array, product(range(3), repeat=4)):
-        score = weights[range(4), labels].sum() + potentials[ties, labels[left], labels[right]].sum()
-        exact[range(4), labels] += np.exp(score)
+        scores = [*weights[range(4), labels], *potentials[ties, labels[left], labels[right]]]
+        exact[range(4), labels] += np.exp(sum(scores))
     assert field.marginals(weights, potentials)[0] == pytest.approx(exact / exact[0].sum())
 
 

@@ -33,7 +33,8 @@ def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, tmp_path, m
     assert ids[3][:12] == sorted([0, 1, 2, 3] * 3) and len(ids[3]) == 40
     assert sorted(piece.doc_id for piece in pieces) == ids[3]
 
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, pytest.fail) for n, _ in corpus_pipeline.STAGES])
+    failing = [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", failing)
     assert corpus_pipeline.run(spark, str(tmp_path), output).collect() == pieces
 
 

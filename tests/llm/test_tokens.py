@@ -127,14 +127,17 @@ def test_packed_sequences_are_gapless_nearly_full_and_hold_every_token(spark, po
         for doc_id, ids in ((doc_id, ids_of(NAMES[1], text)) for doc_id, text in ROWS)
         for start in range(0, len(ids), 1024)
     ]
-    assert sorted((str(p.doc_id), p.piece, p.start, unpacked(p.ids)) for p in pieces) == sorted(expected)
+    found = [(str(row.doc_id), row.piece, row.start, unpacked(row.ids)) for row in pieces]
+    assert sorted(found) == sorted(expected)
     sequences = defaultdict(bytes)
     for piece in pieces:
-        assert (4 * piece.offset, 4 * piece.length) == (len(sequences[piece.sequence_id]), len(piece.ids))
+        assert 4 * piece.offset == len(sequences[piece.sequence_id])
+        assert 4 * piece.length == len(piece.ids)
         sequences[piece.sequence_id] += piece.ids
     assert max(map(len, sequences.values())) <= 4 * 1024
     assert len(sequences) <= 1.03 * sum(piece.length for piece in pieces) / 1024
-    assert dict(packing.assemble_sequences(packed).select("sequence_id", "ids").collect()) == sequences
+    assembled = packing.assemble_sequences(packed).select("sequence_id", "ids")
+    assert dict(assembled.collect()) == sequences
 
 
 def test_the_token_stream_reports_checksums_of_what_was_written(spark, tmp_path):

@@ -48,4 +48,5 @@ def test_unseen_forms_of_a_stem_count_and_the_words_of_a_copied_text_do_not(spar
 def test_with_one_class_every_text_gets_the_same_low_score(spark):
     table = documents(spark, [(n, prose(Random(n), 20 * n)) for n in range(9)])
     model = ToxicityModel.fit(table, spark.createDataFrame([(n, 0) for n in range(9)], LABELS))
-    assert [row.score for row in model.score(table).collect()] == pytest.approx([1 / 11] * 9, abs=1e-3)
+    scores = [row.score for row in model.score(table).collect()]
+    assert scores == pytest.approx([1 / 11] * 9, abs=1e-3)
