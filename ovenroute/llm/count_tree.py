@@ -11,7 +11,7 @@ from fractions import Fraction
 import numpy as np
 
 from ovenroute.llm.linking import Tile
-from ovenroute.llm.ragged import find_in, from_binary, offsets_of, owners_of, ranges, sums_of
+from ovenroute.llm.ragged import find_in, offsets_of, owners_of, ranges, sums_of
 
 _LEAF_POINTS = 8
 _FAN_OUT = 4
@@ -78,7 +78,8 @@ class CountTree:
         if len(probes):
             own, sizes = self._tokens[self._starts[point] :][:size], self._sizes[probes]
             is_shared = find_in(own, self._tokens[ranges(self._starts[probes], sizes)]) >= 0
-            tile.link(point, probes[_is_similar(sums_of(is_shared, sizes), sizes + size, threshold)])
+            for partner in probes[_is_similar(sums_of(is_shared, sizes), sizes + size, threshold)]:
+                tile.link(point, partner)
 
 
 def _is_similar(shared: np.ndarray, both_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:

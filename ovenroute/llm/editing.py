@@ -1,7 +1,20 @@
 """The edit distance of two texts."""
 
+from itertools import product
+
 import numpy as np
 
+# How many words of each text to pass over in search of agreement, the fewest first.
+_SKIPS = sorted(product(range(5), repeat=2), key=max)[1:]
+
+
+def within_edits(one: str, other: str, limit: int) -> bool:
+    """Whether the edit distance is ``limit`` at most. Cheap bounds settle most cases."""
+    if abs(len(one) - len(other)) > limit:
+        return False
+    by_words = _edits_by_words(one.split(" "), other.split(" "), limit)
+    return by_words <= limit or edit_distance(one, other) <= limit
+
 
 def edit_distance(one: str, other: str) -> int:
     """The fewest insertions, deletions and replacements of characters between two texts.
@@ -16,8 +29,8 @@ def edit_distance(one: str, other: str) -> int:
 
     points = _code_points(longer)
     matches = {
-        character: int.from_bytes(np.packbits(points == ord(character), bitorder="little"), "little")
-        for character in set(shorter)
+        letter: int.from_bytes(np.packbits(points == ord(letter), bitorder="little"), "little")
+        for letter in set(shorter)
     }
     everywhere = (1 << len(longer)) - 1
     up, down = everywhere, 0
@@ -30,6 +43,25 @@ def edit_distance(one: str, other: str) -> int:
     return len(shorter) + up.bit_count() - down.bit_count()
 
 
+def _edits_by_words(one: list[str], other: list[str], limit: int) -> int:
+    """An upper bound, unless above ``limit``: keep the words that line up, and retype the rest."""
+
+    def retyped(*passages: list[str]) -> int:
+        return max(sum(map(len, words)) + len(words) for words in passages)
+
+    i = j = edits = 0
+    while i < len(one) and j < len(other) and edits <= limit:
+        a = b = 1
+        if one[i] != other[j]:
+            agreeing = (
+                (a, b) for a, b in _SKIPS if one[i + a : i + a + 2] == other[j + b : j + b + 2]
+            )
+            a, b = next(agreeing, (1, 1))
+            edits += retyped(one[i : i + a], other[j : j + b])
+        i, j = i + a, j + b
+    return edits + retyped(one[i:], other[j:])
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 

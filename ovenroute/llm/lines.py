@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.llm.editing import edit_distance
+from ovenroute.llm.editing import within_edits
 from ovenroute.llm.frames import attach, ids_and_texts, let, one_per_id
 from ovenroute.llm.linking import BLOCK_BYTES, Tile, similar_groups
 from ovenroute.llm.ragged import from_binary, owners_of, ranges, runs_of, scramble, to_binary
@@ -175,11 +175,6 @@ def _link_tile(similarity: Fraction, tile: Tile) -> None:
     for item in tile.indexed:
         others = tile.strangers(item, tile.probing)
         for other in others[(blocks[others] == blocks[item]).any(axis=1)]:
-            shorter, longer = sorted((len(forms[item]), len(forms[other])))
-            edits = longer * slack.numerator // slack.denominator
-            if (
-                tile.groups[item] != tile.groups[other]
-                and longer - shorter <= edits
-                and edit_distance(forms[item], forms[other]) <= edits
-            ):
-                tile.link(item, np.array([other]))
+            edits = max(len(forms[item]), len(forms[other])) * slack.numerator // slack.denominator
+            if not tile.connects(item, other) and within_edits(forms[item], forms[other], edits):
+                tile.link(item, other)

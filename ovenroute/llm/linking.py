@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ovenroute.llm.components import connected_components
 from ovenroute.llm.frames import attach
-from ovenroute.llm.tasks import map_groups
+from ovenroute.llm.tasks import map_runs
 from ovenroute.operators.grouping import summarise
 from ovenroute.sources.scratch import Workspace
 
@@ -25,16 +25,18 @@ BLOCK_BYTES = 4 << 20
 
 # Counted for each item beside its content, so that a block also has a bounded number of items.
 _ITEM_BYTES = 4096
+_TILE = ("cell", "probing_block", "indexed_block")
 
 
 class Tile:
     """Items in one task, of which those ``probing`` must be compared with those ``indexed``."""
 
-    def __init__(self, items: pa.Table):
+    def __init__(
+        self, items: pa.RecordBatch, probing: np.ndarray, indexed: np.ndarray, groups: np.ndarray
+    ):
         self.items = items
-        self.probing = np.flatnonzero(items["probing"].to_numpy())
-        self.indexed = np.flatnonzero(items["indexed"].to_numpy())
-        self.groups = items["component"].to_numpy().copy()
+        self.probing, self.indexed = np.flatnonzero(probing), np.flatnonzero(indexed)
+        self.groups = groups.copy()
         self.links: list[tuple[int, int]] = []
         self._settled = np.zeros(len(items), bool)
 
@@ -43,10 +45,13 @@ class Tile:
         self._settled[item] = True
         return probes[(self.groups[probes] != self.groups[item]) & ~self._settled[probes]]
 
-    def link(self, item: int, partners: np.ndarray) -> None:
-        joined, firsts = np.unique(self.groups[partners], return_index=True)
-        self.links += [(item, partner) for partner in partners[firsts]]
-        self.groups[np.isin(self.groups, joined)] = self.groups[item]
+    def connects(self, item: int, other: int) -> bool:
+        return self.groups[item] == self.groups[other]
+
+    def link(self, item: int, partner: int) -> None:
+        if not self.connects(item, partner):
+            self.links.append((item, partner))
+            self.groups[self.groups == self.groups[partner]] = self.groups[item]
 
 
 def similar_groups(
@@ -79,8 +84,7 @@ def similar_groups(
 
     def links_in(tiles: DataFrame) -> tuple[DataFrame, int]:
         filled = contents.join(tiles.hint("shuffle_hash"), "id")
-        keys = ["cell", "probing_block", "indexed_block"]
-        found = map_groups(filled, keys, partial(_links_of, link_tile), "a BIGINT, b BIGINT")
+        found = map_runs(filled, _TILE, partial(_links_of, link_tile), "a BIGINT, b BIGINT")
         links, size = work.store_measuring(found, links="count(*)")
         return links, size["links"]
 
@@ -145,9 +149,13 @@ def _all_tiles(work: Workspace, members: DataFrame, block_bytes: int) -> DataFra
     )
 
 
-def _links_of(link_tile: Callable[[Tile], None], items: pa.Table) -> dict:
-    tile = Tile(items)
-    if len(items) > 1 and len(tile.probing) and len(tile.indexed):
-        link_tile(tile)
-    a, b = items["id"].to_numpy()[np.array(tile.links, np.int64).reshape(-1, 2).T]
+def _links_of(link_tile: Callable[[Tile], None], items: pa.RecordBatch, tiles: list[slice]) -> dict:
+    ids, *roles = (np.asarray(items[name]) for name in ("id", "probing", "indexed", "component"))
+    links = []
+    for rows in tiles:
+        tile = Tile(items[rows], *(column[rows] for column in roles))
+        if len(tile.groups) > 1 and len(tile.probing) and len(tile.indexed):
+            link_tile(tile)
+            links += [(rows.start + a, rows.start + b) for a, b in tile.links]
+    a, b = ids[np.array(links, np.int64).reshape(-1, 2).T]
     return {"a": a, "b": b}

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from ovenroute.llm.ragged import GOLDEN, offsets_of, owners_of, ranges, runs_of, scramble, sums_of
+from ovenroute.llm.ragged import offsets_of, ranges, scramble, sums_of
 
 MAX_WEIGHT = 8
 
@@ -23,25 +23,38 @@ def simhashes(features: np.ndarray, weights: np.ndarray, counts: np.ndarray, blo
         lists = slice(first, min(first + _LISTS_PER_STEP, len(counts)))
         own = slice(offsets[lists.start], offsets[lists.stop])
         ayes = _count_ayes(features[own], weights[own], counts[lists], blocks)
-        majority = 2 * ayes > sums_of(weights[own], counts[lists])[:, None]
-        fingerprints[lists] = np.packbits(majority, axis=1).view("<u4")
+        halves = (sums_of(weights[own], counts[lists]) // 2).astype(np.uint32)
+        fingerprints[lists] = np.packbits(ayes > halves[:, None], axis=1).view("<u4")
     return fingerprints
 
 
+def multipliers(count: int) -> np.ndarray:
+    """Odd numbers, each of which gets 64 more bits out of a feature's hash."""
+    return scramble(np.arange(1, count + 1)) | np.uint64(1)
+
+
 def _count_ayes(features: np.ndarray, weights: np.ndarray, counts: np.ndarray, blocks: int):
-    seeds = np.arange(-(-blocks // 2), dtype=np.uint64) * GOLDEN
-    stretch_counts = -(-counts // _STRETCH)
-    owners = owners_of(stretch_counts)
-    places = ranges(_STRETCH * offsets_of(stretch_counts)[:-1], counts)
-    padded = np.zeros((2, len(owners) * _STRETCH), np.uint64)
-    padded[0, places], padded[1, places] = features, weights
+    words = -(-blocks // 2)
+    firsts = offsets_of(-(-counts // _STRETCH))
+    places = ranges(_STRETCH * firsts[:-1], counts)
+    padded = np.zeros((2, firsts[-1] * _STRETCH), np.uint64)
+    padded[0][places], padded[1][places] = features, weights
     features, weights = padded.reshape(2, -1, _STRETCH)
 
-    ayes = np.zeros((len(counts), 64 * len(seeds)), np.int32)
-    for first in range(0, len(owners), _STRETCHES_PER_STEP):
+    factors = np.tile(multipliers(words), _STRETCHES_PER_STEP * _STRETCH)
+    added = np.zeros((len(features), 8 * words), np.uint64)
+    for first in range(0, len(features), _STRETCHES_PER_STEP):
         step = slice(first, first + _STRETCHES_PER_STEP)
-        votes = np.unpackbits(scramble(features[step, :, None] + seeds).view(np.uint8), axis=2)
-        added = np.einsum("sfw,sf->sw", votes.view(np.uint64), weights[step]).view(np.uint8)
-        starts, _ = runs_of(owners[step])
-        ayes[owners[step][starts]] += np.add.reduceat(added, starts, axis=0, dtype=np.int32)
+        bits = np.repeat(features[step], words)
+        bits *= factors[: len(bits)]
+        bits ^= bits >> np.uint64(32)
+        votes = np.unpackbits(bits.view(np.uint8)).view(np.uint64).reshape(-1, _STRETCH, 8 * words)
+        np.einsum("sfw,sf->sw", votes, weights[step], out=added[step])
+
+    # Lists with the same number of stretches are added up together.
+    added, stretches = added.view(np.uint8), np.diff(firsts)
+    ayes = np.empty((len(counts), 64 * words), np.uint32)
+    for number in np.unique(stretches):
+        lists = np.flatnonzero(stretches == number)
+        ayes[lists] = added[firsts[lists] + np.arange(number)[:, None]].sum(0, dtype=np.uint32)
     return ayes[:, : 32 * blocks]

@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 from pathlib import Path
 from threading import Lock
 
@@ -97,6 +98,27 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_runs(
+    rows: DataFrame,
+    keys: Sequence[str],
+    function: Callable[[pa.RecordBatch, list[slice]], dict],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`map_groups`, for groups so many and small that a call for each would cost more
+    than its work. ``function`` gets a batch of whole groups, and where each of them lies."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        unfinished = []
+        for batch in batches:
+            batch = pa.concat_batches([*unfinished, batch])
+            starts = runs_of(*(batch[key].to_numpy() for key in keys))[0].tolist()
+            yield function(batch, [slice(*bounds) for bounds in pairwise(starts)])
+            unfinished = [batch[starts[-1] :]]
+        yield from (function(last, [slice(0, len(last))]) for last in unfinished)
+
+    return map_partitions(rows.repartition(*keys).sortWithinPartitions(*keys), run, schema)
+
+
 def _schemas(schema: str | StructType) -> tuple[StructType, pa.Schema]:
     parsed = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return parsed, to_arrow_schema(parsed)

@@ -67,13 +67,13 @@ def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, threshold, bl
 
 
 def test_a_large_group_of_near_copies_takes_linear_work_in_bounded_tiles(spark, monkeypatch):
-    random, tile_sizes, map_groups = Random(5), [], linking.map_groups
+    random, tile_sizes, map_runs = Random(5), [], linking.map_runs
 
     def measuring(rows, keys, *arguments):
         tile_sizes.extend(row["count"] for row in rows.groupBy(*keys).count().collect())
-        return map_groups(rows, keys, *arguments)
+        return map_runs(rows, keys, *arguments)
 
-    monkeypatch.setattr(linking, "map_groups", measuring)
+    monkeypatch.setattr(linking, "map_runs", measuring)
     base = prose(random, 150)
     rows = [(n, edited(random, base, n % 3 > 0)) for n in range(3000)]
     groups = jaccard.jaccard_groups(documents(spark, rows), block_bytes=300_000)

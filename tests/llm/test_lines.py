@@ -11,9 +11,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ovenroute.llm import lines
-from ovenroute.llm.editing import edit_distance
-from ovenroute.llm.ragged import GOLDEN, scramble
-from ovenroute.llm.simhash import simhashes
+from ovenroute.llm.editing import edit_distance, within_edits
+from ovenroute.llm.ragged import scramble
+from ovenroute.llm.simhash import multipliers, simhashes
 from tests.llm.corpora import documents, edited, odd_rows, prose, smallest_reachable
 
 
@@ -28,11 +28,19 @@ def test_edit_distance_equals_the_full_table(one, other):
     assert edit_distance(one, other) == row[-1]
 
 
+@settings(deadline=None, database=None, max_examples=500, derandomize=True)
+@given(st.text("ab ", max_size=60), st.text("ab ", max_size=60))
+def test_the_bounds_never_change_the_answer(one, other):
+    distance = edit_distance(one, other)
+    assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
+
+
 def test_simhash_is_the_weighted_majority_of_each_bit():
     random, counts = np.random.default_rng(0), np.array([1, 31, 32, 5000, 2] + [3] * 5000)
     features = scramble(np.arange(counts.sum()))
     weights = random.integers(1, 9, counts.sum())
-    hashed = scramble(features[:, None] + np.arange(2, dtype=np.uint64) * GOLDEN)
+    hashed = features[:, None] * multipliers(2)
+    hashed ^= hashed >> np.uint64(32)
     votes = (2 * np.unpackbits(hashed.view(np.uint8), axis=1).astype(int) - 1) * weights[:, None]
     majority = np.add.reduceat(votes, np.cumsum(counts) - counts)[:, :96] > 0
     found = simhashes(features, weights, counts, blocks=3)
