@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.llm.ragged import find_in, from_binary, runs_of, scramble, sums_of, to_binary
-from ovenroute.llm.tasks import map_batches, map_groups
+from ovenroute.llm.tasks import map_batches, map_numbered_groups
 
 # From a batch of items to their unsigned 64-bit keys end to end, and how many each item has.
 KeysOf = Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
@@ -41,10 +41,11 @@ def shared_keys(
     all shards; a sample finds them, and so decides their route but nothing about who meets whom.
     """
     common = items.sparkSession.sparkContext.broadcast(_common_keys(items, keys_of))
-    deal = partial(_deal, keys_of, common, key_count // keys_per_shard + 1)
-    parcels = map_batches(items, deal, "shard BIGINT, keys BINARY, ids BINARY")
+    shards = key_count // keys_per_shard + 1
+    deal = partial(_deal, keys_of, common, shards)
+    parcels = map_batches(items, deal, "shard INT, keys BINARY, ids BINARY")
     schema = "id BIGINT, bucket BIGINT, commonness BIGINT, keys BIGINT"
-    return map_groups(parcels, ["shard"], _invert, schema)
+    return map_numbered_groups(parcels, "shard", shards, _invert, schema)
 
 
 def _common_keys(items: DataFrame, keys_of: KeysOf) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +77,7 @@ def _deal(keys_of: KeysOf, common: Broadcast, shard_count: int, batch: pa.Record
     order = np.argsort(shards.astype(np.min_scalar_type(shard_count)), kind="stable")
     starts, lengths = runs_of(shards[order])
     return {
-        "shard": shards[order[starts]].astype(np.int64),
+        "shard": shards[order[starts]].astype(np.int32),
         "keys": to_binary(short[order], lengths),
         "ids": to_binary(ids[order], lengths),
     }

@@ -98,6 +98,17 @@ def map_groups(
     return rows.groupBy(*keys).applyInArrow(run, schema)
 
 
+def map_numbered_groups(
+    rows: DataFrame, key: str, count: int, function: Callable[[pa.Table], dict], schema: str
+) -> DataFrame:
+    """Like :func:`map_groups`, for ``count`` groups of like size that an INT ``key`` numbers.
+
+    They are dealt to the tasks in turn, where a hash would give some tasks several and others none.
+    """
+    tasks = min(count, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return map_groups(rows.repartitionById(tasks, key), [key], function, schema)
+
+
 def map_runs(
     rows: DataFrame,
     keys: Sequence[str],
