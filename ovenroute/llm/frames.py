@@ -14,6 +14,9 @@ WORDS_SQL = r"array_remove(split(coalesce(text, ''), r'[\x20\x09-\x0D]+'), '')"
 BROADCAST_ROWS = 250_000
 BROADCAST_BYTES = 16 << 20
 
+_FILTER_WORDS = 1 << 20
+_KEYS_TO_FILL_A_WORD = 32
+
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text")
@@ -35,16 +38,29 @@ def attach(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` with one row for each ``key``, computing the lookup once.
 
-    It is broadcast if it measures small. Otherwise only the rows of busy keys stay in place.
+    It is broadcast if it measures small. Otherwise the rows are shuffled, except for those of busy
+    keys, and those that an inner or semi join can tell to have no match.
     """
     stored, size = work.store_measuring(
         lookup, rows="count(*)", bytes="sum(octet_length(CAST(struct(*) AS STRING)))"
     )
     if size["rows"] <= BROADCAST_ROWS and (size["bytes"] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), key, how)
+    if how in ("inner", "semi") and size["rows"] <= _FILTER_WORDS * _KEYS_TO_FILL_A_WORD:
+        rows = _likely_matches(rows, stored, key)
     return join_lookup(rows, stored, key, how)
 
 
+def _likely_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """The rows that pass a Bloom filter of fixed size, in which a key sets three bits of a word."""
+    hashed = f"xxhash64(CAST({key} AS {dict(rows.dtypes)[key]}))"
+    word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 46, 52))
+    words = summarise(lookup, word.alias("filter_word"), filter_bits=f"bit_or({bits})")
+    passes = (word == F.col("filter_word")) & F.expr(f"(~filter_bits & ({bits})) = 0")
+    return rows.join(F.broadcast(words), passes, "semi")
+
+
 def one_per_id(rows: DataFrame, key: str, content: str) -> DataFrame:
     """Leave out rows with a null ``key``; of rows that share one, keep the greatest ``content``.
 

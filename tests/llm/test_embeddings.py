@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
-from ovenroute.llm import embeddings, vamana
+from ovenroute.llm import embeddings, frames, vamana
 from ovenroute.llm.clusters import Clustering
 from tests.llm.corpora import smallest_reachable
 
@@ -33,7 +33,9 @@ def table(spark, vectors):
 
 
 @pytest.mark.parametrize("shard_size", [1500, 100])
-def test_links_are_true_and_nearly_all_are_found(spark, shard_size):
+def test_links_are_true_and_nearly_all_are_found(spark, monkeypatch, shard_size):
+    if shard_size < 1500:
+        monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     vectors = crowded_vectors()
     linked = unit(vectors.astype(float)) @ unit(vectors.astype(float)).T >= 0.95
     true_links = linked.sum(axis=1) - 1

@@ -8,7 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
-from ovenroute.llm import jaccard, linking, shared_keys
+from ovenroute.llm import frames, jaccard, linking, shared_keys
 from ovenroute.llm.components import connected_components
 from ovenroute.sources.scratch import Workspace
 from tests.llm.corpora import (
@@ -58,6 +58,7 @@ def crowded_rows() -> list[tuple]:
 @pytest.mark.parametrize("size, threshold, block_bytes", [(4, "0.85", 1 << 22), (5, "0.8", 40_000)])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, size, threshold, block_bytes):
     if block_bytes < 1 << 22:
+        monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
         monkeypatch.setattr(shared_keys, "_PROBED_SHARE", 0.25)
         small_shards = partial(shared_keys.shared_keys, keys_per_shard=5_000)
         monkeypatch.setattr(jaccard, "shared_keys", small_shards)

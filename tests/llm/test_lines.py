@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ovenroute.llm import lines
+from ovenroute.llm import frames, lines
 from ovenroute.llm.editing import edit_distance, within_edits
 from ovenroute.llm.ragged import scramble
 from ovenroute.llm.simhash import multipliers, simhashes
@@ -70,7 +70,9 @@ def brute_force(rows: list[tuple]) -> dict[int, str | None]:
 
 
 @pytest.mark.parametrize("block_bytes", [1 << 22, 30_000])
-def test_the_first_line_of_each_connected_group_stays(spark, block_bytes):
+def test_the_first_line_of_each_connected_group_stays(spark, monkeypatch, block_bytes):
+    if block_bytes < 1 << 22:
+        monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     random = Random(6)
     bases = [prose(random, words) for words in (3, 20, 60, 60, 150)]
     variants = [edited(random, random.choice(bases), random.randint(0, 3)) for _ in range(300)]
