@@ -4,6 +4,8 @@
 outputs, such as token ids, are reported by their checksums.
 """
 
+from importlib import resources
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,3 +142,8 @@ QUERIES = (
     packed_sequences,
     token_stream,
 )
+
+
+def similar_documents_sql() -> str:
+    """DuckDB SQL that gives the rows of :func:`similar_documents` by comparing all pairs."""
+    return (resources.files(__package__) / "sql" / "similar_documents.sql").read_text("utf-8")

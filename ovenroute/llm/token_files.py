@@ -60,6 +60,7 @@ def _write_range(
     folder: str, vocabulary: Vocabulary, tokens_per_file: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[dict]:
     system, path = _locate(folder)
+    system.create_dir(path)
     parts = slices(batches, min(SLICE_BYTES, tokens_per_file))
     for number, part in enumerate(parts):
         # Names sort in the order of the stream.
