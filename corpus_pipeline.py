@@ -12,10 +12,11 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ovenroute.dataset import Dataset
 from ovenroute.llm import jaccard, lines, mixing, packing, quality
 from ovenroute.llm.queries import SOURCE_WEIGHTS, packing_vocabulary, read_table
 from ovenroute.session import build_session
-from ovenroute.sources.files import Files
+from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.scratch import Workspace
 
 
@@ -63,19 +64,21 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take ``documents`` through all stages, and return the packed pieces.
 
-    With an ``output_dir``, each stage's result stays in a folder of its name, and a stage whose
-    folder is complete is not run again. Without one, a result is freed once the next is written.
+    With an ``output_dir``, each stage's result stays there as a stored table of its name, and a
+    stage that has finished on the same source files is not run again. Without one, a result is
+    freed once the next is written.
     """
     docs, work = read_table(spark, sf_dir), Workspace(spark)
+    source = output_dir and Dataset(spark, sf_dir).fingerprint("documents")
     for name, stage in STAGES:
-        if output_dir is None:
+        if output_dir:
+            table = Namespace(spark, output_dir).table(name)
+            if table.notes.get("source") != source:
+                table.replace(stage(spark, docs, sf_dir), source=source)
+            docs = table.read()
+        else:
             docs = work.store(stage(spark, docs, sf_dir))
             work.release(keep_latest=1)
-            continue
-        folder = f"{output_dir}/{name}"
-        if not Files(spark, folder).exists(f"{folder}/_SUCCESS"):
-            stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
     return docs
 
 
