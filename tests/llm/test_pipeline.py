@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from ovenroute.llm import queries
 from ovenroute.plans.parallel import run_together
+from ovenroute.sources.namespace import Namespace
 from tests.llm.corpora import documents, edited, odd_rows, prose
 
 
@@ -24,7 +25,7 @@ def test_each_stage_removes_its_own_cases_and_a_rerun_resumes(spark, tmp_path, m
 
     output = str(tmp_path / "output")
     pieces = corpus_pipeline.run(spark, str(tmp_path), output).collect()
-    stages = [spark.read.parquet(f"{output}/{name}") for name, _ in corpus_pipeline.STAGES[:-1]]
+    stages = [Namespace(spark, output).read(name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(stage.dtypes == table.dtypes for stage in stages)
     ids = [sorted(row.doc_id for row in stage.fillna(-1).collect()) for stage in stages]
     assert ids[:3] == [sorted([-1, *range(40), 9, 51, 52]), [*range(40), 52], [*range(40)]]
