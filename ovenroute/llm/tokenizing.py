@@ -1,28 +1,32 @@
 """Turning texts into token ids with a vocabulary file of the ``tokenizers`` library."""
 
 import os
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from ovenroute.llm.ragged import from_binary, offsets_of, ranges, sums_of, to_binary
 
 # Larger slices have more repeated words, and search the remembered ones less often.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 4 << 20
 
-_REMEMBERED_WORDS = 600_000
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_BYTES = 16 << 20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 256
+# A Unicode non-character, made a token of its own so that many words can be encoded as one text.
+_SEPARATOR = "\uffff"
 
 # Bytes that cannot begin a white-space character in UTF-8.
 _BEGINS_VISIBLE = np.array([b > 0x20 and b not in (0xC2, 0xE1, 0xE2, 0xE3) for b in range(256)])
-_PROBE = "It's one of the  12 345 tests, isn't it ?\n\n  In the café:\t (a b) . \u00a0 end  "
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+_MAY_BEGIN_WORD = bytes(byte in b" \n.,;:!?#$%&*" for byte in range(256))
+_PROBE = "It's one of the  12 345 tests, isn't it?\n\n\nIn a café:\t (a.b) .\nNo! \u00a0 end  "
 
 
 @dataclass(frozen=True)
@@ -54,36 +58,37 @@ class Vocabulary:
 class WordEncoder:
     """Gives the library's ids for whole texts, while asking it about each word only once.
 
-    Tokenizers that split at spaces before they merge encode a text as they encode its words, each
-    with its leading space. One that fails a trial of this is given the whole texts instead.
+    Tokenizers that split at spaces and punctuation before they merge encode a text as they encode
+    its words, each with its leading space. One that fails a trial of this is given whole texts.
     """
 
     def __init__(self, tokenizer: Tokenizer):
         self._tokenizer = tokenizer
-        self._words = pa.array([], pa.binary())
-        self._ids = np.empty(0, np.uint32)
-        self._offsets = np.zeros(1, np.int64)
+        self._words = self._ids = pa.array([], pa.binary())
+        self._separating = Tokenizer.from_str(tokenizer.to_str())
+        self._separating.encode_special_tokens = tokenizer.encode_special_tokens
+        self._separating.add_tokens([AddedToken(_SEPARATOR, normalized=False)])
+        self._separator_id = self._separating.token_to_id(_SEPARATOR)
         self._cuts_words = True
         by_word, _ = self.encode(pa.array([_PROBE]))
-        self._cuts_words = by_word.tolist() == self._ask([_PROBE])[0]
+        self._cuts_words = by_word.tolist() == _ids_of(tokenizer, _PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words, word_counts = self._cut(texts)
         coded = words.dictionary_encode()
         entries = self._entries_of(coded.dictionary)
-        starts, ends = self._offsets[entries], self._offsets[entries + 1]
-        uses = coded.indices.to_numpy()
-        lengths = (ends - starts)[uses]
-        return self._ids[ranges(starts[uses], lengths)], sums_of(lengths, word_counts)
+        ids, lengths = from_binary(self._ids.take(entries).take(coded.indices), np.uint32)
+        return ids, sums_of(lengths, word_counts)
 
     def _cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """Cut before each space that a visible character follows."""
+        """Cut before white space that a visible character follows, and between letter and mark."""
         data, sizes = from_binary(texts, np.uint8)
         offsets = offsets_of(sizes)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
-            spaces = np.flatnonzero(data[:-1] == 0x20)
-            is_cut[spaces] = _BEGINS_VISIBLE[data[spaces + 1]]
+            at = np.flatnonzero(np.frombuffer(data[:-1].tobytes().translate(_MAY_BEGIN_WORD), bool))
+            after_letter, before_visible = _IS_LETTER[data[at - 1]], _BEGINS_VISIBLE[data[at + 1]]
+            is_cut[at] = np.where(data[at] <= 0x20, before_visible, after_letter)
             is_cut[offsets - 1] = False
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
@@ -94,8 +99,7 @@ class WordEncoder:
         while len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > _REMEMBERED_BYTES:
             # The words met first are mostly the frequent ones.
             self._words = self._words[: len(self._words) * 3 // 4]
-            self._offsets = self._offsets[: len(self._words) + 1]
-            self._ids = self._ids[: self._offsets[-1]]
+            self._ids = self._ids[: len(self._words)]
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         known = np.flatnonzero(places >= 0)
         entries = np.full(len(words), -1)
@@ -106,17 +110,26 @@ class WordEncoder:
         return entries
 
     def _learn(self, words: pa.Array) -> None:
-        ids, offsets = [self._ids], [self._offsets]
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            encoded = self._ask(words.slice(start, _WORDS_PER_CALL).cast(pa.string()).to_pylist())
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
-            offsets.append(offsets[-1][-1] + np.cumsum(np.fromiter(map(len, encoded), np.int64)))
+        texts = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        separated = array("I")
+        for start in range(0, len(texts), _WORDS_PER_CALL):
+            separated.fromlist(self._ask(texts[start : start + _WORDS_PER_CALL]))
+        ids = np.array(separated, np.uint32)
+        ends = np.flatnonzero(ids == self._separator_id)
+        by_word = to_binary(np.delete(ids, ends), np.diff(ends, prepend=-1) - 1)
         self._words = pa.concat_arrays([self._words, words])
-        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
+        self._ids = pa.concat_arrays([self._ids, by_word])
 
-    def _ask(self, texts: list[str]) -> list[list[int]]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
+    def _ask(self, words: list[str]) -> list[int]:
+        """The ids of the words, with the separator's after each."""
+        joined = _SEPARATOR.join([*words, ""])
+        if joined.count(_SEPARATOR) == len(words):
+            return _ids_of(self._separating, joined)
+        return [n for word in words for n in (*_ids_of(self._tokenizer, word), self._separator_id)]
+
+
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
 @lru_cache(maxsize=1)
