@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from ovenroute.llm.frames import ids_and_texts
 from ovenroute.llm.ragged import from_binary, owners_of, ranges, to_binary
-from ovenroute.llm.tasks import map_groups, map_partitions, slices
+from ovenroute.llm.tasks import map_numbered_groups, map_partitions, slices
 from ovenroute.llm.tokenizing import SLICE_BYTES, Vocabulary
 from ovenroute.operators.grouping import summarise
 
@@ -43,9 +43,10 @@ def pack_documents(
     known_ids = Tokenizer.from_str(vocabulary.definition).get_vocab().values()
     id_type = np.min_scalar_type(max(vocabulary.end_id, *known_ids))
     pieces = map_partitions(texts, partial(_cut_pieces, vocabulary, capacity, id_type), _PIECES)
-    return map_groups(
-        pieces.withColumn("pool", F.expr(f"pmod(xxhash64(doc_id, piece, ids), {pools})")),
-        ["pool"],
+    return map_numbered_groups(
+        pieces.withColumn("pool", F.expr(f"int(pmod(xxhash64(doc_id, piece, ids), {pools}))")),
+        "pool",
+        pools,
         partial(_pack_pool, capacity, id_type),
         f"{_PIECES}, sequence_id BIGINT, offset BIGINT",
     )
