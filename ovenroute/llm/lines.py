@@ -27,10 +27,12 @@ _REWRITTEN_SQL = let(
         'n_removed', CAST(coalesce(array_size(lines) - array_size(staying), 0) AS BIGINT)
     )""",
     lines=r"split(whole.text, '\n')",
-    wordless=r"""transform(
-        lines, (line, place) -> IF(line RLIKE r'[0-9A-Za-z\x{80}-\x{10FFFF}]', NULL, place)
+    firsts="coalesce(kept, array())",
+    wordless=r"""filter(
+        array_except(sequence(0, array_size(lines) - 1), firsts),
+        place -> lines[place] NOT RLIKE r'[0-9A-Za-z\x{80}-\x{10FFFF}]'
     )""",
-    staying="sort_array(concat(coalesce(kept, array()), array_compact(wordless)))",
+    staying="sort_array(concat(firsts, wordless))",
 )
 
 
@@ -79,12 +81,12 @@ def fingerprint_lines(blocks: int, batch: pa.RecordBatch) -> dict:
     worded = np.flatnonzero(words.counts)
     hashes, counts = words.hashes(), words.counts[worded]
 
-    owners = owners_of(counts)
-    by_line = owners.astype(np.uint64) << np.uint64(36) | hashes >> np.uint64(28)
-    order = np.argsort(by_line)
-    different = order[runs_of(by_line[order])[0]]
-    weights = np.minimum((words.ends - words.starts)[different], MAX_WEIGHT)
-    fingerprints = simhashes(hashes[different], weights, np.bincount(owners[different]), blocks)
+    # Line, 32 bits of hash and weight go into one number, so that a plain sort finds the repeats.
+    weights = np.minimum(words.ends - words.starts, MAX_WEIGHT)
+    uses = np.sort(owners_of(counts) << 36 | (hashes.view(np.int64) & 0xFFFFFFFF0) | weights)
+    uses = uses[runs_of(uses)[0]]
+    features = scramble(uses & 0xFFFFFFFFF)
+    fingerprints = simhashes(features, uses & 0xF, np.bincount(uses >> 36), blocks)
     return {
         "doc_id": batch["doc_id"].take(owners_of(line_counts)[worded]),
         "place": ranges(0, line_counts)[worded],

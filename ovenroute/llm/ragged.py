@@ -27,7 +27,10 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
 
 def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The sum of each list, 0 if it is empty. Unsigned sums wrap around."""
-    return np.diff(np.insert(np.cumsum(values), 0, 0)[offsets_of(lengths)])
+    filled = np.add.reduceat(values, offsets_of(lengths)[:-1][lengths > 0])
+    sums = np.zeros(len(lengths), filled.dtype)
+    sums[lengths > 0] = filled
+    return sums
 
 
 def runs_of(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,8 +7,8 @@ from ovenroute.llm.ragged import offsets_of, ranges, scramble, sums_of
 MAX_WEIGHT = 8
 
 # Votes are first added in bytes, eight to a machine word, over stretches too short to overflow.
-_STRETCH = 255 // MAX_WEIGHT
-_STRETCHES_PER_STEP = 64
+_STRETCH = 16
+_STRETCHES_PER_STEP = 96
 _LISTS_PER_STEP = 4096
 
 

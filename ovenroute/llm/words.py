@@ -68,17 +68,17 @@ def hash_ranges(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray
     steps = ranges(1, further)
     places = np.repeat(starts[longer], further) + 8 * steps
     rest = eights[places] & _LOW_BYTES[np.minimum(np.repeat(ends[longer], further) - places, 8)]
-    hashes[longer] += hash_sequences(scramble(rest), further)
-    return hashes + lengths.astype(np.uint64) * GOLDEN
-
-
-def hash_sequences(hashes: np.ndarray, lengths: np.ndarray, seed: int = 0) -> np.ndarray:
-    """One hash for each list of hashes, which depends on their order."""
-    places = ranges(1 + (seed << 40), lengths).astype(np.uint64)
-    return sums_of(scramble(hashes + places * GOLDEN), lengths)
+    hashes[longer] += sums_of(_placed(scramble(rest), steps), further)
+    return hashes + lengths.view(np.uint64) * GOLDEN
 
 
 def digests(hashes: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """128 bits for each list of hashes: enough to tell all the lists of a corpus apart."""
-    halves = np.stack([hash_sequences(hashes, lengths, seed) for seed in (1, 2)], axis=1)
+    placed = _placed(hashes, ranges(1, lengths))
+    halves = np.stack([sums_of(placed, lengths), sums_of(scramble(placed), lengths)], axis=1)
     return to_binary(halves.ravel(), np.full(len(lengths), 2))
+
+
+def _placed(hashes: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Hashes whose sum depends on their order."""
+    return scramble(hashes + places.view(np.uint64) * GOLDEN)
