@@ -11,6 +11,7 @@ from ovenroute.operators.cleaning import type_run_fields
 from ovenroute.operators.grouping import summarise
 from ovenroute.sources.namespace import Namespace
 from ovenroute.sources.schemas import BIGINT, BOOLEAN, TEXT, TIME, schema_of
+from ovenroute.sources.stored import MOST_FOLDERS
 from ovenroute.streaming.job import StreamingJob, interleave
 
 _ORDER = dict(order_id=BIGINT, order_time=TIME, runner_id=BIGINT, pickup_time=TIME)
@@ -19,12 +20,17 @@ _KNOWN = schema_of(**_ORDER, uncancelled=BOOLEAN)
 _OVERDUE = schema_of(**_ORDER, reason=TEXT)
 
 
+def _combined(known: DataFrame) -> DataFrame:
+    """One row for each order. It has one run, so the minimum of a run's field is that field."""
+    return summarise(known, "order_id", **{name: f"min({name})" for name in _KNOWN.names[1:]})
+
+
 class OverdueOrders(StreamingJob):
     """Lists uncancelled orders with no run, no pickup, or a pickup after ``allowed_minutes``.
 
     Takes a stream of order lines and one of dispatch records. A late line can make an order older
-    and a late run can clear it, so what is known of each order is kept, and the list is made anew
-    for the id ranges that a batch touches. Seeing a row twice changes nothing.
+    and a late run can clear it, so what each batch says of its orders is appended, and those
+    orders are judged anew. Seeing a row twice changes nothing.
     """
 
     def __init__(self, namespace: Namespace, allowed_minutes: int = 30):
@@ -43,14 +49,13 @@ class OverdueOrders(StreamingJob):
         news = type_run_fields(batch).selectExpr(
             *_ORDER, f"IF(is_run, {UNCANCELLED}, NULL) AS uncancelled"
         )
-        # An order has one run, so the minimum of each of its fields is simply that field.
-        known = summarise(
-            self.known.read(touched).unionByName(news),
-            "order_id",
-            **{name: f"min({name})" for name in _KNOWN.names if name != "order_id"},
-        )
-        self.known.replace_partitions(touched, known)
-        self.overdue.replace_partitions(touched, self._with_reasons(self.known.read(touched)))
+        self.known.append(_combined(news))
+        orders = batch.select("order_id").distinct()
+        judged = self._with_reasons(_combined(self.known.read(touched).join(orders, "order_id")))
+        others = self.overdue.read(touched).join(orders, "order_id", "left_anti")
+        self.overdue.replace_partitions(touched, others.union(judged.select(_OVERDUE.names)))
+        if scattered := self.known.scattered(MOST_FOLDERS):
+            self.known.replace_partitions(scattered, _combined(self.known.read(scattered)))
 
     def read(self, now: datetime | None = None) -> DataFrame:
         """The list at the wall-clock time ``now``, without orders that still have time left.
