@@ -51,15 +51,23 @@ RULES = (
     Rule("short_lines", "try_divide(n_short_lines, n_lines)", most=0.8),
 )
 
-# Sorting a text's three-word windows brings equal ones side by side.
+# Sorting a text's three-word windows brings equal ones side by side. They are first sorted as
+# numbers, a hash above their place, and only those with a neighbour's hash are sorted as text.
 _REPEAT_WORDS_SQL = let(
     "size(array_distinct(flatten(transform(repeated.place, p -> array(p, p + 1, p + 2)))))",
-    windows="""sort_array(transform(
+    hashed="""sort_array(transform(
         slice(words, 1, greatest(size(words) - 2, 0)),
-        (word, p) -> struct(concat_ws(' ', word, words[p + 1], words[p + 2]) AS gram, p AS place)
+        (word, p) -> shiftleft(bigint(hash(word, words[p + 1], words[p + 2])), 32) | p
+    ))""",
+    alike="""filter(hashed, (h, i) ->
+        shiftright(h ^ get(hashed, i - 1), 32) = 0 OR shiftright(h ^ get(hashed, i + 1), 32) = 0
+    )""",
+    windows="""sort_array(transform(
+        transform(alike, h -> int(h & 2147483647)),
+        p -> struct(concat_ws(' ', words[p], words[p + 1], words[p + 2]) AS gram, p AS place)
     ))""",
     grams="windows.gram",
-    repeated="filter(windows, (w, p) -> w.gram = get(grams, p - 1) OR w.gram = get(grams, p + 1))",
+    repeated="filter(windows, (w, i) -> w.gram = get(grams, i - 1) OR w.gram = get(grams, i + 1))",
 )
 _LINES_SQL = r"filter(split(coalesce(text, ''), '\n'), line -> line RLIKE r'[^\x20\x09-\x0D]')"
 
@@ -100,12 +108,13 @@ def _verdict_sql(rules: Sequence[Rule], stop_words: Sequence[str]) -> str:
 
 
 def _counts_sql(stop_words: Sequence[str]) -> dict[str, str]:
-    listed = ", ".join(map(_quoted, stop_words)) or "NULL"
+    spellings = {cased for word in stop_words for cased in (word, word.title(), word.upper())}
+    listed = ", ".join(map(_quoted, sorted(spellings))) or "NULL"
     return {
         "n_words": "size(words)",
         "word_chars": "length(concat_ws('', words))",
         "n_symbols": "regexp_count(coalesce(text, ''), '[#*$%&|<>]')",
-        "n_stop_words": f"size(filter(words, word -> lower(word) IN ({listed})))",
+        "n_stop_words": f"size(filter(words, word -> word IN ({listed})))",
         "n_repeat_words": _REPEAT_WORDS_SQL,
         "n_lines": "size(lines)",
         "n_dup_lines": "size(lines) - size(array_distinct(lines))",
