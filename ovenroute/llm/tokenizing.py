@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import AddedToken, Tokenizer
 
-from ovenroute.llm.ragged import from_binary, offsets_of, ranges, sums_of, to_binary
+from ovenroute.llm.ragged import from_binary, offsets_of, sums_of, to_binary
 
 # Larger slices have more repeated words, and search the remembered ones less often.
 SLICE_BYTES = 4 << 20
