@@ -43,7 +43,7 @@ def dedup_lines(
 
     A line's form is its words in lower case, without ASCII punctuation. Each form has a SimHash of
     ``blocks`` blocks of 32 bits, so fingerprints that differ in fewer than ``blocks`` bits share a
-    block, and most that differ in twice as many still do. Two forms link if they share a block and
+    block, as do most lines that differ in one word. Two forms link if they share a block and
     their edit distance is at most 1 - ``similarity`` of the longer. Of all lines whose forms are
     equal or connected, the first by ``doc_id`` and place stays. Lines may have any length.
 

@@ -1,4 +1,9 @@
-"""SimHash (Charikar, 2002) for many lists of weighted features at once."""
+"""SimHash (Charikar, 2002) for many lists of weighted features at once.
+
+If every feature voted on every bit, one changed word in ten would flip bits in nearly all blocks.
+So most blocks are sparse projections, in which about half the features abstain. The flipped bits
+then gather in some of the blocks, and leave the others equal.
+"""
 
 import numpy as np
 
@@ -6,6 +11,13 @@ from ovenroute.llm.ragged import offsets_of, ranges, scramble, sums_of
 
 MAX_WEIGHT = 8
 
+# No feature abstains in this many leading blocks.
+_FULL_BLOCKS = 2
+# A sparse block needs votes of this weight, and a third of all, or common words would decide it.
+_QUORUM = 20
+# Where a block's highest bit lies when its little-endian bytes are unpacked.
+_HIGHEST_BIT = 24
+
 # Votes are first added in bytes, eight to a machine word, over stretches too short to overflow.
 _STRETCH = 16
 _STRETCHES_PER_STEP = 96
@@ -15,7 +27,9 @@ _LISTS_PER_STEP = 4096
 def simhashes(features: np.ndarray, weights: np.ndarray, counts: np.ndarray, blocks: int):
     """A row of ``blocks`` 32-bit blocks for each list of feature hashes.
 
-    Each feature votes on each bit with its weight, from 1 to ``MAX_WEIGHT``.
+    A feature votes with its weight, from 1 to ``MAX_WEIGHT``. It takes part in a sparse block if
+    its own highest bit there is set, so the ayes for that bit are the turnout. A block without a
+    quorum repeats the first block.
     """
     offsets = offsets_of(counts)
     fingerprints = np.empty((len(counts), blocks), np.uint32)
@@ -23,8 +37,13 @@ def simhashes(features: np.ndarray, weights: np.ndarray, counts: np.ndarray, blo
         lists = slice(first, min(first + _LISTS_PER_STEP, len(counts)))
         own = slice(offsets[lists.start], offsets[lists.stop])
         ayes = _count_ayes(features[own], weights[own], counts[lists], blocks)
-        halves = (sums_of(weights[own], counts[lists]) // 2).astype(np.uint32)
-        fingerprints[lists] = np.packbits(ayes > halves[:, None], axis=1).view("<u4")
+        totals = sums_of(weights[own], counts[lists])[:, None]
+        turnouts = ayes[:, :, _HIGHEST_BIT].copy()
+        turnouts[:, :_FULL_BLOCKS] = totals
+        voted = np.packbits(ayes > turnouts[:, :, None] // 2).view("<u4").reshape(-1, blocks)
+        has_quorum = (turnouts >= _QUORUM) & (3 * turnouts >= totals)
+        has_quorum[:, :_FULL_BLOCKS] = True
+        fingerprints[lists] = np.where(has_quorum, voted, voted[:, :1])
     return fingerprints
 
 
@@ -42,12 +61,15 @@ def _count_ayes(features: np.ndarray, weights: np.ndarray, counts: np.ndarray, b
     features, weights = padded.reshape(2, -1, _STRETCH)
 
     factors = np.tile(multipliers(words), _STRETCHES_PER_STEP * _STRETCH)
+    compulsory = -(np.arange(2 * len(factors)) % (2 * words) < _FULL_BLOCKS).astype(np.int32)
     added = np.zeros((len(features), 8 * words), np.uint64)
     for first in range(0, len(features), _STRETCHES_PER_STEP):
         step = slice(first, first + _STRETCHES_PER_STEP)
         bits = np.repeat(features[step], words)
         bits *= factors[: len(bits)]
         bits ^= bits >> np.uint64(32)
+        ballots = bits.view(np.int32)
+        ballots &= ballots >> 31 | compulsory[: len(ballots)]
         votes = np.unpackbits(bits.view(np.uint8)).view(np.uint64).reshape(-1, _STRETCH, 8 * words)
         np.einsum("sfw,sf->sw", votes, weights[step], out=added[step])
 
@@ -57,4 +79,4 @@ def _count_ayes(features: np.ndarray, weights: np.ndarray, counts: np.ndarray, b
     for number in np.unique(stretches):
         lists = np.flatnonzero(stretches == number)
         ayes[lists] = added[firsts[lists] + np.arange(number)[:, None]].sum(0, dtype=np.uint32)
-    return ayes[:, : 32 * blocks]
+    return ayes.reshape(len(counts), -1, 32)[:, :blocks]

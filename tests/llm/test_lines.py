@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from ovenroute.llm import frames, lines
 from ovenroute.llm.editing import edit_distance, within_edits
-from ovenroute.llm.ragged import scramble
+from ovenroute.llm.ragged import from_binary, scramble
 from ovenroute.llm.simhash import multipliers, simhashes
 from tests.llm.corpora import documents, edited, odd_rows, prose, smallest_reachable
 
@@ -35,16 +35,36 @@ def test_the_bounds_never_change_the_answer(one, other):
     assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
 
 
-def test_simhash_is_the_weighted_majority_of_each_bit():
-    random, counts = np.random.default_rng(0), np.array([1, 31, 32, 5000, 2] + [3] * 5000)
+def test_simhash_is_the_weighted_majority_of_those_who_vote():
+    random, counts = np.random.default_rng(0), np.array([1, 31, 32, 5000, 2] + [3, 9] * 2500)
     features = scramble(np.arange(counts.sum()))
     weights = random.integers(1, 9, counts.sum())
-    hashed = features[:, None] * multipliers(2)
-    hashed ^= hashed >> np.uint64(32)
-    votes = (2 * np.unpackbits(hashed.view(np.uint8), axis=1).astype(int) - 1) * weights[:, None]
-    majority = np.add.reduceat(votes, np.cumsum(counts) - counts)[:, :96] > 0
-    found = simhashes(features, weights, counts, blocks=3)
-    assert np.array_equal(np.unpackbits(found.view(np.uint8), axis=1), majority)
+    hashed = features[:, None] * multipliers(3)
+    ballots = (hashed ^ hashed >> np.uint64(32)).view("<u4").astype(int)
+    expected = []
+    for own in np.split(np.arange(counts.sum()), np.cumsum(counts)[:-1]):
+        expected.append([])
+        for block in range(5):
+            voters = own if block < 2 else own[ballots[own, block] >= 1 << 31]
+            votes = weights[voters] @ (2 * (ballots[voters, block, None] >> np.arange(32) & 1) - 1)
+            stands = block < 2 or weights[voters].sum() >= max(20, weights[own].sum() / 3)
+            expected[-1].append((votes > 0) @ (1 << np.arange(32)) if stands else expected[-1][0])
+    assert np.array_equal(simhashes(features, weights, counts, blocks=5), expected)
+
+
+def blocks_of(texts: list[str]) -> np.ndarray:
+    batch = pa.record_batch({"doc_id": range(len(texts)), "text": texts})
+    return from_binary(lines.fingerprint_lines(12, batch)["simhash"], np.uint32)[0].reshape(-1, 12)
+
+
+@pytest.mark.parametrize("words, least_share", [(10, 0.8), (30, 0.93), (100, 0.98)])
+def test_a_line_meets_its_copy_with_one_word_replaced_and_no_stranger(words, least_share):
+    random = Random(words)
+    originals = [prose(random, words) for _ in range(1000)]
+    own, copies = blocks_of(originals), blocks_of([edited(random, line, 1) for line in originals])
+    meets = (own[:, None] == copies).any(axis=2)
+    assert meets.diagonal().mean() >= least_share
+    assert meets.sum() == meets.trace()
 
 
 def brute_force(rows: list[tuple]) -> dict[int, str | None]:
