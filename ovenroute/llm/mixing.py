@@ -1,16 +1,15 @@
-"""Mixing sources to target weights by capped water-filling."""
+"""Mixing sources to target weights by capped water-filling.
+
+Each row has a lot, a seeded hash of its id and text. The draw works on sizes and lots alone, and
+ends in one short row for each source, from which every document can tell its own copies.
+"""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ovenroute.llm.frames import WORDS_SQL, attach
-from ovenroute.llm.tasks import map_groups
 from ovenroute.operators.grouping import running_totals, summarise
 from ovenroute.sources.scratch import Workspace, materialize
 
@@ -18,8 +17,40 @@ Weights = Mapping[str | None, float] | Sequence[float]
 
 # Sorts sources by code point with null last, and gives null a key that joins.
 _SOURCE_KEY = "coalesce(concat('0', source), '1')"
-# The room that a row takes, in words of usual length.
-_BULK = "coalesce(octet_length(text), 0) div 6 + 20"
+_LOT_BITS = 62
+
+# Go through `lots` in order and take each that still fits the `room`. All before the `cut` are
+# taken, and those listed as `later`. The shortest one left is added if that comes nearer.
+_DRAW_SQL = """aggregate(
+    lots,
+    CAST(struct(room, NULL, array(), NULL) AS STRUCT<
+        room: DOUBLE, cut: BIGINT, later: ARRAY<BIGINT>, shortest: STRUCT<size: BIGINT, lot: BIGINT>
+    >),
+    (draw, next) -> IF(
+        next.size <= draw.room,
+        named_struct(
+            'room', draw.room - next.size,
+            'cut', draw.cut,
+            'later', IF(draw.cut IS NULL, draw.later, array_append(draw.later, next.lot)),
+            'shortest', draw.shortest
+        ),
+        named_struct(
+            'room', draw.room,
+            'cut', coalesce(draw.cut, next.lot),
+            'later', draw.later,
+            'shortest', least(draw.shortest, named_struct('size', next.size, 'lot', next.lot))
+        )
+    ),
+    draw -> named_struct(
+        'cut', draw.cut,
+        'later', IF(
+            draw.shortest.size < 2 * draw.room,
+            array_append(draw.later, draw.shortest.lot),
+            draw.later
+        )
+    )
+)"""
+_COPIES_SQL = "epochs + IF(lot < cut OR lot <= last_lot AND array_contains(later, lot), 1, 0)"
 
 
 def plan_mix(
@@ -28,7 +59,7 @@ def plan_mix(
     max_epochs: int = 3,
     budget: float = 1.0,
     seed: int = 0,
-    stratum_words: int = 2_000_000,
+    stratum_rows: int = 10_000,
 ) -> DataFrame:
     """Decide how many ``copies`` of each row a mix takes.
 
@@ -36,16 +67,18 @@ def plan_mix(
     weights, 0 for those left out, or is a sequence that is repeated over the sources in code point
     order, null last. No source gives more than ``max_epochs`` times its words; see
     :func:`fill_targets`. Every document gets its source's whole epochs, and a seeded draw gives
-    some one more copy, until the fraction of an epoch is filled. The draw is made in strata of
-    about ``stratum_words``, so a large source is never in one task.
+    some one more copy, until the fraction of an epoch is filled. It takes whole strata of about
+    ``stratum_rows`` and goes row by row through only two, so a large source is never in one task.
 
     Returns ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target``,
     ``copies``, and ``taken`` (size times copies). The same rows and seed give the same result under
     any partitioning. Null is a source of its own. A null or empty text has size 0 and no copies.
-    Every row counts, also if it is repeated or has no id. No rows give no rows.
+    Every row counts, also if it is repeated or has no id; rows of a source that are equal in both
+    id and text are drawn together. No rows give no rows.
     """
     sized = materialize(_sized(documents, seed, "doc_id", "source"))
-    return _draw(sized, weights, max_epochs, budget, stratum_words).selectExpr(
+    drawn = _with_draws(sized, sized, weights, max_epochs, budget, stratum_rows)
+    return drawn.withColumn("copies", F.expr(f"IF(size > 0, {_COPIES_SQL}, 0)")).selectExpr(
         "doc_id", "source", "size", "source_size", "target", "copies", "size * copies AS taken"
     )
 
@@ -56,12 +89,18 @@ def mix_documents(
     max_epochs: int = 3,
     budget: float = 1.0,
     seed: int = 0,
-    stratum_words: int = 2_000_000,
+    stratum_rows: int = 10_000,
 ) -> DataFrame:
-    """The mix itself: each row, with all its columns, as often as :func:`plan_mix` says."""
-    sized = _sized(documents, seed, "struct(*) AS whole")
-    drawn = _draw(sized, weights, max_epochs, budget, stratum_words)
-    return drawn.selectExpr("whole", "explode(array_repeat(0, copies))").select("whole.*")
+    """The mix itself: each row, with all its columns, as often as :func:`plan_mix` says.
+
+    The documents are read twice, and not shuffled unless the sources are too many to broadcast.
+    """
+    worded = documents.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    rows = _with_lots(worded, seed, "struct(*) AS whole")
+    with Workspace(documents.sparkSession) as work:
+        sized = work.store(_sized(documents, seed))
+        drawn = _with_draws(rows, sized, weights, max_epochs, budget, stratum_rows)
+    return drawn.selectExpr("whole", f"explode(array_repeat(0, {_COPIES_SQL}))").select("whole.*")
 
 
 def fill_targets(sources: DataFrame, max_epochs: int, budget: float) -> DataFrame:
@@ -86,14 +125,13 @@ def fill_targets(sources: DataFrame, max_epochs: int, budget: float) -> DataFram
         level, free_before = max(level, state.left / state.free_weight), state.free
 
 
+def _with_lots(documents: DataFrame, seed: int, *carried: str) -> DataFrame:
+    lot = f"shiftrightunsigned(xxhash64({seed:d}, doc_id, text), {64 - _LOT_BITS})"
+    return documents.selectExpr(*carried, f"{_SOURCE_KEY} AS source_key", f"{lot} AS lot")
+
+
 def _sized(documents: DataFrame, seed: int, *carried: str) -> DataFrame:
-    return documents.selectExpr(
-        *carried,
-        f"{_SOURCE_KEY} AS source_key",
-        f"CAST(size({WORDS_SQL}) AS BIGINT) AS size",
-        f"{_BULK} AS bulk",
-        f"xxhash64({seed:d}, doc_id, text) AS lot",
-    )
+    return _with_lots(documents, seed, *carried, f"CAST(size({WORDS_SQL}) AS BIGINT) AS size")
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
@@ -110,38 +148,43 @@ def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:
     return ranked.select(*sources.columns, F.get(F.lit(values), turn).alias("weight"))
 
 
-def _draw(
-    sized: DataFrame, weights: Weights, max_epochs: int, budget: float, stratum_words: int
+def _with_draws(
+    rows: DataFrame,
+    sized: DataFrame,
+    weights: Weights,
+    max_epochs: int,
+    budget: float,
+    stratum_rows: int,
 ) -> DataFrame:
-    """Add each row's ``copies``, and the figures of its source."""
+    """Add to ``rows`` their source's figures, its whole ``epochs``, and the lots that it drew."""
+    if stratum_rows < 1:
+        raise ValueError("stratum_rows must be positive")
     with Workspace(sized.sparkSession) as work:
-        strata = f"ceil(sum(bulk) / {stratum_words:d})"
-        sources = work.store(summarise(sized, "source_key", source_size="sum(size)", strata=strata))
+        width = f"{1 << _LOT_BITS} DIV ceil(count(*) / {stratum_rows:d}) + 1"
+        sources = work.store(summarise(sized, "source_key", source_size="sum(size)", width=width))
         targets = fill_targets(work.store(_weighted(sources, weights)), max_epochs, budget)
-        rows = attach(Workspace(sized.sparkSession), sized, targets, "source_key")
-    return map_groups(
-        rows.withColumn("stratum", F.expr("pmod(lot, strata)")),
-        ["source_key", "stratum"],
-        partial(_draw_stratum, rows.columns),
-        StructType(list(rows.schema)).add("copies", "integer"),
-    )
+        targets = targets.withColumn("epochs", F.expr("int(target / greatest(source_size, 1))"))
+        quotas = targets.selectExpr("source_key", "width", "target - epochs * source_size AS quota")
+        drawn = _draw(work, sized.where("size > 0"), quotas.where("quota > 0"))
+        draws = targets.join(drawn, "source_key", "left")
+        return attach(Workspace(sized.sparkSession), rows, draws, "source_key")
 
 
-def _draw_stratum(columns: list[str], stratum: pa.Table) -> dict:
-    """Go through the rows in the order of their lots, taking each that still fits the quota."""
-    sizes = stratum["size"].to_numpy()
-    epochs = stratum["target"][0].as_py() / max(stratum["source_size"][0].as_py(), 1)
-    whole, fraction = divmod(epochs, 1)
-    quota = fraction * sizes.sum()
-    order = np.argsort(stratum["lot"].to_numpy(), kind="stable")
-    extra = np.zeros(len(sizes), bool)
-    for row, size in zip(order.tolist(), sizes[order].tolist()):
-        if size <= quota:
-            extra[row] = True
-            quota -= size
-    passed_over = order[~extra[order]]
-    if len(passed_over):
-        shortest = passed_over[sizes[passed_over].argmin()]
-        extra[shortest] = sizes[shortest] < 2 * quota
-    copies = (int(whole) + extra) * (sizes > 0)
-    return {**{name: stratum[name] for name in columns}, "copies": copies}
+def _draw(work: Workspace, sized: DataFrame, quotas: DataFrame) -> DataFrame:
+    """The lots that fill each source's ``quota`` of words: all below ``cut``, and the ``later``.
+
+    A stratum is a range of ``width`` lots. Their sums show in which one the quota runs out, and
+    the rows of that and the next fill what room is left.
+    """
+    placed, low = attach(work, sized, quotas, "source_key"), F.expr("lot - lot % width AS low")
+    strata = summarise(placed, "source_key", "width", "quota", low, words="sum(size)")
+    room = F.expr("quota - (sum(words) OVER (PARTITION BY source_key ORDER BY low) - words)")
+    edges = strata.withColumn("room", room).where("room >= 0 AND room < words")
+    near = attach(work, sized, edges, "source_key").where(
+        "lot >= low AND (lot - low) DIV width < 2"
+    )
+    lots = summarise(near, "source_key", "room", "lot", size="sum(size)")
+    in_order = "sort_array(collect_list(struct(lot, size)))"
+    listed = summarise(lots, "source_key", "room", lots=in_order)
+    drawn = listed.selectExpr("source_key", f"inline(array({_DRAW_SQL}))")
+    return drawn.withColumn("last_lot", F.array_max("later"))

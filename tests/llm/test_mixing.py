@@ -5,7 +5,7 @@ from random import Random
 
 import pytest
 
-from ovenroute.llm import mixing
+from ovenroute.llm import frames, mixing
 from tests.comparing import rows_of
 from tests.llm.corpora import documents
 
@@ -24,7 +24,7 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
     sizes = {"B": 100, "a": 1500, "b": 14_400, "ｚ": 10_000, "😀": 3_000, None: 1_000}
     odd = [(None, None, "a"), (0, "", "b"), (0, "", "b")]
     table = documents(spark, source_rows(sizes) + odd)
-    plan = mixing.plan_mix(table, [5, 2, 1], stratum_words=5_000)
+    plan = mixing.plan_mix(table, [5, 2, 1], stratum_rows=160)
     rows = plan.collect()
     # B is clamped at once, which then pushes a over its cap too. 25,200 words are left for 9 units.
     targets = {"B": 300, "a": 4500, "b": 2800, "ｚ": 14_000, "😀": 5600, None: 2800}
@@ -36,9 +36,9 @@ def test_excess_is_reshared_until_no_source_is_above_its_cap(spark):
         assert all(abs(row.copies - target / sizes[source]) < 1 for row in own if row.size)
     assert len(rows) == table.count()
 
-    again = mixing.plan_mix(table.repartition(5), [5, 2, 1], stratum_words=5_000)
+    again = mixing.plan_mix(table.repartition(5), [5, 2, 1], stratum_rows=160)
     assert Counter(again.collect()) == Counter(rows)
-    mixed = mixing.mix_documents(table, [5, 2, 1], stratum_words=5_000)
+    mixed = mixing.mix_documents(table, [5, 2, 1], stratum_rows=160)
     assert mixed.columns == table.columns
     taken = Counter(row.doc_id for row in mixed.collect())
     assert taken == {row.doc_id: row.copies for row in rows if row.copies}
@@ -48,3 +48,27 @@ def test_weights_by_name_and_a_budget_beyond_all_caps(spark):
     table = documents(spark, [(1, "a b", "x"), (1, "a b", "x"), (2, "c", None), (3, "d", "y")])
     plan = mixing.plan_mix(table, {"x": 1, None: 2}, max_epochs=2, budget=50)
     assert rows_of(plan.select("doc_id", "copies")) == [(1, 2), (1, 2), (2, 2), (3, 0)]
+
+
+def test_the_texts_of_a_mix_are_neither_shuffled_nor_sent_through_python(spark, tmp_path, capsys):
+    documents(spark, source_rows({"a": 9_000, "b": 2_000})).write.parquet(str(tmp_path / "table"))
+    mixing.mix_documents(spark.read.parquet(str(tmp_path / "table")), [2, 1]).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1 and "Arrow" not in plan
+
+
+def test_a_hot_source_among_many_meets_its_target_on_either_route(spark, monkeypatch):
+    sizes = {"hot": 100_000, **{f"site{n}": 1_000 for n in range(200)}}
+    rows = source_rows(sizes) + [(-1, "w " * 3_000, "hot"), *[(-2, "w w", "hot")] * 50]
+    table = documents(spark, rows)
+    plan = mixing.plan_mix(table, [60, *[1] * 200], stratum_rows=300).collect()
+    taken = Counter()
+    for row in plan:
+        taken[row.source] += row.taken
+    assert all(abs(taken[row.source] - row.target) <= 30 for row in plan)
+    assert len({row.copies for row in plan if row.doc_id == -2}) == 1
+
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    mixed = mixing.mix_documents(table, [60, *[1] * 200], stratum_rows=300).collect()
+    planned = [row.doc_id for row in plan for _ in range(row.copies)]
+    assert sorted(row.doc_id for row in mixed) == sorted(planned)
