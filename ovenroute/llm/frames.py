@@ -47,12 +47,15 @@ def attach(
     if size["rows"] <= BROADCAST_ROWS and (size["bytes"] or 0) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(stored), key, how)
     if how in ("inner", "semi") and size["rows"] <= _FILTER_WORDS * _KEYS_TO_FILL_A_WORD:
-        rows = _likely_matches(rows, stored, key)
+        rows = likely_matches(rows, stored, key)
     return join_lookup(rows, stored, key, how)
 
 
-def _likely_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
-    """The rows that pass a Bloom filter of fixed size, in which a key sets three bits of a word."""
+def likely_matches(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``lookup``, and some others, without shuffling the rows.
+
+    They pass a Bloom filter of fixed size, in which a key sets three bits of a word.
+    """
     hashed = f"xxhash64(CAST({key} AS {dict(rows.dtypes)[key]}))"
     word = F.expr(f"pmod({hashed}, {_FILTER_WORDS})")
     bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {at}) & 63))" for at in (40, 46, 52))

@@ -1,6 +1,6 @@
 """Toxicity, from a Kneser-Ney bigram model of toxic texts against one of ordinary texts."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.llm.frames import attach, ids_and_texts
+from ovenroute.llm.frames import attach, ids_and_texts, likely_matches
 from ovenroute.llm.lexicon import Lexicon
-from ovenroute.llm.ragged import owners_of
+from ovenroute.llm.ragged import from_binary, owners_of, sums_of, to_binary
 from ovenroute.llm.tasks import map_batches
 from ovenroute.operators.grouping import summarise
 from ovenroute.sources.scratch import Workspace
@@ -29,8 +29,8 @@ class ToxicityModel:
 
     lexicon: Lexicon
     log_ratios: np.ndarray
-    slope: float = 1.0
-    intercept: float = 0.0
+    slope: float
+    intercept: float
 
     @classmethod
     def fit(
@@ -41,21 +41,28 @@ class ToxicityModel:
         The models know at most ``expressions`` words and stems. Null labels and ids teach nothing,
         and of several labels for a document the highest counts. With one class or no rows at all,
         every text gets the same score.
+
+        The documents are read twice and never copied. Only the choice of expressions joins texts to
+        labels; after that, each text stands for itself by its bigram counts.
         """
-        marks = summarise(labels.where("toxic IN (0, 1)"), "doc_id", toxic="int(max(toxic))")
+        texts = ids_and_texts(documents)
         with Workspace(documents.sparkSession) as work:
-            labelled = attach(work, ids_and_texts(documents), marks, "doc_id")
-            examples = work.store(labelled.select("text", "toxic"))
-            lexicon = Lexicon.learn(work, examples, expressions)
-            ordinary, toxic = np.log(kneser_ney(_bigram_counts(examples, lexicon)))
-            model = cls(lexicon, (toxic - ordinary).astype(np.float32).ravel())
-            steps = model._margins(examples, "toxic", "INT").select(
-                "toxic", F.round(F.col("margin") / _MARGIN_STEP).alias("step")
+            marks = work.store(
+                summarise(labels.where("toxic IN (0, 1)"), "doc_id", toxic="int(max(toxic))")
+            )
+            lexicon = Lexicon.learn(work, attach(work, texts, marks, "doc_id"), expressions)
+            counted = map_batches(
+                likely_matches(texts, marks, "doc_id"),
+                partial(_count_by_text, lexicon),
+                "doc_id BIGINT, bigrams BINARY, counts BINARY",
             )
+            examples = attach(work, work.store(counted), marks, "doc_id")
+            ordinary, toxic = np.log(kneser_ney(_bigram_counts(examples, lexicon)))
+            log_ratios = (toxic - ordinary).astype(np.float32).ravel()
+            steps = map_batches(examples, partial(_margin_steps, log_ratios), "step INT, toxic INT")
             cells = steps.groupBy("step", "toxic").count().collect()
         step, label, weight = np.array(sorted(cells), np.float64).reshape(-1, 3).T
-        slope, intercept = _calibrate(step * _MARGIN_STEP, label, weight)
-        return replace(model, slope=slope, intercept=intercept)
+        return cls(lexicon, log_ratios, *_calibrate(step * _MARGIN_STEP, label, weight))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, the ``margin`` of its whole text, and a ``score`` from 0 to 1.
@@ -64,16 +71,14 @@ class ToxicityModel:
         are scored like any other.
         """
         odds = F.col("margin") * self.slope + self.intercept
-        margins = self._margins(ids_and_texts(documents), "doc_id", "BIGINT")
+        texts = ids_and_texts(documents)
+        margins = map_batches(texts, self._margins, "doc_id BIGINT, margin DOUBLE")
         return margins.withColumn("score", 1 / (1 + F.exp(-odds)))
 
-    def _margins(self, rows: DataFrame, carried: str, kind: str) -> DataFrame:
-        def margins(batch: pa.RecordBatch) -> dict:
-            bigrams, lengths = self.lexicon.bigrams(batch["text"])
-            sums = np.bincount(owners_of(lengths), self.log_ratios[bigrams], len(lengths))
-            return {carried: batch[carried], "margin": sums / (lengths + _PRIOR_WORDS)}
-
-        return map_batches(rows, margins, f"{carried} {kind}, margin DOUBLE")
+    def _margins(self, batch: pa.RecordBatch) -> dict:
+        bigrams, words = self.lexicon.bigrams(batch["text"])
+        sums = np.bincount(owners_of(words), self.log_ratios[bigrams], len(words))
+        return {"doc_id": batch["doc_id"], "margin": sums / (words + _PRIOR_WORDS)}
 
 
 def kneser_ney(counts: np.ndarray) -> np.ndarray:
@@ -92,20 +97,45 @@ def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
     return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower
 
 
+def _count_by_text(lexicon: Lexicon, batch: pa.RecordBatch) -> dict:
+    """Each text's different ``bigrams`` and their ``counts``, as unsigned 32-bit integers."""
+    bigrams, words = lexicon.bigrams(batch["text"])
+    uses, counts = np.unique(owners_of(words) << 32 | bigrams, return_counts=True)
+    sizes = np.bincount(uses >> 32, minlength=len(words))
+    return {
+        "doc_id": batch["doc_id"],
+        "bigrams": to_binary(uses.astype(np.uint32), sizes),
+        "counts": to_binary(counts.astype(np.uint32), sizes),
+    }
+
+
+def _unpacked(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bigrams and counts of :func:`_count_by_text` end to end, and how many each text has."""
+    bigrams, sizes = from_binary(examples["bigrams"], np.uint32)
+    return bigrams, from_binary(examples["counts"], np.uint32)[0].astype(np.float64), sizes
+
+
 def _bigram_counts(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
     """The counts over all examples. The lexicon's shape bounds what is collected."""
-    partial_counts = map_batches(examples, partial(_count_batch, lexicon), "cell BIGINT, n BIGINT")
-    cells = summarise(partial_counts, "cell", n="sum(n)").toArrow()
+    by_batch = map_batches(examples, partial(_count_by_class, lexicon), "cell BIGINT, n DOUBLE")
+    cells = summarise(by_batch, "cell", n="sum(n)").toArrow()
     counts = np.zeros((2, *lexicon.shape))
     counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
     return counts
 
 
-def _count_batch(lexicon: Lexicon, batch: pa.RecordBatch) -> dict:
-    bigrams, lengths = lexicon.bigrams(batch["text"])
-    classes = np.repeat(batch["toxic"].to_numpy(), lengths)
-    cells, counts = np.unique(bigrams + classes * np.prod(lexicon.shape), return_counts=True)
-    return {"cell": cells, "n": counts}
+def _count_by_class(lexicon: Lexicon, examples: pa.RecordBatch) -> dict:
+    bigrams, counts, sizes = _unpacked(examples)
+    classes = np.repeat(examples["toxic"].to_numpy(), sizes)
+    totals = np.bincount(bigrams + classes * np.prod(lexicon.shape), counts)
+    cells = np.flatnonzero(totals)
+    return {"cell": cells, "n": totals[cells]}
+
+
+def _margin_steps(log_ratios: np.ndarray, examples: pa.RecordBatch) -> dict:
+    bigrams, counts, sizes = _unpacked(examples)
+    margins = sums_of(log_ratios[bigrams] * counts, sizes) / (sums_of(counts, sizes) + _PRIOR_WORDS)
+    return {"step": np.rint(margins / _MARGIN_STEP).astype(np.int32), "toxic": examples["toxic"]}
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:

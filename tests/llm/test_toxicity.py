@@ -3,9 +3,10 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ovenroute.llm import queries
+from ovenroute.llm import frames, queries
 from ovenroute.llm.toxicity import ToxicityModel, kneser_ney
 from tests.llm.corpora import documents, odd_rows, prose
 
@@ -50,3 +51,26 @@ def test_with_one_class_every_text_gets_the_same_low_score(spark):
     model = ToxicityModel.fit(table, spark.createDataFrame([(n, 0) for n in range(9)], LABELS))
     scores = [row.score for row in model.score(table).collect()]
     assert scores == pytest.approx([1 / 11] * 9, abs=1e-3)
+
+
+def test_the_models_count_every_labelled_row_on_either_route(spark, monkeypatch):
+    random = Random(4)
+    rows = [(n, prose(random, 40) + f" grumx{n}" * 4 * (n % 5 == 0)) for n in range(300)]
+    rows += [rows[0], (300, None), (301, "")]
+    marks = {n: int(n % 5 == 0) for n in range(302) if n % 7 != 3}
+    tables = documents(spark, rows), spark.createDataFrame(list(marks.items()), LABELS)
+    model = ToxicityModel.fit(*tables)
+
+    counts = np.zeros((2, *model.lexicon.shape))
+    for doc_id, text in rows:
+        if doc_id in marks:
+            bigrams, _ = model.lexicon.bigrams(pa.array([text], pa.string()))
+            np.add.at(counts[marks[doc_id]].ravel(), bigrams, 1)
+    ordinary, toxic = np.log(kneser_ney(counts))
+    assert len(model.lexicon.expressions) and model.slope > 0
+    assert model.log_ratios == pytest.approx((toxic - ordinary).ravel(), abs=1e-5)
+
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    shuffled = ToxicityModel.fit(*tables)
+    assert np.array_equal(shuffled.log_ratios, model.log_ratios)
+    assert (shuffled.slope, shuffled.intercept) == (model.slope, model.intercept)
