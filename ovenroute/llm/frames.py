@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import join_lookup
+from ovenroute.operators.joins import busy_keys, join_lookup
 from ovenroute.sources.scratch import Workspace
 
 # The words of `text`, between ASCII white space.
@@ -22,6 +22,31 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(text AS STRING) AS text")
 
 
+def salted_texts(documents: DataFrame) -> DataFrame:
+    """Every row's ``doc_id`` and ``text``, and a ``salt`` by which a shuffle can split a busy id.
+
+    The salt is 0 unless thousands of rows have the id, or have none. Those all get different ones,
+    even if they are equal: they are counted, and made again with numbers on many tasks. So a salt
+    does not depend on the order of the rows, and a task that is run again gives the same.
+    """
+    texts = ids_and_texts(documents)
+    unsalted = texts.withColumn("salt", F.lit(0).cast("long"))
+    busy = busy_keys(texts, "doc_id")
+    if not busy:
+        return unsalted
+    is_busy = F.col("doc_id").isNull() | F.col("doc_id").isin(set(busy) - {None})
+    equal = summarise(texts.where(is_busy), "doc_id", "text", copies="count(*)")
+    blocks = equal.withColumn("step", F.expr("ceil(sqrt(copies))")).withColumn(
+        "first", F.expr("explode(sequence(1, copies, step))")
+    )
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    numbered = blocks.repartition(tasks, "doc_id", "text", "first").withColumn(
+        "copy", F.expr("explode(sequence(first, least(first + step - 1, copies)))")
+    )
+    salted = numbered.selectExpr("doc_id", "text", "xxhash64(text, copy)")
+    return unsalted.where(~is_busy).union(salted)
+
+
 def let(body: str, /, **values: str) -> str:
     """SQL for ``body`` with named values, each of which may use those before it.
 

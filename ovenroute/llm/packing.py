@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ovenroute.llm.frames import ids_and_texts
+from ovenroute.llm.frames import ids_and_texts, salted_texts
 from ovenroute.llm.ragged import from_binary, owners_of, ranges, to_binary
 from ovenroute.llm.tasks import map_numbered_groups, map_partitions, slices
 from ovenroute.llm.tokenizing import SLICE_BYTES, Vocabulary
@@ -34,7 +34,8 @@ def pack_documents(
     :func:`assign_bins`. A pool leaves about one sequence in two thousand partly filled.
 
     A null or empty text is the end id alone. Every row is packed, also if it is repeated or has no
-    id. Pieces of equal length are placed in the order of their ids. No rows give no rows.
+    id, and thousands of equal rows are spread over all pools. Pieces of equal length are placed in
+    the order of their ids. No rows give no rows.
     """
     texts = ids_and_texts(documents)
     size = texts.selectExpr(f"sum(coalesce(octet_length(text), 0) + {_ROW_BYTES})").first()[0]
@@ -42,9 +43,11 @@ def pack_documents(
     # Most vocabularies fit 16 bits, which halves the shuffle.
     known_ids = Tokenizer.from_str(vocabulary.definition).get_vocab().values()
     id_type = np.min_scalar_type(max(vocabulary.end_id, *known_ids))
-    pieces = map_partitions(texts, partial(_cut_pieces, vocabulary, capacity, id_type), _PIECES)
+    cut = partial(_cut_pieces, vocabulary, capacity, id_type)
+    pieces = map_partitions(salted_texts(texts), cut, f"{_PIECES}, salt BIGINT")
+    pool = F.expr(f"int(pmod(xxhash64(doc_id, piece, ids) ^ salt, {pools}))")
     return map_numbered_groups(
-        pieces.withColumn("pool", F.expr(f"int(pmod(xxhash64(doc_id, piece, ids), {pools}))")),
+        pieces.withColumn("pool", pool).drop("salt"),
         "pool",
         pools,
         partial(_pack_pool, capacity, id_type),
@@ -139,6 +142,7 @@ def _cut_pieces(
             "start": numbers * capacity,
             "length": lengths,
             "ids": to_binary(ids.astype(id_type), lengths),
+            "salt": batch["salt"].take(rows),
         }
 
 

@@ -14,7 +14,7 @@ from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from ovenroute.llm.frames import ids_and_texts
+from ovenroute.llm.frames import salted_texts
 from ovenroute.llm.ragged import to_binary
 from ovenroute.llm.tasks import map_partitions, slices
 from ovenroute.llm.token_format import TokenFileReader, TokenFileWriter
@@ -31,12 +31,12 @@ def write_token_files(
 
     A document of any length lies in one file, and a file is closed soon after ``tokens_per_file``.
     A null or empty text is the end id alone. Rows without an id come first; rows that share an id
-    are all written, in the order of their texts. An empty table gives an empty manifest.
+    are all written, in the order of their texts, or if they are thousands, in that of a hash, which
+    spreads them over many tasks. An empty table gives an empty manifest.
     """
     folder = Files(documents.sparkSession, folder).qualified(folder)
-    ordered = (
-        ids_and_texts(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    )
+    ranged = salted_texts(documents).repartitionByRange("doc_id", "salt")
+    ordered = ranged.sortWithinPartitions("doc_id", "salt", "text")
     write = partial(_write_range, folder, vocabulary, tokens_per_file)
     map_partitions(ordered, write, _MANIFEST).write.parquet(f"{folder}/manifest")
 

@@ -1,7 +1,7 @@
 """Tokenizing, Simple-8b files and packing, against the library and by round trips."""
 
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from functools import cache
 from pathlib import Path
 from random import Random
@@ -146,3 +146,33 @@ def test_the_token_stream_reports_checksums_of_what_was_written(spark, tmp_path)
         (1, 0, 1, zlib.crc32(b"\2\0\0\0")),
         (5, 1, 2, zlib.crc32(np.array(ids_of(NAMES[0], "b"), "<u4").tobytes())),
     ]
+
+
+@pytest.fixture(params=[70, None])
+def crowded(request, spark):
+    """A table in which a third of the rows are equal, the id that those have, and all its rows."""
+    rows = [(n, f"text {n}") if n % 3 else (request.param, "the same") for n in range(100, 30_100)]
+    return documents(spark, rows), request.param, rows
+
+
+def test_thousands_of_equal_rows_are_packed_in_all_pools(crowded):
+    table, _, rows = crowded
+    pieces = packing.pack_documents(table, loaded(NAMES[1])[0], 64, 400_000).collect()
+    assert Counter(piece.doc_id for piece in pieces) == Counter(doc_id for doc_id, _ in rows)
+    pools = Counter(piece.sequence_id >> 32 for piece in pieces)
+    assert len(pools) > 5 and max(pools.values()) < 1.2 * len(rows) / len(pools)
+
+
+def test_thousands_of_equal_rows_are_written_by_several_tasks(spark, crowded, tmp_path):
+    table, busy_id, rows = crowded
+    table.write.parquet(str(tmp_path / "table"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    folder = str(tmp_path / "tokens")
+    stored = session.read.parquet(str(tmp_path / "table"))
+    token_files.write_token_files(stored, folder, loaded(NAMES[0])[0])
+
+    files = sorted(Path(folder).glob("*.s8b"))
+    ids = [TokenFileReader(pa.OSFile(str(file))).doc_ids.to_pylist() for file in files]
+    assert sum(ids, []) == sorted((row[0] for row in rows), key=lambda doc_id: doc_id or 0)
+    assert max(in_file.count(busy_id) for in_file in ids) < len(rows) / 5
