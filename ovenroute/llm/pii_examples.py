@@ -9,6 +9,8 @@ import string
 from collections.abc import Sequence
 from random import Random
 
+from ovenroute.llm.word_features import GIVEN_NAMES
+
 # A text, and the kind, start and end of each entity in it, in code points.
 Example = tuple[str, list[tuple[str, int, int]]]
 
@@ -20,7 +22,7 @@ Dr. {name}|Prof. {name}|Dear {name},|Name: {name}|Contact {name}|Contact: {name}
 Written by {name}|Regards, {name}|Sincerely, {name}|Patient {name}|Author: {name}|I am {name}.
 Monsieur {name}|Madame {name}|Mme {name}|Je m'appelle {name}.|Herr {name}|Frau {name}
 Ich heiße {name}.|Mein Name ist {name}.|Señor {name}|Señora {name}|Sra. {name}|Me llamo {name}.
-She lives at {address}.|Address: {address}|Send it to {address}|{address}|Adresse: {address}
+She lives at {address}.|Address: {address}|Send it to {address}|Adresse: {address}
 Il habite au {address}.|Sie wohnt in der {address}.|Dirección: {address}|Vive en {address}.
 password={secret}|Password: {secret}|The password is {secret}|passwd {secret}|token = "{secret}"
 token: {secret}|api_key={secret}|API key: {secret}|secret = '{secret}'|secret_key: {secret}
@@ -28,14 +30,18 @@ Bearer {secret}|Passwort: {secret}|mot de passe : {secret}|contraseña: {secret}
 SSN {id}|SSN: {id}|social security number {id}|Passport number {id}|passport no. {id}|IBAN {id}
 IBAN: {id}|account number: {id}|Ausweisnummer {id}|numéro de passeport {id}|DNI {id}
 """
+# The forms that need no cue, and their kinds. A key is a long mix of capitals and digits, which
+# gives itself away, whereas a plain hash is harmless.
+_UNCUED = {"address": "address", "full_name": "name", "dashed_id": "id", "key": "secret"}
 _MENTIONS = "{}|{} said so.|{} agreed|with {}|and {},|by {}.|{}'s|avec {}|mit {}|con {}|, {}"
+_ENDINGS = ("", "", "", "", "", "", ".", ",", ";", "!", ")", "**", "\n")
 _LOOK_ALIKES = """
 in {proper}|the {proper} {proper}|{proper}|{proper} {proper}|from {proper} to {proper}|at {proper}.
 {proper} {proper} {proper} {proper}|St {proper}|{proper}, {proper}
 under the {proper} {proper} License,
 version {number}.{number}|page {number}|{number} {proper}|{proper} {number}|{number}|{digits}
 order {digits}|{digits} {digits}|commit {code}|sha256: {code}|{code}|width={number}|id={code}
-{number}-{number}-{number}|{number}.{number}.{number}.{number}|+{number} ({number}) {digits}
+{date}|{number}-{number}-{number}|{number}.{number}.{number}.{number}|+{number} ({number}) {digits}
 the street is|his name is not|a token of|the password is not|the secret of|Dear reader,|Contact us
 the key to|I am here.|written by hand|Address the|All rights reserved.|Copyright {number} {proper}
 """
@@ -44,11 +50,6 @@ _ADDRESSES = """
 {number} {proper} St|{number} {proper} Drive|{number} rue {proper}|{number} avenue {proper}
 {proper} Straße {number}|{proper} Allee {number}|Calle {proper} {number}|Avenida {proper} {number}
 """
-# Common given names in the four languages.
-_GIVEN_NAMES = """
-Alice Anna Carlos Carmen David Elena Emma Hans James Jane Jean John José Juan Julia Klaus Laura
-Maria Marie Mary Michael Paul Peter Pierre Robert Sarah Sophie Thomas Ursula William
-""".split()
 
 
 def annotated_examples(passages: Sequence[str], count: int, seed: int = 0) -> list[Example]:
@@ -65,12 +66,11 @@ def _example(random: Random, passage: str) -> Example:
     # A thing is mentioned in the same words as people are, so that those words prove nothing.
     thing = _invent(random, "proper")
     sentences += [[(_pick(random, _MENTIONS).format(thing), None)] for _ in range(3)]
-    for _ in range(2):
-        before, kind, after = re.split("[{}]", _pick(random, _CUED))
-        value = _invent(random, kind)
-        # A long mix of capitals and digits gives itself away, whereas a plain hash is harmless.
-        if kind == "secret" and len(value) >= 16 and value != value.lower():
-            before, after = random.choice([(before, after), ("", "")])
+    # Nor does a run of capitalised words, as in a heading or in spam.
+    word = random.choice([thing, *passage.split()]).capitalize()
+    sentences.append([(" ".join([word] * random.randint(2, 6)), None)])
+    for entity in (_cued, _uncued) * 2:
+        before, kind, value, after = entity(random)
         sentences.append([(before, None), (value, kind), (after, None)])
         for _ in range(random.randrange(3) if kind in ("name", "secret") else 0):
             before, after = _pick(random, _MENTIONS).split("{}")
@@ -89,6 +89,17 @@ def _example(random: Random, passage: str) -> Example:
     return text, spans
 
 
+def _cued(random: Random) -> tuple[str, str, str, str]:
+    """What stands before an entity, its kind and value, and what stands after it."""
+    before, kind, after = re.split("[{}]", _pick(random, _CUED))
+    return before, kind, _invent(random, kind), after + random.choice(_ENDINGS)
+
+
+def _uncued(random: Random) -> tuple[str, str, str, str]:
+    form = random.choice(list(_UNCUED))
+    return "", _UNCUED[form], _invent(random, form), random.choice(_ENDINGS)
+
+
 def _pick(random: Random, choices: str) -> str:
     return random.choice(re.split(r"[|\n]", choices.strip()))
 
@@ -106,19 +117,26 @@ def _invent(random: Random, kind: str) -> str:
             return letters(string.ascii_lowercase, 3, 10).capitalize()
         case "number":
             return letters(string.digits, 1, 4)
+        case "date":
+            return "-".join(letters(string.digits, size, size) for size in (4, 2, 2))
         case "digits":
             return letters(string.digits, 6, 19)
         case "code":
             return letters("0123456789abcdef", 7, 40)
         case "secret":
-            alphabet = random.choice(["abcdef", string.ascii_letters, string.ascii_uppercase])
-            return letters(alphabet + string.digits * 2, 8, 40)
+            alphabets = ["abcdef", "ABCDEF", string.ascii_letters, string.ascii_uppercase]
+            return letters(random.choice(alphabets) + string.digits * 2, 8, 40)
+        case "key":
+            alphabet = random.choice([string.ascii_letters, string.ascii_uppercase])
+            return letters(alphabet + string.digits * 2, 16, 40)
+        case "full_name":
+            return _fill(random, random.choice(GIVEN_NAMES) + " {proper}")
         case "name":
-            given = random.choice([random.choice(_GIVEN_NAMES) + " ", "{proper} ", ""])
-            return _fill(random, given + "{proper}")
+            return _fill(random, _pick(random, "{full_name}|{proper} {proper}|{proper}"))
         case "address":
             return _fill(random, _pick(random, _ADDRESSES))
+        case "dashed_id":
+            return "-".join(letters(string.digits, size, size) for size in (3, 2, 4))
         case _:
-            dashed = "-".join(letters(string.digits, size, size) for size in (3, 2, 4))
             prefixed = letters(string.ascii_uppercase, 0, 2) + letters(string.digits, 7, 20)
-            return random.choice([dashed, prefixed])
+            return random.choice([_invent(random, "dashed_id"), prefixed])

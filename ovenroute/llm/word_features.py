@@ -6,6 +6,15 @@ import pyarrow as pa
 from ovenroute.llm.ragged import find_in, offsets_of, owners_of, ranges, scramble
 from ovenroute.llm.words import ALPHANUMERIC, Words, hash_ranges
 
+# Common given names of English, French, German and Spanish.
+GIVEN_NAMES = """
+    Alice Andrew Anthony Barbara Charles Christopher Daniel David Elizabeth Emily Emma George James
+    Jane Jennifer Jessica John Joseph Karen Linda Mary Matthew Michael Richard Robert Sarah William
+    Alain Antoine Camille Catherine François Isabelle Jacques Jean Marie Nathalie Paul Pierre Sophie
+    Andreas Anna Hans Julia Jürgen Katharina Klaus Monika Peter Sabine Stefan Thomas Ursula Wolfgang
+    Alejandro Ana Carlos Carmen Elena Isabel Javier José Juan Laura Lucía Luis Manuel Maria Miguel
+""".split()
+
 _LOWER, _UPPER, _DIGIT, _CAPITALISED = 1, 2, 4, 8
 _LINE_FEED = 1
 _MARKS = {b"\n": _LINE_FEED, b".!?": 2, b":=": 4, b",;": 8, b"-_/'\"": 16, b" \t\r": 0}
@@ -15,7 +24,7 @@ _LENGTH_CLASS = np.digitize(range(17), [3, 7, 16]).astype(np.uint8) << 4
 _PAIRS = 64 * 64
 
 _NEIGHBOURS = (-3, -2, -1, 0, 1, 2)
-_PAIR_FEATURES = 5
+_PAIR_FEATURES = 7
 _KNOWN_FROM_TEXTS = 8
 # Words are similar if they agree in this many leading bytes, whatever their case.
 _LIKENESS_BYTES = 6
@@ -29,6 +38,7 @@ def _byte_class(byte: int) -> int:
 
 
 _BYTE_CLASSES = bytes(map(_byte_class, range(256)))
+_GIVEN_HASHES = np.sort(Words.of(pa.array(GIVEN_NAMES), ALPHANUMERIC, lower_ascii=True).hashes())
 
 
 class WordFeatures:
@@ -65,8 +75,9 @@ class WordFeatures:
     def features(self, vocabulary: np.ndarray) -> np.ndarray:
         """The numbers of each word's features: a row for each template, a column for each word."""
         coded = pa.array(self._hashes).dictionary_encode()
-        entries = find_in(vocabulary, coded.dictionary.to_numpy()).astype(np.int32) + 1
-        known = entries[coded.indices.to_numpy()]
+        different, uses = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+        known = (find_in(vocabulary, different).astype(np.int32) + 1)[uses]
+        is_given_name = (find_in(_GIVEN_HASHES, different) >= 0)[uses]
         shapes, before, after = self._shapes, self.gaps, np.roll(self.gaps, -1)
         pairs = (
             (shapes, before),
@@ -74,6 +85,8 @@ class WordFeatures:
             (shapes, self._shifted(shapes, -1)),
             (shapes, self._shifted(shapes, 1)),
             (before, self._shifted(before, -1)),
+            (before, self._name_parts(is_given_name)),
+            divmod(self._digit_groups(), 64),
         )
         rows = [n * _PAIRS + 64 * one + other for n, (one, other) in enumerate(pairs)]
         # A neighbour says one thing about a word that could name something, another about the rest.
@@ -107,6 +120,21 @@ class WordFeatures:
         )
         return numbers.tolist(), (starts - origins).tolist(), (ends - origins).tolist()
 
+    def _name_parts(self, is_given_name: np.ndarray) -> np.ndarray:
+        """1 for a given name that a space and a capitalised word follow, 2 for that word, or 0."""
+        capitalised = self._shapes & _CAPITALISED > 0
+        opens = is_given_name & capitalised & self._shifted(capitalised & (self.gaps == 0), 1)
+        return opens + np.int32(2) * self._shifted(opens, -1)
+
+    def _digit_groups(self) -> np.ndarray:
+        """For a number of up to four digits, its length and those of the two words on each side,
+        in base 5. Other words count as 0. This tells the parts of an id from those of a date."""
+        lengths = self._words.ends - self._words.starts
+        is_number = (self._shapes & (_LOWER | _UPPER) == 0) & (lengths < 5)
+        digits = np.where(is_number, lengths, 0).astype(np.int16)
+        groups = sum(self._shifted(digits, step) * 5**n for n, step in enumerate(range(-2, 3)))
+        return (groups * is_number).astype(np.int32)
+
     def _shifted(self, values: np.ndarray, step: int) -> np.ndarray:
         """The value of the word ``step`` places on in the same text, or 0."""
         shifted, offsets = np.roll(values, -step), offsets_of(self._words.counts)

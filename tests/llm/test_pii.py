@@ -98,6 +98,23 @@ def test_one_telling_mention_labels_the_others_in_its_document_only(tagger):
     ]
 
 
+@pytest.mark.parametrize(
+    "kind, value",
+    [
+        ("address", "41 Quillmore Road"),
+        ("address", "Calle Brezalta 7"),
+        ("name", "Laura Vendrick"),
+        ("id", "900-12-3456"),
+        ("secret", "Q7XK2M9RT4WB8ZP3LD6N"),
+        (None, "2019-04-17"),
+        (None, "Sale Sale Sale Sale Sale"),
+    ],
+)
+def test_telling_forms_need_no_cue_and_their_look_alikes_are_left_alone(tagger, kind, value):
+    text = f"{PASSAGES[1601]} of {value} the {PASSAGES[1602].lower()}"
+    assert tagged(tagger, text) == ([(0, kind, value)] if kind else [])
+
+
 def test_odd_rows_have_no_spans(spark, tagger):
     found = pii.find_personal_data(documents(spark, odd_rows()), tagger).collect()
     assert [row.spans for row in found] == [[]] * len(odd_rows())
