@@ -6,6 +6,7 @@ import numpy as np
 
 # How many words of each text to pass over in search of agreement, the fewest first.
 _SKIPS = sorted(product(range(5), repeat=2), key=max)[1:]
+_TRIGRAM_CELLS = 8192
 
 
 def within_edits(one: str, other: str, limit: int) -> bool:
@@ -13,14 +14,17 @@ def within_edits(one: str, other: str, limit: int) -> bool:
     if abs(len(one) - len(other)) > limit:
         return False
     by_words = _edits_by_words(one.split(" "), other.split(" "), limit)
-    return by_words <= limit or edit_distance(one, other) <= limit
+    if by_words <= limit:
+        return True
+    return _edits_by_trigrams(one, other) <= limit and edit_distance(one, other, limit) <= limit
 
 
-def edit_distance(one: str, other: str) -> int:
+def edit_distance(one: str, other: str, limit: int | None = None) -> int:
     """The fewest insertions, deletions and replacements of characters between two texts.
 
     This is the bit-parallel method of Myers (1999), on what lies between the common beginning and
     the common end. One integer holds a whole column of the table of distances, as its steps.
+    Once the distance is sure to be above a given ``limit``, some number above that is returned.
     """
     shared = _common_beginning(one, other)
     one, other = one[shared:][::-1], other[shared:][::-1]
@@ -34,12 +38,17 @@ def edit_distance(one: str, other: str) -> int:
     }
     everywhere = (1 << len(longer)) - 1
     up, down = everywhere, 0
-    for character in shorter:
+    for done, character in enumerate(shorter, 1):
         match = matches[character]
         level = (((match & up) + up) ^ up) | match | down
         gains = (down | everywhere ^ (level | up)) << 1 | 1
         losses = (up & level) << 1
         up, down = (losses | ~(level | gains)) & everywhere, level & gains & everywhere
+        if limit is not None and not done % 16:
+            # Distances never fall along the diagonal that ends in the result.
+            above = everywhere >> len(shorter) - done
+            if done + (up & above).bit_count() - (down & above).bit_count() > limit:
+                return limit + 1
     return len(shorter) + up.bit_count() - down.bit_count()
 
 
@@ -62,6 +71,18 @@ def _edits_by_words(one: list[str], other: list[str], limit: int) -> int:
     return edits + retyped(one[i:], other[j:])
 
 
+def _edits_by_trigrams(one: str, other: str) -> int:
+    """A lower bound: an edit spoils at most three of either text's trigrams."""
+
+    def counted(text: str) -> np.ndarray:
+        points = _code_points(text)
+        cells = (points[:-2] * 961 + points[1:-1] * 31 + points[2:]) % _TRIGRAM_CELLS
+        return np.bincount(cells, minlength=_TRIGRAM_CELLS)
+
+    shared = int(np.minimum(counted(one), counted(other)).sum())
+    return (max(len(one), len(other)) - shared) // 3
+
+
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), "<u4")
 

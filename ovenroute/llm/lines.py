@@ -1,7 +1,9 @@
 """Removing the lines that repeat, exactly or nearly, anywhere in a corpus."""
 
+from collections.abc import Callable
 from fractions import Fraction
 from functools import partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -14,12 +16,15 @@ from ovenroute.llm.frames import attach, ids_and_texts, let, one_per_id
 from ovenroute.llm.linking import BLOCK_BYTES, Tile, similar_groups
 from ovenroute.llm.ragged import from_binary, owners_of, ranges, runs_of, scramble, to_binary
 from ovenroute.llm.shared_keys import shared_keys
-from ovenroute.llm.simhash import MAX_WEIGHT, simhashes
+from ovenroute.llm.simhash import MAX_WEIGHT, narrow_blocks, simhashes
 from ovenroute.llm.tasks import map_batches
 from ovenroute.llm.words import ALPHANUMERIC, Words, digests, plain_words
 from ovenroute.operators.grouping import summarise
 from ovenroute.sources.scratch import Workspace, materialize
 
+# The narrow blocks are sized to miss this share of the pairs that are only just similar enough.
+_MISSED_SHARE = 0.005
+
 _REWRITTEN_SQL = let(
     r"""named_struct(
         'text', array_join(transform(staying, place -> lines[place]), '\n'),
@@ -43,9 +48,11 @@ def dedup_lines(
 
     A line's form is its words in lower case, without ASCII punctuation. Each form has a SimHash of
     ``blocks`` blocks of 32 bits, so fingerprints that differ in fewer than ``blocks`` bits share a
-    block, as do most lines that differ in one word. Two forms link if they share a block and
-    their edit distance is at most 1 - ``similarity`` of the longer. Of all lines whose forms are
-    equal or connected, the first by ``doc_id`` and place stays. Lines may have any length.
+    block. Narrow blocks are added, as many as ``similarity`` calls for. Two forms link if they
+    share a block and their edit distance is at most 1 - ``similarity`` of the longer. Blocks are
+    made from whole words, so lines that differ a little in most of their words may not meet. Of all
+    lines whose forms are equal or connected, the first by ``doc_id`` and place stays. Lines may
+    have any length.
 
     Lines without a word always stay. A null text stays null, and a text that loses all its lines
     becomes empty. Rows without an id are left out, and rows that share one count once, with the
@@ -69,11 +76,23 @@ def line_form(line: str) -> str:
     return b" ".join(plain_words(line.encode())).decode()
 
 
-def fingerprint_lines(blocks: int, batch: pa.RecordBatch) -> dict:
+def narrow_block_count(similarity: float) -> int:
+    """How many narrow blocks bring lines together whose replaced words leave this similarity.
+
+    Spaces and some letters outlast a replacement, so a third more of the words may change than of
+    the characters. A block stays equal if its voters, about four, are all among the shared words.
+    Lines that share less than half their words cannot be told from strangers in this way.
+    """
+    changed = min(4 / 3 * (1 - similarity), 0.5)
+    stays_equal = ((1 - changed) / (1 + changed)) ** 4
+    return ceil(log(_MISSED_SHARE) / log(1 - stays_equal)) if changed else 0
+
+
+def fingerprint_lines(blocks: int, batch: pa.RecordBatch, narrow: int = 0) -> dict:
     """The ``doc_id``, ``place``, form ``digest``, ``simhash`` and ``bytes`` of lines with words.
 
     The features are a line's different words. Longer words weigh more: they are rarer, and more
-    of the edit distance is at stake in them.
+    of the edit distance is at stake in them. The ``narrow`` blocks follow the others.
     """
     split = pc.split_pattern(pc.utf8_lower(batch["text"].fill_null("")), "\n")
     line_counts, lines = split.value_lengths().to_numpy(), split.flatten()
@@ -86,12 +105,13 @@ def fingerprint_lines(blocks: int, batch: pa.RecordBatch) -> dict:
     uses = np.sort(owners_of(counts) << 36 | (hashes.view(np.int64) & 0xFFFFFFFF0) | weights)
     uses = uses[runs_of(uses)[0]]
     features = scramble(uses & 0xFFFFFFFFF)
-    fingerprints = simhashes(features, uses & 0xF, np.bincount(uses >> 36), blocks)
+    voters = features, uses & 0xF, np.bincount(uses >> 36)
+    fingerprints = np.hstack([simhashes(*voters, blocks), narrow_blocks(*voters, narrow)])
     return {
         "doc_id": batch["doc_id"].take(owners_of(line_counts)[worded]),
         "place": ranges(0, line_counts)[worded],
         "digest": digests(hashes, counts),
-        "simhash": to_binary(fingerprints.ravel(), np.full(len(worded), blocks)),
+        "simhash": to_binary(fingerprints.ravel(), np.full(len(worded), blocks + narrow)),
         "bytes": pc.binary_length(lines).take(worded),
     }
 
@@ -114,10 +134,10 @@ def _first_lines(
     work: Workspace, texts: DataFrame, similarity: Fraction, blocks: int, block_bytes: int
 ) -> DataFrame:
     """The ``doc_id`` and ``place`` of the first line of each connected group."""
+    narrow = narrow_block_count(float(similarity))
+    fingerprint = partial(fingerprint_lines, blocks, narrow=narrow)
     lines = map_batches(
-        texts,
-        partial(fingerprint_lines, blocks),
-        "doc_id BIGINT, place INT, digest BINARY, simhash BINARY, bytes INT",
+        texts, fingerprint, "doc_id BIGINT, place INT, digest BINARY, simhash BINARY, bytes INT"
     )
     forms, size = work.store_measuring(
         summarise(lines, "digest", first="min(struct(doc_id, place, simhash, bytes))").select(
@@ -125,13 +145,14 @@ def _first_lines(
         ),
         forms="count(*)",
     )
-    shared = shared_keys(forms.select("id", "simhash"), _block_keys, blocks * size["forms"])
+    key_count = (blocks + narrow) * size["forms"]
+    shared = shared_keys(forms.select("id", "simhash"), _block_keys, key_count)
     postings = (
         shared.join(forms.select("id", "bytes").hint("shuffle_hash"), "id")
         .selectExpr("id", "bucket", "bytes", "0 AS size", "0 AS largest_partner")
         .distinct()
     )
-    contents_of = partial(_contents, work, texts, forms, blocks)
+    contents_of = partial(_contents, work, texts, forms, fingerprint)
     link_tile = partial(_link_tile, similarity)
     groups = similar_groups(work, postings, contents_of, link_tile, block_bytes)
 
@@ -147,7 +168,7 @@ def _block_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _contents(
-    work: Workspace, texts: DataFrame, forms: DataFrame, blocks: int, ids: DataFrame
+    work: Workspace, texts: DataFrame, forms: DataFrame, fingerprint: Callable, ids: DataFrame
 ) -> DataFrame:
     """The ``form`` and ``simhash`` for these ids, from the first line that has each."""
     wanted = summarise(
@@ -158,15 +179,16 @@ def _contents(
         lines=r"split(text, '\n')",
     )
     lines = attach(work, texts, wanted, "doc_id").selectExpr(f"inline({picked})")
-    return map_batches(lines, partial(_spell_out, blocks), "id BIGINT, form STRING, simhash BINARY")
+    spell_out = partial(_spell_out, fingerprint)
+    return map_batches(lines, spell_out, "id BIGINT, form STRING, simhash BINARY")
 
 
-def _spell_out(blocks: int, lines: pa.RecordBatch) -> dict:
+def _spell_out(fingerprint: Callable, lines: pa.RecordBatch) -> dict:
     """Take each line as a document of its own, whose id is that of its form."""
     return {
         "id": lines["doc_id"],
         "form": [line_form(line) for line in pc.utf8_lower(lines["text"]).to_pylist()],
-        "simhash": fingerprint_lines(blocks, lines)["simhash"],
+        "simhash": fingerprint(lines)["simhash"],
     }
 
 

@@ -2,7 +2,8 @@
 
 If every feature voted on every bit, one changed word in ten would flip bits in nearly all blocks.
 So most blocks are sparse projections, in which about half the features abstain. The flipped bits
-then gather in some of the blocks, and leave the others equal.
+then gather in some of the blocks, and leave the others equal. That absorbs a changed word or two.
+To absorb a fixed share of the words, narrow blocks have only a few voters, however long the list.
 """
 
 import numpy as np
@@ -17,6 +18,8 @@ _FULL_BLOCKS = 2
 _QUORUM = 20
 # Where a block's highest bit lies when its little-endian bytes are unpacked.
 _HIGHEST_BIT = 24
+# The voters of a narrow block weigh this much, or half of all if that is less.
+_NARROW_QUORUM = 22
 
 # Votes are first added in bytes, eight to a machine word, over stretches too short to overflow.
 _STRETCH = 16
@@ -47,11 +50,46 @@ def simhashes(features: np.ndarray, weights: np.ndarray, counts: np.ndarray, blo
     return fingerprints
 
 
+def narrow_blocks(features: np.ndarray, weights: np.ndarray, counts: np.ndarray, blocks: int):
+    """A row of ``blocks`` 32-bit blocks for each list, each decided by a few of its features.
+
+    Features are called by lot, the heavy ones sooner, until they have a quorum. So few voters give
+    an equal block only if they are the same, so their lots are hashed in place of a count of votes.
+    """
+    quorums = np.minimum(_NARROW_QUORUM, (sums_of(weights, counts) + 1) // 2)
+    features, weights = features.astype(np.uint32), weights.astype(np.uint32)
+    handicaps = (MAX_WEIGHT / weights).astype(np.float32) ** 2
+    fingerprints = np.empty((len(counts), blocks), np.uint32)
+    for block, factor in enumerate(multipliers(blocks).astype(np.uint32)):
+        # Positive floats sort like their bits, the last four of which make room for the weight.
+        lots = ((features * factor).astype(np.float32) * handicaps).view(np.uint32)
+        lots = lots & np.uint32(0xFFFFFFF0) | weights
+        fingerprints[:, block] = _hash_voters(lots, counts, quorums)
+    return fingerprints
+
+
 def multipliers(count: int) -> np.ndarray:
     """Odd numbers, each of which gets 64 more bits out of a feature's hash."""
     return scramble(np.arange(1, count + 1)) | np.uint64(1)
 
 
+def _hash_voters(lots: np.ndarray, counts: np.ndarray, missing: np.ndarray) -> np.ndarray:
+    """A hash of each list's lowest lots, as many as make up its ``missing`` weight."""
+    hashes, lists = np.zeros(len(counts), np.uint64), np.arange(len(counts))
+    called = np.minimum.reduceat(lots, offsets_of(counts)[:-1])
+    while len(lists):
+        hashes[lists] += scramble(called) * (missing > 0)
+        missing = missing - (called & 0xF)
+        short = missing > 0
+        if 2 * short.sum() < len(lists):
+            lots = lots[np.repeat(short, counts)]
+            lists, counts, called, missing = (x[short] for x in (lists, counts, called, missing))
+        # Lots that were called wrap around to the far end.
+        called += 1
+        called += np.minimum.reduceat(lots - np.repeat(called, counts), offsets_of(counts)[:-1])
+    return hashes
+
+
 def _count_ayes(features: np.ndarray, weights: np.ndarray, counts: np.ndarray, blocks: int):
     words = -(-blocks // 2)
     firsts = offsets_of(-(-counts // _STRETCH))

@@ -69,17 +69,17 @@ def test_a_line_meets_its_copy_with_one_word_replaced_and_no_stranger(words, lea
 
 def brute_force(rows: list[tuple]) -> dict[int, str | None]:
     texts = {doc_id: text for doc_id, text in rows if doc_id is not None}
-    batch = pa.record_batch({"doc_id": list(texts), "text": list(texts.values())})
-    blocks, forms = {}, {}
-    for line in pa.table(lines.fingerprint_lines(12, batch)).to_pylist():
-        doc_id, place = key = line["doc_id"], line["place"]
-        blocks[key] = set(enumerate(np.frombuffer(line["simhash"], "<u4").tolist()))
-        lowered = texts[doc_id].split("\n")[place].lower()
-        forms[key] = " ".join(re.findall("[0-9a-z\x80-\U0010ffff]+", lowered))
+    forms = {
+        (doc_id, place): " ".join(words)
+        for doc_id, text in texts.items()
+        for place, line in enumerate((text or "").lower().split("\n"))
+        if (words := re.findall("[0-9a-z\x80-\U0010ffff]+", line))
+    }
     links = [
         (a, b)
         for (a, one), (b, other) in combinations(forms.items(), 2)
-        if blocks[a] & blocks[b] and 5 * edit_distance(one, other) <= max(len(one), len(other))
+        if 5 * abs(len(one) - len(other)) <= max(len(one), len(other))
+        and 5 * edit_distance(one, other) <= max(len(one), len(other))
     ]
     dropped = {key for key, first in smallest_reachable(forms, links).items() if key != first}
     return {
@@ -105,6 +105,20 @@ def test_the_first_line_of_each_connected_group_stays(spark, monkeypatch, block_
     assert sum(row.n_removed for row in result) > 150
 
 
+def test_copies_near_the_threshold_go_as_by_edit_distance_alone(spark):
+    random, texts = Random(11), []
+    for words in (8, 15, 30, 60) * 25:
+        original = copy = prose(random, words)
+        while 5 * edit_distance(original, further := edited(random, copy, 1)) <= len(original):
+            copy = further
+        texts += [original, copy]
+    rows = list(enumerate(texts))
+    expected = {doc_id for doc_id, text in brute_force(rows).items() if not text}
+    result = lines.dedup_lines(documents(spark, rows)).collect()
+    removed = {row.doc_id for row in result if row.n_removed}
+    assert len(expected) == 100 and removed <= expected and len(removed) >= 97
+
+
 def test_case_and_punctuation_do_not_save_a_line_and_other_columns_stay(spark):
     table = documents(spark, [(2, "Éric, ok!\n\nnew"), (1, "éric ok\nold\n--\nOLD"), (3, "new.")])
     result = lines.without_repeated_lines(table)
