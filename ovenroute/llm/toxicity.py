@@ -1,21 +1,19 @@
 """Toxicity, from a Kneser-Ney bigram model of toxic texts against one of ordinary texts."""
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.llm.frames import attach, ids_and_texts, likely_matches
-from ovenroute.llm.lexicon import Lexicon
-from ovenroute.llm.ragged import from_binary, owners_of, sums_of, to_binary
+from ovenroute.llm.bigrams import BigramModels
+from ovenroute.llm.frames import attach, ids_and_texts
 from ovenroute.llm.tasks import map_batches
+from ovenroute.llm.words import ALPHANUMERIC, Words
 from ovenroute.operators.grouping import summarise
-from ovenroute.sources.scratch import Workspace
+from ovenroute.sources.scratch import Workspace, materialize
 
-_DISCOUNT = 0.75
 # Added to a text's length, so that one word cannot give a tiny text an extreme margin.
 _PRIOR_WORDS = 50
 _MARGIN_STEP = 0.002
@@ -27,42 +25,26 @@ class ToxicityModel:
     """For each bigram, its log-likelihood under the toxic model less that under the ordinary one,
     and a logistic curve from a text's mean of those, its margin, to a probability."""
 
-    lexicon: Lexicon
-    log_ratios: np.ndarray
+    models: BigramModels
     slope: float
     intercept: float
 
     @classmethod
-    def fit(
-        cls, documents: DataFrame, labels: DataFrame, expressions: int = 8192
-    ) -> "ToxicityModel":
+    def fit(cls, documents: DataFrame, labels: DataFrame) -> "ToxicityModel":
         """Learn from the whole texts of all documents that ``labels`` gives a ``toxic`` of 0 or 1.
 
-        The models know at most ``expressions`` words and stems. Null labels and ids teach nothing,
-        and of several labels for a document the highest counts. With one class or no rows at all,
-        every text gets the same score.
-
-        The documents are read twice and never copied. Only the choice of expressions joins texts to
-        labels; after that, each text stands for itself by its bigram counts.
+        The models know every word and bigram of those, and stay in Spark tables until the
+        application ends. Null labels and ids teach nothing, and of several labels for a document
+        the highest counts. With one class or no rows at all, every text gets the same score.
         """
-        texts = ids_and_texts(documents)
         with Workspace(documents.sparkSession) as work:
-            marks = work.store(
-                summarise(labels.where("toxic IN (0, 1)"), "doc_id", toxic="int(max(toxic))")
-            )
-            lexicon = Lexicon.learn(work, attach(work, texts, marks, "doc_id"), expressions)
-            counted = map_batches(
-                likely_matches(texts, marks, "doc_id"),
-                partial(_count_by_text, lexicon),
-                "doc_id BIGINT, bigrams BINARY, counts BINARY",
-            )
-            examples = attach(work, work.store(counted), marks, "doc_id")
-            ordinary, toxic = np.log(kneser_ney(_bigram_counts(examples, lexicon)))
-            log_ratios = (toxic - ordinary).astype(np.float32).ravel()
-            steps = map_batches(examples, partial(_margin_steps, log_ratios), "step INT, toxic INT")
-            cells = steps.groupBy("step", "toxic").count().collect()
+            marks = summarise(labels.where("toxic IN (0, 1)"), "doc_id", toxic="int(max(toxic))")
+            examples = work.store(attach(work, ids_and_texts(documents), marks, "doc_id"))
+            models = BigramModels.learn(work, examples)
+            step = F.expr(f"int(rint(margin / {_MARGIN_STEP}D))")
+            cells = _margins(work, models, examples).groupBy(step, "toxic").count().collect()
         step, label, weight = np.array(sorted(cells), np.float64).reshape(-1, 3).T
-        return cls(lexicon, log_ratios, *_calibrate(step * _MARGIN_STEP, label, weight))
+        return cls(models, *_calibrate(step * _MARGIN_STEP, label, weight))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, the ``margin`` of its whole text, and a ``score`` from 0 to 1.
@@ -70,72 +52,27 @@ class ToxicityModel:
         Only the text counts. A null or empty one has margin 0. Rows that are repeated or have no id
         are scored like any other.
         """
+        with Workspace(documents.sparkSession) as work:
+            margins = materialize(_margins(work, self.models, ids_and_texts(documents)))
         odds = F.col("margin") * self.slope + self.intercept
-        texts = ids_and_texts(documents)
-        margins = map_batches(texts, self._margins, "doc_id BIGINT, margin DOUBLE")
         return margins.withColumn("score", 1 / (1 + F.exp(-odds)))
 
-    def _margins(self, batch: pa.RecordBatch) -> dict:
-        bigrams, words = self.lexicon.bigrams(batch["text"])
-        sums = np.bincount(owners_of(words), self.log_ratios[bigrams], len(words))
-        return {"doc_id": batch["doc_id"], "margin": sums / (words + _PRIOR_WORDS)}
-
-
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """The probability of each word after each history, from counts by class, history and word.
-
-    A class's discounted bigram counts back off to its continuation counts, the number of histories
-    that a word follows. Those back off to the continuation counts of both classes together.
-    """
-    shared = counts.any(axis=0).sum(axis=0) + 1.0
-    continued = _interpolate((counts > 0).sum(axis=1, keepdims=True), shared / shared.sum())
-    return _interpolate(counts, continued)
-
-
-def _interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
-    kept = np.maximum(counts - _DISCOUNT, 0) / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
-    return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower
-
-
-def _count_by_text(lexicon: Lexicon, batch: pa.RecordBatch) -> dict:
-    """Each text's different ``bigrams`` and their ``counts``, as unsigned 32-bit integers."""
-    bigrams, words = lexicon.bigrams(batch["text"])
-    uses, counts = np.unique(owners_of(words) << 32 | bigrams, return_counts=True)
-    sizes = np.bincount(uses >> 32, minlength=len(words))
-    return {
-        "doc_id": batch["doc_id"],
-        "bigrams": to_binary(uses.astype(np.uint32), sizes),
-        "counts": to_binary(counts.astype(np.uint32), sizes),
-    }
-
-
-def _unpacked(examples: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bigrams and counts of :func:`_count_by_text` end to end, and how many each text has."""
-    bigrams, sizes = from_binary(examples["bigrams"], np.uint32)
-    return bigrams, from_binary(examples["counts"], np.uint32)[0].astype(np.float64), sizes
-
-
-def _bigram_counts(examples: DataFrame, lexicon: Lexicon) -> np.ndarray:
-    """The counts over all examples. The lexicon's shape bounds what is collected."""
-    by_batch = map_batches(examples, partial(_count_by_class, lexicon), "cell BIGINT, n DOUBLE")
-    cells = summarise(by_batch, "cell", n="sum(n)").toArrow()
-    counts = np.zeros((2, *lexicon.shape))
-    counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
-    return counts
-
 
-def _count_by_class(lexicon: Lexicon, examples: pa.RecordBatch) -> dict:
-    bigrams, counts, sizes = _unpacked(examples)
-    classes = np.repeat(examples["toxic"].to_numpy(), sizes)
-    totals = np.bincount(bigrams + classes * np.prod(lexicon.shape), counts)
-    cells = np.flatnonzero(totals)
-    return {"cell": cells, "n": totals[cells]}
+def _margins(work: Workspace, models: BigramModels, texts: DataFrame) -> DataFrame:
+    """The rows with a ``margin`` in place of their ``text``."""
+    named = texts.withColumn("text_id", F.xxhash64("doc_id", "text"))
+    rows = work.store(map_batches(named, _measure, named.drop("text").schema.add("words", "long")))
+    ratios = models.log_ratios(work, named.select("text_id", "text"))
+    lengths = summarise(rows, "text_id", length=f"sum(words + {_PRIOR_WORDS})")
+    margins = lengths.join(ratios.hint("merge"), "text_id", "left").selectExpr(
+        "text_id", "coalesce(log_ratio, 0) / length AS margin"
+    )
+    return attach(work, rows, margins, "text_id", "left").drop("text_id", "words")
 
 
-def _margin_steps(log_ratios: np.ndarray, examples: pa.RecordBatch) -> dict:
-    bigrams, counts, sizes = _unpacked(examples)
-    margins = sums_of(log_ratios[bigrams] * counts, sizes) / (sums_of(counts, sizes) + _PRIOR_WORDS)
-    return {"step": np.rint(margins / _MARGIN_STEP).astype(np.int32), "toxic": examples["toxic"]}
+def _measure(batch: pa.RecordBatch) -> dict:
+    kept = {name: batch[name] for name in batch.schema.names if name != "text"}
+    return {**kept, "words": Words.of(batch["text"], ALPHANUMERIC).counts}
 
 
 def _calibrate(margins: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:

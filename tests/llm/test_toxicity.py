@@ -7,12 +7,31 @@ import pyarrow as pa
 import pytest
 
 from ovenroute.llm import frames, queries
-from ovenroute.llm.toxicity import ToxicityModel, kneser_ney
+from ovenroute.llm.toxicity import ToxicityModel
+from ovenroute.llm.words import ALPHANUMERIC, Words
 from tests.llm.corpora import documents, odd_rows, prose
 
 LABELS = "doc_id BIGINT, toxic INT"
 
 
+def kneser_ney(counts: np.ndarray) -> np.ndarray:
+    """The probability of each word after each history, from counts by class, history and word."""
+
+    def interpolate(counts: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        kept = np.maximum(counts - 0.75, 0) / np.maximum(counts.sum(axis=-1, keepdims=True), 1)
+        return kept + (1 - kept.sum(axis=-1, keepdims=True)) * lower
+
+    shared = counts.any(axis=0).sum(axis=0) + 1.0
+    continued = interpolate((counts > 0).sum(axis=1, keepdims=True), shared / shared.sum())
+    return interpolate(counts, continued)
+
+
+def fitted(spark, toxic: list[str], ordinary: list[str]) -> ToxicityModel:
+    marks = [(n, int(n < len(toxic))) for n in range(len(toxic + ordinary))]
+    texts = documents(spark, list(enumerate(toxic + ordinary)))
+    return ToxicityModel.fit(texts, spark.createDataFrame(marks, LABELS))
+
+
 def test_kneser_ney_backs_off_to_continuation_counts_and_then_to_shared_ones():
     counts = np.array([[[4, 0], [0, 0]], [[1, 3], [2, 0]]], float)
     chances = kneser_ney(counts)
@@ -61,16 +80,40 @@ def test_the_models_count_every_labelled_row_on_either_route(spark, monkeypatch)
     tables = documents(spark, rows), spark.createDataFrame(list(marks.items()), LABELS)
     model = ToxicityModel.fit(*tables)
 
-    counts = np.zeros((2, *model.lexicon.shape))
+    uses = []
     for doc_id, text in rows:
         if doc_id in marks:
-            bigrams, _ = model.lexicon.bigrams(pa.array([text], pa.string()))
-            np.add.at(counts[marks[doc_id]].ravel(), bigrams, 1)
-    ordinary, toxic = np.log(kneser_ney(counts))
-    assert len(model.lexicon.expressions) and model.slope > 0
-    assert model.log_ratios == pytest.approx((toxic - ordinary).ravel(), abs=1e-5)
+            hashes = Words.of(pa.array([text], pa.string()), ALPHANUMERIC).hashes().view(np.int64)
+            uses += [(marks[doc_id], *bigram) for bigram in zip([0, *hashes], hashes)]
+    labels, before, after = np.array(uses).T
+    history, word = (np.unique(hashes, return_inverse=True)[1] for hashes in (before, after))
+    counts = np.zeros((2, history.max() + 1, word.max() + 1), np.float32)
+    np.add.at(counts, (labels, history, word), 1)
+    ordinary, toxic = np.log(kneser_ney(counts)[:, history, word])
+    expected = spark.createDataFrame(pa.table({"h": before, "w": after, "ratio": toxic - ordinary}))
+    assert model.slope > 0
+    assert dict(model.models.bigrams.select("key", "ratio").collect()) == pytest.approx(
+        dict(expected.selectExpr("xxhash64(h, w)", "ratio").collect()), abs=1e-5
+    )
 
     monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
     shuffled = ToxicityModel.fit(*tables)
-    assert np.array_equal(shuffled.log_ratios, model.log_ratios)
+    for name, table in vars(model.models).items():
+        assert sorted(getattr(shuffled.models, name).collect()) == sorted(table.collect())
     assert (shuffled.slope, shuffled.intercept) == (model.slope, model.intercept)
+
+
+def test_a_phrase_of_ordinary_words_and_a_rare_insult_both_count(spark):
+    random = Random(12)
+    vocabulary = [f"w{n}" for n in range(150)]
+
+    def text(*phrases: str) -> str:
+        return " ".join(f"{p} {' '.join(random.choices(vocabulary, k=40))}" for p in ("", *phrases))
+
+    toxic = [text("mud pie", "zarg" * (n < 3)) for n in range(30)]
+    ordinary = [text("mud", "pie") if n < 100 else text("", "") for n in range(300)]
+    new = [text("mud pie", ""), text("mud", "pie"), "w1 zarg w2", "w1 blip w2"]
+    scored = fitted(spark, toxic, ordinary).score(documents(spark, list(enumerate(new))))
+    phrase, apart, rare, unknown = sorted(scored.collect())
+    assert phrase.score >= 0.3 > apart.score
+    assert rare.margin > unknown.margin + 0.01
