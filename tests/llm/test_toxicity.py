@@ -117,3 +117,9 @@ def test_a_phrase_of_ordinary_words_and_a_rare_insult_both_count(spark):
     phrase, apart, rare, unknown = sorted(scored.collect())
     assert phrase.score >= 0.3 > apart.score
     assert rare.margin > unknown.margin + 0.01
+
+
+def test_copies_do_not_make_a_word_with_hundreds_of_contexts_toxic(spark):
+    varied = [" ".join(f"{k}w{n}" for k in range(30)) + " mud" for n in range(900)]
+    model = fitted(spark, varied + ["zarg mud zarg"] * 9000, varied)
+    assert model.score(documents(spark, [(1, "zarg mud " * 25)])).first().margin < 0.01
