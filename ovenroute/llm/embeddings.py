@@ -41,8 +41,9 @@ class IndexSettings:
     """How the index is built and audited.
 
     A vector is in ``overlap`` clusters, and a shard has about ``shard_size`` vectors at most. The
-    clusters are fitted on up to ``fit_sample`` vectors. Up to ``audit_sample`` are compared with
-    all others; below ``least_recall``, overlap and beam are doubled, for ``attempts`` in all.
+    clusters are fitted on up to ``fit_sample`` vectors. About ``audit_sample`` at a time are
+    compared with all others, until ``audit_linked`` have shown a link outside the cores or none is
+    left. Below ``least_recall``, overlap and beam are doubled, for ``attempts`` in all.
     """
 
     overlap: int = 3
@@ -52,6 +53,7 @@ class IndexSettings:
     audit_sample: int = 1_000
     least_recall: float = 0.9
     attempts: int = 3
+    audit_linked: int = 50
 
 
 def dedup_embeddings(
@@ -61,7 +63,8 @@ def dedup_embeddings(
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id that links lead to), ``kept``
     and the ``audited_recall`` of the index. No link is below the threshold. If the recall cannot be
-    reached, ``RuntimeError`` is raised.
+    reached, ``RuntimeError`` is raised. It is null if there is no link for the index to find: equal
+    vectors, and those in one core, link without it.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, link with nothing,
     nor do vectors of different lengths. Equal vectors always link. Rows without an id are left out,
@@ -80,17 +83,20 @@ def dedup_embeddings(
             points="count(*)",
         )
         for _ in range(settings.attempts):
-            linked = work.store(_linked_points(work, points, size["points"], threshold, settings))
+            clustering = _fit_clusters(points, size["points"], threshold, settings)
+            linked = work.store(_linked_points(work, points, clustering, threshold, settings))
             judged = attach(work, points, linked, "id", "left").fillna({"n_links": 0})
-            recall = _audit(judged, size["points"], threshold, settings.audit_sample)
-            if recall >= settings.least_recall:
+            recall = _audit(judged, size["points"], clustering, threshold, settings)
+            if recall is None or recall >= settings.least_recall:
                 return materialize(_verdicts(work, rows, judged, recall))
             wider = replace(settings.graph, beam=2 * settings.graph.beam)
             settings = replace(settings, overlap=2 * settings.overlap, graph=wider)
     raise RuntimeError(f"the index finds only {recall:.1%} of the audited links")
 
 
-def _verdicts(work: Workspace, rows: DataFrame, judged: DataFrame, recall: float) -> DataFrame:
+def _verdicts(
+    work: Workspace, rows: DataFrame, judged: DataFrame, recall: float | None
+) -> DataFrame:
     groups = judged.selectExpr(
         "digest", "n_links + copies - 1 AS n_links", "coalesce(component, id) AS component"
     )
@@ -99,15 +105,18 @@ def _verdicts(work: Workspace, rows: DataFrame, judged: DataFrame, recall: float
         F.expr("coalesce(n_links, 0) AS n_links"),
         F.expr("coalesce(component, vec_id) AS component_id"),
         F.expr("coalesce(component, vec_id) = vec_id AS kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
 def _linked_points(
-    work: Workspace, points: DataFrame, count: int, threshold: float, settings: IndexSettings
+    work: Workspace,
+    points: DataFrame,
+    clustering: Clustering,
+    threshold: float,
+    settings: IndexSettings,
 ) -> DataFrame:
     """``id``, ``n_links`` and ``component`` of the different vectors that link with others."""
-    clustering = _fit_clusters(points, count, threshold, settings)
     placed = work.store(
         map_partitions(
             points.select("id", "copies", "embedding"),
@@ -186,21 +195,29 @@ def _core_links(work: Workspace, placed: DataFrame) -> DataFrame:
     return attach(work, inside, cores, "core").selectExpr("id", "total - copies", "leader")
 
 
-def _audit(judged: DataFrame, count: int, threshold: float, sample_size: int) -> float:
-    """The share of a sample's true links that were found: in all, or on average if that is less."""
-    # The lot differs from that of the clusters' sample.
-    probes = bounded_sample(judged.drop("digest"), count, sample_size, "1, id")
-    counted = map_partitions(
-        judged.select("id", "copies", "embedding"),
-        partial(_count_true_links, probes, threshold),
-        "id BIGINT, links BIGINT",
-    )
-    true = dict(summarise(counted.where("links > 0"), "id", links="sum(links)").collect())
-    if not true:
-        return 1.0
-    found = dict(zip(probes["id"].to_pylist(), probes["n_links"].to_pylist()))
-    shares = [found[probe] / links for probe, links in true.items()]
-    return float(min(np.mean(shares), np.average(shares, weights=list(true.values()))))
+def _audit(
+    judged: DataFrame, count: int, clustering: Clustering, threshold: float, settings: IndexSettings
+) -> float | None:
+    """The share of the probes' true links outside the cores that were found: in all, or on average
+    if that is less. ``None`` if no vector has such a link."""
+    draws, found, true = -(-count // settings.audit_sample), [], []
+    for draw in range(draws):
+        # The lot differs from that of the clusters' sample.
+        drawn = judged.where(f"pmod(xxhash64(1, id), {draws}) = {draw}")
+        probes = drawn.select("id", "n_links", "embedding").toArrow().combine_chunks()
+        counted = map_partitions(
+            judged.select("id", "copies", "embedding"),
+            partial(_count_true_links, probes, clustering, threshold),
+            "id BIGINT, inside BIGINT, outside BIGINT",
+        )
+        totals = summarise(counted, "id", inside="sum(inside)", outside="sum(outside)")
+        reported = dict(zip(probes["id"].to_pylist(), probes["n_links"].to_pylist()))
+        for probe, inside, outside in sorted(totals.where("outside > 0").collect()):
+            found.append(reported[probe] - inside)
+            true.append(outside)
+        if len(true) >= settings.audit_linked:
+            break
+    return float(min(np.divide(found, true).mean(), sum(found) / sum(true))) if true else None
 
 
 def _unit_vectors(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -287,10 +304,20 @@ def _united_graph(nodes: pa.Table) -> np.ndarray:
     return graph | graph.T
 
 
-def _count_true_links(probes: pa.Table, threshold: float, batches: Iterator[pa.RecordBatch]):
-    blocks = [(rows["id"].to_numpy(), unit) for rows, unit in _by_length(probes.to_batches())]
+def _count_true_links(
+    probes: pa.Table, clustering: Clustering, threshold: float, batches: Iterator[pa.RecordBatch]
+):
+    """Each probe's links ``inside`` its core, and all others as ``outside``."""
+    blocks = [
+        (rows["id"].to_numpy(), unit, clustering.cores_of(unit)[:, None])
+        for rows, unit in _by_length(probes.to_batches())
+    ]
     for rows, vectors in _by_length(batches):
-        for ids, asked in blocks:
+        copies = rows["copies"].to_numpy()
+        for ids, asked, cores in blocks:
             if asked.shape[1] == vectors.shape[1]:
                 linked = (asked @ vectors.T >= threshold) & (ids[:, None] != rows["id"].to_numpy())
-                yield {"id": ids, "links": linked @ rows["copies"].to_numpy()}
+                together = (cores >= 0) & (cores == clustering.cores_of(vectors))
+                some = linked.any(axis=1)
+                inside, outside = ((linked & kind)[some] @ copies for kind in (together, ~together))
+                yield {"id": ids[some], "inside": inside, "outside": outside}

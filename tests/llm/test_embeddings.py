@@ -68,6 +68,24 @@ def test_an_index_that_fails_its_audit_is_refused(spark):
         embeddings.dedup_embeddings(rows, 0.95, replace(poor, fit_sample=100))
 
 
+def test_without_a_link_to_find_the_recall_is_null(spark):
+    result = embeddings.dedup_embeddings(table(spark, enumerate(np.eye(8).tolist())))
+    assert [row.audited_recall for row in result.collect()] == [None] * 8
+
+
+def test_a_large_core_does_not_hide_one_lost_link_from_the_audit(spark):
+    random = np.random.default_rng(10)
+    loners = random.normal(size=(200, 32))
+    tight = loners[0] + 0.01 * random.normal(size=(100, 32))
+    vectors = unit(np.concatenate([tight, loners[1:], loners[1:2] + 0.01]))
+    clustering = Clustering.fit(vectors, cells=4, threshold=0.95, core_share=0.1)
+    rows = [(n, 1, vector, 99 * (n < 100)) for n, vector in enumerate(vectors.tolist())]
+    schema = "id BIGINT, copies BIGINT, embedding ARRAY<DOUBLE>, n_links BIGINT"
+    judged = spark.createDataFrame(rows, schema)
+    settings = embeddings.IndexSettings(audit_sample=100)
+    assert embeddings._audit(judged.coalesce(2), len(rows), clustering, 0.95, settings) == 0
+
+
 def test_robust_pruning_drops_what_lies_behind_a_nearer_neighbour():
     angles = np.radians([0, 10, 20, -30])
     points = np.stack([np.cos(angles), np.sin(angles)], axis=1).astype(np.float32)
