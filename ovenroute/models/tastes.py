@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ovenroute.functions.constants import time_literal
 from ovenroute.operators.baskets import count_pairs
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import join_small
+from ovenroute.operators.joins import broadcast_if_small, join_small
 from ovenroute.sources.schemas import BIGINT, schema_of
 from ovenroute.sources.scratch import materialize, materialize_measuring
 
@@ -51,9 +51,7 @@ def segment_customers(
     return kmeans.fit(profiles).transform(profiles).select("customer_id", "pizzas", "segment")
 
 
-def recommend_pizzas(
-    lines: DataFrame, names: DataFrame, cutoff: date, top: int = 3, neighbours: int = 50
-) -> DataFrame:
+def recommend_pizzas(lines: DataFrame, names: DataFrame, cutoff: date, top: int = 3) -> DataFrame:
     """The ``top`` untried pizzas for each customer, learned from all orders before ``cutoff``.
 
     A pizza's score is the share of all customers who have tried it, plus the pull of each pizza
@@ -76,10 +74,12 @@ def recommend_pizzas(
         )
     )
 
-    pulls = materialize(_strongest_pulls(baskets, menu, neighbours))
-    pulled = join_small(members, pulls, "pizza_id").selectExpr("basket", "inline(pulls)")
-    # However many of the most popular pizzas a customer has tried, this leaves enough others.
-    popular = baskets.selectExpr("basket", f"explode(sequence(1, size(ids) + {top:d}))", "0L")
+    pulls = members.join(broadcast_if_small(materialize(_pulls(baskets, menu))), "pizza_id")
+    pulled = materialize(summarise(pulls, "basket", "rank", pull="sum(pull)"))
+    # However many of the most popular pizzas are tried or pulled down, this leaves enough others.
+    lowered = pulled.where("pull < 0").select("basket")
+    passed = summarise(members.select("basket").union(lowered), "basket", pizzas="count(*)")
+    popular = passed.selectExpr("basket", f"explode(sequence(1, int(pizzas) + {top:d}))", "0L")
     ruled_out = join_small(members, menu, "pizza_id").selectExpr("basket", "rank", "bigint(NULL)")
     candidates = summarise(
         pulled.union(popular).union(ruled_out),
@@ -94,16 +94,11 @@ def recommend_pizzas(
     return join_small(customers, lists, "basket").selectExpr("customer_id", "inline(best)")
 
 
-def _strongest_pulls(baskets: DataFrame, menu: DataFrame, neighbours: int) -> DataFrame:
-    """For each ``pizza_id``, the others that its customers are most unusually likely, or unlikely,
-    to have tried: their ``rank`` on the menu, and that difference in millionths as the ``pull``."""
+def _pulls(baskets: DataFrame, menu: DataFrame) -> DataFrame:
+    """For each ``pizza_id``, a row for every other that its customers have tried: its ``rank`` on
+    the menu, and as the ``pull`` how much likelier than usual they are to, in millionths."""
     pairs = count_pairs(baskets).selectExpr("weight", "stack(2, a, b, b, a) AS (pizza_id, other)")
     others = menu.selectExpr("pizza_id AS other", "share", "rank")
     pull = f"bigint(1e6 * (weight - reach * share) / (reach + {_PRIOR_CUSTOMERS})) AS pull"
-    ranked = (
-        join_small(join_small(pairs, others, "other"), menu.select("pizza_id", "reach"), "pizza_id")
-        .selectExpr("pizza_id", "rank", pull)
-        .selectExpr("*", "row_number() OVER (PARTITION BY pizza_id ORDER BY -abs(pull), rank) AS n")
-    )
-    strongest = ranked.where(f"n <= {neighbours:d}")
-    return summarise(strongest, "pizza_id", pulls="collect_list(struct(rank, pull))")
+    both = join_small(join_small(pairs, others, "other"), menu.drop("share", "rank"), "pizza_id")
+    return both.selectExpr("pizza_id", "rank", pull)

@@ -279,6 +279,15 @@ def test_both_taste_models_take_a_menu_of_thousands(tables):
     assert rows_of(best) == [(n, 1, n % 10 * 500 + (n // 10 + 5) % 6) for n in range(300)]
 
 
+def test_the_weakest_of_many_pulls_still_counts(tables):
+    # Pizza 61 is the weakest partner of each of the first 61, and less popular than pizza 62.
+    tried = [range(61)] * 9 + [range(62)] + [[62]] * 10
+    lines = [line(n, n, pizza) for n, pizzas in enumerate(tried) for pizza in pizzas]
+    data = tables(customer_orders=lines, pizza_names=[(n, f"Pizza {n}") for n in range(63)])
+    best = tastes.recommend_pizzas(data.lines, data.names, CUTOFF).where("customer_id = 0")
+    assert rows_of(best) == [(0, 1, 61), (0, 2, 62)]
+
+
 def test_churn_risk_ranks_customers_and_is_calibrated(sample):
     scored = models.customer_churn_model(sample.spark, sample.folder)
     churned, risk = columns(scored, "churned", "risk")
