@@ -1,13 +1,52 @@
-"""The edit distance of two texts."""
+"""The edit distance of two texts, and of many pairs of texts side by side."""
 
+from collections.abc import Iterable
 from itertools import product
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from ovenroute.llm.ragged import offsets_of
 
 # How many words of each text to pass over in search of agreement, the fewest first.
 _SKIPS = sorted(product(range(5), repeat=2), key=max)[1:]
 _TRIGRAM_CELLS = 8192
 
+# The rows of a table of distances that one machine word holds.
+_STRIP = 64
+# A step is filled up with shorter pairs, which cost less there than in a step of their own.
+_LEAST_PAIRS, _MOST_PAIRS = 2048, 8192
+_CELLS_PER_STEP = 1 << 21
+
+
+def pairs_within_edits(
+    texts: list[str], ones: np.ndarray, others: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """:func:`within_edits` for each pair of places in ``texts``, with its own limit.
+
+    Pairs with like limits are worked on side by side, unless they are too few for that to pay.
+    """
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    shorter, longer = np.where(lengths[ones] <= lengths[others], [ones, others], [others, ones])
+    possible = np.flatnonzero(lengths[longer] - lengths[shorter] <= limits)
+    possible = possible[np.argsort(limits[possible], kind="stable")]
+    within = np.zeros(len(limits), bool)
+    widths, end = limits[possible] + _STRIP, len(possible)
+    while end:
+        width = int(widths[end - 1])
+        alike = end - widths.searchsorted(width * 7 // 10)
+        room = min(_MOST_PAIRS, _CELLS_PER_STEP // width, end)
+        if 3 * min(alike, room) < width:
+            pairs = possible[end - alike : end]
+            within[pairs] = [
+                within_edits(texts[ones[n]], texts[others[n]], int(limits[n])) for n in pairs
+            ]
+        else:
+            pairs = possible[end - min(max(alike, _LEAST_PAIRS), room) : end]
+            within[pairs] = _within_bands(texts, shorter[pairs], longer[pairs], limits[pairs])
+        end -= len(pairs)
+    return within
+
 
 def within_edits(one: str, other: str, limit: int) -> bool:
     """Whether the edit distance is ``limit`` at most. Cheap bounds settle most cases."""
@@ -52,6 +91,96 @@ def edit_distance(one: str, other: str, limit: int | None = None) -> int:
     return len(shorter) + up.bit_count() - down.bit_count()
 
 
+def _within_bands(
+    texts: list[str], shorter: np.ndarray, longer: np.ndarray, limits: np.ndarray
+) -> np.ndarray:
+    """Go down all pairs' tables of distances strip by strip, and drop each pair once it is settled.
+
+    Only the band of diagonals is filled in that a path within the limit can still reach (Ukkonen,
+    1985). Its latest row is kept as the distance in its left ``corner`` and the steps from there.
+    """
+    used, places = np.unique(np.concatenate([shorter, longer]), return_inverse=True)
+    shorter, longer = places.reshape(2, -1)
+    width = int(limits.max()) + _STRIP
+    letters, starts, lengths = _laid_out([texts[n] for n in used], width)
+    alphabet = int(letters.max()) + 1
+    if len(used) * alphabet > _CELLS_PER_STEP and len(limits) > 1:
+        halves = (np.array_split(column, 2) for column in (used[shorter], used[longer], limits))
+        return np.concatenate([_within_bands(texts, *half) for half in zip(*halves)])
+
+    gaps = lengths[longer] - lengths[shorter]
+    corners = (limits - gaps) // 2
+    goals, lefts = corners + gaps, starts[longer] - corners
+    steps = np.where(np.arange(width - _STRIP)[:, None] < corners, np.int8(-1), np.int8(1))
+    pairs, within, done = np.arange(len(limits)), np.zeros(len(limits), bool), 0
+    while len(pairs):
+        steps = np.vstack([steps, np.ones((_STRIP, len(pairs)), np.int8)])
+        owners, owner = np.unique(shorter, return_inverse=True)
+        matches = np.zeros(len(owners) * alphabet, np.uint64)
+        tables, own_table = np.arange(len(owners)) * alphabet, owner * alphabet
+        for bit, row in enumerate(sliding_window_view(letters, _STRIP)[starts[owners] + done].T):
+            matches[tables + row] |= np.uint64(1 << bit)
+        columns = sliding_window_view(letters, len(steps))[lefts + done].T.copy()
+        _cross_strip(steps, (matches.take(own_table + column) for column in columns))
+        done += _STRIP
+
+        # Distances never fall along the diagonal that ends in the result, and rise by 1 at most.
+        before_goal = np.arange(len(steps), dtype=np.int16)[:, None] < (goals + _STRIP).astype("i2")
+        reached = corners + _STRIP + (steps * before_goal).sum(0, dtype=np.int16)
+        is_sure = reached + np.maximum(lengths[shorter] - done, 0) <= limits
+        within[pairs[is_sure]] = True
+        corners = corners + _STRIP + steps[:_STRIP].sum(0, dtype=np.int8)
+        unsettled = np.flatnonzero(~is_sure & (reached <= limits))
+        pairs, shorter, limits, corners, goals, lefts = (
+            column[unsettled] for column in (pairs, shorter, limits, corners, goals, lefts)
+        )
+        steps = steps[_STRIP : _STRIP + limits.max(initial=0)].take(unsettled, axis=1)
+    return within
+
+
+def _cross_strip(steps: np.ndarray, matches: Iterable[np.ndarray]) -> None:
+    """Turn the ``steps`` along the top of a strip into those along its bottom.
+
+    ``matches`` has, for each column and pair, a bit for every row with the column's letter.
+    """
+    highest = np.uint64(1 << _STRIP - 1)
+    rises, falls = steps > 0, steps < 0
+    down = np.zeros(steps.shape[1], np.uint64)
+    up = ~down
+    for rise, fall, match in zip(rises, falls, matches):
+        match |= fall
+        level = match & up
+        level += up
+        level ^= up
+        level |= match
+        level |= down
+        gains, losses = ~(level | up), up & level
+        gains |= down
+        rise_below, fall_below = gains >= highest, losses >= highest
+        gains += gains
+        gains |= rise
+        losses += losses
+        losses |= fall
+        rise[:], fall[:] = rise_below, fall_below
+        up, down = ~(level | gains), level & gains
+        up |= losses
+    np.subtract(rises.view(np.int8), falls.view(np.int8), out=steps)
+
+
+def _laid_out(texts: list[str], margin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' letters as small numbers in one array, and the start and length of each text.
+
+    Each is followed by the same strip of padding, since a common end changes no distance.
+    """
+    lengths = np.fromiter(map(len, texts), np.int64, len(texts))
+    points = _code_points((" " * _STRIP).join([" " * margin, *texts, " " * margin]))
+    occurs = np.zeros(points.max() + 1, bool)
+    occurs[points] = True
+    numbers = np.cumsum(occurs) - 1
+    letters = numbers.astype(np.min_scalar_type(numbers[-1]))[points]
+    return letters, margin + _STRIP + offsets_of(lengths + _STRIP)[:-1], lengths
+
+
 def _edits_by_words(one: list[str], other: list[str], limit: int) -> int:
     """An upper bound, unless above ``limit``: keep the words that line up, and retype the rest."""
 

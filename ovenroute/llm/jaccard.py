@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from ovenroute.llm.count_tree import CountTree
 from ovenroute.llm.frames import attach, ids_and_texts, one_per_id
-from ovenroute.llm.linking import BLOCK_BYTES, Tile, similar_groups
+from ovenroute.llm.linking import BLOCK_BYTES, Tile, link_tile_by_tile, similar_groups
 from ovenroute.llm.ragged import (
     GOLDEN,
     from_binary,
@@ -98,7 +98,8 @@ def _groups(texts: DataFrame, words: int, threshold: float, block_bytes: int) ->
 
         shared = shared_keys(texts, partial(shingle_sets, words), total["shingles"])
         postings = _prefixes(shared, sets.where("id = original"), least)
-        groups = similar_groups(work, postings, sets_of, partial(_join_tile, least), block_bytes)
+        link_tiles = partial(link_tile_by_tile, partial(_join_tile, least))
+        groups = similar_groups(work, postings, sets_of, link_tiles, block_bytes)
         grouped = attach(work, sets, groups.toDF("original", "component"), "original", "left")
         result = grouped.selectExpr("id", "size", "coalesce(component, original)")
         return materialize(result.toDF("doc_id", "n_shingles", "component_id"))

@@ -11,9 +11,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.llm.editing import within_edits
+from ovenroute.llm.editing import pairs_within_edits
 from ovenroute.llm.frames import attach, ids_and_texts, let, one_per_id
-from ovenroute.llm.linking import BLOCK_BYTES, Tile, similar_groups
+from ovenroute.llm.linking import BLOCK_BYTES, AreSimilar, link_in_bulk, similar_groups
 from ovenroute.llm.ragged import from_binary, owners_of, ranges, runs_of, scramble, to_binary
 from ovenroute.llm.shared_keys import shared_keys
 from ovenroute.llm.simhash import MAX_WEIGHT, narrow_blocks, simhashes
@@ -24,6 +24,7 @@ from ovenroute.sources.scratch import Workspace, materialize
 
 # The narrow blocks are sized to miss this share of the pairs that are only just similar enough.
 _MISSED_SHARE = 0.005
+_FINGERPRINTS_PER_STEP = 2048
 
 _REWRITTEN_SQL = let(
     r"""named_struct(
@@ -153,8 +154,8 @@ def _first_lines(
         .distinct()
     )
     contents_of = partial(_contents, work, texts, forms, fingerprint)
-    link_tile = partial(_link_tile, similarity)
-    groups = similar_groups(work, postings, contents_of, link_tile, block_bytes)
+    link_tiles = partial(link_in_bulk, partial(_judge_of, similarity))
+    groups = similar_groups(work, postings, contents_of, link_tiles, block_bytes)
 
     grouped = attach(work, forms.select("id", "doc_id", "place"), groups, "id", "left")
     linked = grouped.where("component IS NOT NULL")
@@ -192,13 +193,21 @@ def _spell_out(fingerprint: Callable, lines: pa.RecordBatch) -> dict:
     }
 
 
-def _link_tile(similarity: Fraction, tile: Tile) -> None:
-    forms = tile.items["form"].to_pylist()
-    blocks = from_binary(tile.items["simhash"], np.uint32)[0].reshape(len(forms), -1)
+def _judge_of(similarity: Fraction, items: pa.RecordBatch) -> AreSimilar:
+    """The test of whether pairs of these forms share a block and are few enough edits apart."""
+    forms = items["form"].to_pylist()
+    lengths = np.fromiter(map(len, forms), np.int64, len(forms))
+    blocks = from_binary(items["simhash"], np.uint32)[0].reshape(len(forms), -1)
     slack = 1 - similarity
-    for item in tile.indexed:
-        others = tile.strangers(item, tile.probing)
-        for other in others[(blocks[others] == blocks[item]).any(axis=1)]:
-            edits = max(len(forms[item]), len(forms[other])) * slack.numerator // slack.denominator
-            if not tile.connects(item, other) and within_edits(forms[item], forms[other], edits):
-                tile.link(item, other)
+
+    def are_similar(ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+        edits = np.maximum(lengths[ones], lengths[others]) * slack.numerator // slack.denominator
+        similar = abs(lengths[ones] - lengths[others]) <= edits
+        possible = np.flatnonzero(similar)
+        for pairs in np.array_split(possible, len(possible) // _FINGERPRINTS_PER_STEP + 1):
+            similar[pairs] = (blocks[ones[pairs]] == blocks[others[pairs]]).any(axis=1)
+        pairs = np.flatnonzero(similar)
+        similar[pairs] = pairs_within_edits(forms, ones[pairs], others[pairs], edits[pairs])
+        return similar
+
+    return are_similar

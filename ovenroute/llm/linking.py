@@ -8,15 +8,15 @@ already connected are not compared, and only the links that join two groups leav
 """
 
 from collections.abc import Callable
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.llm.components import connected_components
+from ovenroute.llm.components import connected_components, lowest_reachable
 from ovenroute.llm.frames import attach
+from ovenroute.llm.ragged import owners_of, ranges
 from ovenroute.llm.tasks import map_runs
 from ovenroute.operators.grouping import summarise
 from ovenroute.sources.scratch import Workspace
@@ -26,6 +26,12 @@ BLOCK_BYTES = 4 << 20
 # Counted for each item beside its content, so that a block also has a bounded number of items.
 _ITEM_BYTES = 4096
 _TILE = ("cell", "probing_block", "indexed_block")
+_PAIRS_AT_ONCE = 1 << 19
+
+# From a batch of items and the rows of its tiles, to the ids ``a`` and ``b`` of the links there.
+LinkTiles = Callable[[pa.RecordBatch, list[slice]], dict]
+# From two arrays of rows in a batch, to whether each pair is similar.
+AreSimilar = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 class Tile:
@@ -58,14 +64,14 @@ def similar_groups(
     work: Workspace,
     postings: DataFrame,
     contents_of: Callable[[DataFrame], DataFrame],
-    link_tile: Callable[[Tile], None],
+    link_tiles: LinkTiles,
     block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """``id`` and ``component``, the smallest id in its group, for each item with a link.
 
     ``postings`` has a row for each ``id`` and ``bucket``, with the item's ``size``, the size of the
     ``largest_partner`` that it could first meet there, and the ``bytes`` of its content.
-    ``contents_of`` turns a table of ids into the items' contents, on which ``link_tile`` works.
+    ``contents_of`` turns a table of ids into the items' contents, on which ``link_tiles`` works.
     """
     postings = work.store(postings.withColumn("bytes", F.col("bytes") + _ITEM_BYTES))
     buckets = summarise(
@@ -84,7 +90,7 @@ def similar_groups(
 
     def links_in(tiles: DataFrame) -> tuple[DataFrame, int]:
         filled = contents.join(tiles.hint("shuffle_hash"), "id")
-        found = map_runs(filled, _TILE, partial(_links_of, link_tile), "a BIGINT, b BIGINT")
+        found = map_runs(filled, _TILE, link_tiles, "a BIGINT, b BIGINT")
         links, size = work.store_measuring(found, links="count(*)")
         return links, size["links"]
 
@@ -99,6 +105,55 @@ def similar_groups(
     return connected_components(work, links.union(more), link_count + more_count)
 
 
+def link_tile_by_tile(
+    link_tile: Callable[[Tile], None], items: pa.RecordBatch, tiles: list[slice]
+) -> dict:
+    """The links that ``link_tile`` makes in each of the ``tiles``."""
+    ids, *roles = (np.asarray(items[name]) for name in ("id", "probing", "indexed", "component"))
+    links = []
+    for rows in tiles:
+        tile = Tile(items[rows], *(column[rows] for column in roles))
+        if len(tile.groups) > 1 and len(tile.probing) and len(tile.indexed):
+            link_tile(tile)
+            links += [(rows.start + a, rows.start + b) for a, b in tile.links]
+    a, b = ids[np.array(links, np.int64).reshape(-1, 2).T]
+    return {"a": a, "b": b}
+
+
+def link_in_bulk(
+    judge_of: Callable[[pa.RecordBatch], AreSimilar], items: pa.RecordBatch, tiles: list[slice]
+) -> dict:
+    """Links that join the same groups as the similar pairs of all ``tiles``, judged many at once.
+
+    Each item first meets one partner, and then ever more at a time until it has met them all. So a
+    group of copies is connected early, and its remaining pairs are never judged.
+    """
+    homes = owners_of(np.array([rows.stop - rows.start for rows in tiles], np.int64))
+    if not len(homes):
+        return {"a": [], "b": []}
+    items = items[: len(homes)]
+    are_similar = judge_of(items)
+    names, own = np.unique(items["component"], return_inverse=True)
+    leaders = np.arange(len(names))
+
+    probing = np.asarray(items["probing"])
+    probes, waiting = np.flatnonzero(probing), np.flatnonzero(items["indexed"])
+    nexts, ends = (homes[probes].searchsorted(homes[waiting], side) for side in ("left", "right"))
+    # Where a block meets itself, an item need only meet those after it.
+    nexts = np.where(probing[waiting], probes.searchsorted(waiting, "right"), nexts)
+    partners = 1
+    while len(waiting):
+        counts, groups = np.minimum(ends - nexts, partners), leaders[own]
+        pairs = np.stack([np.repeat(waiting, counts), probes[ranges(nexts, counts)]])
+        pairs = pairs.compress(groups[pairs[0]] != groups[pairs[1]], axis=1)
+        leaders = lowest_reachable(len(names), *groups[pairs[:, are_similar(*pairs)]])[leaders]
+        unfinished = nexts + counts < ends
+        waiting, nexts, ends = waiting[unfinished], (nexts + counts)[unfinished], ends[unfinished]
+        partners = min(32 * partners, _PAIRS_AT_ONCE // (len(waiting) + 1) + 1)
+    joined = names[leaders] != names
+    return {"a": names[joined], "b": names[leaders[joined]]}
+
+
 def _ring_tiles(work: Workspace, members: DataFrame, block_bytes: int) -> DataFrame:
     """One tile for a small cell; for a large one, a ring of tiles in which neighbours overlap."""
     large = summarise(members, "cell", blocks=f"ceil(sum(bytes) / {block_bytes})")
@@ -147,15 +202,3 @@ def _all_tiles(work: Workspace, members: DataFrame, block_bytes: int) -> DataFra
         *("id", "cell", "component", "own <= other AS probing", "own >= other AS indexed"),
         *("least(own, other) AS probing_block", "greatest(own, other) AS indexed_block"),
     )
-
-
-def _links_of(link_tile: Callable[[Tile], None], items: pa.RecordBatch, tiles: list[slice]) -> dict:
-    ids, *roles = (np.asarray(items[name]) for name in ("id", "probing", "indexed", "component"))
-    links = []
-    for rows in tiles:
-        tile = Tile(items[rows], *(column[rows] for column in roles))
-        if len(tile.groups) > 1 and len(tile.probing) and len(tile.indexed):
-            link_tile(tile)
-            links += [(rows.start + a, rows.start + b) for a, b in tile.links]
-    a, b = ids[np.array(links, np.int64).reshape(-1, 2).T]
-    return {"a": a, "b": b}

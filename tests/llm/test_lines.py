@@ -1,8 +1,9 @@
 """Line deduplication, against a comparison of all pairs of lines."""
 
 import re
-from itertools import combinations
+from itertools import combinations, product
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ovenroute.llm import frames, lines
+from ovenroute.llm import editing, frames, lines, linking
 from ovenroute.llm.editing import edit_distance, within_edits
 from ovenroute.llm.ragged import from_binary, scramble
 from ovenroute.llm.simhash import multipliers, simhashes
@@ -35,6 +36,43 @@ def test_the_bounds_never_change_the_answer(one, other):
     assert within_edits(one, other, distance) and not within_edits(one, other, distance - 1)
 
 
+@pytest.mark.parametrize("letters", ["ab ", "abcdefghé😀", list(map(chr, range(0x4E00, 0x5E00)))])
+def test_many_pairs_are_judged_side_by_side_and_exactly(monkeypatch, letters):
+    random, texts = Random(3), []
+    for _ in range(400):
+        original = copy = "".join(random.choices(letters, k=random.randint(0, 260)))
+        for _ in range(random.randint(0, 6)):
+            at, new = random.randint(0, len(copy)), random.choices(letters, k=random.randint(0, 25))
+            copy = copy[:at] + "".join(new) + copy[at + random.randint(0, 25) :]
+        texts += [original, copy]
+    distances = np.repeat(list(map(edit_distance, texts[::2], texts[1::2])), 99)
+    ones, limits = np.arange(0, 800, 2).repeat(99), distances + np.tile([-1, 0, 1], 400 * 33)
+    monkeypatch.setattr(editing, "within_edits", alone := Mock(wraps=within_edits))
+    within = editing.pairs_within_edits(texts, ones, ones + 1, limits)
+    assert np.array_equal(within, distances <= limits)
+    assert alone.call_count < len(ones) / 100
+
+
+@pytest.mark.parametrize("are_copies", [False, True])
+def test_strangers_all_meet_once_and_copies_are_linked_in_linear_work(are_copies):
+    ids, met = np.arange(300), []
+    roles = {"component": ids, "probing": ids < 240, "indexed": (ids < 200) | (ids >= 240)}
+
+    def are_similar(ones, others):
+        met.extend(zip(np.minimum(ones, others), np.maximum(ones, others)))
+        return np.full(len(ones), are_copies)
+
+    tiles = [slice(0, 200), slice(200, 290)]
+    links = linking.link_in_bulk(lambda _: are_similar, pa.record_batch(roles), tiles)
+    if are_copies:
+        groups = smallest_reachable(range(290), zip(links["a"], links["b"]))
+        assert list(groups.values()) == [0] * 200 + [200] * 90
+        assert sum(other < 200 for _, other in met) == 199
+    else:
+        across = product(range(200, 240), range(240, 290))
+        assert sorted(met) == [*combinations(range(200), 2), *across] and not len(links["a"])
+
+
 def test_simhash_is_the_weighted_majority_of_those_who_vote():
     random, counts = np.random.default_rng(0), np.array([1, 31, 32, 5000, 2] + [3, 9] * 2500)
     features = scramble(np.arange(counts.sum()))
