@@ -14,13 +14,21 @@ from pyspark.sql import functions as F
 from ovenroute.llm.editing import pairs_within_edits
 from ovenroute.llm.frames import attach, ids_and_texts, let, one_per_id
 from ovenroute.llm.linking import BLOCK_BYTES, AreSimilar, link_in_bulk, similar_groups
-from ovenroute.llm.ragged import from_binary, owners_of, ranges, runs_of, scramble, to_binary
+from ovenroute.llm.ragged import (
+    from_binary,
+    owners_of,
+    ranges,
+    runs_of,
+    scramble,
+    sums_of,
+    to_binary,
+)
 from ovenroute.llm.shared_keys import shared_keys
 from ovenroute.llm.simhash import MAX_WEIGHT, narrow_blocks, simhashes
 from ovenroute.llm.tasks import map_batches
 from ovenroute.llm.words import ALPHANUMERIC, Words, digests, plain_words
 from ovenroute.operators.grouping import summarise
-from ovenroute.sources.scratch import Workspace, materialize
+from ovenroute.sources.scratch import Workspace, materialize, short_lived_shuffles
 
 # The narrow blocks are sized to miss this share of the pairs that are only just similar enough.
 _MISSED_SHARE = 0.005
@@ -90,7 +98,8 @@ def narrow_block_count(similarity: float) -> int:
 
 
 def fingerprint_lines(blocks: int, batch: pa.RecordBatch, narrow: int = 0) -> dict:
-    """The ``doc_id``, ``place``, form ``digest``, ``simhash`` and ``bytes`` of lines with words.
+    """The ``doc_id``, ``place`` and ``bytes`` of lines with words, and the ``digest``, ``simhash``
+    and ``size`` in characters of their forms.
 
     The features are a line's different words. Longer words weigh more: they are rarer, and more
     of the edit distance is at stake in them. The ``narrow`` blocks follow the others.
@@ -99,21 +108,26 @@ def fingerprint_lines(blocks: int, batch: pa.RecordBatch, narrow: int = 0) -> di
     line_counts, lines = split.value_lengths().to_numpy(), split.flatten()
     words = Words.of(lines, ALPHANUMERIC)
     worded = np.flatnonzero(words.counts)
-    hashes, counts = words.hashes(), words.counts[worded]
+    hashes, counts, lengths = words.hashes(), words.counts[worded], words.ends - words.starts
 
     # Line, 32 bits of hash and weight go into one number, so that a plain sort finds the repeats.
-    weights = np.minimum(words.ends - words.starts, MAX_WEIGHT)
+    weights = np.minimum(lengths, MAX_WEIGHT)
     uses = np.sort(owners_of(counts) << 36 | (hashes.view(np.int64) & 0xFFFFFFFF0) | weights)
     uses = uses[runs_of(uses)[0]]
     features = scramble(uses & 0xFFFFFFFFF)
     voters = features, uses & 0xF, np.bincount(uses >> 36)
     fingerprints = np.hstack([simhashes(*voters, blocks), narrow_blocks(*voters, narrow)])
+
+    # Characters of several bytes always belong to a word.
+    line_bytes = pc.binary_length(lines).to_numpy()[worded]
+    further_bytes = line_bytes - pc.utf8_length(lines).to_numpy()[worded]
     return {
         "doc_id": batch["doc_id"].take(owners_of(line_counts)[worded]),
         "place": ranges(0, line_counts)[worded],
         "digest": digests(hashes, counts),
         "simhash": to_binary(fingerprints.ravel(), np.full(len(worded), blocks + narrow)),
-        "bytes": pc.binary_length(lines).take(worded),
+        "bytes": line_bytes,
+        "size": sums_of(lengths, counts) + counts - 1 - further_bytes,
     }
 
 
@@ -123,7 +137,7 @@ def _rewritten(documents: DataFrame, similarity: float, blocks: int, block_bytes
         raise ValueError("blocks must be positive, and similarity above 0 and at most 1")
     documents = one_per_id(documents, "doc_id", "text")
     least = Fraction(similarity).limit_denominator(10**6)
-    with Workspace(documents.sparkSession) as work:
+    with Workspace(documents.sparkSession) as work, short_lived_shuffles(documents.sparkSession):
         firsts = _first_lines(work, ids_and_texts(documents), least, blocks, block_bytes)
         kept = materialize(summarise(firsts, "doc_id", kept="collect_list(place)"))
     rows = documents.selectExpr("doc_id", "struct(*) AS whole")
@@ -137,20 +151,20 @@ def _first_lines(
     """The ``doc_id`` and ``place`` of the first line of each connected group."""
     narrow = narrow_block_count(float(similarity))
     fingerprint = partial(fingerprint_lines, blocks, narrow=narrow)
-    lines = map_batches(
-        texts, fingerprint, "doc_id BIGINT, place INT, digest BINARY, simhash BINARY, bytes INT"
-    )
+    schema = "doc_id BIGINT, place INT, digest BINARY, simhash BINARY, bytes INT, size INT"
+    lines = map_batches(texts, fingerprint, schema)
     forms, size = work.store_measuring(
-        summarise(lines, "digest", first="min(struct(doc_id, place, simhash, bytes))").select(
+        summarise(lines, "digest", first="min(struct(doc_id, place, simhash, bytes, size))").select(
             F.monotonically_increasing_id().alias("id"), "first.*"
         ),
         forms="count(*)",
     )
     key_count = (blocks + narrow) * size["forms"]
     shared = shared_keys(forms.select("id", "simhash"), _block_keys, key_count)
+    longest = f"size * {similarity.denominator}L DIV {max(similarity.numerator, 1)}"
     postings = (
-        shared.join(forms.select("id", "bytes").hint("shuffle_hash"), "id")
-        .selectExpr("id", "bucket", "bytes", "0 AS size", "0 AS largest_partner")
+        shared.join(forms.select("id", "bytes", "size").hint("shuffle_hash"), "id")
+        .selectExpr("id", "bucket", "bytes", "size", f"{longest} AS largest_partner")
         .distinct()
     )
     contents_of = partial(_contents, work, texts, forms, fingerprint)

@@ -81,8 +81,11 @@ def similar_groups(
         first_id="min(id)",
         least_size="min(size)",
         most_size="max(largest_partner)",
+        ends_fit="max(size) <= min_by(largest_partner, size)",
     )
-    postings = attach(work, postings, buckets.where("items > 1"), "bucket").where(
+    # Items that meet by a chance of hashing come in twos, and mostly differ too much in size.
+    buckets = buckets.where("items > 2 OR items = 2 AND ends_fit").drop("items", "ends_fit")
+    postings = attach(work, postings, buckets, "bucket").where(
         "size <= most_size AND largest_partner >= least_size"
     )
     members = work.store(summarise(postings, "id", cell="min(first_id)", bytes="max(bytes)"))

@@ -13,7 +13,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.llm.ragged import find_in, from_binary, runs_of, scramble, sums_of, to_binary
+from ovenroute.llm.ragged import (
+    find_in,
+    from_binary,
+    offsets_of,
+    runs_of,
+    scramble,
+    sums_of,
+    to_binary,
+)
 from ovenroute.llm.tasks import map_batches, map_numbered_groups
 
 # From a batch of items to their unsigned 64-bit keys end to end, and how many each item has.
@@ -25,6 +33,7 @@ _PROBED_SHARE = 0.01
 _COMMON_FROM_HITS = 10
 _MOST_COMMON_KEYS = 500_000
 _COMMON = 1 << 31
+_SIEVE_CELLS = 1 << 18
 
 
 def shared_keys(
@@ -43,7 +52,7 @@ def shared_keys(
     common = items.sparkSession.sparkContext.broadcast(_common_keys(items, keys_of))
     shards = key_count // keys_per_shard + 1
     deal = partial(_deal, keys_of, common, shards)
-    parcels = map_batches(items, deal, "shard INT, keys BINARY, ids BINARY")
+    parcels = map_batches(items, deal, "shard INT, keys BINARY, first_id BIGINT, gaps BINARY")
     schema = "id BIGINT, bucket BIGINT, commonness BIGINT, keys BIGINT"
     return map_numbered_groups(parcels, "shard", shards, _invert, schema)
 
@@ -66,28 +75,51 @@ def _deal(keys_of: KeysOf, common: Broadcast, shard_count: int, batch: pa.Record
     keys, counts = keys_of(batch)
     ids = np.repeat(batch["id"].to_numpy(), counts)
     shards = (keys >> np.uint64(31)) % np.uint64(shard_count)
-    short = (keys % np.uint64(_COMMON)).astype(np.uint32)
+    short = keys.astype(np.uint32) & np.uint32(_COMMON - 1)
 
     common_keys, ranks = common.value
-    places = find_in(common_keys, keys)
-    spread = np.flatnonzero(places >= 0)
+    sieve = np.zeros(_SIEVE_CELLS, bool)
+    sieve[common_keys % np.uint64(_SIEVE_CELLS)] = True
+    suspects = np.flatnonzero(sieve[short & np.uint32(_SIEVE_CELLS - 1)])
+    places = find_in(common_keys, keys[suspects])
+    spread = suspects[places >= 0]
     shards[spread] = scramble(ids[spread]) % np.uint64(shard_count)
-    short[spread] = _COMMON + ranks[places[spread]]
+    short[spread] = _COMMON + ranks[places[places >= 0]]
 
-    order = np.argsort(shards.astype(np.min_scalar_type(shard_count)), kind="stable")
+    shards = shards.astype(np.min_scalar_type(shard_count))
+    order = np.argsort(shards, kind="stable")
     starts, lengths = runs_of(shards[order])
+    # Ids travel as their differences, in as few bytes as the greatest of those takes.
+    ids = ids[order]
+    gaps = np.diff(ids, prepend=0).view(np.uint64)
+    gaps[starts] = 0
     return {
         "shard": shards[order[starts]].astype(np.int32),
         "keys": to_binary(short[order], lengths),
-        "ids": to_binary(ids[order], lengths),
+        "first_id": ids[starts],
+        "gaps": to_binary(gaps.astype(np.min_scalar_type(gaps.max(initial=0))), lengths),
     }
 
 
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of these parcels, and the id that goes with each."""
+    keys, counts = from_binary(parcels["keys"], np.uint32)
+    gaps = [
+        np.frombuffer(packed, f"u{len(packed) // count}")
+        for packed, count in zip(parcels["gaps"].to_pylist(), counts.tolist())
+    ]
+    sums = np.cumsum(np.concatenate(gaps), dtype=np.uint64).view(np.int64)
+    bases = parcels["first_id"].to_numpy() - sums[offsets_of(counts)[:-1]]
+    return keys, sums + np.repeat(bases, counts)
+
+
 def _invert(shard: pa.Table) -> dict:
-    keys, ids = from_binary(shard["keys"], np.uint32)[0], from_binary(shard["ids"], np.int64)[0]
-    order = np.argsort(keys)
-    starts, holders = runs_of(keys[order])
-    keys = keys[order[starts]]
+    keys, ids = _unpack(shard)
+    # Key and place go into one number, since a plain sort is much faster than an indirect one.
+    placed = np.sort(keys.astype(np.int64) << 31 | np.arange(len(keys)))
+    keys, order = placed >> 31, placed & (1 << 31) - 1
+    starts, holders = runs_of(keys)
+    keys = keys[starts]
     is_shared = (holders > 1) | (keys >= _COMMON)
     ids = ids[order[np.repeat(is_shared, holders)]]
     keys, holders = keys[is_shared], holders[is_shared]

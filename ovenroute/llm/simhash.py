@@ -25,6 +25,7 @@ _NARROW_QUORUM = 22
 _STRETCH = 16
 _STRETCHES_PER_STEP = 96
 _LISTS_PER_STEP = 4096
+_LOTS_PER_STEP = 1 << 18
 
 
 def simhashes(features: np.ndarray, weights: np.ndarray, counts: np.ndarray, blocks: int):
@@ -56,15 +57,28 @@ def narrow_blocks(features: np.ndarray, weights: np.ndarray, counts: np.ndarray,
     Features are called by lot, the heavy ones sooner, until they have a quorum. So few voters give
     an equal block only if they are the same, so their lots are hashed in place of a count of votes.
     """
-    quorums = np.minimum(_NARROW_QUORUM, (sums_of(weights, counts) + 1) // 2)
+    quorums = np.minimum(_NARROW_QUORUM, (sums_of(weights, counts) + 1) // 2).astype(np.int32)
     features, weights = features.astype(np.uint32), weights.astype(np.uint32)
     handicaps = (MAX_WEIGHT / weights).astype(np.float32) ** 2
     fingerprints = np.empty((len(counts), blocks), np.uint32)
-    for block, factor in enumerate(multipliers(blocks).astype(np.uint32)):
-        # Positive floats sort like their bits, the last four of which make room for the weight.
-        lots = ((features * factor).astype(np.float32) * handicaps).view(np.uint32)
-        lots = lots & np.uint32(0xFFFFFFF0) | weights
-        fingerprints[:, block] = _hash_voters(lots, counts, quorums)
+    factors = multipliers(blocks).astype(np.uint32)
+    # Lists of like length are filled up with repeats of their last feature, which change nothing.
+    grain = 1 << np.maximum(np.log2(counts).astype(np.int64) - 2, 0)
+    widths, starts = -(-counts // grain) * grain, offsets_of(counts)
+    for width in np.unique(widths):
+        alike = np.flatnonzero(widths == width)
+        step = _LOTS_PER_STEP // (width * blocks + 1) + 1
+        for lists in np.array_split(alike, -(-len(alike) // step)):
+            own = starts[lists] + np.minimum(np.arange(width)[:, None], counts[lists] - 1)
+            own = own.reshape(-1, 1)
+            lots = (features[own] * factors).astype(np.float32)
+            lots *= handicaps[own]
+            # Positive floats sort like their bits, the last four of which make room for the weight.
+            lots = lots.view(np.uint32)
+            lots &= np.uint32(0xFFFFFFF0)
+            lots |= weights[own]
+            hashes = _hash_voters(lots.reshape(width, -1), np.repeat(quorums[lists], blocks))
+            fingerprints[lists] = hashes.reshape(len(lists), blocks)
     return fingerprints
 
 
@@ -73,23 +87,35 @@ def multipliers(count: int) -> np.ndarray:
     return scramble(np.arange(1, count + 1)) | np.uint64(1)
 
 
-def _hash_voters(lots: np.ndarray, counts: np.ndarray, missing: np.ndarray) -> np.ndarray:
-    """A hash of each list's lowest lots, as many as make up its ``missing`` weight."""
-    hashes, lists = np.zeros(len(counts), np.uint64), np.arange(len(counts))
-    called = np.minimum.reduceat(lots, offsets_of(counts)[:-1])
-    while len(lists):
-        hashes[lists] += scramble(called) * (missing > 0)
-        missing = missing - (called & 0xF)
-        short = missing > 0
-        if 2 * short.sum() < len(lists):
-            lots = lots[np.repeat(short, counts)]
-            lists, counts, called, missing = (x[short] for x in (lists, counts, called, missing))
+def _hash_voters(lots: np.ndarray, missing: np.ndarray) -> np.ndarray:
+    """A hash of each column's lowest ``lots``, as many as make up its ``missing`` weight."""
+    hashes, sums, passed = np.zeros((3, len(missing)), np.uint32)
+    columns = np.arange(len(missing))
+    while len(columns):
+        lowest = lots.min(axis=0)
+        called = passed + lowest
+        sums += _mixed(called) * (missing > 0)
+        missing = missing - (called & 0xF).view(np.int32)
+        if 3 * np.count_nonzero(missing > 0) < len(columns):
+            hashes[columns], short = sums, np.flatnonzero(missing > 0)
+            lots, columns, lowest, called, sums, missing = (
+                x.take(short, axis=-1) for x in (lots, columns, lowest, called, sums, missing)
+            )
         # Lots that were called wrap around to the far end.
-        called += 1
-        called += np.minimum.reduceat(lots - np.repeat(called, counts), offsets_of(counts)[:-1])
+        lots -= lowest + np.uint32(1)
+        passed = called + np.uint32(1)
     return hashes
 
 
+def _mixed(lots: np.ndarray) -> np.ndarray:
+    """A one-to-one hash of 32-bit integers: the finaliser of MurmurHash3."""
+    mixed = lots ^ lots >> np.uint32(16)
+    mixed *= np.uint32(0x85EBCA6B)
+    mixed ^= mixed >> np.uint32(13)
+    mixed *= np.uint32(0xC2B2AE35)
+    return mixed ^ mixed >> np.uint32(16)
+
+
 def _count_ayes(features: np.ndarray, weights: np.ndarray, counts: np.ndarray, blocks: int):
     words = -(-blocks // 2)
     firsts = offsets_of(-(-counts // _STRETCH))

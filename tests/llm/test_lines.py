@@ -7,15 +7,17 @@ from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ovenroute.llm import editing, frames, lines, linking
+from ovenroute.llm import editing, frames, lines, linking, shared_keys
 from ovenroute.llm.editing import edit_distance, within_edits
 from ovenroute.llm.ragged import from_binary, scramble
 from ovenroute.llm.simhash import multipliers, simhashes
-from tests.llm.corpora import documents, edited, odd_rows, prose, smallest_reachable
+from ovenroute.sources.scratch import Workspace
+from tests.llm.corpora import ODD_TEXTS, documents, edited, odd_rows, prose, smallest_reachable
 
 
 @settings(deadline=None, database=None, max_examples=500, derandomize=True)
@@ -105,6 +107,40 @@ def test_a_line_meets_its_copy_with_one_word_replaced_and_no_stranger(words, lea
     assert meets.sum() == meets.trace()
 
 
+def test_the_size_of_a_line_is_the_length_of_its_form():
+    batch = pa.record_batch({"doc_id": range(len(ODD_TEXTS)), "text": ODD_TEXTS})
+    lowered = "\n".join(filter(None, pc.utf8_lower(batch["text"]).to_pylist()))
+    forms = filter(None, map(lines.line_form, lowered.split("\n")))
+    assert lines.fingerprint_lines(12, batch)["size"].tolist() == list(map(len, forms))
+
+
+def test_two_items_too_unlike_in_size_are_not_fetched(spark):
+    rows = [(1, 7, 80), (2, 7, 100), (3, 8, 80), (4, 8, 101), (5, 9, 9), (6, 9, 80), (7, 9, 80)]
+    postings = spark.createDataFrame(rows, "id BIGINT, bucket BIGINT, size INT").selectExpr(
+        "*", "size AS bytes", "size * 5 DIV 4 AS largest_partner"
+    )
+    fetched = []
+
+    def contents_of(ids):
+        fetched.extend(row.id for row in ids.collect())
+        return ids
+
+    with Workspace(spark) as work:
+        linking.similar_groups(work, postings, contents_of, lambda *_: {"a": [], "b": []})
+    assert sorted(fetched) == [1, 2, 5, 6, 7]
+
+
+@pytest.mark.parametrize(
+    "ids, width", [(np.arange(500) + 2**40, 1), (scramble(np.arange(500)).view(np.int64), 8)]
+)
+def test_ids_travel_with_their_keys_in_as_few_bytes_as_they_need(ids, width):
+    keys, none_common = scramble(np.arange(5000)), Mock(value=np.empty((2, 0), np.uint64))
+    batch = pa.record_batch({"id": ids})
+    parcels = pa.table(shared_keys._deal(lambda _: (keys, 10), none_common, 7, batch))
+    assert sorted(zip(*shared_keys._unpack(parcels))) == sorted(zip(keys % 2**31, ids.repeat(10)))
+    assert pc.sum(pc.binary_length(parcels["gaps"])).as_py() == width * len(keys)
+
+
 def brute_force(rows: list[tuple]) -> dict[int, str | None]:
     texts = {doc_id: text for doc_id, text in rows if doc_id is not None}
     forms = {
