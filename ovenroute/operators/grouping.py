@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ovenroute.sources.scratch import materialize
 
+ROWS_PER_TASK = 400_000
+
 _LONGEST_ARRAY = 4096
 
 
@@ -19,6 +21,19 @@ def summarise(rows: DataFrame, /, *keys: str | Column, **aggregates: str | Colum
     return rows.groupBy(*keys).agg(*named)
 
 
+def in_bounded_parts(rows: DataFrame, key: str, row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``key``, to more tasks the more rows there are.
+
+    Spark's own parts are fixed in number, or sized by their compressed bytes. Narrow rows that are
+    then sorted, spelled out and grouped take many times that room.
+    """
+    spark, tasks = rows.sparkSession, -(-row_count // ROWS_PER_TASK)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if tasks <= min(usual, spark.sparkContext.defaultParallelism):
+        return rows.repartition(key)
+    return rows.repartition(max(tasks, usual), key)
+
+
 def orders_of(lines: DataFrame, **more: str) -> DataFrame:
     """Roll lines up to one row for each order id, with any further aggregates.
 

@@ -61,7 +61,7 @@ def join_lookup(
     busy = busy_keys(rows, key) if busy is None else busy
     if not busy:
         return rows.join(large(lookup), key, how)
-    stays, others = _split(rows, key, busy)
+    stays, others = split_busy(rows, key, busy)
     in_place = stays.join(F.broadcast(lookup.where(_is_among(key, busy))), key, how)
     return others.join(large(lookup), key, how).unionByName(in_place)
 
@@ -82,7 +82,7 @@ def with_group_totals(rows: DataFrame, key: str, busy: list, **aggregates: str)
     windows = {name: F.expr(f"{sql} OVER (PARTITION BY {key})") for name, sql in aggregates.items()}
     if not busy:
         return rows.withColumns(windows)
-    stays, others = _split(rows, key, busy)
+    stays, others = split_busy(rows, key, busy)
     in_place = stays.join(F.broadcast(summarise(stays, key, **aggregates)), key)
     return others.withColumns(windows).unionByName(in_place)
 
@@ -91,7 +91,7 @@ def _is_among(key: str, values: list) -> Column:
     return F.col(key).isin([value for value in values if value is not None])
 
 
-def _split(rows: DataFrame, key: str, busy: list) -> tuple[DataFrame, DataFrame]:
+def split_busy(rows: DataFrame, key: str, busy: list) -> tuple[DataFrame, DataFrame]:
     """The rows with a busy or null key, and all the others."""
     stays = _is_among(key, busy) | F.col(key).isNull()
     return rows.where(stays), rows.where(~stays)

@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ovenroute.functions.runs import DRIVEN
-from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import busy_keys, join_lookup, join_small, with_group_totals
+from ovenroute.operators.grouping import in_bounded_parts, summarise
+from ovenroute.operators.joins import (
+    busy_keys,
+    join_lookup,
+    join_small,
+    split_busy,
+    with_group_totals,
+)
 from ovenroute.operators.menu import ToppingMap
 from ovenroute.operators.pricing import EXTRA_FEE, money, with_charges
 
 # What receipts call a pizza, by its id, where that is not its name on the menu.
 DISPLAY_NAMES = MappingProxyType({1: "Meat Lovers", 2: "Veg Lovers"})
 
+_VARIANT = ("order_id", "pizza_id", "exclusion_ids", "extra_ids")
+
 
 def _section(title: str, ids: str) -> str:
     """SQL for one part of a label, which is empty if none of its toppings has a name."""
@@ -71,22 +79,27 @@ def order_receipts(
     """For each order whose run has a distance: a row for each differently labelled pizza, with
     its quantity, its ``amount`` including extras, and the ``order_total``.
 
-    Pizzas that are off the menu are listed too. The lines of ordinary orders are shuffled once.
+    Pizzas that are off the menu are listed too. The lines of ordinary orders are shuffled once,
+    to as many tasks as keep each one's share bounded.
     """
     busy = [order for order in busy_keys(lines, "order_id") if order is not None]
-    charged = join_lookup(
-        lines.select("order_id", "pizza_id", "exclusion_ids", "extra_ids"),
-        runs.where(DRIVEN).select("order_id"),
-        "order_id",
-        busy=busy,
-    )
-    priced = with_charges(charged, prices, extra_fee)
+    driven = runs.where(DRIVEN).select("order_id")
     keys = ("order_id", "pizza_id", "pizza_name", "orderitem")
-    labelled = _with_labels(priced, names, toppings, display_names, "left")
-    entries = summarise(labelled, *keys, pizzas="count(*)", cents="sum(cents)")
-    return with_group_totals(entries, "order_id", busy, total="sum(cents)").selectExpr(
-        *keys, "pizzas", f"{money('cents')} AS amount", f"{money('total')} AS order_total"
-    )
+
+    def itemised(pizzas: DataFrame, driven: DataFrame, busy: list) -> DataFrame:
+        priced = with_charges(join_lookup(pizzas, driven, "order_id", busy=busy), prices, extra_fee)
+        labelled = _with_labels(priced, names, toppings, display_names, "left")
+        entries = summarise(labelled, *keys, pizzas="count(*)", cents="sum(cents)")
+        return with_group_totals(entries, "order_id", busy, total="sum(cents)").selectExpr(
+            *keys, "pizzas", f"{money('cents')} AS amount", f"{money('total')} AS order_total"
+        )
+
+    crowded, ordinary = split_busy(lines.select(*_VARIANT), "order_id", busy)
+    # The runs get the same parts, or the join would put the lines back into those of the runs.
+    line_count = lines.count()
+    parts = (in_bounded_parts(rows, "order_id", line_count) for rows in (ordinary, driven))
+    receipts = itemised(*parts, [])
+    return receipts.union(itemised(crowded, driven, busy)) if busy else receipts
 
 
 def order_tickets(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from ovenroute.operators import baskets, corrections, joins, menu, tickets
+from ovenroute.operators import baskets, corrections, grouping, joins, menu, tickets
 from ovenroute.operators.grouping import running_totals
 from ovenroute.operators.territories import connected_components
 from ovenroute.queries import all_queries
@@ -110,3 +110,17 @@ def test_versions_and_receipts_of_busy_orders_are_the_same(spark, awkward_dir, m
     for module, name in ((corrections, "run_version_history"), (tickets, "order_receipts")):
         monkeypatch.setattr(module, "busy_keys", some_keys)
         assert_matches_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", ["order_receipts"])
+@pytest.mark.parametrize("busy_count", [0, 3])
+def test_more_lines_are_labelled_by_more_tasks(spark, awkward_dir, monkeypatch, name, busy_count):
+    def some_keys(rows, key):
+        return [row[key] for row in rows.groupBy(key).count().sort("count").tail(busy_count)]
+
+    line_count = spark.read.parquet(f"{awkward_dir}/customer_orders.parquet").count()
+    monkeypatch.setattr(grouping, "ROWS_PER_TASK", line_count // 20)
+    monkeypatch.setattr(tickets, "busy_keys", some_keys)
+    result = all_queries()[name](spark, awkward_dir)
+    assert result.rdd.getNumPartitions() >= 20
+    assert_matches_sql(result, name, awkward_dir)
