@@ -106,19 +106,17 @@ def order_tickets(lines: DataFrame, names: DataFrame, toppings: DataFrame) -> Da
     """One text for each order, as in ``2 x Harbour; 1 x Harbour - Extra Basil``.
 
     Equal pizzas are counted first, so what is gathered for an order is its ticket and no more. They
-    are shuffled as ids, and only spelled out once they are together.
+    are shuffled as ids, to as many tasks as keep each one's share bounded, and only spelled out
+    once they are together. Only the pizzas of busy orders are also counted before the shuffle.
     """
-    variants = summarise(
-        lines.where("order_id IS NOT NULL"),
-        "order_id",
-        "pizza_id",
-        "exclusion_ids",
-        "extra_ids",
-        pizzas="count(*)",
-    )
-    labelled = _with_labels(
-        variants.repartition("order_id"), names.where("pizza_name IS NOT NULL"), toppings
-    )
+    pizzas = lines.where("order_id IS NOT NULL").select(*_VARIANT)
+    busy = busy_keys(pizzas, "order_id")
+    crowded, counted = split_busy(pizzas.withColumn("pizzas", F.lit(1)), "order_id", busy)
+    if busy:
+        counted = counted.union(summarise(crowded, *_VARIANT, pizzas="count(*)"))
+    together = in_bounded_parts(counted, "order_id", lines.count())
+    variants = summarise(together, *_VARIANT, pizzas="sum(pizzas)")
+    labelled = _with_labels(variants, names.where("pizza_name IS NOT NULL"), toppings)
     entries = summarise(labelled, "order_id", "orderitem", pizzas="sum(pizzas)").withColumn(
         "entry", F.expr("concat(pizzas, ' x ', orderitem)")
     )

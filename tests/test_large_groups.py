@@ -112,7 +112,7 @@ def test_versions_and_receipts_of_busy_orders_are_the_same(spark, awkward_dir, m
         assert_matches_sql(all_queries()[name](spark, awkward_dir), name, awkward_dir)
 
 
-@pytest.mark.parametrize("name", ["order_receipts"])
+@pytest.mark.parametrize("name", ["order_receipts", "order_tickets"])
 @pytest.mark.parametrize("busy_count", [0, 3])
 def test_more_lines_are_labelled_by_more_tasks(spark, awkward_dir, monkeypatch, name, busy_count):
     def some_keys(rows, key):
