@@ -3,24 +3,38 @@
 Smoothing alone would let the chance differences of many ordinary words drown a few insults. So each
 log-likelihood ratio is drawn towards that of the level below, as far as its evidence is weak: a
 bigram's towards its word's, a word's towards its stems', and the shortest stem's towards 0.
+
+A key's weight is what it adds to the level below it, so a text's ratio is a plain sum over the
+stems, words and bigrams in it.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.llm.frames import attach
-from ovenroute.llm.ragged import offsets_of, owners_of, ranges, runs_of, to_binary
+from ovenroute.llm.bigram_counts import (
+    LOT_SQL,
+    LOTS,
+    bigram_keys,
+    by_class,
+    count_bigrams,
+    hashes_beside,
+    lots_of,
+    words_of,
+)
+from ovenroute.llm.ragged import owners_of
 from ovenroute.llm.tasks import map_batches
-from ovenroute.llm.words import ALPHANUMERIC, Words
+from ovenroute.llm.weighing import weigh_texts
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import busy_keys, join_lookup
-from ovenroute.sources.scratch import Workspace, materialize
+from ovenroute.operators.joins import join_lookup, large
+from ovenroute.sources.scratch import Workspace
+
+# More words than this are shuffled in several passes, each of which frees its disk for the next.
+WORDS_PER_PASS = 15_000_000
 
 _DISCOUNT = 0.75
 _STEM_BYTES = (4, 5, 6, 7, 8)
@@ -31,89 +45,146 @@ _WORD_ODDS = 1_000
 _BIGRAM_ODDS = 100_000
 # Ratios are added up as whole multiples of this, so that the order of the rows does not matter.
 _UNIT = 1e-7
+# A key is rare unless it is used three times, and once in this many words.
+_RARE_FROM_WORDS = 16_000_000
 
 
 @dataclass(frozen=True)
 class BigramModels:
-    """The log-likelihood ``ratio`` of toxic to ordinary, and the ``trust`` in it, for the hashed
-    ``key`` of every bigram that was seen, and of every word and stem."""
+    """The log-likelihood ``ratio`` of toxic to ordinary, and the ``weight`` that follows from it,
+    for the ``key`` of every bigram that was seen, and of every word and stem."""
 
     bigrams: DataFrame
     expressions: DataFrame
 
     @classmethod
-    def learn(cls, work: Workspace, examples: DataFrame) -> "BigramModels":
+    def learn(cls, examples: DataFrame, word_count: int) -> "BigramModels":
         """Count all bigrams, words and stems in rows of ``text`` and ``toxic``.
 
         A class's discounted bigram counts back off to its continuation counts, the number of
         histories that a word follows. Those back off to the continuation counts of both classes.
 
         Evidence is an exact count of different neighbours, those before a word and those after a
-        bigram, so the words of a much-copied document do not pass for toxic ones.
+        bigram, so the words of a much-copied document do not pass for toxic ones. The estimated
+        ``word_count`` only divides the work.
         """
-        uses = map_batches(examples, _uses, "history BIGINT, word BIGINT, next BIGINT, toxic INT")
-        contexts = summarise(uses, "history", "word", "next", n0="sum(1 - toxic)", n1="sum(toxic)")
-        measures = _by_class(n="sum(n#)", seen="count_if(n# > 0)")
-        counts = work.store(summarise(contexts, "history", "word", **measures))
-        words, total = work.store_measuring(
-            summarise(counts, "word", shared="count(*)", **_by_class(seen="count_if(n# > 0)")),
-            shared="coalesce(sum(shared + 1), 1)",
-            **_by_class(seen="coalesce(sum(seen#), 0)", kinds="count_if(seen# > 0)"),
-        )
-        shared = f"(shared + 1) / {total['shared']}"
-        for label in "01":
-            sums = total[f"seen{label}"], total[f"kinds{label}"]
-            words = words.withColumn(f"p{label}", F.expr(_smoothed(f"seen{label}", *sums, shared)))
-        trust = partial(_trust, total["seen0"], total["seen1"])
-
-        spelled = _vocabulary(examples).join(words.hint("merge"), "word")
-        expressions = summarise(
-            spelled.withColumn("key", F.explode("keys")),
-            "key",
-            **_by_class(seen="sum(seen#)", p="double(sum(CAST(p# AS DECIMAL(28, 26))))"),
-        ).selectExpr("key", "ln(p1 / p0) AS ratio", trust(_WORD_ODDS))
-
-        histories = summarise(
-            counts, "history", **_by_class(all="sum(n#)", kinds="count_if(n# > 0)")
-        )
-        filled = attach(work, counts, words.select("word", "p0", "p1"), "word")
-        ordinary, toxic = (_smoothed(f"n{c}", f"all{c}", f"kinds{c}", f"p{c}") for c in "01")
-        bigrams = attach(work, filled, histories, "history").selectExpr(
-            "xxhash64(history, word) AS key",
-            f"ln({toxic} / {ordinary}) AS ratio",
-            trust(_BIGRAM_ODDS),
-        )
-        narrow = "key", "float(ratio) AS ratio", "float(trust) AS trust"
-        return cls(*(materialize(table.selectExpr(*narrow)) for table in (bigrams, expressions)))
-
-    def log_ratios(self, work: Workspace, texts: DataFrame) -> DataFrame:
-        """For each ``text_id`` with a known word or stem, the ``log_ratio`` of its rows' texts.
+        passes, lasting = _passes(word_count), Workspace(examples.sparkSession, "zstd")
+        uses = f"IF(uses >= {max(3, word_count // _RARE_FROM_WORDS)}, uses, NULL) AS uses"
+
+        def kept(rows: DataFrame, share: int, shares: int) -> DataFrame:
+            stored = lasting.store(rows.selectExpr("key", "ratio", "weight", "lot", uses))
+            return stored.withColumns({"share": F.lit(share), "shares": F.lit(shares)})
+
+        with Workspace(examples.sparkSession, "zstd") as work:
+            counts, busy = count_bigrams(work, examples, word_count, passes)
+            words, total = _count_words(work, examples, counts)
+            levels = _weigh_stems(work, words, total)
+            own = _rated(words, total).withColumns({"key": F.col("word"), "parent": F.col("start")})
+            words = work.store(_above(own, levels))
+            expressions = kept(words.union(levels), 0, 1)
+
+            lower = words.selectExpr("key AS word", "p0", "p1", "level AS below")
+            ordinary, toxic = (_smoothed(f"n{c}", f"all{c}", f"kinds{c}", f"p{c}") for c in "01")
+
+            def weighed(share: int) -> DataFrame:
+                within = f"lot % {passes} = {share}"
+                filled = join_lookup(counts.where(within), lower.where(within), "word", busy=busy)
+                bigrams = filled.selectExpr(
+                    *("xxhash64(history, word) AS key", "below", "lot", "n0 + n1 AS uses"),
+                    f"float(ln({toxic} / {ordinary})) AS ratio",
+                    _trust(total["seen0"], total["seen1"], _BIGRAM_ODDS),
+                )
+                return kept(_drawn(bigrams), share, passes)
+
+            return cls(reduce(DataFrame.union, map(weighed, range(passes))), expressions)
+
+    def log_ratios(self, work: Workspace, texts: DataFrame, word_count: int) -> DataFrame:
+        """For each ``text_id``, the ``log_ratio`` of its rows' texts, of ``word_count`` in all.
 
         Unseen words and bigrams have no evidence, so they count as the level below them does.
         """
-        levels = _vocabulary(texts).selectExpr("word", "posexplode(keys) AS (level, key)")
-        words = summarise(
-            attach(work, levels, self.expressions, "key"),
-            "word",
-            lower="""aggregate(sort_array(collect_list(struct(level, ratio, trust))), 0D,
-                               (below, own) -> below + own.trust * (own.ratio - below))""",
-        )
-        counted = map_batches(
-            texts, _count_by_text, "history BIGINT, word BIGINT, text_id BIGINT, n INT"
-        ).selectExpr("text_id", "n", "word", "xxhash64(history, word) AS key")
-        known = attach(work, counted, words, "word").selectExpr("text_id", "n", "key", "lower")
-        # A sample of the texts finds the busy bigrams, and so decides only their route.
-        probed = map_batches(
-            texts.sample(0.1, seed=0), _count_by_text, "history BIGINT, word BIGINT"
-        ).selectExpr("xxhash64(history, word) AS key")
-        joined = join_lookup(known, self.bigrams, "key", "left", busy_keys(probed, "key"))
-        units = f"bigint((lower + coalesce(trust * (ratio - lower), 0)) / {_UNIT})"
-        return summarise(joined, "text_id", log_ratio=f"sum(n * {units}) * {_UNIT}")
-
-
-def _by_class(**templates: str) -> dict[str, str]:
-    """Each SQL template for either class, with the label after its name and in place of ``#``."""
-    return {name + c: sql.replace("#", c) for name, sql in templates.items() for c in "01"}
+        weights, passes = self.bigrams.union(self.expressions), _passes(word_count)
+        key_count = (word_count + weights.count()) // passes
+
+        def weighed(share: int) -> DataFrame:
+            # The first test is on constants, so the tables of other lots are not even opened.
+            own = weights.where(f"share % {passes} = {share} % shares AND lot % {passes} = {share}")
+            return weigh_texts(work, texts, partial(_uses, passes, share), own, key_count)
+
+        sums = reduce(DataFrame.union, map(weighed, range(passes)))
+        return summarise(sums, "text_id", log_ratio=f"sum(weight) * {_UNIT}")
+
+
+def _passes(word_count: int) -> int:
+    return min(1 << (word_count // WORDS_PER_PASS).bit_length(), LOTS)
+
+
+def _count_words(work: Workspace, examples: DataFrame, counts: DataFrame) -> tuple[DataFrame, dict]:
+    """Each ``word`` with its ``start`` and its continuation counts, and the totals of those."""
+    measures = {"shared": "count(*) + 1", "uses": "sum(n0 + n1)"}
+    words = summarise(counts, "word", **measures, **by_class(seen="count_if(n# > 0)"))
+    spelled = map_batches(examples.select("text"), _spell, "word BIGINT, start BIGINT")
+    words, total = work.store_measuring(
+        summarise(spelled, "word", start="min(start)").join(large(words), "word"),
+        shared="coalesce(sum(shared), 1)",
+        **by_class(seen="coalesce(sum(seen#), 0)", kinds="count_if(seen# > 0)"),
+    )
+    left = by_class(left=f"greatest(seen# - {_DISCOUNT}D, 0)")
+    return words.withColumns({name: F.expr(sql) for name, sql in left.items()}), total
+
+
+def _weigh_stems(work: Workspace, words: DataFrame, total: dict) -> DataFrame:
+    """All stems, each drawn towards the next shorter. A stem's ``key`` is its bytes.
+
+    Its chance is the sum of its words' chances, which follows from exact sums of their counts.
+    """
+
+    def first(size: str) -> str:
+        return f"start & shiftrightunsigned(-1L, 64 - 8 * ({size}))"
+
+    cut = (
+        words.withColumn("size", F.expr(f"explode(array{_STEM_BYTES})"))
+        .where(f"({first('size - 1')}) <> start")
+        .withColumn("start", F.expr(first("size")))
+    )
+    sums = {"shared": "sum(shared)", "uses": "sum(uses)"}
+    sums |= by_class(seen="sum(seen#)", left="sum(left#)")
+    stems = _rated(work.store(summarise(cut, "size", "start", **sums)), total).selectExpr(
+        "*", "start AS key", f"{first('size - 1')} AS parent"
+    )
+    levels = [None]
+    for size in _STEM_BYTES:
+        levels.append(work.store(_above(stems.where(f"size = {size}"), levels[-1])))
+    return reduce(DataFrame.union, levels[1:])
+
+
+def _rated(counts: DataFrame, total: dict) -> DataFrame:
+    """Words or stems with their chances ``p0`` and ``p1``, and the ``ratio`` and its ``trust``."""
+    shared, chances = f"shared / {total['shared']}", []
+    for c in "01":
+        chance = _smoothed(f"left{c} + {_DISCOUNT}D", total[f"seen{c}"], total[f"kinds{c}"], shared)
+        chances.append(f"{chance} AS p{c}")
+    trust = _trust(total["seen0"], total["seen1"], _WORD_ODDS)
+    return counts.selectExpr("*", *chances, trust, LOT_SQL, "float(ln(p1 / p0)) AS ratio")
+
+
+def _above(rated: DataFrame, stems: DataFrame | None) -> DataFrame:
+    """Draw words or stems towards their ``parent`` among ``stems``, or towards 0 without one."""
+    below = F.lit(0.0)
+    if stems is not None:
+        parents = stems.selectExpr("key AS parent", "level AS below")
+        rated, below = rated.join(large(parents), "parent", "left"), F.coalesce("below", below)
+    drawn = _drawn(rated.withColumn("below", below))
+    return drawn.select("key", "ratio", "weight", "lot", "uses", "level", "p0", "p1")
+
+
+def _drawn(rated: DataFrame) -> DataFrame:
+    """Add the ``level`` between ``below`` and ``ratio``, and the ``weight`` of the step to it."""
+    return rated.selectExpr(
+        "*",
+        "below + trust * (ratio - below) AS level",
+        f"int(bigint(level / {_UNIT}) - bigint(below / {_UNIT})) AS weight",
+    )
 
 
 def _smoothed(count: str, total: str | int, kinds: str | int, lower: str) -> str:
@@ -126,59 +197,33 @@ def _trust(ordinary: int, toxic: int, odds: int) -> str:
     """SQL for the chance that ``seen0`` and ``seen1`` are the counts of a toxic expression, in
     classes of these sizes. A class without words cannot differ from the other."""
     if not ordinary or not toxic:
-        return "0D AS trust"
+        return "float(0) AS trust"
     share = toxic / (ordinary + toxic)
     least = _TOXIC_RATE * toxic / (ordinary + _TOXIC_RATE * toxic)
     own = f"greatest(seen1 / (seen0 + seen1), {least}D)"
     evidence = f"seen1 * ln({own} / {share}D) + coalesce(seen0 * ln((1 - {own}) / {1 - share}D), 0)"
-    return f"1 / (1 + {odds} * exp(-({evidence}))) AS trust"
-
-
-def _words_of(batch: pa.RecordBatch) -> Words:
-    return Words.of(pc.utf8_lower(batch["text"]), ALPHANUMERIC)
-
+    return f"float(1 / (1 + {odds} * exp(-({evidence})))) AS trust"
 
-def _neighbours(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
-    """For each word its row, and the hashes of the word before, itself and the next, or 0."""
-    words = _words_of(batch)
-    hashes, starts = words.hashes().view(np.int64), offsets_of(words.counts)[:-1][words.counts > 0]
-    before, after = np.roll(hashes, 1), np.roll(hashes, -1)
-    before[starts] = after[starts - 1] = 0
-    return owners_of(words.counts), before, hashes, after
 
-
-def _uses(batch: pa.RecordBatch) -> dict:
-    rows, before, hashes, after = _neighbours(batch)
-    return {"history": before, "word": hashes, "next": after, "toxic": batch["toxic"].take(rows)}
-
-
-def _count_by_text(batch: pa.RecordBatch) -> dict:
-    rows, before, hashes, _ = _neighbours(batch)
-    order = np.argsort(rows << 32 | (before * 3 + hashes) & 0xFFFFFFFF)
-    starts, counts = runs_of(rows[order], before[order], hashes[order])
-    firsts = order[starts]
-    return {
-        "history": before[firsts],
-        "word": hashes[firsts],
-        "text_id": batch["text_id"].take(rows[firsts]),
-        "n": counts.astype(np.int32),
-    }
-
-
-def _vocabulary(texts: DataFrame) -> DataFrame:
-    """Each different ``word``, with the ``keys`` of its stems from the shortest, and its own."""
-    spelled = map_batches(texts.select("text"), _spell, "word BIGINT, start BINARY").distinct()
-    stems = ", ".join(
-        f"IF(length(start) >= {n}, xxhash64(substr(start, 1, {n})), NULL)" for n in _STEM_BYTES
-    )
-    return spelled.selectExpr("word", f"array_compact(array({stems}, word)) AS keys")
+def _uses(passes: int, share: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and keys of one share of the words, of their stems, and of the bigrams they end."""
+    words = words_of(batch)
+    owners, starts = owners_of(words.counts), words.beginnings()
+    own = np.flatnonzero(lots_of(starts) & passes - 1 == share)
+    before, hashes = (hashes_beside(words, owners, own, step) for step in (-1, 0))
+    owners, starts = owners[own], starts[own]
+    rows, keys = [owners, owners], [bigram_keys(before, hashes), hashes]
+    for size in _STEM_BYTES:
+        long_enough = np.flatnonzero(starts >> np.uint64(8 * size - 8) > 0)
+        owners, starts = owners[long_enough], starts[long_enough]
+        rows.append(owners)
+        keys.append((starts & np.uint64(256**size - 1)).view(np.int64))
+    return np.concatenate(rows), np.concatenate(keys)
 
 
 def _spell(batch: pa.RecordBatch) -> dict:
-    words = _words_of(batch)
+    words = words_of(batch)
     coded = pa.array(words.hashes().view(np.int64)).dictionary_encode()
-    example = np.empty(len(coded.dictionary), np.int64)
-    example[coded.indices.to_numpy()] = np.arange(len(coded))
-    lengths = np.minimum((words.ends - words.starts)[example], max(_STEM_BYTES))
-    letters = np.frombuffer(words.data, np.uint8)[ranges(words.starts[example], lengths)]
-    return {"word": coded.dictionary, "start": to_binary(letters, lengths)}
+    starts = np.empty(len(coded.dictionary), np.int64)
+    starts[coded.indices.to_numpy()] = words.beginnings().view(np.int64)
+    return {"word": coded.dictionary, "start": starts}

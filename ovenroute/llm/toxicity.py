@@ -12,12 +12,13 @@ from ovenroute.llm.frames import attach, ids_and_texts
 from ovenroute.llm.tasks import map_batches
 from ovenroute.llm.words import ALPHANUMERIC, Words
 from ovenroute.operators.grouping import summarise
-from ovenroute.sources.scratch import Workspace, materialize
+from ovenroute.sources.scratch import Workspace, materialize, short_lived_shuffles
 
 # Added to a text's length, so that one word cannot give a tiny text an extreme margin.
 _PRIOR_WORDS = 50
 _MARGIN_STEP = 0.002
 _RIDGE = 1e-4
+_BYTES_PER_WORD = 6
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,14 @@ class ToxicityModel:
         application ends. Null labels and ids teach nothing, and of several labels for a document
         the highest counts. With one class or no rows at all, every text gets the same score.
         """
-        with Workspace(documents.sparkSession) as work:
+        spark = documents.sparkSession
+        with Workspace(spark, "zstd") as work, short_lived_shuffles(spark):
             marks = summarise(labels.where("toxic IN (0, 1)"), "doc_id", toxic="int(max(toxic))")
-            examples = work.store(attach(work, ids_and_texts(documents), marks, "doc_id"))
-            models = BigramModels.learn(work, examples)
+            examples, size = work.store_measuring(
+                attach(work, ids_and_texts(documents), marks, "doc_id"),
+                bytes="coalesce(sum(octet_length(text)), 0)",
+            )
+            models = BigramModels.learn(examples, size["bytes"] // _BYTES_PER_WORD)
             step = F.expr(f"int(rint(margin / {_MARGIN_STEP}D))")
             cells = _margins(work, models, examples).groupBy(step, "toxic").count().collect()
         step, label, weight = np.array(sorted(cells), np.float64).reshape(-1, 3).T
@@ -52,7 +57,8 @@ class ToxicityModel:
         Only the text counts. A null or empty one has margin 0. Rows that are repeated or have no id
         are scored like any other.
         """
-        with Workspace(documents.sparkSession) as work:
+        spark = documents.sparkSession
+        with Workspace(spark) as work, short_lived_shuffles(spark):
             margins = materialize(_margins(work, self.models, ids_and_texts(documents)))
         odds = F.col("margin") * self.slope + self.intercept
         return margins.withColumn("score", 1 / (1 + F.exp(-odds)))
@@ -61,8 +67,9 @@ class ToxicityModel:
 def _margins(work: Workspace, models: BigramModels, texts: DataFrame) -> DataFrame:
     """The rows with a ``margin`` in place of their ``text``."""
     named = texts.withColumn("text_id", F.xxhash64("doc_id", "text"))
-    rows = work.store(map_batches(named, _measure, named.drop("text").schema.add("words", "long")))
-    ratios = models.log_ratios(work, named.select("text_id", "text"))
+    measured = map_batches(named, _measure, named.drop("text").schema.add("words", "long"))
+    rows, size = work.store_measuring(measured, words="coalesce(sum(words), 0)")
+    ratios = models.log_ratios(work, named.select("text_id", "text"), size["words"])
     lengths = summarise(rows, "text_id", length=f"sum(words + {_PRIOR_WORDS})")
     margins = lengths.join(ratios.hint("merge"), "text_id", "left").selectExpr(
         "text_id", "coalesce(log_ratio, 0) / length AS margin"

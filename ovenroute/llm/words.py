@@ -52,6 +52,11 @@ class Words:
     def hashes(self) -> np.ndarray:
         return hash_ranges(self.data, self.starts, self.ends)
 
+    def beginnings(self) -> np.ndarray:
+        """The first eight bytes of each word, or all that it has, as a little-endian number."""
+        eights = np.ndarray(len(self.data) + 1, "<u8", self.data + bytes(8), strides=(1,))
+        return eights[self.starts] & _LOW_BYTES[np.minimum(self.ends - self.starts, 8)]
+
 
 def plain_words(text: bytes) -> list[bytes]:
     """The ``ALPHANUMERIC`` words of one text."""

@@ -37,10 +37,12 @@ class Workspace:
     """Intermediate tables in the shared folder, removed at the end of the ``with`` block.
 
     Storing cuts the lineage like ``checkpoint``, but Parquet also tells Spark the true size, where
-    a checkpoint keeps an estimate that is multiplied anew by every join of an iteration.
+    a checkpoint keeps an estimate that is multiplied anew by every join of an iteration. Tables
+    are written with the session's ``compression`` unless another is named.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, compression: str | None = None):
+        self._compression = compression
         self._shared = shared_folder(spark)
         self._files = Files(spark, self._shared)
         self._folders: list[str] = []
@@ -55,7 +57,7 @@ class Workspace:
         """Compute ``rows`` once into a new folder, which never outlives the application."""
         folder = self._files.new_path(self._shared)
         self._folders.append(folder)
-        rows.write.parquet(folder)
+        rows.write.parquet(folder, compression=self._compression)
         self._files.remove_own(folder, at_exit=True)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

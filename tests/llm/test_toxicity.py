@@ -4,11 +4,13 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
-from ovenroute.llm import frames, queries
+from ovenroute.llm import bigram_counts, bigrams, frames, queries, weighing
 from ovenroute.llm.toxicity import ToxicityModel
 from ovenroute.llm.words import ALPHANUMERIC, Words
+from ovenroute.sources.scratch import Workspace
 from tests.llm.corpora import documents, odd_rows, prose
 
 LABELS = "doc_id BIGINT, toxic INT"
@@ -103,6 +105,42 @@ def test_the_models_count_every_labelled_row_on_either_route(spark, monkeypatch)
     assert (shuffled.slope, shuffled.intercept) == (model.slope, model.intercept)
 
 
+def test_passes_shards_and_busy_words_change_no_score(spark, monkeypatch):
+    random = Random(5)
+    toxic = [f"{prose(random, 30)} of the grumx{n % 9}" for n in range(40)] * 2
+    ordinary = [prose(random, 40) for _ in range(150)]
+    new = documents(spark, [*enumerate(toxic[:9] + ordinary[:9]), *odd_rows()])
+    expected = fitted(spark, toxic, ordinary).score(new).collect()
+
+    def some_keys(rows, key, _):
+        return [row[key] for row in rows.groupBy(key).count().sort("count").tail(9)]
+
+    monkeypatch.setattr(bigram_counts, "busy_keys", some_keys)
+    monkeypatch.setattr(bigram_counts, "USES_PER_SHARD", 1_000)
+    monkeypatch.setattr(weighing, "KEYS_PER_SHARD", 4_000)
+    monkeypatch.setattr(bigrams, "WORDS_PER_PASS", 8_000)
+    scored = fitted(spark, toxic, ordinary).score(new).collect()
+    assert sorted(scored, key=str) == sorted(expected, key=str)
+
+
+def test_weighing_equals_a_join_for_common_rare_and_unknown_keys(spark):
+    random = Random(7)
+    lists = [random.choices(range(-20, 400), k=n) for n in range(1, 60)]
+    rows = [(n, " ".join(map(str, keys))) for n, keys in enumerate(lists)]
+    texts = spark.createDataFrame(rows, "text_id BIGINT, text STRING")
+    weights = spark.range(300).selectExpr(
+        "id AS key", "int(7 * id - 700) AS weight", "IF(id < 50, 9, NULL) AS uses"
+    )
+
+    def uses_of(batch):
+        split = pc.split_pattern(batch["text"], " ")
+        return pc.list_parent_indices(split).to_numpy(), split.flatten().cast("int64").to_numpy()
+
+    with Workspace(spark) as work:
+        sums = dict(weighing.weigh_texts(work, texts, uses_of, weights, 5_000_000).collect())
+    assert sums == {n: sum(7 * k - 700 for k in own if 0 <= k < 300) for n, own in enumerate(lists)}
+
+
 def test_a_phrase_of_ordinary_words_and_a_rare_insult_both_count(spark):
     random = Random(12)
     vocabulary = [f"w{n}" for n in range(150)]
