@@ -2,6 +2,9 @@
 
 The uses of bigrams cross the network packed, and those of one history meet in a shard. A busy
 history is dealt over all shards by word, and a busy bigram by the word after it.
+
+The counts stay packed, in parcels for a second meeting by word. There a busy word is dealt over all
+shards by history, so the parts of a busy bigram still come together.
 """
 
 from functools import partial, reduce
@@ -12,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ovenroute.llm.ragged import from_binary, owners_of, runs_of, scramble, sums_of, to_binary
+from ovenroute.llm.ragged import from_binary, owners_of, runs_of, sums_of, to_binary
 from ovenroute.llm.tasks import map_batches, map_numbered_groups
 from ovenroute.llm.words import ALPHANUMERIC, Words, hash_ranges
 from ovenroute.operators.grouping import summarise
@@ -33,40 +36,64 @@ _START, _SEED = np.uint64(0x27D4EB2F165667C5 + 8), np.uint64(42)
 
 _OWN, _TOTALS = ("n0", "n1", "seen0", "seen1"), ("all0", "all1", "kinds0", "kinds1")
 _CONTEXT = ["history", "word", "next"]
+# A parcel has bigrams and their counts or, without a ``history``, words and what is known of them.
+_PARCEL = "shard INT, history BINARY, word BINARY, values BINARY"
+_SUMS = "key BIGINT, bigrams BIGINT, n0 BIGINT, n1 BIGINT, kinds0 BIGINT, kinds1 BIGINT"
 
 
-def count_bigrams(
-    work: Workspace, examples: DataFrame, word_count: int, passes: int
-) -> tuple[DataFrame, list[int]]:
-    """A row for each ``history`` and ``word`` in rows of ``text`` and ``toxic``, and busy words.
+class BigramCounts:
+    """The counts of each ``history`` and ``word`` in rows of ``text`` and ``toxic``.
 
-    For either class, ``n#`` counts a bigram's uses and ``seen#`` the different words after it, and
-    ``all#`` and ``kinds#`` do so for its history. The ``lot`` is the word's. Each of the ``passes``
-    shuffles a share of the uses, of which there are about ``word_count``.
+    Each of the ``passes`` shuffles a share of the uses, of which there are about ``word_count``.
     """
-    probed = map_batches(examples.sample(0.1, seed=0), _probe, "history BIGINT, key BIGINT")
-    busy, busy_bigrams = (busy_keys(probed, key, word_count // 10) for key in probed.columns)
-    shards = word_count // passes // USES_PER_SHARD + 1
-    schema = ", ".join(f"{name} BIGINT" for name in ("history", "word", "lot", *_OWN, *_TOTALS))
-
-    def counted(share: int) -> DataFrame:
-        deal = partial(_deal, passes, share, shards, busy, busy_bigrams)
-        packed = "shard INT, history BINARY, word BINARY, next BINARY, marks BINARY"
-        parcels = map_batches(examples, deal, packed)
-        count = partial(_count, busy, busy_bigrams)
-        flagged = f"{schema}, is_busy BOOLEAN, is_split BOOLEAN"
-        return work.store(map_numbered_groups(parcels, "shard", shards, count, flagged))
-
-    counts = reduce(DataFrame.union, map(counted, range(passes)))
-    if not busy:
-        return counts, busy
-    sums = {name: f"sum({name})" for name in (*_OWN, *_TOTALS)}
-    merged = summarise(counts.where("is_split"), "history", "word", "lot", "is_busy", **sums)
-    counts = counts.where("NOT is_split").drop("is_split").unionByName(work.store(merged))
-    measures = by_class(busy_all="sum(n#)", busy_kinds="count_if(n# > 0)")
-    totals = work.store(summarise(counts.where("is_busy"), "history", **measures))
-    whole = {name: F.coalesce(f"busy_{name}", name) for name in _TOTALS}
-    return counts.join(F.broadcast(totals), "history", "left").withColumns(whole), busy
+
+    def __init__(self, work: Workspace, examples: DataFrame, word_count: int, passes: int):
+        probed = map_batches(examples.sample(0.1, seed=0), _probe, "history BIGINT, key BIGINT")
+        busy = [busy_keys(probed, key, word_count // 10) for key in probed.columns]
+        shards = word_count // passes // USES_PER_SHARD + 1
+        self._shards, self._busy, self._busy_bigrams = shards, *busy
+
+        def counted(share: int) -> DataFrame:
+            packed = "shard INT, history BINARY, word BINARY, next BINARY, marks BINARY"
+            uses = map_batches(examples, partial(_deal, passes, share, shards, *busy), packed)
+            count = partial(_count, passes, shards, *busy)
+            parcels = map_numbered_groups(uses, "shard", shards, count, f"{_PARCEL}, share INT")
+            return work.store(parcels, partition_by="share")
+
+        def added(share: int) -> DataFrame:
+            add, schema = partial(_add_up, *busy), f"{_SUMS}, is_history BOOLEAN"
+            return work.store(map_numbered_groups(self._share(share), "shard", shards, add, schema))
+
+        self._parcels = reduce(DataFrame.union, map(counted, range(passes)))
+        self._sums = reduce(DataFrame.union, map(added, range(passes)))
+        histories = self._sums.where("is_history").withColumnRenamed("key", "history")
+        measures = by_class(busy_all="sum(n#)", busy_kinds="sum(kinds#)")
+        self._busy_totals = work.store(summarise(histories, "history", **measures))
+
+    def words(self) -> DataFrame:
+        """Each ``word``, its ``uses``, the ``bigrams`` that it ends, and ``seen#`` of a class's."""
+        parts = self._sums.where("NOT is_history").withColumnRenamed("key", "word")
+        measures = {"bigrams": "sum(bigrams)", "uses": "sum(n0 + n1)"}
+        return summarise(parts, "word", **measures, **by_class(seen="sum(kinds#)"))
+
+    def beside(self, share: int, words: DataFrame) -> DataFrame:
+        """The bigrams that end in ``words``, whose lots are of one share, beside their numbers.
+
+        For either class, ``n#`` counts a bigram's uses and ``seen#`` the different words after it,
+        and ``all#`` and ``kinds#`` do so for its history.
+        """
+        known = dict(words.drop("word").dtypes)
+        offers = map_batches(words, partial(_offer, self._shards, self._busy, [*known]), _PARCEL)
+        types = dict.fromkeys(("history", "word", *_OWN, *_TOTALS), "BIGINT") | known
+        schema = ", ".join(map(" ".join, types.items()))
+        join = partial(_join, self._busy, self._busy_bigrams, [*known])
+        parcels = self._share(share).union(offers)
+        counts = map_numbered_groups(parcels, "shard", self._shards, join, schema)
+        whole = {name: F.coalesce(f"busy_{name}", name) for name in _TOTALS}
+        return counts.join(F.broadcast(self._busy_totals), "history", "left").withColumns(whole)
+
+    def _share(self, share: int) -> DataFrame:
+        return self._parcels.where(f"share = {share}").drop("share")
 
 
 def by_class(**templates: str) -> dict[str, str]:
@@ -80,7 +107,9 @@ def words_of(batch: pa.RecordBatch) -> Words:
 
 def lots_of(starts: np.ndarray) -> np.ndarray:
     """What ``LOT_SQL`` gives for words with these beginnings."""
-    return starts.astype(np.uint32) % np.uint32(251) & np.uint32(LOTS - 1)
+    fours = starts.astype(np.uint32)
+    # NumPy divides by a constant much faster than it takes the remainder.
+    return fours - fours // np.uint32(251) * np.uint32(251) & np.uint32(LOTS - 1)
 
 
 def hashes_beside(words: Words, rows: np.ndarray, places: np.ndarray, step: int) -> np.ndarray:
@@ -116,11 +145,15 @@ def _probe(batch: pa.RecordBatch) -> dict:
     return {"history": before, "key": bigram_keys(before, hashes)}
 
 
+def _is_among(hashes: np.ndarray, listed: list) -> np.ndarray:
+    return np.asarray(pc.is_in(hashes, pa.array(listed, pa.int64())))
+
+
 def _routes(busy: list, busy_bigrams: list, histories: np.ndarray, words: np.ndarray) -> tuple:
     """Whether each bigram's history is spread over the shards, and whether it is itself."""
-    is_busy = np.asarray(pc.is_in(histories, pa.array(busy, pa.int64())))
+    is_busy = _is_among(histories, busy)
     is_split, keys = is_busy.copy(), bigram_keys(histories[is_busy], words[is_busy])
-    is_split[is_busy] = np.asarray(pc.is_in(keys, pa.array(busy_bigrams, pa.int64())))
+    is_split[is_busy] = _is_among(keys, busy_bigrams)
     return is_busy, is_split
 
 
@@ -151,7 +184,7 @@ def _deal(
     }
 
 
-def _count(busy: list, busy_bigrams: list, shard: pa.Table) -> dict:
+def _count(passes: int, shard_count: int, busy: list, busy_bigrams: list, shard: pa.Table) -> dict:
     marks = from_binary(shard["marks"], np.uint32)[0].astype(np.int64)
     uses = {name: from_binary(shard[name], np.int64)[0] for name in _CONTEXT}
     uses |= {f"n{c}": (marks >> 4) * (marks & 1 == c) for c in (0, 1)}
@@ -162,12 +195,84 @@ def _count(busy: list, busy_bigrams: list, shard: pa.Table) -> dict:
 
     order = np.argsort(counts["history"])
     counts = {name: column[order] for name, column in counts.items()}
-    lengths = runs_of(counts["history"])[1]
+    histories, words = counts["history"], counts["word"]
+    firsts, lengths = runs_of(histories)
+    is_whole = ~_is_among(histories[firsts], busy)
     for c in "01":
-        counts[f"all{c}"] = np.repeat(sums_of(counts[f"n{c}"], lengths), lengths)
-        counts[f"kinds{c}"] = np.repeat(sums_of(np.sign(counts[f"n{c}"]), lengths), lengths)
-    is_busy, is_split = _routes(busy, busy_bigrams, counts["history"], counts["word"])
-    return {**counts, "is_busy": is_busy, "is_split": is_split}
+        for name, own in (("all", counts[f"n{c}"]), ("kinds", np.sign(counts[f"n{c}"]))):
+            counts[name + c] = np.repeat(sums_of(own, lengths) * is_whole, lengths)
+
+    columns = [counts[name] for name in (*_OWN, *_TOTALS)]
+    narrowest = np.min_scalar_type(max(column.max() for column in columns))
+    values = np.stack(columns, axis=1, dtype=narrowest, casting="unsafe")
+    shards = (words + 2 * histories * _is_among(words, busy) >> 16) % shard_count
+    parcels = _parcels(counts["lot"] % passes * shard_count + shards, words, values, histories)
+    shares, shards = np.divmod(parcels["shard"], shard_count)
+    return parcels | {"share": shares, "shard": shards}
+
+
+def _parcels(
+    shards: np.ndarray, words: np.ndarray, values: np.ndarray, histories: np.ndarray | None = None
+) -> dict:
+    order = np.argsort(shards.astype(np.min_scalar_type(shards.max())), kind="stable")
+    starts, lengths = runs_of(shards[order])
+    history = pa.nulls(len(starts)) if histories is None else to_binary(histories[order], lengths)
+    return {
+        "shard": shards[order[starts]].astype(np.int32),
+        "history": history,
+        "word": to_binary(words[order], lengths),
+        "values": to_binary(values.take(order, axis=0).ravel(), lengths * values.shape[1]),
+    }
+
+
+def _unpacked(busy: list, busy_bigrams: list, parcels: pa.Table) -> dict[str, np.ndarray]:
+    """The counts in a shard's parcels, with the parts of each busy bigram added up."""
+    names = (*_OWN, *_TOTALS)
+    words, lengths = from_binary(parcels["word"], np.int64)
+    values = [
+        np.frombuffer(packed, f"u{len(packed) // length // len(names)}")
+        for packed, length in zip(parcels["values"].to_pylist(), lengths.tolist())
+    ]
+    rows = np.concatenate([np.empty(0, np.uint8), *values]).reshape(-1, len(names))
+    counts = dict(zip(names, rows.T.astype(np.int64, order="C")))
+    counts |= {"history": from_binary(parcels["history"], np.int64)[0], "word": words}
+    is_split = _routes(busy, busy_bigrams, counts["history"], words)[1]
+    if not is_split.any():
+        return counts
+    merged = _summed({name: own[is_split] for name, own in counts.items()}, ["history", "word"])
+    return {name: np.concatenate([own[~is_split], merged[name]]) for name, own in counts.items()}
+
+
+def _add_up(busy: list, busy_bigrams: list, shard: pa.Table) -> dict:
+    """The shard's part in the sums of each word and of each busy history."""
+    counts = _unpacked(busy, busy_bigrams, shard)
+    measures = {"bigrams": np.ones_like(counts["word"]), "n0": counts["n0"], "n1": counts["n1"]}
+    measures |= {f"kinds{c}": np.sign(counts[f"n{c}"]) for c in "01"}
+    words = _summed(measures | {"key": counts["word"]}, ["key"])
+    measures["key"], spread = counts["history"], np.flatnonzero(_is_among(counts["history"], busy))
+    histories = _summed({name: own[spread] for name, own in measures.items()}, ["key"])
+    sums = {name: np.concatenate([words[name], histories[name]]) for name in words}
+    return sums | {"is_history": np.arange(len(sums["key"])) >= len(words["key"])}
+
+
+def _offer(shard_count: int, busy: list, names: list[str], batch: pa.RecordBatch) -> dict:
+    """Send each word's numbers to its shard, and those of a busy word to all."""
+    words = batch["word"].to_numpy()
+    is_busy = _is_among(words, busy)
+    rows = np.concatenate([np.flatnonzero(~is_busy), np.flatnonzero(is_busy).repeat(shard_count)])
+    shards = np.where(is_busy[rows], np.arange(len(rows)), words[rows] >> 16) % shard_count
+    values = np.stack([batch[name].to_numpy() for name in names], axis=1, dtype=np.float64)
+    return _parcels(shards, words[rows], values[rows])
+
+
+def _join(busy: list, busy_bigrams: list, names: list[str], shard: pa.Table) -> dict:
+    offers = shard.filter(shard["history"].is_null())
+    counts = _unpacked(busy, busy_bigrams, shard.filter(shard["history"].is_valid()))
+    places = pc.index_in(counts["word"], pa.array(from_binary(offers["word"], np.int64)[0]))
+    if places.null_count:
+        counts = {name: own[np.asarray(places.is_valid())] for name, own in counts.items()}
+    values = from_binary(offers["values"], np.float64)[0].reshape(-1, len(names))
+    return counts | dict(zip(names, values.T.take(places.drop_null().to_numpy(), axis=1)))
 
 
 def _summed(columns: dict[str, np.ndarray], keys: list[str]) -> dict[str, np.ndarray]:

@@ -19,18 +19,18 @@ from pyspark.sql import functions as F
 from ovenroute.llm.bigram_counts import (
     LOT_SQL,
     LOTS,
+    BigramCounts,
     bigram_keys,
     by_class,
-    count_bigrams,
     hashes_beside,
     lots_of,
     words_of,
 )
 from ovenroute.llm.ragged import owners_of
 from ovenroute.llm.tasks import map_batches
-from ovenroute.llm.weighing import weigh_texts
+from ovenroute.llm.weighing import weigh_slices, weigh_texts
 from ovenroute.operators.grouping import summarise
-from ovenroute.operators.joins import join_lookup, large
+from ovenroute.operators.joins import large
 from ovenroute.sources.scratch import Workspace
 
 # More words than this are shuffled in several passes, each of which frees its disk for the next.
@@ -76,19 +76,19 @@ class BigramModels:
             return stored.withColumns({"share": F.lit(share), "shares": F.lit(shares)})
 
         with Workspace(examples.sparkSession, "zstd") as work:
-            counts, busy = count_bigrams(work, examples, word_count, passes)
-            words, total = _count_words(work, examples, counts)
-            levels = _weigh_stems(work, words, total)
-            own = _rated(words, total).withColumns({"key": F.col("word"), "parent": F.col("start")})
-            words = work.store(_above(own, levels))
-            expressions = kept(words.union(levels), 0, 1)
-
-            lower = words.selectExpr("key AS word", "p0", "p1", "level AS below")
+            counts = BigramCounts(work, examples, word_count, passes)
+            with Workspace(examples.sparkSession, "zstd") as brief:
+                words, total = _count_words(brief, examples, counts)
+                levels = _weigh_stems(brief, words, total)
+                own = _rated(words, total).selectExpr("*", "word AS key", "start AS parent")
+                words = work.store(_above(own, levels))
+                expressions = kept(words.union(levels), 0, 1)
+
+            lower = words.selectExpr("key AS word", "lot", "p0", "p1", "level AS below")
             ordinary, toxic = (_smoothed(f"n{c}", f"all{c}", f"kinds{c}", f"p{c}") for c in "01")
 
             def weighed(share: int) -> DataFrame:
-                within = f"lot % {passes} = {share}"
-                filled = join_lookup(counts.where(within), lower.where(within), "word", busy=busy)
+                filled = counts.beside(share, lower.where(f"lot % {passes} = {share}"))
                 bigrams = filled.selectExpr(
                     *("xxhash64(history, word) AS key", "below", "lot", "n0 + n1 AS uses"),
                     f"float(ln({toxic} / {ordinary})) AS ratio",
@@ -103,15 +103,15 @@ class BigramModels:
 
         Unseen words and bigrams have no evidence, so they count as the level below them does.
         """
-        weights, passes = self.bigrams.union(self.expressions), _passes(word_count)
+        weights, sums = self.bigrams.union(self.expressions), None
+        # Only rare keys are shuffled here, so a pass has room for twice the words of a count.
+        passes = max(_passes(word_count) // 2, 1)
         key_count = (word_count + weights.count()) // passes
-
-        def weighed(share: int) -> DataFrame:
+        for share in range(passes):
             # The first test is on constants, so the tables of other lots are not even opened.
             own = weights.where(f"share % {passes} = {share} % shares AND lot % {passes} = {share}")
-            return weigh_texts(work, texts, partial(_uses, passes, share), own, key_count)
-
-        sums = reduce(DataFrame.union, map(weighed, range(passes)))
+            weigh = weigh_texts if share == passes - 1 else weigh_slices
+            sums = weigh(work, texts, partial(_uses, passes, share), own, key_count, sums)
         return summarise(sums, "text_id", log_ratio=f"sum(weight) * {_UNIT}")
 
 
@@ -119,10 +119,11 @@ def _passes(word_count: int) -> int:
     return min(1 << (word_count // WORDS_PER_PASS).bit_length(), LOTS)
 
 
-def _count_words(work: Workspace, examples: DataFrame, counts: DataFrame) -> tuple[DataFrame, dict]:
+def _count_words(
+    work: Workspace, examples: DataFrame, counts: BigramCounts
+) -> tuple[DataFrame, dict]:
     """Each ``word`` with its ``start`` and its continuation counts, and the totals of those."""
-    measures = {"shared": "count(*) + 1", "uses": "sum(n0 + n1)"}
-    words = summarise(counts, "word", **measures, **by_class(seen="count_if(n# > 0)"))
+    words = counts.words().withColumn("shared", F.col("bigrams") + 1).drop("bigrams")
     spelled = map_batches(examples.select("text"), _spell, "word BIGINT, start BIGINT")
     words, total = work.store_measuring(
         summarise(spelled, "word", start="min(start)").join(large(words), "word"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ovenroute.llm import frames
 from ovenroute.llm.ragged import GOLDEN, from_binary, runs_of, scramble, sums_of, to_binary
-from ovenroute.llm.tasks import map_groups, map_numbered_groups, map_partitions, slices
+from ovenroute.llm.tasks import map_batches, map_groups, map_numbered_groups, map_partitions, slices
 from ovenroute.sources.scratch import Workspace
 
 # From a batch of texts to the row of each use of a key, and that key as a signed 64-bit integer.
@@ -30,27 +30,49 @@ _SLICE_ROWS = 1 << 16
 # A parcel has keys and their weights, keys and their rows, or a slice's ids and its sums so far.
 _WEIGHTS, _USES, _TEXTS = range(3)
 _PARCEL = "shard INT, kind TINYINT, slice BIGINT, keys BINARY, values BINARY"
+_ANSWER = "slice BIGINT, kind TINYINT, keys BINARY, values BINARY"
 
 
 def weigh_texts(
-    work: Workspace, texts: DataFrame, uses_of: UsesOf, weights: DataFrame, key_count: int
+    work: Workspace,
+    texts: DataFrame,
+    uses_of: UsesOf,
+    weights: DataFrame,
+    key_count: int,
+    carried: DataFrame | None = None,
 ) -> DataFrame:
-    """A stored table with the ``text_id`` of each row of ``texts``, and the ``weight`` of its uses.
+    """Rows of ``text_id`` and ``weight``, which add up to the weight of the uses in an id's texts.
 
     ``weights`` has an INT ``weight`` for each ``key``; other keys weigh 0. Its ``uses``, null for
     a rare key, decide only the key's route. Both tables together have about ``key_count`` keys.
+    The sums go on from those ``carried`` over from :func:`weigh_slices`.
     """
-    weights = weights.where("weight <> 0")
+    sums = weigh_slices(work, texts, uses_of, weights, key_count, carried)
+    return map_batches(sums, _unpack, "text_id BIGINT, weight BIGINT")
+
+
+def weigh_slices(
+    work: Workspace,
+    texts: DataFrame,
+    uses_of: UsesOf,
+    weights: DataFrame,
+    key_count: int,
+    carried: DataFrame | None = None,
+) -> DataFrame:
+    """The sums of :func:`weigh_texts` as a stored row for each slice, to carry to another pass."""
+    # The commonest keys often weigh 0. Only if they are known to do so can their uses stay at home.
     common = texts.sparkSession.sparkContext.broadcast(_common_weights(weights))
+    offered = weights.where("weight <> 0").select("key", "weight")
     shards = key_count // KEYS_PER_SHARD + 1
     # In this order, a task that is run again cuts the same slices.
     ordered = texts.sortWithinPartitions("text_id").withColumn("part", F.spark_partition_id())
     parcels = map_partitions(ordered, partial(_ask, uses_of, common, shards), _PARCEL).union(
-        map_partitions(weights.select("key", "weight"), partial(_offer, shards), _PARCEL)
+        map_partitions(offered, partial(_offer, shards), _PARCEL)
     )
-    schema = "slice BIGINT, kind TINYINT, keys BINARY, values BINARY"
-    answers = map_numbered_groups(parcels, "shard", shards, _answer, schema)
-    sums = work.store(map_groups(answers, ["slice"], _add_up, "text_id BIGINT, weight BIGINT"))
+    answers = map_numbered_groups(parcels, "shard", shards, _answer, _ANSWER)
+    if carried is not None:
+        answers = answers.union(carried)
+    sums = work.store(map_groups(answers, ["slice"], _add_up, _ANSWER))
     common.destroy()
     return sums
 
@@ -133,9 +155,15 @@ def _answer(shard: pa.Table) -> dict:
 
 
 def _add_up(answers: pa.Table) -> dict:
-    """Several slices have one name only if they have the same ids."""
+    """One parcel of ids and sums. Several slices have one name only if they have the same ids."""
     uses, texts = _of_kind(answers, _USES), _of_kind(answers, _TEXTS)
-    ids, sums = (from_binary(texts[name], np.int64)[0].copy() for name in ("keys", "values"))
+    sums = from_binary(texts["values"], np.int64)[0].reshape(len(texts), -1).sum(axis=0)
     found = from_binary(uses["values"], np.int32)[0].astype(np.int64)
     np.add.at(sums, from_binary(uses["keys"], np.uint16)[0], found)
-    return {"text_id": ids, "weight": sums}
+    first = {name: texts[name][:1] for name in ("slice", "kind", "keys")}
+    return {**first, "values": [sums.tobytes()]}
+
+
+def _unpack(sums: pa.RecordBatch) -> dict:
+    ids, weights = (from_binary(sums[name], np.int64)[0] for name in ("keys", "values"))
+    return {"text_id": ids, "weight": weights}

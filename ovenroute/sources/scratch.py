@@ -53,11 +53,11 @@ class Workspace:
     def __exit__(self, *_) -> None:
         self.release()
 
-    def store(self, rows: DataFrame) -> DataFrame:
+    def store(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute ``rows`` once into a new folder, which never outlives the application."""
         folder = self._files.new_path(self._shared)
         self._folders.append(folder)
-        rows.write.parquet(folder, compression=self._compression)
+        rows.write.parquet(folder, partitionBy=partition_by, compression=self._compression)
         self._files.remove_own(folder, at_exit=True)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

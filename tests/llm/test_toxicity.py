@@ -123,6 +123,23 @@ def test_passes_shards_and_busy_words_change_no_score(spark, monkeypatch):
     assert sorted(scored, key=str) == sorted(expected, key=str)
 
 
+def test_counts_stay_packed_and_are_whole_for_busy_words(spark, monkeypatch):
+    texts = [(f"of the w{n % 50} of w{n}", n % 2) for n in range(600)]
+    examples = spark.createDataFrame(texts, "text STRING, toxic INT")
+    of, the = Words.of(pa.array(["of the"]), ALPHANUMERIC).hashes().view(np.int64)[:, None]
+    busy = {"history": [*of.tolist(), *the.tolist()], "key": [*bigram_counts.bigram_keys(of, the)]}
+    monkeypatch.setattr(bigram_counts, "busy_keys", lambda _, key, __: busy[key])
+    monkeypatch.setattr(bigram_counts, "USES_PER_SHARD", 1_000)
+    with Workspace(spark) as work:
+        counts = bigram_counts.BigramCounts(work, examples, 3_000, 1)
+        rows = counts.beside(0, counts.words().select("word", "uses")).collect()
+        assert counts._parcels.count() <= 16
+    assert len(rows) == 702 and sum(row.n0 + row.n1 for row in rows) == 3_000
+    (row,) = (row for row in rows if row.word == the[0])
+    assert (row.n0, row.n1, row.seen0, row.seen1, row.uses) == (300, 300, 25, 25, 600)
+    assert (row.all0, row.all1, row.kinds0, row.kinds1) == (600, 600, 301, 301)
+
+
 def test_weighing_equals_a_join_for_common_rare_and_unknown_keys(spark):
     random = Random(7)
     lists = [random.choices(range(-20, 400), k=n) for n in range(1, 60)]
@@ -141,6 +158,54 @@ def test_weighing_equals_a_join_for_common_rare_and_unknown_keys(spark):
     assert sums == {n: sum(7 * k - 700 for k in own if 0 <= k < 300) for n, own in enumerate(lists)}
 
 
+def test_common_keys_that_weigh_nothing_are_not_shuffled(spark, monkeypatch):
+    texts = spark.range(20).selectExpr("id AS text_id", "'' AS text")
+    weights = spark.createDataFrame([(5, 0, 900), (6, 3, None)], "key BIGINT, weight INT, uses INT")
+    shuffle, shuffled = weighing.map_numbered_groups, []
+
+    def watched(parcels, *rest):
+        shuffled.extend(parcels.where(f"kind = {weighing._USES}").collect())
+        return shuffle(parcels, *rest)
+
+    def uses_of(batch):
+        return np.arange(len(batch)).repeat(4), np.tile([5, 5, 6, 5], len(batch))
+
+    monkeypatch.setattr(weighing, "map_numbered_groups", watched)
+    with Workspace(spark) as work:
+        sums = weighing.weigh_texts(work, texts, uses_of, weights, 82).collect()
+    assert sorted(sums) == [(n, 3) for n in range(20)]
+    assert np.frombuffer(b"".join(row["keys"] for row in shuffled), np.int64).tolist() == [6] * 20
+
+
+def test_a_text_has_one_row_of_sums_however_many_passes_there_are(spark, monkeypatch):
+    random = Random(8)
+    toxic = [f"{prose(random, 30)} grumx{n % 9}" for n in range(20)]
+    ordinary = [prose(random, 30) for _ in range(60)]
+    models = fitted(spark, toxic, ordinary).models
+    rows = list(enumerate([*toxic, *ordinary, "", None]))
+    texts = spark.createDataFrame(rows, "text_id BIGINT, text STRING")
+    monkeypatch.setattr(bigrams, "summarise", lambda sums, *_, **__: sorted(sums.collect()))
+    with Workspace(spark) as work:
+        at_once = models.log_ratios(work, texts, 2_500)
+        monkeypatch.setattr(bigrams, "WORDS_PER_PASS", 100)
+        assert models.log_ratios(work, texts, 2_500) == at_once
+    assert [row.text_id for row in at_once] == list(range(82))
+    assert all(row.weight > 0 for row in at_once[:20])
+
+
+def test_sums_are_carried_over_to_a_pass_that_cuts_other_slices(spark):
+    texts = spark.range(60).selectExpr("xxhash64(id % 30) AS text_id", "'' AS text")
+    weights = spark.createDataFrame([(6, 3, None)], "key BIGINT, weight INT, uses INT")
+
+    def uses_of(batch):
+        return np.arange(len(batch)), np.full(len(batch), 6)
+
+    with Workspace(spark) as work:
+        carried = weighing.weigh_slices(work, texts, uses_of, weights, 61)
+        sums = weighing.weigh_texts(work, texts.repartition(3), uses_of, weights, 61, carried)
+        assert [total for _, total in sums.groupBy("text_id").sum("weight").collect()] == [12] * 30
+
+
 def test_a_phrase_of_ordinary_words_and_a_rare_insult_both_count(spark):
     random = Random(12)
     vocabulary = [f"w{n}" for n in range(150)]
