@@ -17,6 +17,8 @@ _STRIP = 64
 # A step is filled up with shorter pairs, which cost less there than in a step of their own.
 _LEAST_PAIRS, _MOST_PAIRS = 2048, 8192
 _CELLS_PER_STEP = 1 << 21
+# A step's last pairs are judged alone once its band has this many columns for each of them.
+_COLUMNS_PER_PAIR = 12
 
 
 def pairs_within_edits(
@@ -62,33 +64,50 @@ def edit_distance(one: str, other: str, limit: int | None = None) -> int:
     """The fewest insertions, deletions and replacements of characters between two texts.
 
     This is the bit-parallel method of Myers (1999), on what lies between the common beginning and
-    the common end. One integer holds a whole column of the table of distances, as its steps.
+    the common end. One integer holds the part of a column of the table of distances that a path
+    within the limit can reach, as its steps down from the distance in its ``corner``.
     Once the distance is sure to be above a given ``limit``, some number above that is returned.
     """
     shared = _common_beginning(one, other)
     one, other = one[shared:][::-1], other[shared:][::-1]
     shared = _common_beginning(one, other)
     shorter, longer = sorted((one[shared:], other[shared:]), key=len)
+    gap, limit = len(longer) - len(shorter), len(longer) if limit is None else limit
+    if gap > limit:
+        return gap
 
     points = _code_points(longer)
     matches = {
         letter: int.from_bytes(np.packbits(points == ord(letter), bitorder="little"), "little")
         for letter in set(shorter)
     }
-    everywhere = (1 << len(longer)) - 1
-    up, down = everywhere, 0
-    for done, character in enumerate(shorter, 1):
-        match = matches[character]
-        level = (((match & up) + up) ^ up) | match | down
-        gains = (down | everywhere ^ (level | up)) << 1 | 1
-        losses = (up & level) << 1
-        up, down = (losses | ~(level | gains)) & everywhere, level & gains & everywhere
-        if limit is not None and not done % 16:
-            # Distances never fall along the diagonal that ends in the result.
-            above = everywhere >> len(shorter) - done
-            if done + (up & above).bit_count() - (down & above).bit_count() > limit:
-                return limit + 1
-    return len(shorter) + up.bit_count() - down.bit_count()
+    detour, reached = (limit - gap) // 2, gap
+    top = corner = band = up = down = 0
+    for start in range(0, len(shorter), _STRIP):
+        strip = shorter[start : start + _STRIP]
+        passed = max(start - detour, 0) - top
+        corner += _rise(up, down, passed) + len(strip)
+        top += passed
+        goal = start + len(strip) + gap - top
+        before, band = band >> passed, (1 << min(goal + detour, len(longer) - top)) - 1
+        up, down = up >> passed | band ^ before, down >> passed
+        near = {letter: matches[letter] >> top & band for letter in set(strip)}
+        for match in map(near.get, strip):
+            level = (((match & up) + up) ^ up) | match | down
+            gains = (down | band ^ (level | up)) << 1 | 1
+            losses = (up & level) << 1
+            up, down = (losses | band ^ (level | gains)) & band, level & gains & band
+        # Distances never fall along the diagonal that ends in the result.
+        reached = corner + _rise(up, down, goal)
+        if reached > limit:
+            break
+    return reached
+
+
+def _rise(up: int, down: int, rows: int) -> int:
+    """The sum of a column's steps in its first ``rows``."""
+    first = (1 << rows) - 1
+    return (up & first).bit_count() - (down & first).bit_count()
 
 
 def _within_bands(
@@ -114,6 +133,10 @@ def _within_bands(
     steps = np.where(np.arange(width - _STRIP)[:, None] < corners, np.int8(-1), np.int8(1))
     pairs, within, done = np.arange(len(limits)), np.zeros(len(limits), bool), 0
     while len(pairs):
+        if done and _COLUMNS_PER_PAIR * len(pairs) < len(steps) + _STRIP:
+            last = zip(used[shorter], used[longer[pairs]], limits.tolist())
+            within[pairs] = [within_edits(texts[a], texts[b], limit) for a, b, limit in last]
+            break
         steps = np.vstack([steps, np.ones((_STRIP, len(pairs)), np.int8)])
         owners, owner = np.unique(shorter, return_inverse=True)
         matches = np.zeros(len(owners) * alphabet, np.uint64)

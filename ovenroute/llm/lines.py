@@ -167,7 +167,7 @@ def _first_lines(
         .selectExpr("id", "bucket", "bytes", "size", f"{longest} AS largest_partner")
         .distinct()
     )
-    contents_of = partial(_contents, work, texts, forms, fingerprint)
+    contents_of = partial(_contents, work, texts, forms)
     link_tiles = partial(link_in_bulk, partial(_judge_of, similarity))
     groups = similar_groups(work, postings, contents_of, link_tiles, block_bytes)
 
@@ -182,29 +182,22 @@ def _block_keys(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return scramble(ranges(1, counts) << 32 | blocks), counts
 
 
-def _contents(
-    work: Workspace, texts: DataFrame, forms: DataFrame, fingerprint: Callable, ids: DataFrame
-) -> DataFrame:
+def _contents(work: Workspace, texts: DataFrame, forms: DataFrame, ids: DataFrame) -> DataFrame:
     """The ``form`` and ``simhash`` for these ids, from the first line that has each."""
-    wanted = summarise(
-        attach(work, forms, ids, "id", "semi"), "doc_id", wanted="collect_list(struct(id, place))"
-    )
+    chosen = work.store(attach(work, forms.drop("bytes", "size"), ids, "id", "semi"))
+    wanted = summarise(chosen, "doc_id", wanted="collect_list(struct(id, place))")
     picked = let(
-        "transform(wanted, form -> struct(form.id AS doc_id, lines[form.place] AS text))",
+        "transform(wanted, form -> struct(form.id AS id, lines[form.place] AS text))",
         lines=r"split(text, '\n')",
     )
     lines = attach(work, texts, wanted, "doc_id").selectExpr(f"inline({picked})")
-    spell_out = partial(_spell_out, fingerprint)
-    return map_batches(lines, spell_out, "id BIGINT, form STRING, simhash BINARY")
+    spelled = map_batches(lines, _spell_out, "id BIGINT, form STRING")
+    return spelled.join(chosen.select("id", "simhash").hint("shuffle_hash"), "id")
 
 
-def _spell_out(fingerprint: Callable, lines: pa.RecordBatch) -> dict:
-    """Take each line as a document of its own, whose id is that of its form."""
-    return {
-        "id": lines["doc_id"],
-        "form": [line_form(line) for line in pc.utf8_lower(lines["text"]).to_pylist()],
-        "simhash": fingerprint(lines)["simhash"],
-    }
+def _spell_out(lines: pa.RecordBatch) -> dict:
+    forms = [line_form(line) for line in pc.utf8_lower(lines["text"]).to_pylist()]
+    return {"id": lines["id"], "form": forms}
 
 
 def _judge_of(similarity: Fraction, items: pa.RecordBatch) -> AreSimilar:

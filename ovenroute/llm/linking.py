@@ -3,8 +3,9 @@ together, without going through the pairs of a large group.
 
 A first pass puts each item beside its likely partners, in tiles of bounded size, and connects
 nearly all of a group of copies in linear work. The second pass is exact: in every bucket that still
-holds several groups, it compares all items of different groups. Within a tile, items that are
-already connected are not compared, and only the links that join two groups leave it.
+holds several groups, it compares all items of different groups, unless the first pass had them all
+in one tile. Within a tile, items that are already connected are not compared, and only the links
+that join two groups leave it.
 """
 
 from collections.abc import Callable
@@ -97,9 +98,11 @@ def similar_groups(
         links, size = work.store_measuring(found, links="count(*)")
         return links, size["links"]
 
-    links, link_count = links_in(_ring_tiles(work, members, block_bytes))
+    ring = _ring_tiles(work, members, block_bytes)
+    links, link_count = links_in(ring)
     groups = work.store(connected_components(work, links, link_count))
-    divided, size = work.store_measuring(_divided_cells(work, postings, groups), rows="count(*)")
+    unsettled = _divided_cells(work, postings, groups, ring)
+    divided, size = work.store_measuring(unsettled, rows="count(*)")
     if not size["rows"]:
         return groups
     more, more_count = links_in(_all_tiles(work, divided, block_bytes))
@@ -129,7 +132,9 @@ def link_in_bulk(
     """Links that join the same groups as the similar pairs of all ``tiles``, judged many at once.
 
     Each item first meets one partner, and then ever more at a time until it has met them all. So a
-    group of copies is connected early, and its remaining pairs are never judged.
+    group of copies is connected early, and its remaining pairs are never judged. Where two groups
+    meet in several pairs, one is judged first, and the others only if they are then still apart.
+    Items with the same ``first_tile``, if they have one, have met before and are not judged again.
     """
     homes = owners_of(np.array([rows.stop - rows.start for rows in tiles], np.int64))
     if not len(homes):
@@ -138,17 +143,22 @@ def link_in_bulk(
     are_similar = judge_of(items)
     names, own = np.unique(items["component"], return_inverse=True)
     leaders = np.arange(len(names))
+    met_in = np.asarray(items["first_tile"]) if "first_tile" in items.schema.names else own
 
     probing = np.asarray(items["probing"])
     probes, waiting = np.flatnonzero(probing), np.flatnonzero(items["indexed"])
     nexts, ends = (homes[probes].searchsorted(homes[waiting], side) for side in ("left", "right"))
     # Where a block meets itself, an item need only meet those after it.
     nexts = np.where(probing[waiting], probes.searchsorted(waiting, "right"), nexts)
-    partners = 1
-    while len(waiting):
+    partners, postponed = 1, np.empty((2, 0), np.int64)
+    while len(waiting) or postponed.size:
         counts, groups = np.minimum(ends - nexts, partners), leaders[own]
         pairs = np.stack([np.repeat(waiting, counts), probes[ranges(nexts, counts)]])
-        pairs = pairs.compress(groups[pairs[0]] != groups[pairs[1]], axis=1)
+        pairs = pairs.compress(met_in[pairs[0]] != met_in[pairs[1]], axis=1)
+        pairs, due = (x.compress(groups[x[0]] != groups[x[1]], axis=1) for x in (pairs, postponed))
+        low, high = np.minimum(*groups[pairs]), np.maximum(*groups[pairs])
+        firsts = np.unique(low * len(names) + high, return_index=True)[1]
+        pairs, postponed = np.hstack([due, pairs[:, firsts]]), np.delete(pairs, firsts, axis=1)
         leaders = lowest_reachable(len(names), *groups[pairs[:, are_similar(*pairs)]])[leaders]
         unfinished = nexts + counts < ends
         waiting, nexts, ends = waiting[unfinished], (nexts + counts)[unfinished], ends[unfinished]
@@ -168,23 +178,28 @@ def _ring_tiles(work: Workspace, members: DataFrame, block_bytes: int) -> DataFr
     ).withColumn("indexed_block", F.col("probing_block"))
 
 
-def _divided_cells(work: Workspace, postings: DataFrame, groups: DataFrame) -> DataFrame:
+def _divided_cells(
+    work: Workspace, postings: DataFrame, groups: DataFrame, ring: DataFrame
+) -> DataFrame:
     """The items of the buckets with several groups, in a cell named after the largest of those.
 
-    Buckets around the same group become one cell, so that an item is sent there only once.
+    Buckets around the same group become one cell, so that an item is sent there only once. A bucket
+    whose items have all met in their ``first_tile`` of the ``ring`` is settled, and left out.
     """
     sized = attach(work, groups, summarise(groups, "component", members="count(*)"), "component")
-    grouped = attach(work, postings, sized, "id", "left").selectExpr(
-        "id", "bucket", "bytes", "coalesce(component, id) AS component", "members"
+    met = summarise(ring, "id", first_tile="min(xxhash64(cell, probing_block))")
+    known = met.join(sized.hint("shuffle_hash"), "id", "left")
+    grouped = attach(work, postings, known, "id", "left").selectExpr(
+        "id", "bucket", "bytes", "coalesce(component, id) AS component", "members", "first_tile"
     )
     buckets = summarise(
         grouped,
         "bucket",
         cell="max(struct(members, component)).component",
-        is_divided="min(component) < max(component)",
+        is_divided="min(component) < max(component) AND min(first_tile) < max(first_tile)",
     )
     divided = attach(work, grouped, buckets.where("is_divided"), "bucket")
-    return divided.select("cell", "id", "component", "bytes").distinct()
+    return divided.select("cell", "id", "component", "bytes", "first_tile").distinct()
 
 
 def _all_tiles(work: Workspace, members: DataFrame, block_bytes: int) -> DataFrame:
@@ -196,12 +211,13 @@ def _all_tiles(work: Workspace, members: DataFrame, block_bytes: int) -> DataFra
         inner_blocks=f"ceil(sum(IF(component = cell, bytes, 0)) / {block_bytes})",
     )
     paired = attach(work, members, cells, "cell").selectExpr(
-        *("id", "cell", "component"),
+        *("id", "cell", "component", "first_tile"),
         """IF(component = cell, outer_blocks + pmod(xxhash64(id), inner_blocks),
               pmod(xxhash64(id), outer_blocks)) AS own""",
         "explode(sequence(0, outer_blocks - 1 + IF(component = cell, 0, inner_blocks))) AS other",
     )
     return paired.selectExpr(
-        *("id", "cell", "component", "own <= other AS probing", "own >= other AS indexed"),
+        *("id", "cell", "component", "first_tile"),
+        *("own <= other AS probing", "own >= other AS indexed"),
         *("least(own, other) AS probing_block", "greatest(own, other) AS indexed_block"),
     )

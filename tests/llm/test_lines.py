@@ -75,6 +75,57 @@ def test_strangers_all_meet_once_and_copies_are_linked_in_linear_work(are_copies
         assert sorted(met) == [*combinations(range(200), 2), *across] and not len(links["a"])
 
 
+def test_two_groups_of_copies_are_joined_without_judging_all_their_pairs():
+    ids, judged = np.arange(30), []
+    roles = {"component": ids // 10, "probing": ids < 20, "indexed": ids >= 20}
+
+    def are_similar(ones, others):
+        judged.extend(others[others >= 10])
+        return others >= 10
+
+    links = linking.link_in_bulk(lambda _: are_similar, pa.record_batch(roles), [slice(0, 30)])
+    assert list(zip(links["a"], links["b"])) == [(2, 1)] and len(judged) == 1
+
+
+def test_strangers_that_met_in_the_first_pass_do_not_meet_again(spark):
+    buckets = {7: [1, 2, 3], 8: [4, 5, 6], 9: [5, 6, 7]}
+    rows = [(item, bucket) for bucket, items in buckets.items() for item in items]
+    postings = spark.createDataFrame(rows, "id BIGINT, bucket BIGINT").selectExpr(
+        "*", "9 AS size", "9 AS bytes", "9 AS largest_partner"
+    )
+    judged = spark.sparkContext.accumulator(0)
+
+    def link_tiles(items, tiles):
+        def are_similar(ones, _):
+            judged.add(len(ones))
+            return np.zeros(len(ones), bool)
+
+        return linking.link_in_bulk(lambda _: are_similar, items, tiles)
+
+    with Workspace(spark) as work:
+        assert linking.similar_groups(work, postings, lambda ids: ids, link_tiles).isEmpty()
+    assert judged.value == len({pair for own in buckets.values() for pair in combinations(own, 2)})
+
+
+def test_a_limit_changes_no_distance_within_it_however_long_the_texts():
+    random = Random(2)
+    for _ in range(150):
+        one = other = "".join(random.choices("abc ", k=random.randint(100, 700)))
+        for _ in range(random.randint(1, 8)):
+            at, new = random.randint(0, len(other)), random.choices("abd", k=random.randint(0, 70))
+            other = other[:at] + "".join(new) + other[at + random.randint(0, 70) :]
+        row = places = np.arange(len(other) + 1)
+        facing = np.array([*other], "U1")
+        for n, character in enumerate(one, 1):
+            row = np.append(n, np.minimum(row[:-1] + (facing != character), row[1:] + 1))
+            row = np.minimum.accumulate(row - places) + places
+        distance = int(row[-1])
+        for limit in (None, distance, distance + 1, 2 * distance):
+            assert edit_distance(one, other, limit) == distance
+        for limit in (distance // 2, distance - 1):
+            assert edit_distance(one, other, limit) > limit
+
+
 def test_simhash_is_the_weighted_majority_of_those_who_vote():
     random, counts = np.random.default_rng(0), np.array([1, 31, 32, 5000, 2] + [3, 9] * 2500)
     features = scramble(np.arange(counts.sum()))
